@@ -1,0 +1,18 @@
+"""Turning columns that stand side by side into labelled rows."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column | str]]) -> Column:
+    """Generator: one row per entry of ``rows``, holding its key under ``label`` and its named values.
+
+    Unlike ``unpivot`` it takes several values per row and keeps the partitioning of its input.
+    """
+    structs = []
+    for key, values in rows.items():
+        fields = [part for name, value in values.items() for part in (F.lit(name), value)]
+        structs.append(F.named_struct(F.lit(label), F.lit(key), *fields))
+    return F.inline(F.array(structs))

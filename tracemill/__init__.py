@@ -1,7 +1,7 @@
 """Spark jobs that load and analyse the trace of a compute cluster.
 
 A trace is six logs: machine events and attributes, job events, task events and constraints, and
-measured task usage. ``tracemill.schema`` describes them; ``python -m tracemill list`` names the jobs.
+measured task usage. ``tracemill.schema`` describes them; ``python -m tracemill --help`` lists the jobs.
 """
 
 __version__ = "0.1.0"

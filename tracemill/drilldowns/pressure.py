@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import has_length, is_dated
+from tracemill.functions.columns import is_type
 from tracemill.model.load import load_segments, with_capacity
 from tracemill.model.machines import mean_capacity
 from tracemill.model.tasks import distinct_on_machines, on_machines
@@ -18,12 +19,13 @@ from tracemill.sources.logs import read_log
 
 def eviction_log(spark: SparkSession, data_root: str) -> DataFrame:
     """All distinct evictions that name their machine, in time order."""
-    return distinct_on_machines(read_log(spark, data_root, "task_events"), EVICT).orderBy("time_us", "machine_id", *TASK)
+    evictions = distinct_on_machines(read_log(spark, data_root, "task_events"), EVICT)
+    return evictions.orderBy("time_us", "machine_id", *TASK)
 
 
 def cumulative_evictions(spark: SparkSession, data_root: str) -> DataFrame:
     """The EVICT rows of the whole cluster at each instant, and up to it."""
-    evictions = read_log(spark, data_root, "task_events").where(is_dated() & (F.col("event_type") == EVICT))
+    evictions = read_log(spark, data_root, "task_events").where(is_dated() & is_type(EVICT))
     instants = evictions.groupBy("time_us").agg(F.count("*").alias("evictions"))
     return KeyGroups.measure([], evictions).scan(instants, ["time_us"], cumulative_evictions=running_sum("evictions"))
 
@@ -38,10 +40,11 @@ def evictions_per_placement(spark: SparkSession, data_root: str) -> DataFrame:
     """The SCHEDULE and EVICT rows of every known machine, 0 if it has none, and their ratio."""
     events = on_machines(read_log(spark, data_root, "task_events"), SCHEDULE, EVICT)
     counts = events.groupBy("machine_id").agg(
-        F.count_if(F.col("event_type") == SCHEDULE).alias("placements"), F.count_if(F.col("event_type") == EVICT).alias("evictions")
+        F.count_if(is_type(SCHEDULE)).alias("placements"), F.count_if(is_type(EVICT)).alias("evictions")
     )
     machines = read_log(spark, data_root, "machine_events").select("machine_id").distinct()
-    return machines.join(counts, "machine_id", "left").fillna(0).withColumn("ratio", F.try_divide("evictions", "placements"))
+    counted = machines.join(counts, "machine_id", "left").fillna(0)
+    return counted.withColumn("ratio", F.try_divide("evictions", "placements"))
 
 
 def peak_utilisation(spark: SparkSession, data_root: str) -> DataFrame:
@@ -50,7 +53,8 @@ def peak_utilisation(spark: SparkSession, data_root: str) -> DataFrame:
     machines = KeyGroups.measure(MACHINE, usage)
     segments = load_segments(machines, usage.where(has_length()))
     peaks = segments.groupBy("machine_id", "resource").agg(F.max("level").alias("level"))
-    return with_capacity(machines, peaks, read_log(spark, data_root, "machine_events")).withColumnRenamed("level", "peak_load")
+    sized = with_capacity(machines, peaks, read_log(spark, data_root, "machine_events"))
+    return sized.withColumnRenamed("level", "peak_load")
 
 
 def evictions_per_segment(spark: SparkSession, data_root: str) -> DataFrame:
@@ -67,7 +71,7 @@ def job_load_curve(spark: SparkSession, data_root: str) -> DataFrame:
     """Each job's step curve of CPU load over all its machines, to find the job behind a peak."""
     usage = read_log(spark, data_root, "task_usage")
     segments = load_segments(KeyGroups.measure(JOB, usage), usage.where(has_length()), [CPU])
-    return segments.select("job_id", "start_us", "end_us", F.col("active").alias("active_rows"), F.col("level").alias("cpu_load"))
+    return segments.drop("resource").withColumnsRenamed({"active": "active_rows", "level": "cpu_load"})
 
 
 def eviction_curve_within_capacity(spark: SparkSession, data_root: str) -> DataFrame:

@@ -20,7 +20,8 @@ def delivered_usage(spark: SparkSession, data_root: str) -> DataFrame:
 
 def requested_and_used(spark: SparkSession, data_root: str) -> DataFrame:
     """The points that are bucketed: each task's mean request and mean usage, per resource."""
-    return request_usage_pairs(task_means(read_log(spark, data_root, "task_events"), read_log(spark, data_root, "task_usage")))
+    means = task_means(read_log(spark, data_root, "task_events"), read_log(spark, data_root, "task_usage"))
+    return request_usage_pairs(means)
 
 
 def request_errors(spark: SparkSession, data_root: str) -> DataFrame:
@@ -42,15 +43,21 @@ def request_errors(spark: SparkSession, data_root: str) -> DataFrame:
 def request_buckets(spark: SparkSession, data_root: str) -> DataFrame:
     """Each distinct mean CPU request with its bucket under both rounding rules, to show where they part."""
     events = read_log(spark, data_root, "task_events").where(F.col(CPU.request).isNotNull())
-    requests = events.groupBy(*TASK).agg(F.avg(CPU.request).alias("requested")).groupBy("requested").agg(F.count("*").alias("tasks"))
-    return requests.withColumns({"exact_bucket": round_exact(F.col("requested"), 2), "half_up_bucket": F.round("requested", 2)})
+    tasks = events.groupBy(*TASK).agg(F.avg(CPU.request).alias("requested"))
+    return tasks.groupBy("requested").agg(
+        F.count("*").alias("tasks"),
+        round_exact(F.col("requested"), 2).alias("exact_bucket"),
+        F.round("requested", 2).alias("half_up_bucket"),
+    )
 
 
 def usage_per_grant(spark: SparkSession, data_root: str) -> DataFrame:
     """The mean and deviation of memory use per bucket of memory granted, the counterpart of memory requested."""
     usage = read_log(spark, data_root, "task_usage").dropna(subset=["assigned_memory_usage", MEMORY.usage])
     return usage.groupBy(round_exact(F.col("assigned_memory_usage"), 2).alias("granted")).agg(
-        F.count("*").alias("samples"), F.avg(MEMORY.usage).alias("mean_used"), F.stddev_pop(MEMORY.usage).alias("std_used")
+        F.count("*").alias("samples"),
+        F.avg(MEMORY.usage).alias("mean_used"),
+        F.stddev_pop(MEMORY.usage).alias("std_used"),
     )
 
 

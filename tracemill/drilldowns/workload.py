@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemill.functions.columns import is_type
 from tracemill.plans.classes import CLASS_DISTRIBUTION, rows_per_entity, tasks_by_class
 from tracemill.plans.exports import series
 from tracemill.plans.spread import job_placements, jobs_per_value
@@ -13,12 +14,14 @@ from tracemill.sources.logs import read_log
 def complete_task_events(spark: SparkSession, data_root: str) -> DataFrame:
     """The task events that no analysis has to drop: those with a machine, a class and all requests."""
     required = ["machine_id", "scheduling_class", *(resource.request for resource in RESOURCES)]
-    return read_log(spark, data_root, "task_events").dropna(subset=required).select(*TASK, "time_us", "event_type", *required)
+    complete = read_log(spark, data_root, "task_events").dropna(subset=required)
+    return complete.select(*TASK, "time_us", "event_type", *required)
 
 
 def events_per_priority(spark: SparkSession, data_root: str) -> DataFrame:
     """Task event rows per scheduling class and priority, which shows how far the two go together."""
-    return read_log(spark, data_root, "task_events").groupBy("scheduling_class", "priority").agg(F.count("*").alias("n"))
+    events = read_log(spark, data_root, "task_events")
+    return events.groupBy("scheduling_class", "priority").agg(F.count("*").alias("n"))
 
 
 def events_per_type(spark: SparkSession, data_root: str) -> DataFrame:
@@ -29,14 +32,15 @@ def events_per_type(spark: SparkSession, data_root: str) -> DataFrame:
 
 def class_distribution_series(spark: SparkSession, data_root: str) -> DataFrame:
     """The class distribution as one JSON object of parallel arrays per entity, for a bar chart."""
-    packed = CLASS_DISTRIBUTION.over(spark, data_root).groupBy("entity").agg(series("scheduling_class", "n").alias("bars"))
+    counts = CLASS_DISTRIBUTION.over(spark, data_root)
+    packed = counts.groupBy("entity").agg(series("scheduling_class", "n").alias("bars"))
     arrays = F.struct(F.col("bars.scheduling_class").alias("classes"), F.col("bars.n").alias("counts"))
     return packed.select("entity", F.to_json(arrays).alias("series"))
 
 
 def evicted_tasks_per_job(spark: SparkSession, data_root: str) -> DataFrame:
     """The distinct evicted tasks that each job contributes to each class's eviction probability."""
-    evicted = tasks_by_class(read_log(spark, data_root, "task_events").where(F.col("event_type") == EVICT))
+    evicted = tasks_by_class(read_log(spark, data_root, "task_events").where(is_type(EVICT)))
     return evicted.groupBy("scheduling_class", "job_id").agg(F.count("*").alias("evicted"))
 
 
@@ -53,5 +57,5 @@ def jobs_placed_repeatedly(spark: SparkSession, data_root: str) -> DataFrame:
 
 def job_size_histogram(spark: SparkSession, data_root: str) -> DataFrame:
     """The number of jobs per count of tasks, to read the spread over machines against."""
-    jobs = read_log(spark, data_root, "task_events").groupBy("job_id").agg(F.count_distinct("task_index").alias("tasks"))
-    return jobs_per_value(jobs, "tasks")
+    events = read_log(spark, data_root, "task_events")
+    return jobs_per_value(events.groupBy("job_id").agg(F.count_distinct("task_index").alias("tasks")), "tasks")

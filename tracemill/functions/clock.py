@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tracemill.functions.columns import as_column
 from tracemill.schema import AFTER_TRACE, SECOND, TRACE_START
 
 
-def period_no(time: Column | str, width: Column | int) -> Column:
+def period_no(time: Column | str, width: int) -> Column:
     """The number of the period of ``width`` microseconds that holds ``time``."""
     return F.call_function("div", time, F.lit(width))
 
@@ -42,4 +43,4 @@ def length_us() -> Column:
 
 def resource_seconds(amount: Column | str) -> Column:
     """Aggregate: ``amount`` times the interval's length in seconds, summed; 0 if there is nothing."""
-    return F.coalesce(F.sum(F.try_multiply(amount, length_us())) / SECOND, F.lit(0.0))
+    return F.coalesce(F.sum(as_column(amount) * length_us()) / SECOND, F.lit(0.0))

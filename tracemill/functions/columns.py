@@ -1,4 +1,4 @@
-"""Turning columns that stand side by side into labelled rows."""
+"""Small building blocks for column expressions."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def is_type(*event_types: int) -> Column:
+    """Whether the row's ``event_type`` is one of the given codes."""
+    return F.col("event_type").isin(*event_types)
+
+
 def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column | str]]) -> Column:
     """Generator: one row per entry of ``rows``, holding its key under ``label`` and its named values.
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tracemill.functions.columns import as_column
+
 
 def varies(value: Column | str) -> Column:
     """Aggregate: whether the group has two different values. Unlike a variance this test is exact."""
@@ -22,5 +24,4 @@ def percentage(part: Column, whole: Column) -> Column:
 
 def sum_where(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum over the rows that meet ``condition``, 0 if there are none."""
-    column = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(F.when(condition, column)), F.lit(0))
+    return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))

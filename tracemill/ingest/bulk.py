@@ -63,8 +63,8 @@ class Warehouse:
     def _line_facts(self, layout: Layout) -> DataFrame:
         """One row per line of a log; ``nulls`` and ``time_us`` are null for a rejected line."""
         nulls = " + ".join(f"int(`{name}` IS NULL)" for name in layout.columns)
-        loaded = self.table(layout.log).read()
-        loaded = loaded.selectExpr("file_path", "shard_no", f"{nulls} AS nulls", f"`{layout.fields[0].name}` AS time_us")
+        facts = f"{nulls} AS nulls", f"`{layout.fields[0].name}` AS time_us"
+        loaded = self.table(layout.log).read().selectExpr("file_path", "shard_no", *facts)
         rejected = self.quarantine(layout.log).read().select("file_path", "shard_no")
         return loaded.unionByName(rejected, allowMissingColumns=True).withColumn("table_name", F.lit(layout.log))
 
@@ -80,9 +80,12 @@ def load_warehouse(
     catalog = Catalog.read(spark, data_root)
     if logs is not None:
         catalog = Catalog(map(catalog.layout, logs))
-    landing_root = data_root
     if has_log(spark, data_root, "shard_lines"):
         landing_root = Deliveries(read_log(spark, data_root, "shard_lines"), catalog).land_all()
+    elif any(Location(spark, data_root).count(layout.glob) for layout in catalog.layouts.values()):
+        landing_root = data_root
+    else:
+        raise FileNotFoundError(f"{data_root} holds neither shard_lines nor a file that matches the catalog")
     warehouse = Warehouse(spark, warehouse_root or new_folder(spark, "warehouse"), catalog)
     warehouse.load(landing_root, shards)
     return warehouse

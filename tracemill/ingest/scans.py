@@ -34,11 +34,13 @@ def scan_csv_shards(spark: SparkSession, data_root: str) -> DataFrame:
     """
     columns = Catalog.read(spark, data_root).layout("task_usage").columns
     usage = read_log(spark, data_root, "task_usage")
-    root = new_folder(spark, "csv-shards")
+    folders = {True: new_folder(spark, "gzipped-shards"), False: new_folder(spark, "plain-shards")}
     goes_gzipped = F.hash(*TASK, "start_us") < 0
 
     def write(gzipped: bool) -> None:
-        write_csv_shards(usage.where(goes_gzipped == gzipped), f"{root}/{'gzipped' if gzipped else 'plain'}", columns, gzipped)
+        write_csv_shards(usage.where(goes_gzipped == gzipped), folders[gzipped], columns, gzipped)
 
-    run_together(spark, write, (True, False))
-    return read_csv_shards(spark, f"{root}/*/part-*", columns)
+    run_together(spark, write, folders)
+    # Spark fills tasks by bytes on disk, so in one scan those with gzipped files would get far more rows.
+    gzipped, plain = (read_csv_shards(spark, f"{folder}/part-*", columns) for folder in folders.values())
+    return gzipped.unionByName(plain)

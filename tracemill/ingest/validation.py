@@ -35,8 +35,12 @@ def shard_inventory(spark: SparkSession, data_root: str) -> DataFrame:
     """
     lines = read_log(spark, data_root, "shard_lines")
     log = Catalog.read(spark, data_root).log_of(F.col("file_path"))
-    files = lines.groupBy("file_path", "delivery").count().withColumns({"table_name": log, "shard_no": shard_no("file_path")})
-    files = files.where(F.col("table_name").isNotNull())
+    files = (
+        lines.groupBy("file_path", "delivery")
+        .count()
+        .withColumns({"table_name": log, "shard_no": shard_no("file_path")})
+        .where(F.col("table_name").isNotNull())
+    )
     shards = (
         files.groupBy(*_SHARD, "delivery")
         .agg(F.sum("count").alias("lines"))
@@ -48,7 +52,7 @@ def shard_inventory(spark: SparkSession, data_root: str) -> DataFrame:
         )
     )
     numbers = shards.groupBy("table_name").agg(F.explode(F.sequence(F.lit(0), F.max("shard_no"))).alias("shard_no"))
-    listed = numbers.join(shards, _SHARD, "left").join(_changed_shards(lines, files), _SHARD, "left")
+    listed = numbers.join(shards, _SHARD, "left").join(_changed_shards(lines, files, shards), _SHARD, "left")
 
     # The file pattern's digits bound the rows of this window.
     from_highest = Window.partitionBy("table_name").orderBy(F.desc("shard_no"))
@@ -57,10 +61,10 @@ def shard_inventory(spark: SparkSession, data_root: str) -> DataFrame:
     return inventory.fillna({"deliveries": 0, "late": False, "changed": False})
 
 
-def _changed_shards(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _changed_shards(lines: DataFrame, files: DataFrame, shards: DataFrame) -> DataFrame:
     """The shards with a line that one of their deliveries lacks. Only resent shards' text is shuffled."""
-    deliveries = F.size(F.collect_set("delivery").over(Window.partitionBy(*_SHARD)))
-    resent = files.withColumn("deliveries", deliveries).where(F.col("deliveries") > 1).drop("count")
+    resent = files.join(shards.where(F.col("deliveries") > 1), _SHARD)
     copies = KeyGroups.measure(["file_path"], lines).within("delivery").join(lines, resent)
-    seen = copies.groupBy(*_SHARD, "deliveries", "line_no", "line_text").agg(F.count_distinct("delivery").alias("seen_in"))
+    distinct_lines = copies.groupBy(*_SHARD, "deliveries", "line_no", "line_text")
+    seen = distinct_lines.agg(F.count_distinct("delivery").alias("seen_in"))
     return seen.where(F.col("seen_in") < F.col("deliveries")).select(*_SHARD, F.lit(True).alias("changed")).distinct()

@@ -1,26 +1,28 @@
-"""Finding the jobs: the public functions that take a session and a data root and return a DataFrame."""
+"""Finding the library's jobs and live tables, for the command line and the tests."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
+from tracemill.streaming.live import LiveTable
+
 Job = Callable[..., DataFrame]
 
-JOB_PACKAGES = ("plans", "ingest", "reports", "streaming", "learning", "drilldowns")
+_PACKAGES = ("plans", "ingest", "reports", "streaming", "learning", "drilldowns")
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by name, grouped by package."""
-    jobs = {}
-    for package in (importlib.import_module(f"tracemill.{name}") for name in JOB_PACKAGES):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name)).values()
-            jobs.update({job_name(member): member for member in members if _is_job(member, found.name)})
-    return jobs
+    """Every public function that takes a session and a data root and returns a DataFrame, by name."""
+    return {job_name(member): member for member in _public_members() if _is_job(member)}
+
+
+def live_tables() -> dict[str, type[LiveTable]]:
+    classes = (member for member in _public_members() if inspect.isclass(member) and not inspect.isabstract(member))
+    return {member.__name__: member for member in classes if issubclass(member, LiveTable)}
 
 
 def job_name(job: Job) -> str:
@@ -37,8 +39,16 @@ def plain_sql(job: Job) -> str | None:
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 
 
-def _is_job(member: object, module: str) -> bool:
-    if not inspect.isfunction(member) or member.__module__ != module or member.__name__.startswith("_"):
+def _public_members() -> Iterator[object]:
+    for package in (importlib.import_module(f"tracemill.{name}") for name in _PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, member in vars(importlib.import_module(module.name)).items():
+                if not name.startswith("_") and getattr(member, "__module__", None) == module.name:
+                    yield member
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member):
         return False
     signature = inspect.signature(member)
     return list(signature.parameters)[:2] == ["spark", "data_root"] and signature.return_annotation is DataFrame

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import has_finite_length, is_dated, period_no
+from tracemill.functions.columns import is_type
 from tracemill.model.load import window_load
 from tracemill.model.machines import mean_capacity
 from tracemill.model.tasks import on_machines
@@ -48,9 +49,12 @@ def learn_machine_anomalies(spark: SparkSession, data_root: str) -> DataFrame:
     ]
     scored = hours.withColumn("z", F.array(standardised))
     scored = scored.withColumn("score", _squared_distance(_correlations(scored)))
-    furthest = F.greatest(*(F.struct(F.abs(F.col("z")[i]), F.lit(name).alias("name")) for i, name in enumerate(_SIGNALS)))
+    departures = [F.struct(F.abs(F.col("z")[i]), F.lit(name).alias("name")) for i, name in enumerate(_SIGNALS)]
     return scored.select(
-        *hours.columns, "score", (F.col("score") > ANOMALY_SCORE).alias("is_anomaly"), furthest["name"].alias("main_signal")
+        *hours.columns,
+        "score",
+        (F.col("score") > ANOMALY_SCORE).alias("is_anomaly"),
+        F.greatest(*departures)["name"].alias("main_signal"),
     )
 
 
@@ -58,12 +62,13 @@ def machine_hours(machine_events: DataFrame, task_events: DataFrame, task_usage:
     """The signals of every machine in every hour with a measurement, a failure or an eviction."""
     hour = ["machine_id", "hour_no"]
     counters = ("cycles_per_instruction", "memory_accesses_per_instruction")
+    observed_us = F.max("end_us") - F.min("start_us")
     measured = (
         cut_into_periods(task_usage.where(has_finite_length()), HOUR, "hour_no")
         .groupBy(*hour)
         .agg(
-            window_load(CPU.usage, HOUR).alias("cpu_load"),
-            window_load(MEMORY.usage, HOUR).alias("memory_load"),
+            window_load(CPU.usage, observed_us).alias("cpu_load"),
+            window_load(MEMORY.usage, observed_us).alias("memory_load"),
             *(F.avg(counter).alias(counter) for counter in counters),
         )
     )
@@ -72,11 +77,16 @@ def machine_hours(machine_events: DataFrame, task_events: DataFrame, task_usage:
         endings.select(*TASK, "time_us", "event_type", "machine_id")
         .distinct()
         .groupBy("machine_id", period_no("time_us", HOUR).alias("hour_no"))
-        .agg(F.count_if(F.col("event_type") == FAIL).alias("failures"), F.count_if(F.col("event_type") == EVICT).alias("evictions"))
+        .agg(F.count_if(is_type(FAIL)).alias("failures"), F.count_if(is_type(EVICT)).alias("evictions"))
+    )
+    return (
+        measured.join(interrupted, hour, "full")
+        .join(mean_capacity(machine_events), "machine_id", "left")
+        .withColumn("cpu_utilisation", F.try_divide("cpu_load", "cpus"))
+        .withColumn("memory_utilisation", F.try_divide("memory_load", "memory"))
+        .fillna(0, ["failures", "evictions"])
+        .select(*hour, *_SIGNALS)
     )
-    sized = measured.join(interrupted, hour, "full").join(mean_capacity(machine_events), "machine_id", "left")
-    utilisation = {"cpu_utilisation": F.try_divide("cpu_load", "cpus"), "memory_utilisation": F.try_divide("memory_load", "memory")}
-    return sized.withColumns(utilisation).fillna(0, ["failures", "evictions"]).select(*hour, *_SIGNALS)
 
 
 def _correlations(standardised: DataFrame) -> np.ndarray:

@@ -28,7 +28,8 @@ def learn_machine_load_forecast(spark: SparkSession, data_root: str) -> DataFram
 
     training = examples.where(~F.col("held_out"))
     if training.agg(varies("cpu_load")).first()[0]:
-        scored = LinearRegression(labelCol="cpu_load", solver="normal", regParam=_RIDGE_PENALTY).fit(training).transform(examples)
+        model = LinearRegression(labelCol="cpu_load", solver="normal", regParam=_RIDGE_PENALTY).fit(training)
+        scored = model.transform(examples)
     else:
         scored = examples.withColumn("prediction", F.col("past")[0])
     return scored.select(

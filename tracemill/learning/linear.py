@@ -34,7 +34,8 @@ def weigh_jobs_equally(jobs: KeyGroups, examples: DataFrame) -> DataFrame:
 
 def predict_probability(examples: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
     """Add the ``prediction`` that ``label`` is 1, by logistic regression on the rows that are not ``held_out``."""
-    hashed, training, seen = _prepare(examples, categories, numbers)
+    hashed = _with_features(examples, categories, numbers)
+    training, seen = _training_set(hashed)
     if seen.least == seen.greatest:
         return hashed.withColumn("prediction", F.lit(0.5 if seen.least is None else seen.least))
     model = LogisticRegression(family="binomial", **_settings(seen)).fit(training)
@@ -43,7 +44,8 @@ def predict_probability(examples: DataFrame, categories: Sequence[str], numbers:
 
 def predict_number(examples: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
     """Add the ``prediction`` of ``label``, by ridge regression; it stays within the labels seen in training."""
-    hashed, training, seen = _prepare(examples, categories, numbers)
+    hashed = _with_features(examples, categories, numbers)
+    training, seen = _training_set(hashed)
     if seen.least == seen.greatest:
         return hashed.withColumn("prediction", F.lit(seen.least or 0.0))
     model = LinearRegression(**_settings(seen)).fit(training)
@@ -51,14 +53,21 @@ def predict_number(examples: DataFrame, categories: Sequence[str], numbers: Sequ
     return model.transform(hashed).withColumn("prediction", bounded)
 
 
-def _prepare(examples: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> tuple[DataFrame, DataFrame, Row]:
+def _with_features(examples: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
     hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES, inputCols=[*categories, *numbers], categoricalCols=list(categories), outputCol="features"
+        numFeatures=_HASHED_FEATURES,
+        inputCols=[*categories, *numbers],
+        categoricalCols=list(categories),
+        outputCol="features",
     )
-    hashed = hasher.transform(materialise(examples))
-    training = hashed.where(~F.col("held_out"))
-    seen = training.agg(F.sum("weight").alias("weight"), F.min("label").alias("least"), F.max("label").alias("greatest"))
-    return hashed, training, seen.first()
+    return hasher.transform(materialise(examples))
+
+
+def _training_set(examples: DataFrame) -> tuple[DataFrame, Row]:
+    """The rows to fit on, with their total ``weight`` and their ``least`` and ``greatest`` label."""
+    training = examples.where(~F.col("held_out"))
+    seen = training.selectExpr("sum(weight) AS weight", "min(label) AS least", "max(label) AS greatest").first()
+    return training, seen
 
 
 def _settings(seen: Row) -> dict:

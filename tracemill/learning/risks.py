@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import is_dated
+from tracemill.functions.columns import is_type
 from tracemill.learning.linear import is_held_out_job, predict_probability, weigh_jobs_equally
 from tracemill.model.tasks import BY_TIME, is_ending, starts_or_ends_run, task_history
 from tracemill.operators.asof import asof_join
@@ -21,7 +22,7 @@ def learn_eviction_risk(spark: SparkSession, data_root: str) -> DataFrame:
     The inputs are the SCHEDULE's own fields, the task's earlier endings and the machine's size at the time.
     """
     log = read_log(spark, data_root, "task_events").where(starts_or_ends_run())
-    is_start = F.col("event_type") == SCHEDULE
+    is_start = is_type(SCHEDULE)
     placements = log.where(is_start).fillna({"machine_id": _UNKNOWN_MACHINE})
     tasks = KeyGroups.measure(TASK, log)
     fields = ["machine_id", "priority", "scheduling_class", "user_hash", CPU.request, MEMORY.request]
@@ -30,13 +31,14 @@ def learn_eviction_risk(spark: SparkSession, data_root: str) -> DataFrame:
         BY_TIME,
         before=previous("event_type"),
         next=following("event_type"),
-        evictions=running_count(F.col("event_type") == EVICT),
+        evictions=running_count(is_type(EVICT)),
     )
     runs = events.where(is_start & F.col("next").isNotNull()).fillna({"machine_id": _UNKNOWN_MACHINE})
 
     sizes = read_log(spark, data_root, "machine_events").where(F.col("cpus").isNotNull())
     machines = KeyGroups.measure(MACHINE, placements, sizes)
-    sized = asof_join(machines, runs, sizes.select("machine_id", "time_us", "cpus"), "size", strict=True, prefer=F.col("cpus"))
+    reports = sizes.select("machine_id", "time_us", "cpus")
+    sized = asof_join(machines, runs, reports, "size", strict=True, prefer=F.col("cpus"))
     examples = sized.select(
         *TASK,
         *fields,
@@ -53,14 +55,14 @@ def learn_eviction_risk(spark: SparkSession, data_root: str) -> DataFrame:
         categories=["priority", "scheduling_class", "user_hash", "last_ending", "predates_trace"],
         numbers=[CPU.request, MEMORY.request, "earlier_evictions", "cpus"],
     )
-    return scored.select(*TASK, "start_us", "held_out", (F.col("label") == 1).alias("evicted"), F.col("prediction").alias("risk"))
+    return scored.selectExpr(*TASK, "start_us", "held_out", "label = 1 AS evicted", "prediction AS risk")
 
 
 def learn_job_failure(spark: SparkSession, data_root: str) -> DataFrame:
     """Learn which jobs will end in failure from the owner, program and class of their first submission."""
     fields = ["user_hash", "logical_job_name", "scheduling_class"]
     # Nulls sort lowest, so among simultaneous submissions this prefers the one that is filled in.
-    submission = F.max(F.when(F.col("event_type") == SUBMIT, F.struct(-F.col("time_us"), *fields)))
+    submission = F.max(F.when(is_type(SUBMIT), F.struct(-F.col("time_us"), *fields)))
     ending = F.max(F.when(is_ending(), F.struct(*BY_TIME)))
     events = read_log(spark, data_root, "job_events").where(is_dated())
     jobs = events.groupBy("job_id").agg(submission.alias("submission"), ending.alias("ending")).dropna()
@@ -72,4 +74,4 @@ def learn_job_failure(spark: SparkSession, data_root: str) -> DataFrame:
         F.lit(1.0).alias("weight"),
     )
     scored = predict_probability(examples, categories=fields, numbers=[])
-    return scored.select("job_id", "held_out", (F.col("label") == 1).alias("failed"), F.col("prediction").alias("risk"))
+    return scored.selectExpr("job_id", "held_out", "label = 1 AS failed", "prediction AS risk")

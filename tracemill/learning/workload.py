@@ -57,14 +57,16 @@ def learn_task_profiles(spark: SparkSession, data_root: str) -> DataFrame:
     Profiles are numbered from the lightest centre to the heaviest.
     """
     measures = {"cpu_used": CPU.usage, "memory_used": MEMORY.usage}
-    means = read_log(spark, data_root, "task_usage").groupBy(*TASK).agg(*(F.avg(usage).alias(name) for name, usage in measures.items()))
+    usage = read_log(spark, data_root, "task_usage")
+    means = usage.groupBy(*TASK).agg(*(F.avg(column).alias(name) for name, column in measures.items()))
     tasks = materialise(means.dropna())
     moments = tasks.agg(*(F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in measures)).first()
     if not any(deviation for _, deviation in moments):
         return tasks.withColumn("profile", F.lit(0))
 
     standardised = [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, (mean, deviation) in zip(measures, moments)
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(measures, moments)
     ]
     points = tasks.withColumn("features", array_to_vector(F.array(standardised)))
     model = KMeans(k=PROFILES, seed=0, maxIter=100, tol=0.005).fit(points)

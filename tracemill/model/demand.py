@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.functions.labels import labelled_rows
+from tracemill.functions.columns import labelled_rows
 from tracemill.schema import RESOURCES, TASK
 
 

@@ -29,8 +29,8 @@ def with_capacity(machines: KeyGroups, segments: DataFrame, machine_events: Data
     Both are null if the capacity is unknown; the utilisation is also null if it is 0.
     """
     capacity = F.when(F.col("resource") == CPU.name, F.col(CPU.capacity)).otherwise(F.col(MEMORY.capacity))
-    sized = machines.join(segments, mean_capacity(machine_events), "left")
-    return sized.select(*segments.columns, capacity.alias("capacity"), F.try_divide("level", capacity).alias("utilisation"))
+    sized = machines.join(segments, mean_capacity(machine_events), "left").withColumn("capacity", capacity)
+    return sized.select(*segments.columns, "capacity", F.try_divide("level", "capacity").alias("utilisation"))
 
 
 def utilisation_with_evictions(
@@ -51,6 +51,6 @@ def five_minute_pieces(task_usage: DataFrame) -> DataFrame:
     return cut_into_periods(task_usage.where(has_finite_length()), FIVE_MINUTES, "window_no")
 
 
-def window_load(usage: str, width: int = FIVE_MINUTES) -> Column:
+def window_load(usage: str, width: Column | int = FIVE_MINUTES) -> Column:
     """Aggregate: the mean load over a window, from pieces that each cover part of it; nulls add 0."""
     return F.coalesce(F.sum(F.col(usage) * length_us()) / width, F.lit(0.0))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import from_trace_start, is_dated
+from tracemill.functions.columns import is_type
 from tracemill.operators.groups import KeyGroups
 from tracemill.operators.running import Running, following, latest, overall, previous
 from tracemill.schema import ADD, MACHINE, REMOVE
@@ -31,7 +32,7 @@ def machine_history(machines: KeyGroups, machine_events: DataFrame, order: Seque
 
 def is_switch() -> Column:
     """Whether an event turns its machine on or off."""
-    return F.col("event_type").isin(ADD, REMOVE)
+    return is_type(ADD, REMOVE)
 
 
 def latest_switch() -> Running:
@@ -53,7 +54,7 @@ def state_spans(machines: KeyGroups, machine_events: DataFrame, *details: str) -
         order,
         switch=latest_switch(),
         next=following("time_us"),
-        last_add_us=overall(F.max, F.when(F.col("event_type") == ADD, F.col("time_us"))),
+        last_add_us=overall(F.max, F.when(is_type(ADD), F.col("time_us"))),
     )
     is_off = F.col("switch") == REMOVE
     state = F.when(is_off & (F.col("last_add_us") > F.col("time_us")), MAINTENANCE).when(is_off, RETIRED).otherwise(ON)
@@ -78,5 +79,5 @@ def outages(machines: KeyGroups, machine_events: DataFrame) -> DataFrame:
     switches = machine_history(machines, machine_events.where(is_switch()), order)
     compared = machines.scan(switches, order, before=previous("event_type"))
     flips = compared.where(~F.col("event_type").eqNullSafe(F.col("before.event_type")))
-    downs = machines.scan(flips, order, next=following("time_us")).where(F.col("event_type") == REMOVE)
+    downs = machines.scan(flips, order, next=following("time_us")).where(is_type(REMOVE))
     return downs.select("machine_id", F.col("time_us").alias("start_us"), F.col("next.time_us").alias("end_us"))

@@ -29,9 +29,9 @@ def preemptions(task_events: DataFrame) -> DataFrame:
         {"job_id": "by_job_id", "task_index": "by_task_index", "priority": "by_priority"}
     )
 
-    evicted_in = period_no("time_us", MAX_LAG)
-    vacancies = evictions.select("machine_id", "priority", F.explode(F.array(evicted_in, evicted_in + 1)).alias("period"))
-    queued = machines.within("period").join(placements.withColumn("period", evicted_in), vacancies.distinct())
+    period = period_no("time_us", MAX_LAG)
+    vacancies = evictions.select("machine_id", "priority", F.explode(F.array(period, period + 1)).alias("period"))
+    queued = machines.within("period").join(placements.withColumn("period", period), vacancies.distinct())
     queued = queued.where(F.col("by_priority") > F.col("priority")).drop("period")
 
     queues = machines.within("priority")

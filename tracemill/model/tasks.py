@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import is_dated
+from tracemill.functions.columns import is_type
 from tracemill.operators.groups import KeyGroups
 from tracemill.operators.running import following, running_count
 from tracemill.schema import EVICT, FAIL, LOST, SCHEDULE, TASK
@@ -25,7 +26,7 @@ def starts_or_ends_run() -> Column:
 
 def on_machines(task_events: DataFrame, *event_types: int) -> DataFrame:
     """The rows of the given types that name their machine."""
-    return task_events.where(F.col("event_type").isin(*event_types) & F.col("machine_id").isNotNull())
+    return task_events.where(is_type(*event_types) & F.col("machine_id").isNotNull())
 
 
 def distinct_on_machines(task_events: DataFrame, event_type: int) -> DataFrame:
@@ -54,7 +55,7 @@ def attempts(
     ``end_us`` and ``end_type`` are null for a run that is still going; ``end_type`` SCHEDULE means
     that the ending was lost. ``order`` and ``greatest`` are as in ``task_history``.
     """
-    is_start = F.col("event_type") == SCHEDULE
+    is_start = is_type(SCHEDULE)
     events = task_history(tasks, task_events.where(starts_or_ends_run()), order, greatest)
     scanned = tasks.scan(events, order, attempt_no=running_count(is_start), next=following(*BY_TIME))
     return scanned.where(is_start).select(
@@ -106,4 +107,5 @@ def recovery_events(task_events: DataFrame) -> DataFrame:
 def recoveries(tasks: KeyGroups, task_events: DataFrame) -> DataFrame:
     """Each FAIL that is directly followed by a SCHEDULE; of several FAILs in a row only the last."""
     changes = transitions(tasks, recovery_events(task_events), machine_as_text())
-    return changes.where(F.col("from_type") == FAIL).drop("from_type", "to_type").withColumnRenamed("time_us", "fail_us")
+    after_failure = changes.where(F.col("from_type") == FAIL)
+    return after_failure.drop("from_type", "to_type").withColumnRenamed("time_us", "fail_us")

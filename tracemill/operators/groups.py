@@ -9,7 +9,7 @@ Results are the same either way.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.operators.running import Running
@@ -55,37 +55,46 @@ class KeyGroups:
         return rows.repartition(*self.keys) if self.keys and not self.hot else rows
 
     def scan(self, rows: DataFrame, order: Sequence[Column | str], **columns: Running) -> DataFrame:
-        """Add running columns over each group's rows in ascending ``order``, nulls first."""
+        """Add running columns over each group's rows in ascending ``order``, nulls first.
+
+        As in any window, rows that tie in the order may come in either sequence.
+        """
         if not self.hot:
             return scan_whole(rows, self.columns, order, columns)
-        return scan_in_slices(rows, self.columns, order, columns, _hot_key_rows(rows.sparkSession) // 4)
+        sliced = scan_in_slices(rows.where(self._is_hot()), self.columns, order, columns)
+        return scan_whole(rows.where(~self._is_hot()), self.columns, order, columns).unionByName(sliced)
 
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add aggregates of each group to all its rows."""
+        """Add aggregates of each key to all its rows."""
+        windowed = {name: value.over(Window.partitionBy(*self.keys)) for name, value in aggregates.items()}
         if not self.hot:
-            group = Window.partitionBy(*self.columns)
-            return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+            return rows.withColumns(windowed)
         rows = materialise(rows)
-        totals = rows.groupBy(*self.columns).agg(*(value.alias(name) for name, value in aggregates.items()))
-        return self.join(rows.drop(*aggregates), totals)
+        hot_rows = rows.where(self._is_hot())
+        totals = hot_rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+        # The totals have one row per hot key, and those are fewer than the shuffle partitions.
+        totalled = hot_rows.drop(*aggregates).join(F.broadcast(totals), list(self.keys))
+        return rows.where(~self._is_hot()).withColumns(windowed).unionByName(totalled)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the group columns, keeping at most the rows of the left side (no right or full join).
 
         The rows of a hot key are dealt over salts by their content, and ``lookup`` repeats its rows
-        of that key once per salt.
+        of that key once per salt. Both sides are then plain shuffles, so Spark's own skew handling
+        can split what is left: a mass of identical rows.
         """
         if not self.hot:
             return rows.join(lookup, self.columns, how)
         width = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-        salts = F.when(_key_hash(self.keys).isin(*self.hot), width).otherwise(1)
-        dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+        salts = F.when(self._is_hot(), width).otherwise(1)
+        # A retried task must deal its rows as before, and a recomputed double may differ in its last bit.
+        content = [name for name, kind in rows.dtypes if "double" not in kind]
+        dealt = rows.withColumn("_salt", F.pmod(_key_hash(content), salts).cast("int"))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(repeated, [*self.columns, "_salt"], how).drop("_salt")
 
-
-def _hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    def _is_hot(self) -> Column:
+        return _key_hash(self.keys).isin(*self.hot)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -95,7 +104,7 @@ def _key_hash(keys: Sequence[str]) -> Column:
 def _hot_keys(table: DataFrame, keys: Sequence[str]) -> set[int]:
     """The hashes of the hot keys: fewer than there are shuffle partitions, whatever the table's size."""
     spark = table.sparkSession
-    min_rows = _hot_key_rows(spark)
+    min_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     if _estimated_bytes(table) <= min_rows * _STORED_ROW_BYTES:
         return set()
     partitions = shuffle_partitions(spark)

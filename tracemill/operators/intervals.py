@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import length_us, period_no
-from tracemill.functions.labels import labelled_rows
+from tracemill.functions.columns import labelled_rows
 from tracemill.operators.groups import KeyGroups
-from tracemill.operators.running import following, greatest_before, latest, overall, running_count, running_sum
+from tracemill.operators.running import greatest_before, latest, overall, running_count, running_sum, upcoming
 
-_BITS_PER_LENGTH_CLASS = 3
+# The cells of a grid are 2**n microseconds long, for every fourth n from 24 (17 seconds) to 60.
+_FINEST_GRID, _COARSEST_GRID, _BITS_PER_GRID = 24, 60, 4
 
 
 def cut_into_periods(intervals: DataFrame, width: int, into: str) -> DataFrame:
@@ -44,26 +45,35 @@ def step_curve(
     ``points`` (the group columns and ``time_us``) cut the segments further. Each segment then has
     the number of ``points`` at its start, and ``first_point_us`` and ``first_edge_us`` of its curve.
     """
-    keys = groups.columns
-    instants = _net_changes(keys, intervals, amounts, points)
-    by_resource = {name: {"step": f"{name}_step", "opened": f"{name}_opened"} for name in amounts}
-    changes = instants.select(*keys, "start_us", "points", labelled_rows("resource", by_resource))
-    is_edge, has_points = F.col("opened").isNotNull(), F.col("points") > 0
+    time = F.col("start_us")
+    point = F.when(F.col("points") > 0, time)
+    running = {"first_point_us": overall(F.min, point), "next_point_us": upcoming(point)} if points is not None else {}
+    curves = {}
+    for name in amounts:
+        edge = F.when(F.col(f"{name}_opened").isNotNull(), time)
+        parts = {
+            "level": running_sum(f"{name}_step"),
+            "active": running_sum(f"{name}_opened"),
+            "first_edge_us": overall(F.min, edge),
+            "next_edge_us": upcoming(edge),
+        }
+        running |= {f"{name}_{part}": value for part, value in parts.items()}
+        curves[name] = {"is_edge": edge.isNotNull()} | {part: f"{name}_{part}" for part in parts}
 
-    running = {"level": running_sum("step"), "active": running_sum("opened"), "next": following("start_us")}
-    inside = F.col("next").isNotNull()
-    if points is not None:
-        running["first_edge_us"] = overall(F.min, F.when(is_edge, F.col("start_us")))
-        running["last_edge_us"] = overall(F.max, F.when(is_edge, F.col("start_us")))
-        running["first_point_us"] = overall(F.min, F.when(has_points, F.col("start_us")))
-        inside = (F.col("start_us") >= F.col("first_edge_us")) & (F.col("start_us") < F.col("last_edge_us"))
-    curve = groups.within("resource").scan(changes.where(is_edge | has_points), ["start_us"], **running)
+    # All resources share one sort, and only then become rows of their own.
+    keys = groups.columns
+    instants = groups.scan(_net_changes(keys, intervals, amounts, points), ["start_us"], **running)
+    inside = (time >= F.col("first_edge_us")) & F.col("next_edge_us").isNotNull()
+    opens_segment = F.col("is_edge") | point.isNotNull()
+    segments = instants.select("*", labelled_rows("resource", curves)).where(inside & opens_segment)
 
     # Adding doubles and taking them away again leaves a residue, so an idle segment is set to 0.
-    level = F.when(F.col("active") > 0, F.col("level")).otherwise(0.0)
-    segments = curve.where(inside).withColumns({"end_us": F.col("next.start_us"), "level": level})
-    about_points = [] if points is None else ["points", "first_point_us", "first_edge_us"]
-    return segments.select(*keys, "resource", "start_us", "end_us", "active", "level", *about_points)
+    level = F.when(F.col("active") > 0, F.col("level")).otherwise(0.0).alias("level")
+    if points is None:
+        return segments.select(*keys, "resource", "start_us", F.col("next_edge_us").alias("end_us"), "active", level)
+    end = F.least("next_edge_us", "next_point_us").alias("end_us")
+    about_points = ("points", "first_point_us", "first_edge_us")
+    return segments.select(*keys, "resource", "start_us", end, "active", level, *about_points)
 
 
 def _net_changes(
@@ -97,22 +107,29 @@ def levels_at(groups: KeyGroups, points: DataFrame, intervals: DataFrame, amount
     return levels.where(is_point).select(*points.columns, *exact)
 
 
-def number_stretches(groups: KeyGroups, intervals: DataFrame, max_gap: int = 0) -> DataFrame:
-    """Add ``stretch``, equal for intervals that overlap, touch or follow within ``max_gap`` of each other."""
-    order = ["start_us", "end_us"]
-    reached = groups.scan(intervals, order, _reached=greatest_before("end_us"))
-    opens = F.col("_reached").isNull() | (F.col("start_us") - F.col("_reached") > max_gap)
-    marked = reached.withColumn("_continues", ~opens)
-    # Among equal intervals, the one that opens the stretch has to stay first.
-    numbered = groups.scan(marked, [*order, "_continues"], stretch=running_count(~F.col("_continues")))
-    return numbered.drop("_reached", "_continues")
+def covered_periods(groups: KeyGroups, intervals: DataFrame) -> DataFrame:
+    """The longest periods that each group's non-empty intervals cover without a gap.
+
+    Where one interval ends as another starts the two cancel out, so a long run of measurements is
+    down to its two outer ends before anything is sorted.
+    """
+    nets = signed_ends(intervals).groupBy(*groups.columns, "time_us").agg(F.sum("sign").alias("net"))
+    counted = groups.scan(nets.where(F.col("net") != 0), ["time_us"], active=running_sum("net"))
+    opens, closes = F.col("active") == F.col("net"), F.col("active") == 0
+    periods = groups.scan(counted.where(opens | closes), ["time_us"], end_us=upcoming("time_us")).where(opens)
+    return periods.select(*groups.columns, F.col("time_us").alias("start_us"), "end_us")
 
 
 def merge_intervals(groups: KeyGroups, intervals: DataFrame, *aggregates: Column, max_gap: int = 0) -> DataFrame:
-    """One row per stretch of connected intervals, with its extent and the given aggregates."""
+    """One row per stretch of intervals that overlap, touch or lie within ``max_gap``, with their aggregates."""
+    order = ["start_us", "end_us"]
+    reached = groups.scan(intervals, order, _reached=greatest_before("end_us"))
+    continues = F.col("_reached").isNotNull() & (F.col("start_us") - F.col("_reached") <= max_gap)
+    # Among equal intervals, the one that opens the stretch has to stay first.
+    marked = reached.withColumn("_continues", continues)
+    numbered = groups.scan(marked, [*order, "_continues"], _stretch=running_count(~F.col("_continues")))
     extent = [F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")]
-    stretches = number_stretches(groups, intervals, max_gap).groupBy(*groups.columns, "stretch")
-    return stretches.agg(*extent, *aggregates).drop("stretch")
+    return numbered.groupBy(*groups.columns, "_stretch").agg(*extent, *aggregates).drop("_stretch")
 
 
 def count_points(groups: KeyGroups, intervals: DataFrame, points: DataFrame, into: str) -> DataFrame:
@@ -136,27 +153,32 @@ def starts_inside(groups: KeyGroups, outer: DataFrame, inner: DataFrame) -> Data
     The result has the group columns and the structs ``outer`` and ``inner``. Two intervals overlap
     exactly if one starts inside the other, so this finds overlaps without pairing a whole group.
 
-    Each outer interval is filed on a grid whose cells are at most as long as it is, where it touches
-    at most nine cells, and each start looks up its one cell on every grid in use. Candidates are thus
-    never further apart than the outer interval is long, whether that is a second or for ever.
-    ``outer`` is read twice.
+    Each outer interval is filed on the grid whose cells are closest to it in length, where it touches
+    at most five cells, and each start looks up its one cell on every grid in use. Candidates are thus
+    about as near as the outer interval is long, whether that is a minute or for ever. ``outer`` is
+    read twice.
     """
     keys = groups.columns
-    grid = F.floor(F.log2(length_us()) / _BITS_PER_LENGTH_CLASS).cast("int")
-    grid = F.least(grid, F.lit(62 // _BITS_PER_LENGTH_CLASS))
-    width = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_grid") * _BITS_PER_LENGTH_CLASS)
+    closest = F.rint(F.log2(length_us()) / _BITS_PER_GRID).cast("int") * _BITS_PER_GRID
+    grid = F.least(F.greatest(closest, F.lit(_FINEST_GRID)), F.lit(_COARSEST_GRID))
 
-    cells = F.sequence(period_no("start_us", width), period_no(F.col("end_us") - 1, width))
-    filed = outer.withColumn("_grid", grid).withColumn("_cell", F.explode(cells))
-    grids = outer.agg(F.collect_set(grid)).scalar()
-    asking = inner.withColumn("_grids", grids).withColumn("_grid", F.explode("_grids"))
-    asking = asking.withColumn("_cell", period_no("start_us", width))
+    def cell(time: Column) -> Column:
+        return F.call_function("shiftright", time, F.col("_grid"))
 
-    def packed(rows: DataFrame, source: DataFrame, name: str) -> DataFrame:
-        details = [column for column in source.columns if column not in keys]
-        return rows.select(*keys, "_grid", "_cell", F.struct(*details).alias(name))
+    def packed(intervals: DataFrame) -> Column:
+        return F.struct(*intervals.drop(*keys).columns)
 
-    near = groups.within("_grid", "_cell").join(packed(asking, inner, "inner"), packed(filed, outer, "outer"))
+    cells = F.sequence(cell(F.col("start_us")), cell(F.col("end_us") - 1))
+    filed = outer.withColumn("_grid", grid).select(
+        *keys, "_grid", F.explode(cells).alias("_cell"), packed(outer).alias("outer")
+    )
+    asking = (
+        inner.withColumn("_grids", outer.agg(F.collect_set(grid)).scalar())
+        .withColumn("_grid", F.explode("_grids"))
+        .select(*keys, "_grid", cell(F.col("start_us")).alias("_cell"), packed(inner).alias("inner"))
+    )
+    # Spark's size estimate misses the exploded cells, so it must not choose a broadcast here.
+    near = groups.within("_grid", "_cell").join(asking, filed.hint("merge"))
     start = F.col("inner.start_us")
     inside = (start >= F.col("outer.start_us")) & (start < F.col("outer.end_us"))
     return near.where(inside).select(*keys, "outer", "inner")

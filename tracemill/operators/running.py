@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tracemill.functions.columns import as_column
+
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -44,7 +46,7 @@ def running_count(condition: Column | None = None) -> Running:
 def latest(value: Column | str) -> Running:
     """The last non-null value up to and including the row."""
     return Running(
-        value=_column(value),
+        value=as_column(value),
         in_slice=_framed(_last_known, _SO_FAR),
         summarise=lambda own, place: F.max_by(own, F.when(own.isNotNull(), place)),
         across_slices=_framed(_last_known, _BEFORE),
@@ -52,10 +54,21 @@ def latest(value: Column | str) -> Running:
     )
 
 
+def upcoming(value: Column | str) -> Running:
+    """The first non-null value after the row."""
+    return Running(
+        value=as_column(value),
+        in_slice=_shifted(_next_known),
+        summarise=lambda own, place: F.min_by(own, F.when(own.isNotNull(), place)),
+        across_slices=_shifted(_next_known),
+        combine=F.coalesce,
+    )
+
+
 def greatest_before(value: Column | str) -> Running:
     """The greatest value among the earlier rows."""
     earlier = _framed(F.max, _BEFORE)
-    return Running(_column(value), earlier, _in_any_order(F.max), earlier, F.greatest)
+    return Running(as_column(value), earlier, _in_any_order(F.max), earlier, F.greatest)
 
 
 def previous(*columns: str) -> Running:
@@ -72,7 +85,7 @@ def overall(aggregate: Callable[[Column], Column], value: Column | str) -> Runni
     """``F.sum``, ``F.min`` or ``F.max`` over the whole history."""
     whole = _framed(aggregate, _ALL)
     return Running(
-        value=_column(value),
+        value=as_column(value),
         in_slice=whole,
         summarise=_in_any_order(aggregate),
         across_slices=whole,
@@ -80,14 +93,16 @@ def overall(aggregate: Callable[[Column], Column], value: Column | str) -> Runni
     )
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
+def _next_known(value: Column) -> Column:
+    """``lead(value) IGNORE NULLS``. A frame that reaches to the last row would take quadratic time."""
+    offset, default, ignore_nulls = F.lit(1), F.lit(None), F.lit(True)
+    return F.call_function("lead", value, offset, default, ignore_nulls)
+
+
 def _framed(aggregate: Callable[[Column], Column], frame: tuple[int, int]) -> Windowed:
     return lambda value, window: aggregate(value).over(window.rowsBetween(*frame))
 

@@ -1,8 +1,8 @@
 """Window functions over histories that are too long for one task.
 
-Long histories are cut at sampled quantiles of their order, so slices are even however the rows
-crowd in time. Every slice is evaluated on its own and then corrected by what it receives from the
-one-row summaries of the other slices. The sample only places the cuts; any cuts give the same result.
+A range partitioning cuts the rows into slices that are even however the rows crowd in time. Every
+slice is evaluated on its own and then corrected by what it receives from the one-row summaries of
+the other slices. Wherever the cuts fall, the result is that of the plain window.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,10 +14,6 @@ from tracemill.operators.running import Running
 from tracemill.scratch import materialise
 from tracemill.session import shuffle_partitions
 
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 20
-_MAX_BROADCAST_CUTS = 200_000
-
 
 def scan_whole(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running]
@@ -28,59 +24,34 @@ def scan_whole(
 
 
 def scan_in_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    columns: Mapping[str, Running],
-    min_slice_rows: int,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running]
 ) -> DataFrame:
     """Add the same columns as ``scan_whole``, with long histories spread over many tasks."""
-    # The row id lets a run of equal rows be cut too. Writing the table fixes it against task retries.
-    place = F.struct(*order, F.monotonically_increasing_id().alias("_row"))
-    placed = materialise(rows.withColumns({"_place": place, "_everything": F.lit(0)}))
-    keys = list(keys) or ["_everything"]
-
-    cuts = _choose_cuts(placed, keys, min_slice_rows)
-    cut_count, most_cuts = cuts.agg(F.sum(F.size("_cuts")), F.max(F.size("_cuts"))).first()
-    if not cut_count:
-        return scan_whole(placed, keys, order, columns).drop("_place", "_everything")
-    strategy = "broadcast" if cut_count <= _MAX_BROADCAST_CUTS else "merge"
-    sliced = _number_slices(placed.join(cuts.hint(strategy), keys, "left"), most_cuts)
-
-    received = _received_from_other_slices(sliced, keys, columns)
-    scanned = scan_whole(sliced, [*keys, "_slice"], [*order, "_place._row"], columns)
+    # Equal rows are told apart by the partition they come from, so even a mass of copies is cut.
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, *order, "_source")
+    # The cuts are sampled. Writing the table fixes them for both readers below and for task retries.
+    sliced = materialise(ranged.withColumn("_slice", F.spark_partition_id()).drop("_source"))
+
+    piece = ["_slice", *keys]
+    apart = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    scanned = scan_whole(apart, piece, order, columns).withColumn("_piece", F.struct(*piece))
+    received = F.broadcast(_received_from_other_slices(sliced, keys, order, columns))
     combined = {name: running.combine(F.col(name), F.col(f"_{name}_in")) for name, running in columns.items()}
-    names = dict.fromkeys([*rows.columns, *columns])
-    return scanned.join(received.hint(strategy), [*keys, "_slice"], "left").withColumns(combined).select(*names)
-
+    corrected = scanned.join(received, "_piece", "left").withColumns(combined)
+    return corrected.select(*dict.fromkeys([*rows.columns, *columns]))
 
-def _choose_cuts(placed: DataFrame, keys: list[str], min_slice_rows: int) -> DataFrame:
-    """The sorted cut points of each long history.
 
-    The sample and the cuts are a fixed multiple of the shuffle partitions, whatever the row count.
-    """
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(placed.sparkSession)
-    slice_rows = max(min_slice_rows, placed.count() // slices, 1)
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = placed.select(*keys, "_place").sample(stride / slice_rows, seed=0)
-    numbered = sample.withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
-    cuts = numbered.where(F.col("_number") % stride == 0)
-    return materialise(cuts.groupBy(*keys).agg(F.sort_array(F.collect_list("_place")).alias("_cuts")))
-
-
-def _number_slices(rows: DataFrame, most_cuts: int) -> DataFrame:
-    """Count the cuts at or before each row by binary search. Uncut histories get a null slice."""
-    rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-    for power in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + 2**power
-        reached = F.get("_cuts", further - 1) <= F.col("_place")
-        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return rows.drop("_cuts")
-
-
-def _received_from_other_slices(sliced: DataFrame, keys: list[str], columns: Mapping[str, Running]) -> DataFrame:
-    summaries = [running.summarise(running.value, F.col("_place")).alias(name) for name, running in columns.items()]
-    slices = sliced.where(F.col("_slice").isNotNull()).groupBy(*keys, "_slice").agg(*summaries)
-    in_order = Window.partitionBy(*keys).orderBy("_slice")
+def _received_from_other_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """One row per piece of a history that is cut, so at most two rows per shuffle partition."""
+    summaries = [running.summarise(running.value, F.struct(*order)).alias(name) for name, running in columns.items()]
+    history = Window.partitionBy(*keys)
+    in_order = history.orderBy("_slice")
     received = [running.across_slices(F.col(name), in_order).alias(f"_{name}_in") for name, running in columns.items()]
-    return slices.select(*keys, "_slice", *received)
+    return (
+        sliced.groupBy("_slice", *keys)
+        .agg(*summaries)
+        .select(F.struct("_slice", *keys).alias("_piece"), *received, F.count("*").over(history).alias("_pieces"))
+        .where(F.col("_pieces") > 1)
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import from_trace_start, length_us
+from tracemill.functions.columns import is_type
 from tracemill.functions.statistics import percentage, sum_where
 from tracemill.model.machines import MAINTENANCE, first_capacity, is_switch, service_spans
 from tracemill.operators.groups import KeyGroups
@@ -51,13 +52,13 @@ def downtime_epochs(machine_events: DataFrame) -> DataFrame:
     sized = machine_events.where(F.col("cpus").isNotNull())
     machines = KeyGroups.measure(MACHINE, sized)
     is_early = F.col("time_us") < TRACE_START
-    opens_epoch = (F.col("event_type") == UPDATE) & ~is_early
+    opens_epoch = is_type(UPDATE) & ~is_early
     events = machines.scan(
         sized.select("machine_id", *_EVENT_ORDER),
         _EVENT_ORDER,
         position=running_count(),
         epoch_no=running_count(opens_epoch),
-        is_off=latest(F.when(is_early | is_switch(), F.col("event_type") == REMOVE)),
+        is_off=latest(F.when(is_early | is_switch(), is_type(REMOVE))),
         next=following("time_us"),
     )
     is_first = F.col("position") == 1

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemill.functions.columns import is_type
 from tracemill.functions.rounding import round_exact
 from tracemill.plans.analysis import Analysis
 from tracemill.schema import EVICT, TASK
@@ -43,7 +44,7 @@ def tasks_by_class(task_events: DataFrame) -> DataFrame:
     """One row per task and known class, with its ``event_rows`` and whether it ``was_evicted`` in that class."""
     classed = task_events.where(F.col("scheduling_class").isNotNull())
     return classed.groupBy(*TASK, "scheduling_class").agg(
-        F.count("*").alias("event_rows"), F.bool_or(F.col("event_type") == EVICT).alias("was_evicted")
+        F.count("*").alias("event_rows"), F.bool_or(is_type(EVICT)).alias("was_evicted")
     )
 
 

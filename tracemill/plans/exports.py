@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.functions.labels import labelled_rows
+from tracemill.functions.columns import labelled_rows
 from tracemill.functions.statistics import sum_where
 from tracemill.plans.pressure import EVICTIONS_BY_UTILISATION
 from tracemill.plans.requests import USAGE_PER_REQUEST
@@ -28,7 +28,12 @@ def export_usage_series(spark: SparkSession, data_root: str, result_root: str |
     """Export usage per request: per resource the request buckets, with the mean and deviation of usage."""
     buckets = USAGE_PER_REQUEST.over(spark, data_root)
     packed = buckets.groupBy("resource").agg(series("requested", "mean_used", "std_used").alias("points"))
-    arrays = packed.selectExpr("resource", "points.requested AS values", "points.mean_used AS avg", "points.std_used AS std")
+    arrays = packed.select(
+        "resource",
+        F.col("points.requested").alias("values"),
+        F.col("points.mean_used").alias("avg"),
+        F.col("points.std_used").alias("std"),
+    )
     stored = _store_as_one_object(ResultStore(spark, result_root), "usage_series", arrays, RESOURCES)
     return stored.toDF("resource", "requests", "means", "stds")
 

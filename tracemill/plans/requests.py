@@ -34,7 +34,7 @@ def usage_per_request_exact(task_events: DataFrame, task_usage: DataFrame) -> Da
 
 
 def _usage_statistics(pairs: DataFrame, requested: Column, used: Column) -> DataFrame:
-    buckets = pairs.select("resource", requested.alias("requested"), used.alias("used")).groupBy("resource", "requested")
+    buckets = pairs.withColumns({"requested": requested, "used": used}).groupBy("resource", "requested")
     return buckets.agg(F.avg("used").alias("mean_used"), F.stddev_pop("used").alias("std_used"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemill.functions.columns import is_type
 from tracemill.plans.analysis import Analysis
 from tracemill.schema import SCHEDULE
 
@@ -14,7 +15,7 @@ def job_placements(task_events: DataFrame) -> DataFrame:
     greatest index differ, which saves a second distinct count.
     """
     per_machine = (
-        task_events.where(F.col("event_type") == SCHEDULE)
+        task_events.where(is_type(SCHEDULE))
         .groupBy("job_id", "machine_id")
         .agg(F.count("*").alias("rows"), F.min("task_index").alias("low"), F.max("task_index").alias("high"))
     )

@@ -6,28 +6,32 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tracemill.ingest.bulk import load_warehouse
-from tracemill.plans.capacity import CPU_DISTRIBUTION, POWER_LOST
-from tracemill.plans.classes import CLASS_DISTRIBUTION, EVICTION_PROBABILITY
-from tracemill.plans.pressure import EVICTIONS_BY_UTILISATION
-from tracemill.plans.recovery import FAILURE_RECOVERY
-from tracemill.plans.requests import USAGE_PER_REQUEST
-from tracemill.plans.spread import JOB_SPREAD
+from tracemill.plans import capacity, classes, pressure, recovery, requests, spread
+from tracemill.plans.analysis import Analysis
 from tracemill.scratch import new_folder
 from tracemill.session import run_together
 
-STANDARD_ANALYSES = {
-    analysis.name: analysis
-    for analysis in (
-        CPU_DISTRIBUTION,
-        POWER_LOST,
-        CLASS_DISTRIBUTION,
-        EVICTION_PROBABILITY,
-        JOB_SPREAD,
-        USAGE_PER_REQUEST,
-        EVICTIONS_BY_UTILISATION,
-        FAILURE_RECOVERY,
-    )
-}
+STANDARD_ANALYSES = (
+    capacity.CPU_DISTRIBUTION,
+    capacity.POWER_LOST,
+    classes.CLASS_DISTRIBUTION,
+    classes.EVICTION_PROBABILITY,
+    spread.JOB_SPREAD,
+    requests.USAGE_PER_REQUEST,
+    pressure.EVICTIONS_BY_UTILISATION,
+    recovery.FAILURE_RECOVERY,
+)
+VARIANTS = (
+    capacity.POWER_LOST_AS_WRITTEN,
+    classes.CLASS_DISTRIBUTION_AS_WRITTEN,
+    classes.EVICTION_PROBABILITY_AS_WRITTEN,
+    spread.JOB_SPREAD_AS_WRITTEN,
+    requests.USAGE_PER_REQUEST_ROUNDED,
+    requests.USAGE_PER_REQUEST_EXACT,
+    pressure.EVICTIONS_BY_UTILISATION_AS_WRITTEN,
+    recovery.FAILURE_RECOVERY_AS_WRITTEN,
+)
+ANALYSES = {analysis.name: analysis for analysis in STANDARD_ANALYSES + VARIANTS}
 
 # The key columns of the results. Each result has at most one label and one numeric key.
 _LABELS = ("entity", "resource")
@@ -43,17 +47,21 @@ def run_all_analyses(
 ) -> DataFrame:
     """Load the delivered shards, run the standard analyses on them and return the stored results in long form.
 
-    Only the logs that the chosen ``analyses`` need are loaded; bad lines go to the warehouse's
-    quarantine. Each result replaces its predecessor in one step, so a stopped run can simply be repeated.
+    ``analyses`` names others than the standard eight. Only the logs that they need are loaded, and bad
+    lines go to the warehouse's quarantine. Each result replaces its predecessor in one step, so a
+    stopped run can simply be repeated.
     """
-    names = list(dict.fromkeys(STANDARD_ANALYSES if analyses is None else analyses))
-    if not names or not set(names) <= set(STANDARD_ANALYSES):
-        raise ValueError(f"choose analyses among {', '.join(STANDARD_ANALYSES)}")
-    chosen = [STANDARD_ANALYSES[name] for name in names]
-    warehouse = load_warehouse(spark, data_root, warehouse_root, sorted({log for analysis in chosen for log in analysis.logs}))
+    if analyses is not None and not (analyses and set(analyses) <= set(ANALYSES)):
+        raise ValueError(f"choose analyses among {', '.join(ANALYSES)}")
+    chosen = STANDARD_ANALYSES if analyses is None else {ANALYSES[name] for name in analyses}
+    logs = sorted({log for analysis in chosen for log in analysis.logs})
+    warehouse = load_warehouse(spark, data_root, warehouse_root, logs)
     root = result_root or new_folder(spark, "results")
-    results = run_together(spark, lambda analysis: _long_form(analysis.name, analysis.run(spark, warehouse.root, root)), chosen)
-    return reduce(DataFrame.unionByName, results)
+
+    def run(analysis: Analysis) -> DataFrame:
+        return _long_form(analysis.name, analysis.run(spark, warehouse.root, root))
+
+    return reduce(DataFrame.unionByName, run_together(spark, run, chosen))
 
 
 def _long_form(name: str, result: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.clock import has_finite_length, has_length, length_us
 from tracemill.operators.groups import KeyGroups
-from tracemill.operators.intervals import merge_intervals, starts_inside
+from tracemill.operators.intervals import covered_periods, starts_inside
 from tracemill.schema import HOUR, JOB, MACHINE, TASK
 from tracemill.scratch import materialise
 from tracemill.sources.logs import read_log
@@ -18,15 +18,15 @@ def anti_affinity_violations(spark: SparkSession, data_root: str) -> DataFrame:
 
     Measurements are first merged into stays, and only overlaps with a restricted stay are looked for.
     """
-    events = read_log(spark, data_root, "task_events")
-    restricted = events.where("different_machines_restriction").select(*TASK, F.lit(True).alias("restricted")).distinct()
+    events = read_log(spark, data_root, "task_events").where("different_machines_restriction")
+    restricted = events.select(*TASK, F.lit(True).alias("restricted")).distinct()
     usage = read_log(spark, data_root, "task_usage")
     measured = usage.where(has_length()).select(*TASK, "machine_id", "start_us", "end_us")
     watched = KeyGroups.measure(JOB, usage).join(measured, restricted.select("job_id").distinct(), "left_semi")
 
-    places = KeyGroups.measure([*JOB, *MACHINE], usage)
-    stays = merge_intervals(places.within("task_index"), watched)
-    stays = materialise(KeyGroups.measure(TASK, usage).join(stays, restricted, "left"))
+    tasks = KeyGroups.measure(TASK, usage)
+    stays = materialise(tasks.join(covered_periods(tasks.within("machine_id"), watched), restricted, "left"))
+    places = KeyGroups.measure([*JOB, *MACHINE], stays)
     strict, lenient = stays.where("restricted"), stays.where(F.col("restricted").isNull())
     overlaps = starts_inside(places, strict, stays).unionByName(starts_inside(places, lenient, strict))
 
@@ -46,8 +46,7 @@ def job_colocation_pairs(spark: SparkSession, data_root: str) -> DataFrame:
     """
     usage = read_log(spark, data_root, "task_usage")
     jobs = KeyGroups.measure(JOB, usage)
-    measured = usage.where(has_finite_length()).select("job_id", "machine_id", "start_us", "end_us")
-    stays = merge_intervals(KeyGroups.measure([*JOB, *MACHINE], usage), jobs.colocate(measured))
+    stays = covered_periods(jobs.within("machine_id"), usage.where(has_finite_length()))
     # Capping each stay at the threshold decides the same and keeps the sum from overflowing.
     totalled = jobs.totals(stays, present_us=F.sum(F.least(length_us(), F.lit(MIN_SHARED_TIME)).cast("double")))
     lasting = materialise(totalled.where(F.col("present_us") >= MIN_SHARED_TIME).drop("present_us"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.statistics import sum_where
-from tracemill.model.attributes import CONDITION, as_text, condition_holds, last_changes, value_after_change
+from tracemill.model.attributes import ATTRIBUTE, CONDITION, as_text, condition_holds, last_changes, value_after_change
 from tracemill.model.tasks import on_machines
 from tracemill.operators.asof import asof_join
 from tracemill.operators.groups import KeyGroups
@@ -29,7 +29,7 @@ def constraint_violations(spark: SparkSession, data_root: str) -> DataFrame:
     dated = asof_join(tasks, placements, conditions.select(*TASK, "stated_us"), "set", changed_at="stated_us")
     checks = tasks.within("stated_us").join(dated.select(*_PLACEMENT, "set.stated_us"), conditions)
 
-    changes = attributes.select("machine_id", "attribute_name", "time_us", "attribute_deleted", value_after_change().alias("value"))
+    changes = attributes.select(*ATTRIBUTE, "time_us", "attribute_deleted", value_after_change().alias("value"))
     judged = asof_join(
         KeyGroups.measure(MACHINE, schedules, attributes).within("attribute_name"),
         checks.select(*_PLACEMENT, *CONDITION),
@@ -68,7 +68,8 @@ def eligible_machines(spark: SparkSession, data_root: str) -> DataFrame:
     )
     passing = F.bit_count(F.col("admitted").bitwiseAND(F.bitwise_not("barred")))
     per_set = words.groupBy("set_id").agg(
-        sum_where(F.col("met") == F.col("demands"), passing).alias("admitted"), F.sum(F.bit_count("barred")).alias("barred")
+        sum_where(F.col("met") == F.col("demands"), passing).alias("admitted"),
+        F.sum(F.bit_count("barred")).alias("barred"),
     )
 
     tasks = stated.select(*TASK, "conditions", "demands", "set_id").distinct()
@@ -110,7 +111,7 @@ def _exception_bitmaps(conditions: DataFrame, attributes: DataFrame) -> DataFram
     """
     everything = KeyGroups.measure([], attributes)
     numbers = everything.scan(attributes.select("machine_id").distinct(), ["machine_id"], number=running_count())
-    current = last_changes(attributes).select(*MACHINE, "attribute_name", value_after_change().alias("value"))
+    current = last_changes(attributes).select(*ATTRIBUTE, value_after_change().alias("value"))
     values = (
         current.where(F.col("value") != "")
         .join(numbers, "machine_id")

@@ -91,7 +91,10 @@ def user_resource_share(spark: SparkSession, data_root: str) -> DataFrame:
         .agg(F.count("*").alias("jobs"), F.sum("cpu").alias("cpu_seconds"), F.sum("memory").alias("memory_seconds"))
     )
     ranked = KeyGroups.measure([], job_events).scan(
-        users, [-F.col("cpu_seconds"), "user_hash"], so_far=running_sum("cpu_seconds"), total=overall(F.sum, "cpu_seconds")
+        users,
+        [-F.col("cpu_seconds"), "user_hash"],
+        so_far=running_sum("cpu_seconds"),
+        total=overall(F.sum, "cpu_seconds"),
     )
     return ranked.select(
         *users.columns,

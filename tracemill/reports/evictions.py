@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import has_finite_length, has_length, is_dated, length_us, period_no
+from tracemill.functions.columns import is_type
 from tracemill.functions.statistics import correlation
 from tracemill.model.load import five_minute_pieces, utilisation_with_evictions, window_load
 from tracemill.model.preemption import preemptions
 from tracemill.model.tasks import BY_TIME, attempts, distinct_on_machines, end_open_attempts, on_machines
 from tracemill.operators.asof import asof_join
 from tracemill.operators.groups import KeyGroups
-from tracemill.operators.intervals import levels_at
-from tracemill.operators.running import greatest_before
+from tracemill.operators.intervals import covered_periods, levels_at
 from tracemill.schema import CPU, EVICT, FIVE_MINUTES, HOUR, MACHINE, MEMORY, MINUTE, TASK, TRACE_START
+from tracemill.scratch import materialise
 from tracemill.sources.logs import read_log
 
 TOP_MACHINES = 10
@@ -26,7 +27,7 @@ def eviction_probability_cube(spark: SparkSession, data_root: str) -> DataFrame:
     """
     events = read_log(spark, data_root, "task_events").where(F.col("scheduling_class").isNotNull())
     cell = ["scheduling_class", "priority"]
-    in_cells = events.groupBy(*TASK, *cell).agg(F.bool_or(F.col("event_type") == EVICT).alias("hit"))
+    in_cells = events.groupBy(*TASK, *cell).agg(F.bool_or(is_type(EVICT)).alias("hit"))
     groupings = [[*TASK, *columns] for columns in (cell, cell[:1], cell[1:], [])]
     in_groups = in_cells.groupingSets(groupings, *TASK, *cell).agg(F.bool_or("hit").alias("hit"))
     counts = in_groups.groupBy(*cell).agg(F.count("*").alias("tasks"), F.count_if("hit").alias("evicted"))
@@ -36,7 +37,8 @@ def eviction_probability_cube(spark: SparkSession, data_root: str) -> DataFrame:
 def top_evicting_machines(spark: SparkSession, data_root: str) -> DataFrame:
     """The ten machines with the most evictions in each hour, with their share of that hour's evictions."""
     evictions = distinct_on_machines(read_log(spark, data_root, "task_events").where(is_dated()), EVICT)
-    counts = evictions.groupBy(period_no("time_us", HOUR).alias("hour_no"), "machine_id").agg(F.count("*").alias("evictions"))
+    hour_no = period_no("time_us", HOUR).alias("hour_no")
+    counts = evictions.groupBy(hour_no, "machine_id").agg(F.count("*").alias("evictions"))
     # Ranking alone lets Spark keep ten rows per hour before the shuffle; a windowed total would not.
     place = F.row_number().over(Window.partitionBy("hour_no").orderBy(F.desc("evictions"), "machine_id"))
     top = counts.withColumn("place", place).where(F.col("place") <= TOP_MACHINES)
@@ -52,27 +54,32 @@ def load_at_eviction(spark: SparkSession, data_root: str) -> DataFrame:
     sizes = read_log(spark, data_root, "machine_events").where(F.col("cpus").isNotNull())
     machines = KeyGroups.measure(MACHINE, usage, on_machines(task_events, EVICT), sizes)
 
-    # A task that is measured twice adds its load twice but is one task: only the part of each
-    # measurement beyond the task's earlier ones counts towards the running tasks.
-    measured = usage.where(has_length()).select("machine_id", *TASK, "start_us", "end_us", CPU.usage, MEMORY.usage)
-    measured = machines.within(*TASK).scan(
-        machines.colocate(measured), ["start_us", "end_us"], covered_us=greatest_before("end_us")
+    # A task that is measured twice adds its load twice, but it is only one running task.
+    measured = _measured_near(machines, usage, on_machines(task_events, EVICT))
+    stays = covered_periods(machines.within(*TASK), measured).withColumn("running_tasks", F.lit(1))
+    loaded = levels_at(
+        machines,
+        distinct_on_machines(task_events, EVICT),
+        measured.unionByName(stays, allowMissingColumns=True),
+        ["running_tasks", "cpu_load", "memory_load"],
     )
-    split = F.least(F.greatest("start_us", "covered_us"), "end_us")
-    parts = measured.select(
-        "machine_id",
-        F.col(CPU.usage).alias("cpu_load"),
-        F.col(MEMORY.usage).alias("memory_load"),
-        F.stack(F.lit(2), "start_us", split, F.lit(0), split, "end_us", F.lit(1)).alias("start_us", "end_us", "running_tasks"),
-    )
-    amounts = ["running_tasks", "cpu_load", "memory_load"]
-    loaded = levels_at(machines, distinct_on_machines(task_events, EVICT), parts.where(has_length()), amounts)
 
     reports = sizes.select("machine_id", "time_us", "event_type", "cpus")
     sized = asof_join(machines, loaded, reports, "size", prefer=F.struct("event_type", "cpus"))
     return sized.select(*loaded.columns, "size.cpus", F.try_divide("cpu_load", "size.cpus").alias("cpu_utilisation"))
 
 
+def _measured_near(machines: KeyGroups, task_usage: DataFrame, events: DataFrame) -> DataFrame:
+    """Leave out the measurements, usually most, that lie within five minutes without an event on their machine."""
+    loads = F.col(CPU.usage).alias("cpu_load"), F.col(MEMORY.usage).alias("memory_load")
+    measured = task_usage.where(has_length()).select("machine_id", *TASK, "start_us", "end_us", *loads)
+    eventful = events.groupBy("machine_id", period_no("time_us", FIVE_MINUTES).alias("window_no")).count()
+    placed = measured.withColumn("window_no", period_no("start_us", FIVE_MINUTES))
+    runs_on = period_no(F.col("end_us") - 1, FIVE_MINUTES) > F.col("window_no")
+    near = machines.within("window_no").join(placed, eventful, "left").where(F.col("count").isNotNull() | runs_on)
+    return materialise(near.select(measured.columns))
+
+
 def eviction_rate_by_utilisation(spark: SparkSession, data_root: str) -> DataFrame:
     """Evictions per machine-hour in each tenth of utilisation; the last band holds full and overfull machines.
 
@@ -99,7 +106,9 @@ def load_eviction_correlation(spark: SparkSession, data_root: str) -> DataFrame:
     counts = evictions.groupBy("machine_id", period_no("time_us", FIVE_MINUTES).alias("window_no")).count()
     points = loads.join(counts, ["machine_id", "window_no"], "left").fillna({"count": 0})
     return points.groupBy("machine_id").agg(
-        F.count("*").alias("points"), F.sum("count").alias("evictions"), correlation("load", "count").alias("correlation")
+        F.count("*").alias("points"),
+        F.sum("count").alias("evictions"),
+        correlation("load", "count").alias("correlation"),
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import is_dated
+from tracemill.functions.columns import is_type
 from tracemill.model.preemption import preemptions
 from tracemill.model.tasks import distinct_on_machines, on_machines
 from tracemill.operators.asof import asof_join
@@ -51,7 +52,8 @@ def _eviction_parents(task_events: DataFrame) -> DataFrame:
     linked = asof_join(preemptors, preempted, evictions, "evicted", strict=True, prefer=-F.col("machine_id"))
     linked = asof_join(preemptors, linked.dropna(subset="evicted"), placements, "placed", at="placed_us", strict=True)
     ran_since = F.coalesce(F.col("placed.time_us") > F.col("evicted.time_us"), F.lit(False))
-    return linked.where(~ran_since).select("node", F.struct(*TASK, "evicted.time_us", "evicted.machine_id").alias("parent"))
+    parent = F.struct(*TASK, "evicted.time_us", "evicted.machine_id")
+    return linked.where(~ran_since).select("node", parent.alias("parent"))
 
 
 def failure_domains(spark: SparkSession, data_root: str) -> DataFrame:
@@ -83,7 +85,7 @@ def machine_failure_blame(spark: SparkSession, data_root: str) -> DataFrame:
     log = on_machines(read_log(spark, data_root, "task_events"), SCHEDULE, FAIL)
     events = log.select(*TASK, "time_us", "event_type", "machine_id").distinct()
     counts = events.groupBy("job_id", "machine_id").agg(
-        F.count_if(F.col("event_type") == SCHEDULE).alias("placed"), F.count_if(F.col("event_type") == FAIL).alias("failed")
+        F.count_if(is_type(SCHEDULE)).alias("placed"), F.count_if(is_type(FAIL)).alias("failed")
     )
     pairs = materialise(counts.where(F.col("placed") > 0))
     jobs, machines = KeyGroups.measure(JOB, pairs), KeyGroups.measure(MACHINE, pairs)

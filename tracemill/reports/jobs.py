@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import has_finite_length, is_dated, resource_seconds
-from tracemill.functions.labels import labelled_rows
+from tracemill.functions.columns import is_type, labelled_rows
 from tracemill.functions.statistics import sum_where
 from tracemill.model.tasks import BY_TIME, is_ending
 from tracemill.operators import ranks
@@ -24,7 +24,7 @@ def job_summary(spark: SparkSession, data_root: str) -> DataFrame:
         read_log(spark, data_root, "job_events")
         .groupBy("job_id")
         .agg(
-            F.min(F.when(is_dated(), _of_type(SUBMIT, "time_us"))).alias("submit_us"),
+            F.min(F.when(is_dated(), _only_for("time_us", SUBMIT))).alias("submit_us"),
             last_ending["time_us"].alias("end_us"),
             last_ending["event_type"].alias("end_type"),
         )
@@ -37,7 +37,7 @@ def job_summary(spark: SparkSession, data_root: str) -> DataFrame:
     }
     # Blanking what no count looks at lets most rows of a task collapse before the shuffle.
     facts = read_log(spark, data_root, "task_events").withColumns(
-        {"machine_id": _of_type(SCHEDULE, "machine_id"), "time_us": F.when(F.col("event_type").isin(EVICT, FAIL), F.col("time_us"))}
+        {"machine_id": _only_for("machine_id", SCHEDULE), "time_us": _only_for("time_us", EVICT, FAIL)}
     )
     work = facts.groupBy("job_id").agg(*(count.alias(name) for name, count in counts.items()))
     cpu_seconds = resource_seconds(F.when(has_finite_length(), F.col(CPU.usage)))
@@ -45,8 +45,8 @@ def job_summary(spark: SparkSession, data_root: str) -> DataFrame:
     return life.join(work, "job_id", "full").join(cost, "job_id", "full").fillna(0, [*counts, "cpu_seconds"])
 
 
-def _of_type(event_type: int, column: str) -> Column:
-    return F.when(F.col("event_type") == event_type, F.col(column))
+def _only_for(column: str, *event_types: int) -> Column:
+    return F.when(is_type(*event_types), F.col(column))
 
 
 def job_stragglers(spark: SparkSession, data_root: str) -> DataFrame:
@@ -54,10 +54,13 @@ def job_stragglers(spark: SparkSession, data_root: str) -> DataFrame:
 
     A run lasts from the last placement before the task's first FINISH. Jobs need five such runs.
     """
-    log = read_log(spark, data_root, "task_events").where(is_dated() & F.col("event_type").isin(SCHEDULE, FINISH))
-    finished = F.col("event_type") == FINISH
+    log = read_log(spark, data_root, "task_events").where(is_dated() & is_type(SCHEDULE, FINISH))
+    finished = is_type(FINISH)
     events = KeyGroups.measure(TASK, log).scan(
-        log.select(*TASK, *BY_TIME), BY_TIME, placed_us=latest(_of_type(SCHEDULE, "time_us")), finishes=running_count(finished)
+        log.select(*TASK, *BY_TIME),
+        BY_TIME,
+        placed_us=latest(_only_for("time_us", SCHEDULE)),
+        finishes=running_count(finished),
     )
     runs = events.where(finished & (F.col("finishes") == 1) & (F.col("placed_us") >= TRACE_START))
     runs = runs.select(*TASK, (F.col("time_us") - F.col("placed_us")).alias("run_us"))
@@ -73,7 +76,8 @@ def job_stragglers(spark: SparkSession, data_root: str) -> DataFrame:
 
 def job_rightsizing(spark: SparkSession, data_root: str) -> DataFrame:
     """Each job's greatest request per resource against the exact 95th percentile and peak of its usage."""
-    greatest = read_log(spark, data_root, "task_events").groupBy("job_id").agg(*(F.max(r.request).alias(r.name) for r in RESOURCES))
+    events = read_log(spark, data_root, "task_events")
+    greatest = events.groupBy("job_id").agg(*(F.max(r.request).alias(r.name) for r in RESOURCES))
     usage = read_log(spark, data_root, "task_usage")
     jobs = KeyGroups.measure(JOB, usage)
     samples = jobs.colocate(usage.select("job_id", *(r.usage for r in RESOURCES)))

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.clock import has_finite_length, has_length, length_us
 from tracemill.functions.statistics import sum_where
-from tracemill.model.load import five_minute_pieces, load_segments, utilisation_with_evictions, window_load, with_capacity
+from tracemill.model.load import (
+    five_minute_pieces,
+    load_segments,
+    utilisation_with_evictions,
+    window_load,
+    with_capacity,
+)
 from tracemill.model.machines import mean_capacity
 from tracemill.model.tasks import attempts, end_open_attempts, on_machines
 from tracemill.operators.groups import KeyGroups
@@ -96,7 +102,8 @@ def cluster_usage_timeline(spark: SparkSession, data_root: str) -> DataFrame:
 
     # Each window hands its load on to the eleven after it, so the moving mean needs no global sort.
     handed_on = loads.join(tasks, "window_no").withColumn("age", F.explode(F.lit(list(range(_WINDOWS_PER_HOUR)))))
-    own = [F.max(F.when(F.col("age") == 0, F.col(name))).alias(name) for name in ("cpu_load", "memory_load", "tasks", "machines")]
+    figures = ("cpu_load", "memory_load", "tasks", "machines")
+    own = [F.max(F.when(F.col("age") == 0, F.col(name))).alias(name) for name in figures]
     windows = handed_on.groupBy((F.col("window_no") + F.col("age")).alias("window_no"))
     timeline = windows.agg(*own, (F.sum("cpu_load") / _WINDOWS_PER_HOUR).alias("cpu_load_hour")).dropna(subset="tasks")
-    return timeline.select((F.col("window_no") * FIVE_MINUTES).alias("window_start_us"), *timeline.columns[1:])
+    return timeline.select((F.col("window_no") * FIVE_MINUTES).alias("window_start_us"), *figures, "cpu_load_hour")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import has_length, is_dated, length_us, resource_seconds
+from tracemill.functions.columns import is_type
 from tracemill.functions.statistics import sum_where
 from tracemill.model.attributes import ATTRIBUTE, value_after_change, winning_changes
 from tracemill.model.machines import (
@@ -65,7 +66,7 @@ def machine_capacity_epochs(spark: SparkSession, data_root: str) -> DataFrame:
     machines = KeyGroups.measure(MACHINE, sized)
     order = ["time_us", "event_type", "cpus"]
     spans = machines.scan(state_spans(machines, sized, "cpus"), order, position=running_count())
-    opens = (F.col("position") == 1) | (F.col("event_type") == UPDATE)
+    opens = (F.col("position") == 1) | is_type(UPDATE)
     numbered = machines.scan(spans, order, epochs=running_count(opens))
     return numbered.groupBy("machine_id", (F.col("epochs") - 1).alias("epoch_no")).agg(
         F.min("start_us").alias("start_us"),
@@ -129,7 +130,8 @@ def cluster_capacity_timeline(spark: SparkSession, data_root: str) -> DataFrame:
     )
     totals = {f"{name}_on": running_sum(name) for name in ("machines", "cpus", "memory")}
     timeline = KeyGroups.measure([], machine_events).scan(steps, ["time_us"], **totals)
-    capacities = [F.when(F.col("machines_on") > 0, F.col(name)).otherwise(0.0).alias(name) for name in ("cpus_on", "memory_on")]
+    is_up = F.col("machines_on") > 0
+    capacities = [F.when(is_up, F.col(name)).otherwise(0.0).alias(name) for name in ("cpus_on", "memory_on")]
     return timeline.select("time_us", "machines_on", *capacities)
 
 

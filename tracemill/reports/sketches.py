@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import period_no
-from tracemill.functions.labels import labelled_rows
+from tracemill.functions.columns import labelled_rows
 from tracemill.schema import HOUR, RESOURCES, TASK
 from tracemill.scratch import new_folder
 from tracemill.sources.logs import read_log
@@ -89,7 +89,8 @@ class ActiveTaskSummaries:
         """One row with the usage rows and estimated tasks of an inclusive range of hours."""
         hours = self.table.read().where(F.col("hour_no").between(first_hour, last_hour))
         return hours.agg(
-            F.coalesce(F.sum("usage_rows"), F.lit(0)).alias("usage_rows"), _estimate(F.hll_union_agg("sketch")).alias("tasks")
+            F.coalesce(F.sum("usage_rows"), F.lit(0)).alias("usage_rows"),
+            _estimate(F.hll_union_agg("sketch")).alias("tasks"),
         )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import is_dated, period_no
+from tracemill.functions.columns import is_type
 from tracemill.model.tasks import (
     BY_TIME,
     BY_TIME_AND_MACHINE,
@@ -15,13 +16,14 @@ from tracemill.model.tasks import (
 )
 from tracemill.operators import ranks
 from tracemill.operators.groups import KeyGroups
-from tracemill.operators.running import following, previous, running_count, running_sum
+from tracemill.operators.running import following, previous, running_count
 from tracemill.schema import EVICT, FAIL, FIVE_MINUTES, LOST, SCHEDULE, SUBMIT, TASK, TRACE_START
 from tracemill.sources.logs import read_log
 
 MIN_CRASH_LOOP = 3
 
 _INTERRUPTIONS = (EVICT, FAIL, LOST)
+# EVICT, the lowest code of an ending, stands for all endings.
 _QUEUE_STATES = {"pending": SUBMIT, "running": SCHEDULE, "ended": EVICT}
 
 
@@ -60,7 +62,7 @@ def scheduling_delay(spark: SparkSession, data_root: str) -> DataFrame:
     events = read_log(spark, data_root, "task_events").where(F.col("event_type").between(SUBMIT, LOST))
     tasks = KeyGroups.measure(TASK, events)
     history = tasks.scan(task_history(tasks, events, BY_TIME, ["priority"]), BY_TIME, next=following(*BY_TIME))
-    is_submission = (F.col("event_type") == SUBMIT) & (F.col("time_us") >= TRACE_START)
+    is_submission = is_type(SUBMIT) & (F.col("time_us") >= TRACE_START)
     waits = history.where(is_submission & (F.col("next.event_type") == SCHEDULE))
     waits = waits.select("priority", (F.col("next.time_us") - F.col("time_us")).alias("wait_us"))
     priorities = KeyGroups.measure(["priority"], events.where(is_submission))
@@ -89,16 +91,14 @@ def pending_queue_timeline(spark: SparkSession, data_root: str) -> DataFrame:
 
     first_tick = TRACE_START // FIVE_MINUTES
     next_tick = F.greatest(period_no(F.col("time_us") - 1, FIVE_MINUTES) + 1, F.lit(first_tick))
-    steps = moves.groupBy(next_tick.alias("tick")).agg(*(_net_arrivals(code).alias(name) for name, code in _QUEUE_STATES.items()))
+    arrivals = [_net_arrivals(code).alias(name) for name, code in _QUEUE_STATES.items()]
+    steps = moves.groupBy(next_tick.alias("tick")).agg(*arrivals)
     last = events.agg(period_no(F.max("time_us"), FIVE_MINUTES).alias("tick")).where(F.col("tick") >= first_tick)
     ticks = last.select(F.explode(F.sequence(F.lit(first_tick), "tick")).alias("tick"))
 
-    # The ticks number 288 a day however many tasks there are, so there is no hot group to look for.
-    counts = {f"{name}_now": running_sum(name) for name in _QUEUE_STATES}
-    timeline = KeyGroups(()).scan(ticks.join(steps, "tick", "left"), ["tick"], **counts)
-    return timeline.select(
-        (F.col("tick") * FIVE_MINUTES).alias("tick_us"), *(F.col(f"{name}_now").alias(name) for name in _QUEUE_STATES)
-    )
+    # This window sees 288 ticks a day, however many tasks there are.
+    counts = [F.sum(name).over(Window.orderBy("tick")).alias(name) for name in _QUEUE_STATES]
+    return ticks.join(steps, "tick", "left").fillna(0).select((F.col("tick") * FIVE_MINUTES).alias("tick_us"), *counts)
 
 
 def _net_arrivals(state: int) -> Column:
@@ -109,7 +109,7 @@ def crash_loops(spark: SparkSession, data_root: str) -> DataFrame:
     """The streaks in which a task failed at least three times with no other ending in between."""
     log = read_log(spark, data_root, "task_events").where(is_ending())
     tasks = KeyGroups.measure(TASK, log)
-    failed = F.col("event_type") == FAIL
+    failed = is_type(FAIL)
     endings = tasks.scan(
         task_history(tasks, log, BY_TIME_AND_MACHINE),
         BY_TIME_AND_MACHINE,
@@ -145,8 +145,8 @@ def recovery_by_cause(spark: SparkSession, data_root: str) -> DataFrame:
         next=following("event_type"),
     )
     # A recovery is read at its SCHEDULE, which sees both the interruption and the next ending.
-    recovered = (F.col("event_type") == SCHEDULE) & F.col("before.event_type").isin(*_INTERRUPTIONS)
-    abandoned = F.col("event_type").isin(*_INTERRUPTIONS) & ~F.col("next.event_type").eqNullSafe(SCHEDULE)
+    recovered = is_type(SCHEDULE) & F.col("before.event_type").isin(*_INTERRUPTIONS)
+    abandoned = is_type(*_INTERRUPTIONS) & ~F.col("next.event_type").eqNullSafe(SCHEDULE)
     stayed = F.col("machine_id") == F.col("before.machine_id")
     interruptions = events.where(recovered | abandoned).select(
         F.when(abandoned, F.col("event_type")).otherwise(F.col("before.event_type")).alias("cause"),
@@ -154,7 +154,7 @@ def recovery_by_cause(spark: SparkSession, data_root: str) -> DataFrame:
         F.when(recovered, F.col("time_us") - F.col("before.time_us")).alias("delay_us"),
         (recovered & (F.col("next.event_type") == F.col("before.event_type"))).alias("relapsed"),
     )
-    causes = KeyGroups.measure([], log.where(F.col("event_type").isin(*_INTERRUPTIONS))).within("cause", "outcome")
+    causes = KeyGroups.measure([], log.where(is_type(*_INTERRUPTIONS))).within("cause", "outcome")
     delays = ranks.value_ranks(causes, interruptions, "delay_us", F.count_if("relapsed").alias("relapses"))
     return delays.groupBy("cause", "outcome").agg(
         F.sum("copies").alias("interruptions"),

@@ -113,6 +113,16 @@ LOGS = {
     },
 }
 
+# The fields that no row of a log may leave empty.
+MANDATORY = {
+    "machine_events": ("time_us", "machine_id", "event_type"),
+    "machine_attributes": ("time_us", "machine_id", "attribute_name", "attribute_deleted"),
+    "job_events": ("time_us", "job_id", "event_type"),
+    "task_events": ("time_us", "job_id", "task_index", "event_type", "priority"),
+    "task_constraints": ("time_us", "job_id", "task_index", "comparison_operator", "attribute_name"),
+    "task_usage": ("start_us", "end_us", "job_id", "task_index", "machine_id"),
+}
+
 # The logs, the catalog of their CSV layouts, and the raw lines of delivered files.
 TABLES = {
     **LOGS,

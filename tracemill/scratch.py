@@ -30,12 +30,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a working table and read them back, which cuts their lineage.
 
-    Unlike an RDD checkpoint this computes the rows once, and later reads prune columns and know
-    their size.
+    Unlike with an RDD checkpoint, later reads prune columns and Spark knows their true size.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

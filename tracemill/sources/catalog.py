@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.sources.logs import read_log
+from tracemill.schema import LOGS, MANDATORY
+from tracemill.sources.logs import has_log, read_log
 
 # The catalog's field formats and the Spark types that hold them.
 SPARK_TYPES = {"LONG": "bigint", "INTEGER": "int", "FLOAT": "double", "BOOLEAN": "boolean", "STRING": "string"}
@@ -69,6 +70,9 @@ class Catalog:
 
     @classmethod
     def read(cls, spark: SparkSession, data_root: str) -> "Catalog":
+        """The table field_catalog under the data root, or the standard layouts if it has none."""
+        if not has_log(spark, data_root, "field_catalog"):
+            return STANDARD_CATALOG
         return cls.from_table(read_log(spark, data_root, "field_catalog"))
 
     def layout(self, log: str) -> Layout:
@@ -81,6 +85,15 @@ class Catalog:
         return F.coalesce(*(F.when(layout.matches(file_path), log) for log, layout in self.layouts.items()))
 
 
+def _standard_layout(log: str) -> Layout:
+    formats = {kind: name for name, kind in SPARK_TYPES.items()}
+    fields = (Field(name, formats[kind], name in MANDATORY[log]) for name, kind in LOGS[log].items())
+    return Layout(f"{log}/part-?????-of-?????.csv.gz", tuple(fields))
+
+
+STANDARD_CATALOG = Catalog(map(_standard_layout, LOGS))
+
+
 def shard_no(file_path: Column | str) -> Column:
     """The first number in a shard's file name."""
     return F.regexp_extract(F.substring_index(file_path, "/", -1), "[0-9]+", 0).try_cast("int")

@@ -5,6 +5,18 @@ from pyspark.sql import functions as F
 
 from tracemill.schema import ddl
 
+# Shards are read once or twice, so writing them fast matters more than their size.
+FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+
+# The writer quotes a line that starts with its comment character, so it gets one that cannot occur.
+_VERBATIM = {
+    "quote": "",
+    "comment": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def read_csv_shards(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
     """Read one file, a folder or a file pattern with the given column names and types.
@@ -19,23 +31,14 @@ def read_csv_shards(spark: SparkSession, path: str, columns: dict[str, str]) ->
 
 def write_csv_shards(rows: DataFrame, folder: str, columns: dict[str, str], gzipped: bool) -> None:
     """Add ``rows`` to a folder of shards, one shard per partition, with the fields in the given order."""
-    fields = [_as_field(name, kind).alias(name) for name, kind in columns.items()]
-    rows.select(fields).write.csv(
-        folder,
-        mode="append",
-        compression="gzip" if gzipped else "none",
-        quote="",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    fields = rows.select([_as_field(name, kind).alias(name) for name, kind in columns.items()])
+    writer = fields.write.mode("append").options(**_VERBATIM, **FAST_GZIP)
+    writer.csv(folder, compression="gzip" if gzipped else "none")
 
 
 def _as_field(name: str, kind: str) -> Column:
     value = F.col(name)
-    if kind == "boolean":
-        return value.cast("int")
     if kind == "string":
         refusal = F.raise_error(f"{name} holds a comma or a line break, which unquoted CSV cannot carry")
         return F.when(value.rlike("[,\\r\\n]"), refusal).otherwise(value)
-    return value
+    return value.cast("int") if kind == "boolean" else value

@@ -12,12 +12,13 @@ from tracemill.operators.groups import KeyGroups
 from tracemill.scratch import new_folder
 from tracemill.session import run_together, shuffle_partitions
 from tracemill.sources.catalog import Catalog, Layout, shard_no
+from tracemill.sources.csv_shards import FAST_GZIP
 from tracemill.sources.files import Location
 
 LINES_PER_PIECE = 2_000_000
 GZIP_BYTES_PER_TASK = 128 * 2**20
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def first_copies(shard_lines: DataFrame, layout: Layout) -> DataFrame:
@@ -70,9 +71,11 @@ class Deliveries:
         piece = F.expr(f"(line_no - 1) div {lines_per_piece}")
         # Readers drop one byte order mark from the head of a file, so a line that has its own needs a second.
         text = F.col("line_text")
-        text = F.when((F.col("line_no") == 1) & text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
+        opens_with_mark = (F.col("line_no") == 1) & text.startswith(_BYTE_ORDER_MARK)
+        text = F.when(opens_with_mark, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
         ordered = lines.repartition(shuffle_partitions(self.spark), *file, piece).sortWithinPartitions(*file, "line_no")
-        ordered.select(*file, text.alias("value")).write.partitionBy(*file).text(self._staging.path, compression="gzip")
+        writer = ordered.select(*file, text.alias("value")).write.partitionBy(*file).options(**FAST_GZIP)
+        writer.text(self._staging.path, compression="gzip")
 
 
 def read_landed(spark: SparkSession, landing_root: str, layout: Layout, sizes: Mapping[str, int]) -> DataFrame:

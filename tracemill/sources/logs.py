@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracemill.schema import TABLES, ddl
+from tracemill.schema import MANDATORY, TABLES, ddl
 from tracemill.sources.csv_shards import read_csv_shards
 from tracemill.sources.files import Location
 from tracemill.sources.tables import VersionedTable
@@ -14,7 +14,8 @@ def read_log(spark: SparkSession, data_root: str, name: str) -> DataFrame:
     """The table ``name`` with its declared columns and types.
 
     It may be Parquet at ``<name>.parquet``, a folder ``<name>`` written by the ingest, or a folder
-    ``<name>`` of headerless CSV shards, plain or gzipped.
+    ``<name>`` of headerless CSV shards, plain or gzipped, whose lines count only if they have all
+    mandatory fields.
     """
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}; expected one of {', '.join(TABLES)}")
@@ -27,7 +28,7 @@ def read_log(spark: SparkSession, data_root: str, name: str) -> DataFrame:
     if table.exists():
         return table.read().select(*columns)
     if folder.count(_CSV_SHARDS):
-        return read_csv_shards(spark, (folder / _CSV_SHARDS).path, columns)
+        return read_csv_shards(spark, (folder / _CSV_SHARDS).path, columns).dropna(subset=MANDATORY.get(name))
     raise FileNotFoundError(f"{data_root} holds neither {name}.parquet nor a folder {name} with data")
 
 

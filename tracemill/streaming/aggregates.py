@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tracemill.functions.clock import has_finite_length, is_dated, period_start, resource_seconds
+from tracemill.functions.columns import is_type
 from tracemill.plans.classes import with_probability
 from tracemill.plans.requests import usage_per_bucket
 from tracemill.schema import CPU, EVICT, FIVE_MINUTES, RESOURCES, TASK
@@ -107,11 +108,12 @@ class EvictionProbability(AggregatedTable):
 
     def aggregate(self, task_events: DataFrame) -> DataFrame:
         # Two facts are each counted once per task and class: that it was seen, and that it was evicted.
-        facts = F.when(F.col("event_type") == EVICT, F.lit([False, True])).otherwise(F.lit([False]))
+        facts = F.when(is_type(EVICT), F.lit([False, True])).otherwise(F.lit([False]))
         classed = task_events.where(F.col("scheduling_class").isNotNull())
         news = classed.select(*TASK, "scheduling_class", F.explode(facts).alias("is_eviction")).dropDuplicates()
-        is_eviction = F.col("is_eviction")
-        counts = news.groupBy(*self.keys).agg(F.count_if(is_eviction).alias("evicted"), F.count_if(~is_eviction).alias("total"))
+        counts = news.groupBy(*self.keys).agg(
+            F.count_if("is_eviction").alias("evicted"), F.count_if(~F.col("is_eviction")).alias("total")
+        )
         return with_probability(counts)
 
 

@@ -106,7 +106,7 @@ class EvictionBursts(DerivedTable):
         return on_machines(events, EVICT).where(is_dated()).drop("event_type")
 
     def derive(self, groups: KeyGroups, history: DataFrame) -> DataFrame:
-        instants = groups.colocate(history).distinct().withColumns({"start_us": F.col("time_us"), "end_us": F.col("time_us")})
+        instants = groups.colocate(history).distinct().selectExpr("*", "time_us AS start_us", "time_us AS end_us")
         counts = F.count("*").alias("evictions"), F.count_distinct("job_id").alias("jobs")
         bursts = merge_intervals(groups, instants, *counts, max_gap=BURST_GAP).where(F.col("evictions") >= MIN_BURST)
         return bursts.withColumnsRenamed({"start_us": "first_us", "end_us": "last_us"})

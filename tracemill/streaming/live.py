@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,13 @@ BACKFILL_BATCHES = 3
 REMEMBER_ALL_FILES = {"maxFileAge": "36500d"}
 
 # State is never evicted, so it is kept on disk rather than on the executors' heaps.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 class LiveTable(ABC):
@@ -53,7 +57,7 @@ class LiveTable(ABC):
         """Start the stream. It looks for files every ``interval``, or without one stops when it has caught up."""
         streams = [self._stream(inbox, log, (files_per_batch or {}).get(log)) for log in self.inputs]
         writer = self.writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint")
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with _STARTING, _defaults(self.spark, _STATE_SETTINGS):
             return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, inbox: str, files_per_batch: dict[str, int] | None = None) -> None:
@@ -71,8 +75,10 @@ class LiveTable(ABC):
         def deal(log: str) -> int:
             inbox = Location(spark, f"{folder}/inbox/{log}")
             rows = read_log(spark, data_root, log).select(*cls.inputs[log])
-            rows.withColumn("lot", F.monotonically_increasing_id() % batches).write.parquet(inbox.path, partitionBy="lot")
+            dealt = rows.withColumn("lot", F.monotonically_increasing_id() % batches)
+            dealt.write.parquet(inbox.path, partitionBy="lot")
             if not (files := inbox.count("lot=*/part-*")):
+                # An empty log still has to start a batch, or the table would never be created.
                 rows.write.parquet((inbox / "empty").path)
             return max(files // batches, 1)
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.comparison import assert_matches_sql
 from tracemill.jobs import all_jobs, plain_sql
@@ -17,13 +18,21 @@ SETUPS = {
 }
 
 
+def own_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session, since a stream changes settings for the moment in which it starts."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 @pytest.fixture(scope="module", params=SETUPS)
 def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
     """The selected comparisons, run side by side: on such small tables a job mostly waits for planning."""
     spark, trace = map(request.getfixturevalue, SETUPS[request.param])
 
     def compare(name: str) -> None:
-        assert_matches_sql(JOBS[name](spark, trace), plain_sql(JOBS[name]), trace)
+        assert_matches_sql(JOBS[name](own_session(spark), trace), plain_sql(JOBS[name]), trace)
 
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]

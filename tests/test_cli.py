@@ -52,5 +52,5 @@ def test_load_new_needs_nothing_but_landed_files(spark, tmp_path):
 
 def test_follow_catches_up_with_an_inbox(spark, tmp_path):
     write_table(tmp_path / "inbox/task_events/first.parquet", "task_events", [task_event(610, 1, 0, SUBMIT)])
-    run(spark, "follow", "EventCounts", tmp_path / "inbox", tmp_path / "table")
+    run(spark, "follow", "EventCounts", tmp_path / "table", "--inbox", tmp_path / "inbox")
     assert_rows(EventCounts(spark, str(tmp_path / "table")).read(), [(TRACE_START, None, SUBMIT, 1)])

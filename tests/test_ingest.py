@@ -62,7 +62,8 @@ def test_csv_shards_keep_awkward_text_and_refuse_what_they_cannot_carry(spark, t
     columns = {"text": "string", "flag": "boolean", "number": "double"}
     rows = [(' "padded" ', True, 5e-324), ("#é\\", False, 0.1 + 0.2), ("x", None, None)]
     write_csv_shards(spark.createDataFrame(rows, list(columns)).coalesce(1), str(tmp_path), columns, gzipped=True)
-    assert_rows(read_csv_shards(spark, str(next(tmp_path.glob("*.csv.gz"))), columns), rows)
+    for path in (tmp_path, tmp_path / "part-*.csv.gz", next(tmp_path.glob("*.csv.gz"))):
+        assert_rows(read_csv_shards(spark, str(path), columns), rows)
 
     with pytest.raises(Exception, match="comma"):
         write_csv_shards(spark.createDataFrame([("a,b", True, 1.0)], list(columns)), str(tmp_path), columns, False)
@@ -90,6 +91,12 @@ def test_a_long_shard_lands_in_pieces_and_loads_as_one(spark, tmp_path):
     assert_rows(loader.read().groupBy("file_path").count(), [(shard_path(LOG, 3), 100)])
 
 
+def test_a_byte_order_mark_spoils_a_line_even_at_the_head_of_a_file(spark, tmp_path):
+    lines = delivered(shard_path(LOG, 0), 1, ["\ufeff" + event(machine) for machine in range(4)])
+    report = ingest_gzip_shards(spark, write_trace(tmp_path, shard_lines=lines[2:]), logs=[LOG])
+    assert_rows(report.select("rows_loaded", "rows_rejected"), [(0, 2)])
+
+
 def test_an_oversized_file_is_parsed_by_several_tasks(spark, tmp_path):
     land(tmp_path, shard_path(LOG, 0), *map(event, range(100)))
     sizes = {shard_path(LOG, 0): 5 * landing.GZIP_BYTES_PER_TASK}

@@ -1,9 +1,11 @@
 """Live tables across restarts, retried batches and late rows."""
 
+from itertools import count
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.traces import OddTrace, task_event, usage, write_table, write_trace
@@ -34,8 +36,8 @@ def deliver(spark, tmp_path):
     def run(table_class, **logs):
         for log, rows in logs.items():
             write_table(tmp_path / "inbox" / log / f"{uuid4().hex}.parquet", log, rows)
-        table = table_class(spark, str(tmp_path / "table"))
-        table.catch_up(str(tmp_path / "inbox"))
+        table = table_class(spark, str(tmp_path / "table"), str(tmp_path / "inbox"))
+        table.start(state_partitions=2).awaitTermination()
         return table.read()
 
     return run
@@ -60,17 +62,24 @@ def test_restart_with_a_retried_batch_neither_loses_nor_repeats(deliver, odd_tra
     assert_matches_sql(result, plain_sql(BACKFILLS[table_class]), odd_trace)
 
 
-def test_backfill_runs_several_batches(spark, odd_trace, monkeypatch):
-    sizes = []
+def test_a_backfill_stopped_between_batches_resumes_with_the_rest(spark, odd_trace, tmp_path, monkeypatch):
+    applied = []
+    attempts = count(1)
     apply = upserts.TaskStates.apply
 
-    def count_and_apply(table, rows):
-        sizes.append(rows.count())
+    def stop_once(table, rows):
+        if next(attempts) == 2:
+            raise InterruptedError
         apply(table, rows)
+        applied.append(rows.count())
 
-    monkeypatch.setattr(upserts.TaskStates, "apply", count_and_apply)
-    upserts.upsert_task_state(spark, odd_trace)
-    assert len(sizes) >= 3 and sum(sizes) == read_log(spark, odd_trace, "task_events").count()
+    monkeypatch.setattr(upserts.TaskStates, "apply", stop_once)
+    with pytest.raises(StreamingQueryException):
+        upserts.upsert_task_state(spark, odd_trace, str(tmp_path))
+    result = upserts.upsert_task_state(spark, odd_trace, str(tmp_path))
+
+    assert len(applied) >= 3 and sum(applied) == read_log(spark, odd_trace, "task_events").count()
+    assert_matches_sql(result, plain_sql(upserts.upsert_task_state), odd_trace)
 
 
 def test_a_late_failure_splits_a_recovery(deliver):

@@ -1,5 +1,6 @@
 """Interval, as-of, rank and graph operators against direct computations in Python."""
 
+import math
 import random
 from itertools import product
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tracemill.operators import intervals, ranks
+from tracemill.operators import curves, intervals, ranks
 from tracemill.operators.asof import asof_join
 from tracemill.operators.graphs import connected_components, find_roots
 from tracemill.operators.groups import KeyGroups
@@ -30,15 +31,23 @@ def random_intervals(count, longest):
 
 def test_step_curve_adds_up_overlaps_and_is_exactly_zero_in_gaps(either_spark):
     groups, frame = keyed(either_spark, [(0, 1, 3, 0.1), (0, 2, 4, 0.2), (0, 6, 7, 0.3), (0, 5, 9, None)], INTERVALS)
-    curve = intervals.step_curve(groups, frame, {"cpu": "amount"}).drop("key", "resource")
+    curve = curves.step_curve(groups, frame, {"cpu": "amount"}).select("start_us", "end_us", "active", "level")
 
     assert_rows(curve, [(1, 2, 1, 0.1), (2, 3, 2, 0.3), (3, 4, 1, 0.2), (4, 6, 0, 0.0), (6, 7, 1, 0.3)])
     assert curve.where("active = 0").first().level == 0.0
 
 
+def test_step_curve_does_not_drift_over_a_long_history(either_spark):
+    draw = random.Random(0)
+    blips = [(0, 2 * n + 1, 2 * n + 2, round(draw.random(), 4)) for n in range(6000)]
+    groups, frame = keyed(either_spark, [(0, 0, 12_000, 0.3), *blips], INTERVALS)
+    levels = dict(curves.step_curve(groups, frame, {"cpu": "amount"}).select("end_us", "level").collect())
+    assert levels == {start: 0.3 for _, start, _, _ in blips} | {end: math.fsum([0.3, x]) for *_, end, x in blips}
+
+
 def test_step_curve_preserves_amount_times_length(either_spark):
     rows = random_intervals(200, longest=40)
-    curve = intervals.step_curve(*keyed(either_spark, rows, INTERVALS), {"cpu": "amount"})
+    curve = curves.step_curve(*keyed(either_spark, rows, INTERVALS), {"cpu": "amount"})
     area = curve.agg(F.sum(F.col("level") * (F.col("end_us") - F.col("start_us")))).first()[0]
     assert area == pytest.approx(sum((end - start) * amount for _, start, end, amount in rows))
 
@@ -47,7 +56,7 @@ def test_levels_at_points_sum_the_covering_intervals(either_spark):
     rows, points = random_intervals(100, longest=9), list(product((0, 1, 2), range(310)))
     groups, frame = keyed(either_spark, rows, INTERVALS)
     asked = either_spark.createDataFrame(points, "key long, time_us long")
-    found = intervals.levels_at(groups, asked, frame, ["amount"])
+    found = curves.levels_at(groups, asked, frame, ["amount"])
     expected = [(key, t, sum(row[3] for row in rows if row[0] == key and row[1] <= t < row[2])) for key, t in points]
     assert_rows(found, expected)
 

@@ -119,10 +119,18 @@ def test_working_tables_go_to_the_checkpoint_folder_and_only_they_are_released(s
 
     stored = scratch.materialise(session.range(3))
     assert all(tmp_path in Path(file.removeprefix("file://")).parents for file in stored.inputFiles())
-    scratch.release(session)
+    scratch.release()
     assert [path.name for path in tmp_path.iterdir()] == ["another-job"]
 
 
+def test_a_local_session_needs_no_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert scratch.materialise(spark.range(3)).count() == 3
+    assert list(tmp_path.glob("tracemill-*/table-*"))
+
+
 def test_a_cluster_session_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

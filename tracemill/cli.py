@@ -23,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         arguments.action(spark, arguments)
     finally:
-        scratch.release(spark)
+        scratch.release()
         spark.stop()
 
 
@@ -53,8 +53,8 @@ def build_parser() -> argparse.ArgumentParser:
     command = commands.add_parser("follow", help="Keep a live table current from the Parquet files in an inbox.")
     command.set_defaults(action=_follow)
     command.add_argument("table", choices=live_tables())
-    command.add_argument("inbox", help="the folder in which files arrive, under <log>/")
     command.add_argument("path", help="the folder for the table and its checkpoint")
+    command.add_argument("--inbox", help="the folder in which files arrive, under <log>/ (default: <path>/inbox)")
     command.add_argument("--interval", help="look for files this often, as in '1 minute'; by default catch up and stop")
     return parser
 
@@ -90,5 +90,5 @@ def _load_new(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    table = live_tables()[arguments.table](spark, arguments.path)
-    table.start(arguments.inbox, interval=arguments.interval).awaitTermination()
+    table = live_tables()[arguments.table](spark, arguments.path, arguments.inbox)
+    table.start(arguments.interval).awaitTermination()

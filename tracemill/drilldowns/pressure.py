@@ -71,7 +71,7 @@ def job_load_curve(spark: SparkSession, data_root: str) -> DataFrame:
     """Each job's step curve of CPU load over all its machines, to find the job behind a peak."""
     usage = read_log(spark, data_root, "task_usage")
     segments = load_segments(KeyGroups.measure(JOB, usage), usage.where(has_length()), [CPU])
-    return segments.drop("resource").withColumnsRenamed({"active": "active_rows", "level": "cpu_load"})
+    return segments.selectExpr("job_id", "start_us", "end_us", "active AS active_rows", "level AS cpu_load")
 
 
 def eviction_curve_within_capacity(spark: SparkSession, data_root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH capacities AS (
     SELECT machine_id, unnest(['cpu', 'mem']) AS resource, unnest([avg(cpus), avg(memory)]) AS capacity
-    FROM machine_events WHERE machine_id IN (SELECT machine_id FROM task_events WHERE event_type = 2) GROUP BY machine_id
+    FROM machine_events WHERE machine_id IN (SELECT machine_id FROM task_events WHERE event_type = 2)
+    GROUP BY machine_id
 ), amounts AS (
     SELECT machine_id, start_us, end_us, unnest(['cpu', 'mem']) AS resource,
         unnest([cpu_rate, canonical_memory_usage]) AS amount

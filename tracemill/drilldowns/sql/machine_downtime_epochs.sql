@@ -4,7 +4,8 @@ WITH events AS (
 ), horizon AS (
     SELECT time_us FROM events
     WHERE seq = 2 AND machine_id = (
-        SELECT machine_id FROM events WHERE seq = 1 ORDER BY time_us DESC, event_type DESC, cpus DESC, machine_id LIMIT 1
+        SELECT machine_id FROM events
+        WHERE seq = 1 ORDER BY time_us DESC, event_type DESC, cpus DESC, machine_id LIMIT 1
     )
 ), steps AS (
     SELECT machine_id, 0 AS seq, 600000000 AS time_us, false AS turns_off, cpus AS new_cpus FROM events WHERE seq = 1
@@ -14,7 +15,8 @@ WITH events AS (
         CASE WHEN time_us >= 600000000 AND event_type = 2 THEN cpus END
     FROM events
 ), spans AS (
-    SELECT machine_id, new_cpus, count(new_cpus) OVER w - 1 AS epoch_no, last_value(turns_off IGNORE NULLS) OVER w AS is_off,
+    SELECT machine_id, new_cpus, count(new_cpus) OVER w - 1 AS epoch_no,
+        last_value(turns_off IGNORE NULLS) OVER w AS is_off,
         coalesce(lead(time_us) OVER w, (SELECT time_us FROM horizon)) - time_us AS us
     FROM steps WINDOW w AS (PARTITION BY machine_id ORDER BY seq)
 )

@@ -98,5 +98,9 @@ def ingest_gzip_shards(
     logs: Sequence[str] | None = None,
     shards: Collection[int] | None = None,
 ) -> DataFrame:
-    """Turn gzipped CSV shards into typed tables, set bad lines aside, and describe what was written."""
+    """Turn gzipped CSV shards into typed tables, set bad lines aside, and describe what was written.
+
+    Only a shard's first delivery counts, and files that match no catalog pattern are ignored. ``logs`` and
+    ``shards`` limit the load. Without a ``warehouse_root`` the tables last only for this run.
+    """
     return load_warehouse(spark, data_root, warehouse_root, logs, shards).shard_report()

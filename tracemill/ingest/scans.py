@@ -42,5 +42,5 @@ def scan_csv_shards(spark: SparkSession, data_root: str) -> DataFrame:
 
     run_together(spark, write, folders)
     # Spark fills tasks by bytes on disk, so in one scan those with gzipped files would get far more rows.
-    gzipped, plain = (read_csv_shards(spark, f"{folder}/part-*", columns) for folder in folders.values())
+    gzipped, plain = (read_csv_shards(spark, folder, columns) for folder in folders.values())
     return gzipped.unionByName(plain)

@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT file_path, line_no, mandatory, field_format, string_split(line_text, ',') AS f, f[field_number] AS text
     FROM (SELECT file_path, min(delivery) AS delivery FROM shard_lines GROUP BY file_path)
-    JOIN field_catalog ON file_path GLOB replace(file_pattern, '?', '[0-9]') JOIN shard_lines USING (file_path, delivery)
+    JOIN field_catalog ON file_path GLOB replace(file_pattern, '?', '[0-9]')
+    JOIN shard_lines USING (file_path, delivery)
 ), lines AS (
     SELECT file_path, line_no, try_cast(any_value(f)[1] AS BIGINT) AS time_us, count(*) FILTER (text = '') AS nulls,
         count(*) = len(any_value(f)) AND bool_and(CASE WHEN text = '' THEN NOT mandatory

@@ -1,7 +1,10 @@
 WITH cells AS (
-    SELECT file_path, delivery, line_no, mandatory, field_format, string_split(line_text, ',') AS f, f[field_number] AS text
-    FROM (SELECT file_path, min(delivery) AS delivery FROM shard_lines WHERE file_path LIKE 'task_usage/%' GROUP BY file_path)
-    JOIN field_catalog ON file_path GLOB replace(file_pattern, '?', '[0-9]') JOIN shard_lines USING (file_path, delivery)
+    SELECT file_path, delivery, line_no, mandatory, field_format, string_split(line_text, ',') AS f,
+        f[field_number] AS text
+    FROM (SELECT file_path, min(delivery) AS delivery FROM shard_lines WHERE file_path LIKE 'task_usage/%'
+        GROUP BY file_path)
+    JOIN field_catalog ON file_path GLOB replace(file_pattern, '?', '[0-9]')
+    JOIN shard_lines USING (file_path, delivery)
 ), good_lines AS (
     SELECT file_path, delivery, any_value(f) AS fields FROM cells GROUP BY file_path, delivery, line_no
     HAVING count(*) = len(fields) AND bool_and(CASE WHEN text = '' THEN NOT mandatory

@@ -1,5 +1,6 @@
 WITH copies AS (
-    SELECT split_part(file_path, '/', 1) AS table_name, regexp_extract(split_part(file_path, '/', -1), '[0-9]+')::INT AS shard_no,
+    SELECT split_part(file_path, '/', 1) AS table_name,
+        regexp_extract(split_part(file_path, '/', -1), '[0-9]+')::INT AS shard_no,
         delivery, count(*) AS lines, list_sort(list(DISTINCT line_no || ':' || line_text)) AS content
     FROM shard_lines SEMI JOIN field_catalog ON file_path GLOB replace(file_pattern, '?', '[0-9]') GROUP BY ALL
 ), shards AS (

@@ -16,7 +16,8 @@ WITH cells AS (
         JOIN field_catalog ON file_path GLOB replace(file_pattern, '?', '[0-9]')
     ) USING (file_path)
 )
-SELECT file_path, delivery, line_no, ['unknown_file', 'field_count', 'missing_mandatory', 'bad_format'][fault] AS reason,
+SELECT file_path, delivery, line_no,
+    ['unknown_file', 'field_count', 'missing_mandatory', 'bad_format'][fault] AS reason,
     if(fault > 2, field_name, NULL) AS field_name
 FROM cells WHERE fault IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY file_path, delivery, line_no ORDER BY fault, field_number) = 1

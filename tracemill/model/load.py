@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tracemill.functions.clock import has_finite_length, length_us
 from tracemill.model.machines import mean_capacity
 from tracemill.model.tasks import on_machines
+from tracemill.operators.curves import step_curve
 from tracemill.operators.groups import KeyGroups
-from tracemill.operators.intervals import cut_into_periods, step_curve
+from tracemill.operators.intervals import cut_into_periods
 from tracemill.schema import CPU, EVICT, FIVE_MINUTES, MACHINE, MACHINE_RESOURCES, MEMORY, Resource
 
 

@@ -1,13 +1,14 @@
 """Windows and joins by key that stay balanced when one key holds much of the data.
 
 Spark gives all rows of a window key to one task, and its skew handling does not reach windows or
-joins against an aggregate. ``KeyGroups`` looks for such hot keys first. Without any it emits the
-plain window or join, at the cost of a single shuffle. Otherwise it cuts or salts the hot keys.
-Results are the same either way.
+joins against an aggregate. ``KeyGroups`` looks for such hot keys first. Ordinary keys get the plain
+window or join, at the cost of a single shuffle; hot keys are cut or salted. Results are the same
+either way.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,22 +16,25 @@ from pyspark.sql import functions as F
 from tracemill.operators.running import Running
 from tracemill.operators.slices import scan_in_slices, scan_whole
 from tracemill.scratch import materialise
-from tracemill.session import shuffle_partitions
+from tracemill.session import run_together, shuffle_partitions
 
 HOT_KEY_ROWS = "spark.tracemill.hotKeyRows"
+
 _DEFAULT_HOT_KEY_ROWS = 250_000
 _HOT_KEY_PARTITIONS = 2
 _SAMPLES_PER_HOT_KEY = 200
+_PARTS_PER_HOT_KEY = 8
 _STORED_ROW_BYTES = 32
 _MAX_SALTS = 1024
 
 
 @dataclass(frozen=True)
 class KeyGroups:
-    """The groups that ``keys`` form in some tables, with the hashes of the hot ones."""
+    """The groups that ``keys`` form, the hashes of the ``hot`` ones, and into how many ``parts`` to split those."""
 
     keys: tuple[str, ...]
-    hot: frozenset[int] = frozenset()
+    hot: frozenset[int]
+    parts: int
     subkeys: tuple[str, ...] = ()
 
     @classmethod
@@ -40,7 +44,13 @@ class KeyGroups:
         A key is hot if it has over ``spark.tracemill.hotKeyRows`` rows and would fill two average
         shuffle partitions. No keys at all means that everything is one group.
         """
-        return cls(tuple(keys), frozenset().union(*(_hot_keys(table, keys) for table in tables)))
+        spark = tables[0].sparkSession
+        min_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        large = [table for table in tables if _estimated_bytes(table) > min_rows * _STORED_ROW_BYTES]
+        found = run_together(spark, lambda table: _hot_keys(table, keys, min_rows), large)
+        hot_rows = sum(rows for sizes in found for rows in sizes.values())
+        parts = min(ceil(_PARTS_PER_HOT_KEY * hot_rows / min_rows), shuffle_partitions(spark))
+        return cls(tuple(keys), frozenset().union(*found), parts)
 
     @property
     def columns(self) -> list[str]:
@@ -61,7 +71,7 @@ class KeyGroups:
         """
         if not self.hot:
             return scan_whole(rows, self.columns, order, columns)
-        sliced = scan_in_slices(rows.where(self._is_hot()), self.columns, order, columns)
+        sliced = scan_in_slices(rows.where(self._is_hot()), self.columns, order, columns, self.parts)
         return scan_whole(rows.where(~self._is_hot()), self.columns, order, columns).unionByName(sliced)
 
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -77,7 +87,7 @@ class KeyGroups:
         return rows.where(~self._is_hot()).withColumns(windowed).unionByName(totalled)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the group columns, keeping at most the rows of the left side (no right or full join).
+        """Join on the group columns; ``how`` is an inner or any left join.
 
         The rows of a hot key are dealt over salts by their content, and ``lookup`` repeats its rows
         of that key once per salt. Both sides are then plain shuffles, so Spark's own skew handling
@@ -85,36 +95,31 @@ class KeyGroups:
         """
         if not self.hot:
             return rows.join(lookup, self.columns, how)
-        width = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-        salts = F.when(self._is_hot(), width).otherwise(1)
+        salts = F.when(self._is_hot(), min(self.parts, _MAX_SALTS)).otherwise(1)
         # A retried task must deal its rows as before, and a recomputed double may differ in its last bit.
         content = [name for name, kind in rows.dtypes if "double" not in kind]
-        dealt = rows.withColumn("_salt", F.pmod(_key_hash(content), salts).cast("int"))
+        dealt = rows.withColumn("_salt", F.pmod(_hash(content), salts).cast("int"))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(repeated, [*self.columns, "_salt"], how).drop("_salt")
 
     def _is_hot(self) -> Column:
-        return _key_hash(self.keys).isin(*self.hot)
+        return _hash(self.keys).isin(*self.hot)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+def _hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *columns)
 
 
-def _hot_keys(table: DataFrame, keys: Sequence[str]) -> set[int]:
-    """The hashes of the hot keys: fewer than there are shuffle partitions, whatever the table's size."""
-    spark = table.sparkSession
-    min_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    if _estimated_bytes(table) <= min_rows * _STORED_ROW_BYTES:
-        return set()
-    partitions = shuffle_partitions(spark)
+def _hot_keys(table: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int, float]:
+    """The estimated rows per hot key's hash. There are fewer than shuffle partitions, whatever the table's size."""
+    partitions = shuffle_partitions(table.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
     keyed = table.select(*keys).dropna() if keys else table.select()
-    sizes = keyed.sample(fraction, seed=0).rollup(_key_hash(keys).alias("key")).count()
+    sizes = keyed.sample(fraction, seed=0).rollup(_hash(keys).alias("key")).count()
     largest = sizes.where(F.col("count") > min_rows * fraction).orderBy(F.desc("count")).take(partitions + 1)
-    sampled = {key: count for key, count in largest}
-    total = sampled.pop(None, 0)
-    return {key for key, count in sampled.items() if count * partitions >= _HOT_KEY_PARTITIONS * total}
+    rows = {key: count / fraction for key, count in largest}
+    total = rows.pop(None, 0)
+    return {key: count for key, count in rows.items() if count * partitions >= _HOT_KEY_PARTITIONS * total}
 
 
 def _estimated_bytes(table: DataFrame) -> int:

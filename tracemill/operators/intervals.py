@@ -1,14 +1,11 @@
 """Operators on half-open intervals, held in the columns ``start_us`` and ``end_us``."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import length_us, period_no
-from tracemill.functions.columns import labelled_rows
 from tracemill.operators.groups import KeyGroups
-from tracemill.operators.running import greatest_before, latest, overall, running_count, running_sum, upcoming
+from tracemill.operators.running import greatest_before, latest, running_count, running_sum, upcoming
 
 # The cells of a grid are 2**n microseconds long, for every fourth n from 24 (17 seconds) to 60.
 _FINEST_GRID, _COARSEST_GRID, _BITS_PER_GRID = 24, 60, 4
@@ -32,81 +29,6 @@ def signed_ends(intervals: DataFrame) -> DataFrame:
     return signed.withColumn("time_us", F.when(F.col("sign") > 0, F.col("start_us")).otherwise(F.col("end_us")))
 
 
-def step_curve(
-    groups: KeyGroups, intervals: DataFrame, amounts: Mapping[str, str], points: DataFrame | None = None
-) -> DataFrame:
-    """Add overlapping intervals up to one step curve per group and resource.
-
-    ``amounts`` maps each resource to the column with its amount; a row whose amount is null takes no
-    part in that curve. There is one result row per ``resource`` and segment [``start_us``,
-    ``end_us``) between two neighbouring interval ends, gaps included: ``active`` counts the intervals
-    that cover it and ``level`` sums their amounts. An interval that ends before it starts subtracts.
-
-    ``points`` (the group columns and ``time_us``) cut the segments further. Each segment then has
-    the number of ``points`` at its start, and ``first_point_us`` and ``first_edge_us`` of its curve.
-    """
-    time = F.col("start_us")
-    point = F.when(F.col("points") > 0, time)
-    running = {"first_point_us": overall(F.min, point), "next_point_us": upcoming(point)} if points is not None else {}
-    curves = {}
-    for name in amounts:
-        edge = F.when(F.col(f"{name}_opened").isNotNull(), time)
-        parts = {
-            "level": running_sum(f"{name}_step"),
-            "active": running_sum(f"{name}_opened"),
-            "first_edge_us": overall(F.min, edge),
-            "next_edge_us": upcoming(edge),
-        }
-        running |= {f"{name}_{part}": value for part, value in parts.items()}
-        curves[name] = {"is_edge": edge.isNotNull()} | {part: f"{name}_{part}" for part in parts}
-
-    # All resources share one sort, and only then become rows of their own.
-    keys = groups.columns
-    instants = groups.scan(_net_changes(keys, intervals, amounts, points), ["start_us"], **running)
-    inside = (time >= F.col("first_edge_us")) & F.col("next_edge_us").isNotNull()
-    opens_segment = F.col("is_edge") | point.isNotNull()
-    segments = instants.select("*", labelled_rows("resource", curves)).where(inside & opens_segment)
-
-    # Adding doubles and taking them away again leaves a residue, so an idle segment is set to 0.
-    level = F.when(F.col("active") > 0, F.col("level")).otherwise(0.0).alias("level")
-    if points is None:
-        return segments.select(*keys, "resource", "start_us", F.col("next_edge_us").alias("end_us"), "active", level)
-    end = F.least("next_edge_us", "next_point_us").alias("end_us")
-    about_points = ("points", "first_point_us", "first_edge_us")
-    return segments.select(*keys, "resource", "start_us", end, "active", level, *about_points)
-
-
-def _net_changes(
-    keys: list[str], intervals: DataFrame, amounts: Mapping[str, str], points: DataFrame | None
-) -> DataFrame:
-    """One row per group and instant. Measurements share their ends, so this shrinks before the shuffle."""
-    sign = F.col("sign")
-    opened = sign * F.signum(length_us()).cast("int")
-    ends = signed_ends(intervals).select(*keys, *amounts.values(), "time_us", "sign", opened.alias("_opened"))
-    if points is not None:
-        ends = ends.unionByName(points.select(*keys, "time_us"), allowMissingColumns=True)
-    sums = [F.count_if(sign.isNull()).alias("points")]
-    for name, column in amounts.items():
-        sums.append(F.sum(sign * F.col(column)).alias(f"{name}_step"))
-        sums.append(F.sum(F.when(F.col(column).isNotNull(), F.col("_opened"))).alias(f"{name}_opened"))
-    return ends.groupBy(*keys, F.col("time_us").alias("start_us")).agg(*sums)
-
-
-def levels_at(groups: KeyGroups, points: DataFrame, intervals: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Add to each point (``time_us``) the sums of ``amounts`` over the non-empty intervals that cover it."""
-    signed = [F.sum(F.col("sign") * F.col(name)).alias(f"_{name}_step") for name in amounts]
-    steps = signed_ends(intervals).groupBy(*groups.columns, "time_us").agg(F.sum("sign").alias("_opened"), *signed)
-    is_point = F.col("_opened").isNull()
-    levels = groups.scan(
-        points.unionByName(steps, allowMissingColumns=True),
-        ["time_us", is_point],
-        _active=running_sum("_opened"),
-        **{name: running_sum(f"_{name}_step") for name in amounts},
-    )
-    exact = [F.when(F.col("_active") > 0, F.col(name)).otherwise(0).alias(name) for name in amounts]
-    return levels.where(is_point).select(*points.columns, *exact)
-
-
 def covered_periods(groups: KeyGroups, intervals: DataFrame) -> DataFrame:
     """The longest periods that each group's non-empty intervals cover without a gap.
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tracemill.operators.running import Running
 from tracemill.scratch import materialise
-from tracemill.session import shuffle_partitions
 
 
 def scan_whole(
@@ -24,16 +23,16 @@ def scan_whole(
 
 
 def scan_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running], slices: int
 ) -> DataFrame:
-    """Add the same columns as ``scan_whole``, with long histories spread over many tasks."""
+    """Add the same columns as ``scan_whole``, with long histories spread over ``slices`` tasks."""
     # Equal rows are told apart by the partition they come from, so even a mass of copies is cut.
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, *order, "_source")
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(slices, *keys, *order, "_source")
     # The cuts are sampled. Writing the table fixes them for both readers below and for task retries.
     sliced = materialise(ranged.withColumn("_slice", F.spark_partition_id()).drop("_source"))
 
     piece = ["_slice", *keys]
-    apart = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    apart = sliced.repartitionById(slices, "_slice")
     scanned = scan_whole(apart, piece, order, columns).withColumn("_piece", F.struct(*piece))
     received = F.broadcast(_received_from_other_slices(sliced, keys, order, columns))
     combined = {name: running.combine(F.col(name), F.col(f"_{name}_in")) for name, running in columns.items()}
@@ -44,7 +43,7 @@ def scan_in_slices(
 def _received_from_other_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    """One row per piece of a history that is cut, so at most two rows per shuffle partition."""
+    """One row per piece of a history that is cut, so at most two rows per slice."""
     summaries = [running.summarise(running.value, F.struct(*order)).alias(name) for name, running in columns.items()]
     history = Window.partitionBy(*keys)
     in_order = history.orderBy("_slice")

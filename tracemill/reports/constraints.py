@@ -18,7 +18,11 @@ _MACHINES_PER_WORD = 64
 
 
 def constraint_violations(spark: SparkSession, data_root: str) -> DataFrame:
-    """Placements that broke the task's constraints, judged by the constraints and attributes of that time."""
+    """Placements that broke the task's constraints, judged by the constraints and attributes of that time.
+
+    A task's constraint rows at one instant replace its earlier ones. ``conditions`` counts those in force
+    at the placement and ``broken`` those that the machine did not meet.
+    """
     schedules = on_machines(read_log(spark, data_root, "task_events"), SCHEDULE)
     constraints = read_log(spark, data_root, "task_constraints")
     attributes = read_log(spark, data_root, "machine_attributes")

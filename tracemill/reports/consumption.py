@@ -17,7 +17,10 @@ from tracemill.sources.logs import read_log
 
 
 def task_request_and_usage(spark: SparkSession, data_root: str) -> DataFrame:
-    """Mean requested and used CPU, memory and disk for every task, with CPU use also weighted by time."""
+    """Mean requested and used CPU, memory and disk for every task, with CPU use also weighted by time.
+
+    A task has to be in both logs. Repeated rows count, and a mean without values is null.
+    """
     weight = F.when(has_length() & F.col(CPU.usage).isNotNull(), length_us().cast("double"))
     weighted = F.try_divide(F.sum(F.col(CPU.usage) * weight), F.sum(weight)).alias("cpu_used_weighted")
     means = task_means(read_log(spark, data_root, "task_events"), read_log(spark, data_root, "task_usage"), weighted)
@@ -31,7 +34,11 @@ def task_request_and_usage(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def request_usage_correlation(spark: SparkSession, data_root: str) -> DataFrame:
-    """How strongly requests predict usage per resource: linear and exact rank correlation, and the fitted line."""
+    """How strongly requests predict usage per resource: linear and exact rank correlation, and the fitted line.
+
+    Each task is one point: its mean request and its mean usage. Equal values share their mean rank. A
+    figure is null where a constant side leaves it undefined.
+    """
     means = task_means(read_log(spark, data_root, "task_events"), read_log(spark, data_root, "task_usage"))
     pairs = materialise(request_usage_pairs(means))
     resources = KeyGroups.measure(["resource"], pairs)
@@ -51,7 +58,11 @@ def request_usage_correlation(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def cpu_by_attempt_outcome(spark: SparkSession, data_root: str) -> DataFrame:
-    """CPU time by how the run ended: each measurement goes to its task's first ending after its start."""
+    """CPU time by how the run ended: each measurement goes to its task's first ending after its start.
+
+    It shows how much work was thrown away by evictions, failures and kills. ``end_type`` is null for work
+    that was still going when the trace ended.
+    """
     usage = read_log(spark, data_root, "task_usage")
     endings = read_log(spark, data_root, "task_events").where(is_ending() & is_dated())
     measured = usage.where(has_finite_length() & F.col(CPU.usage).isNotNull())
@@ -76,7 +87,10 @@ def cpu_by_attempt_outcome(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def user_resource_share(spark: SparkSession, data_root: str) -> DataFrame:
-    """CPU and memory time per job owner, with the share of CPU time accumulated from the heaviest user down."""
+    """CPU and memory time per job owner, with the share of CPU time accumulated from the heaviest user down.
+
+    A job belongs to the least user hash among its events; jobs without any belong to the null user.
+    """
     job_events = read_log(spark, data_root, "job_events")
     owners = job_events.groupBy("job_id").agg(F.min("user_hash").alias("user_hash"))
     costs = (
@@ -90,6 +104,7 @@ def user_resource_share(spark: SparkSession, data_root: str) -> DataFrame:
         .groupBy("user_hash")
         .agg(F.count("*").alias("jobs"), F.sum("cpu").alias("cpu_seconds"), F.sum("memory").alias("memory_seconds"))
     )
+    # All users are one group, cut into slices as soon as the job log, which bounds their number, is large.
     ranked = KeyGroups.measure([], job_events).scan(
         users,
         [-F.col("cpu_seconds"), "user_hash"],

@@ -10,8 +10,9 @@ from tracemill.model.load import five_minute_pieces, utilisation_with_evictions,
 from tracemill.model.preemption import preemptions
 from tracemill.model.tasks import BY_TIME, attempts, distinct_on_machines, end_open_attempts, on_machines
 from tracemill.operators.asof import asof_join
+from tracemill.operators.curves import levels_at
 from tracemill.operators.groups import KeyGroups
-from tracemill.operators.intervals import covered_periods, levels_at
+from tracemill.operators.intervals import covered_periods
 from tracemill.schema import CPU, EVICT, FIVE_MINUTES, HOUR, MACHINE, MEMORY, MINUTE, TASK, TRACE_START
 from tracemill.scratch import materialise
 from tracemill.sources.logs import read_log
@@ -35,7 +36,10 @@ def eviction_probability_cube(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def top_evicting_machines(spark: SparkSession, data_root: str) -> DataFrame:
-    """The ten machines with the most evictions in each hour, with their share of that hour's evictions."""
+    """The ten machines with the most evictions in each hour, with their share of that hour's evictions.
+
+    Repeated rows count once, and ties go to the lower machine id.
+    """
     evictions = distinct_on_machines(read_log(spark, data_root, "task_events").where(is_dated()), EVICT)
     hour_no = period_no("time_us", HOUR).alias("hour_no")
     counts = evictions.groupBy(hour_no, "machine_id").agg(F.count("*").alias("evictions"))
@@ -48,7 +52,11 @@ def top_evicting_machines(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def load_at_eviction(spark: SparkSession, data_root: str) -> DataFrame:
-    """For every eviction, the running tasks, load and CPU capacity of its machine at that instant."""
+    """For every eviction, the running tasks, load and CPU capacity of its machine at that instant.
+
+    The load sums the measurements that cover the instant, and is 0 without any. The capacity is the last
+    one that the machine had reported by then, null if there is none.
+    """
     task_events = read_log(spark, data_root, "task_events")
     usage = read_log(spark, data_root, "task_usage")
     sizes = read_log(spark, data_root, "machine_events").where(F.col("cpus").isNotNull())
@@ -70,7 +78,7 @@ def load_at_eviction(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def _measured_near(machines: KeyGroups, task_usage: DataFrame, events: DataFrame) -> DataFrame:
-    """Leave out the measurements, usually most, that lie within five minutes without an event on their machine."""
+    """The measurements that might cover an event. Most lie inside a five-minute window that has none."""
     loads = F.col(CPU.usage).alias("cpu_load"), F.col(MEMORY.usage).alias("memory_load")
     measured = task_usage.where(has_length()).select("machine_id", *TASK, "start_us", "end_us", *loads)
     eventful = events.groupBy("machine_id", period_no("time_us", FIVE_MINUTES).alias("window_no")).count()
@@ -99,7 +107,11 @@ def eviction_rate_by_utilisation(spark: SparkSession, data_root: str) -> DataFra
 
 
 def load_eviction_correlation(spark: SparkSession, data_root: str) -> DataFrame:
-    """Per machine, the correlation of CPU load and evictions over the five-minute windows it was measured in."""
+    """Per machine, the correlation of CPU load and evictions over the five-minute windows it was measured in.
+
+    Repeated rows count in both logs. The coefficient is null for a machine whose load or evictions never
+    vary.
+    """
     pieces = five_minute_pieces(read_log(spark, data_root, "task_usage").where(F.col(CPU.usage).isNotNull()))
     loads = pieces.groupBy("machine_id", "window_no").agg(window_load(CPU.usage).alias("load"))
     evictions = on_machines(read_log(spark, data_root, "task_events"), EVICT)
@@ -133,5 +145,9 @@ def eviction_survival(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def preemption_pairs(spark: SparkSession, data_root: str) -> DataFrame:
-    """Each eviction with the higher-priority task that was placed on its machine within five seconds."""
+    """Each eviction with the higher-priority task that was placed on its machine within five seconds.
+
+    Of several such placements the earliest counts, and one placement may preempt several tasks. Evictions
+    without one, such as those caused by an outage, are left out.
+    """
     return preemptions(read_log(spark, data_root, "task_events"))

@@ -18,7 +18,11 @@ STRAGGLER_FACTOR = 2
 
 
 def job_summary(spark: SparkSession, data_root: str) -> DataFrame:
-    """One record per job in any log: submission, last ending, size, spread, interruptions and CPU time."""
+    """One record per job in any log: submission, last ending, size, spread, interruptions and CPU time.
+
+    Evictions and failures count each task and instant once, whereas a repeated measurement adds its CPU
+    time again. A job that is missing from a log has null times or counts of 0 there.
+    """
     last_ending = F.max(F.when(is_dated() & is_ending(), F.struct(*BY_TIME)))
     life = (
         read_log(spark, data_root, "job_events")
@@ -75,7 +79,11 @@ def job_stragglers(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def job_rightsizing(spark: SparkSession, data_root: str) -> DataFrame:
-    """Each job's greatest request per resource against the exact 95th percentile and peak of its usage."""
+    """Each job's greatest request per resource against the exact 95th percentile and peak of its usage.
+
+    Every measurement is one sample, however long. ``slack`` is what the job could give back and still cover
+    95% of them; it is negative for a job that asks for too little.
+    """
     events = read_log(spark, data_root, "task_events")
     greatest = events.groupBy("job_id").agg(*(F.max(r.request).alias(r.name) for r in RESOURCES))
     usage = read_log(spark, data_root, "task_usage")

@@ -14,8 +14,9 @@ from tracemill.model.load import (
 )
 from tracemill.model.machines import mean_capacity
 from tracemill.model.tasks import attempts, end_open_attempts, on_machines
+from tracemill.operators.curves import step_curve
 from tracemill.operators.groups import KeyGroups
-from tracemill.operators.intervals import cut_into_periods, merge_intervals, step_curve
+from tracemill.operators.intervals import cut_into_periods, merge_intervals
 from tracemill.schema import CPU, FIVE_MINUTES, HOUR, MACHINE, MEMORY, SCHEDULE, TASK
 from tracemill.sources.logs import read_log
 
@@ -23,7 +24,12 @@ _WINDOWS_PER_HOUR = HOUR // FIVE_MINUTES
 
 
 def machine_load_segments(spark: SparkSession, data_root: str) -> DataFrame:
-    """Each machine's step curve of CPU and memory load and utilisation, from overlapping measurements."""
+    """Each machine's step curve of CPU and memory load and utilisation, from overlapping measurements.
+
+    There is one row per resource and pair of neighbouring measurement ends, gaps included; a repeated
+    measurement adds its load again. Utilisation is the load over the machine's mean capacity, null if that
+    is unknown or 0.
+    """
     usage = read_log(spark, data_root, "task_usage")
     machines = KeyGroups.measure(MACHINE, usage)
     segments = load_segments(machines, usage.where(has_length()))
@@ -39,7 +45,11 @@ def machine_load_segments(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def machine_hourly_utilisation(spark: SparkSession, data_root: str) -> DataFrame:
-    """The time-weighted mean and the true peak of every machine's CPU load, in every hour it was measured."""
+    """The time-weighted mean and the true peak of every machine's CPU load, in every hour it was measured.
+
+    ``busy_us`` is the time covered by any measurement. The mean is over the full hour, with the rest
+    counting as 0.
+    """
     usage = read_log(spark, data_root, "task_usage")
     segments = load_segments(KeyGroups.measure(MACHINE, usage), usage.where(has_finite_length()), [CPU])
     hours = (
@@ -56,7 +66,11 @@ def machine_hourly_utilisation(spark: SparkSession, data_root: str) -> DataFrame
 
 
 def machine_overload_episodes(spark: SparkSession, data_root: str) -> DataFrame:
-    """The periods in which a machine's CPU or memory load exceeded its capacity, with peak and evictions."""
+    """The periods in which a machine's CPU or memory load exceeded its capacity, with peak and evictions.
+
+    Capacity is the machine's mean; machines without a positive one are skipped. An episode lasts for as
+    long as the load stays strictly above it. Repeated measurements and EVICT rows count.
+    """
     machines, segments = utilisation_with_evictions(
         read_log(spark, data_root, "machine_events"),
         read_log(spark, data_root, "task_events"),
@@ -73,7 +87,11 @@ def machine_overload_episodes(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def machine_overcommit(spark: SparkSession, data_root: str) -> DataFrame:
-    """How far, and for how long, the CPU requests of running tasks exceeded each machine's capacity."""
+    """How far, and for how long, the CPU requests of running tasks exceeded each machine's capacity.
+
+    Each run books its CPU request, 0 if unknown, from its placement to its ending. This shows how much the
+    scheduler promised, whatever was used. ``overcommitted_us`` is null for a machine of unknown size.
+    """
     events = read_log(spark, data_root, "task_events")
     runs = end_open_attempts(attempts(KeyGroups.measure(TASK, events), events, greatest=[CPU.request]), events)
     bookings = runs.where(F.col("machine_id").isNotNull() & has_length()).fillna({CPU.request: 0.0})
@@ -90,7 +108,11 @@ def machine_overcommit(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def cluster_usage_timeline(spark: SparkSession, data_root: str) -> DataFrame:
-    """The whole cluster's load, tasks and machines in five-minute windows, with a moving hourly CPU mean."""
+    """The whole cluster's load, tasks and machines in five-minute windows, with a moving hourly CPU mean.
+
+    A measurement adds to each window in proportion to the part of it that it covers. Windows without any
+    have no row and count as 0 in the moving mean.
+    """
     pieces = five_minute_pieces(read_log(spark, data_root, "task_usage"))
     per_machine = pieces.groupBy("window_no", "machine_id").agg(
         window_load(CPU.usage).alias("cpu_load"), window_load(MEMORY.usage).alias("memory_load")

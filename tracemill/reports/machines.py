@@ -51,7 +51,11 @@ def machine_shape_rollup(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def machine_state_durations(spark: SparkSession, data_root: str) -> DataFrame:
-    """The time each machine spent on, in maintenance and retired. Retirement does not lower availability."""
+    """The time each machine spent on, in maintenance and retired. Retirement does not lower availability.
+
+    A machine is observed from its first event, but not before the trace starts, until the last machine
+    event of all. Time off is maintenance if the machine comes back and retirement if it does not.
+    """
     events = read_log(spark, data_root, "machine_events")
     spans = state_spans(KeyGroups.measure(MACHINE, events), events)
     durations = spans.groupBy("machine_id").agg(
@@ -61,7 +65,11 @@ def machine_state_durations(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def machine_capacity_epochs(spark: SparkSession, data_root: str) -> DataFrame:
-    """Each machine's history split at its capacity updates, with the on and off time of every epoch."""
+    """Each machine's history split at its capacity updates, with the on and off time of every epoch.
+
+    A machine's first event and each later UPDATE open an epoch, which keeps the ``cpus`` it began with.
+    Empty epochs are listed too; events without a CPU capacity are ignored.
+    """
     sized = read_log(spark, data_root, "machine_events").where(F.col("cpus").isNotNull())
     machines = KeyGroups.measure(MACHINE, sized)
     order = ["time_us", "event_type", "cpus"]
@@ -78,7 +86,11 @@ def machine_capacity_epochs(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def machine_outages(spark: SparkSession, data_root: str) -> DataFrame:
-    """Every outage of every machine, with its length and the distinct evictions during it."""
+    """Every outage of every machine, with its length and the distinct evictions during it.
+
+    An outage runs from the REMOVE that takes a machine down to the next ADD. Its end and length are null if
+    the machine never returns.
+    """
     machine_events = read_log(spark, data_root, "machine_events")
     task_events = read_log(spark, data_root, "task_events").where(is_dated())
     machines = KeyGroups.measure(MACHINE, machine_events, on_machines(task_events, EVICT))
@@ -87,7 +99,11 @@ def machine_outages(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def hourly_power_lost(spark: SparkSession, data_root: str) -> DataFrame:
-    """The CPU time available and lost to maintenance in each hour."""
+    """The CPU time available and lost to maintenance in each hour.
+
+    It is the overall downtime figure cut at the hours, to show when the loss happened. Retired machines
+    count on neither side.
+    """
     spans = service_spans(read_log(spark, data_root, "machine_events")).where(has_length())
     return (
         cut_into_periods(spans, HOUR, "hour_no")
@@ -129,6 +145,7 @@ def cluster_capacity_timeline(spark: SparkSession, data_root: str) -> DataFrame:
         .where(F.col("time_us").isNotNull())
     )
     totals = {f"{name}_on": running_sum(name) for name in ("machines", "cpus", "memory")}
+    # The whole timeline is one group, so it is cut into slices as soon as the log is large.
     timeline = KeyGroups.measure([], machine_events).scan(steps, ["time_us"], **totals)
     is_up = F.col("machines_on") > 0
     capacities = [F.when(is_up, F.col(name)).otherwise(0.0).alias(name) for name in ("cpus_on", "memory_on")]
@@ -136,7 +153,11 @@ def cluster_capacity_timeline(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def machine_attribute_history(spark: SparkSession, data_root: str) -> DataFrame:
-    """The periods in which an attribute of a machine existed with one value; ``to_us`` is null for the current one."""
+    """The periods in which an attribute of a machine existed with one value; ``to_us`` is null for the current one.
+
+    Setting the same value again continues a period, and deleting an absent attribute does nothing. Values
+    compare as exact text, and null is a value like any other.
+    """
     log = read_log(spark, data_root, "machine_attributes")
     attributes = KeyGroups.measure(ATTRIBUTE, log)
     state = ("attribute_deleted", "attribute_value")

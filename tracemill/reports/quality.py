@@ -32,7 +32,10 @@ FOREIGN_KEYS = {
 
 
 def field_completeness(spark: SparkSession, data_root: str) -> DataFrame:
-    """How much of every field of every log is null, which shows how many rows an analysis must drop."""
+    """How much of every field of every log is null, which shows how many rows an analysis must drop.
+
+    Zero and empty text are values, not missing. ``null_pct`` is null for an empty log.
+    """
     counts = reduce(DataFrame.unionByName, (_null_counts(log, read_log(spark, data_root, log)) for log in LOGS))
     fields = read_log(spark, data_root, "field_catalog").select(
         F.substring_index("file_pattern", "/", 1).alias("table_name"), "field_name", "mandatory"
@@ -51,7 +54,11 @@ def _null_counts(name: str, log: DataFrame) -> DataFrame:
 
 
 def dangling_references(spark: SparkSession, data_root: str) -> DataFrame:
-    """Rows that name a job, task or machine missing from its own log, which inner joins silently lose."""
+    """Rows that name a job, task or machine missing from its own log, which inner joins silently lose.
+
+    There is one row per entry of ``FOREIGN_KEYS``, with the rows checked, the rows without a match and
+    their distinct keys.
+    """
     checks = (_check_foreign_key(spark, data_root, name, key) for name, key in FOREIGN_KEYS.items())
     return reduce(DataFrame.unionByName, checks)
 

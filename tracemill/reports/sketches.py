@@ -21,16 +21,11 @@ _QUANTILE_ACCURACY = 5000
 
 def approx_job_spread(spark: SparkSession, data_root: str) -> DataFrame:
     """Estimate on how many machines each job ran, and with how many tasks, to about 1%."""
-    return (
-        read_log(spark, data_root, "task_usage")
-        .groupBy(*TASK, "machine_id")
-        .count()
-        .groupBy("job_id")
-        .agg(
-            F.sum("count").alias("usage_rows"),
-            _estimate(F.hll_sketch_agg("machine_id", _REGISTER_BITS)).alias("machines"),
-            _estimate(F.hll_sketch_agg("task_index", _REGISTER_BITS)).alias("tasks"),
-        )
+    usage = read_log(spark, data_root, "task_usage")
+    return usage.groupBy("job_id").agg(
+        F.count("*").alias("usage_rows"),
+        _estimate(F.hll_sketch_agg("machine_id", _REGISTER_BITS)).alias("machines"),
+        _estimate(F.hll_sketch_agg("task_index", _REGISTER_BITS)).alias("tasks"),
     )
 
 

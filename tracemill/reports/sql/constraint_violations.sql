@@ -8,7 +8,8 @@ WITH placements AS (
         coalesce((SELECT last(if(a.attribute_deleted, NULL, a.attribute_value)
                 ORDER BY a.time_us, a.attribute_deleted, a.attribute_value NULLS FIRST)
             FROM machine_attributes a
-            WHERE a.machine_id = p.machine_id AND a.attribute_name = c.attribute_name AND a.time_us <= p.time_us), '') AS found
+            WHERE a.machine_id = p.machine_id AND a.attribute_name = c.attribute_name AND a.time_us <= p.time_us),
+                '') AS found
     FROM placements p JOIN (SELECT DISTINCT * FROM task_constraints) c
         ON c.job_id = p.job_id AND c.task_index = p.task_index AND c.time_us = p.stated_us
 ), numbers AS (

@@ -10,7 +10,8 @@ WITH mentions AS (
     UNION SELECT 'machine', [machine_id], true FROM machine_events
     UNION SELECT 'task', [job_id, task_index], true FROM task_events
 ), checks AS (
-    SELECT unnest(['task_job', 'task_machine', 'usage_machine', 'attribute_machine', 'usage_task', 'constraint_task']) AS check_name
+    SELECT unnest(['task_job', 'task_machine', 'usage_machine', 'attribute_machine', 'usage_task',
+        'constraint_task']) AS check_name
 )
 SELECT check_name, count(key) AS checked_rows, count(key) FILTER (is_known IS NULL) AS dangling_rows,
     count(DISTINCT key) FILTER (is_known IS NULL) AS dangling_keys

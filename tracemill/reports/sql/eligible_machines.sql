@@ -2,7 +2,8 @@ WITH conditions AS (
     SELECT DISTINCT * FROM task_constraints QUALIFY time_us = max(time_us) OVER (PARTITION BY job_id, task_index)
 ), attributes AS (
     SELECT machine_id, attribute_name,
-        last(if(attribute_deleted, NULL, attribute_value) ORDER BY time_us, attribute_deleted, attribute_value NULLS FIRST) AS value
+        last(if(attribute_deleted, NULL, attribute_value) ORDER BY time_us, attribute_deleted,
+            attribute_value NULLS FIRST) AS value
     FROM machine_attributes GROUP BY ALL
 ), checks AS (
     SELECT job_id, task_index, machine_id, comparison_operator, coalesce(attribute_value, '') AS wanted,

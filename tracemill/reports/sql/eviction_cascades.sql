@@ -7,7 +7,8 @@ WITH RECURSIVE events AS MATERIALIZED (
 ), preemptors AS (
     SELECT e.id, e.time_us AS evict_us, s.job_id, s.task_index, s.time_us AS placed_us
     FROM events e JOIN events s ON s.machine_id = e.machine_id
-    WHERE e.event_type = 2 AND s.event_type = 1 AND s.priority > e.priority AND s.time_us - e.time_us BETWEEN 0 AND 5000000
+    WHERE e.event_type = 2 AND s.event_type = 1 AND s.priority > e.priority AND s.time_us - e.time_us BETWEEN 0
+        AND 5000000
         AND (s.job_id <> e.job_id OR s.task_index <> e.task_index)
     QUALIFY row_number() OVER (PARTITION BY e.id ORDER BY s.time_us, s.job_id, s.task_index) = 1
 ), candidates AS (

@@ -12,7 +12,8 @@ WITH capacities AS (
 ), measured AS (
     SELECT resource, capacity, b - a AS us,
         (SELECT coalesce(sum(amount), 0) FROM amounts u
-            WHERE u.machine_id = s.machine_id AND u.resource = s.resource AND start_us <= a AND end_us > a) AS total_load,
+            WHERE u.machine_id = s.machine_id AND u.resource = s.resource AND start_us <= a
+                AND end_us > a) AS total_load,
         (SELECT count(*) FROM task_events e
             WHERE e.machine_id = s.machine_id AND event_type = 2 AND time_us >= a AND time_us < b) AS hits
     FROM segments s JOIN capacities USING (machine_id, resource) WHERE capacity > 0

@@ -11,4 +11,5 @@ WITH events AS (
         WHERE a.scheduling_class = e.scheduling_class AND a.length_minutes >= e.length_minutes) AS at_risk
     FROM (SELECT scheduling_class, length_minutes, count(*) AS evicted FROM attempts WHERE end_type = 2 GROUP BY ALL) e
 )
-SELECT *, product(1 - evicted / at_risk) OVER (PARTITION BY scheduling_class ORDER BY length_minutes) AS survival FROM steps
+SELECT *, product(1 - evicted / at_risk) OVER (PARTITION BY scheduling_class ORDER BY length_minutes) AS survival
+FROM steps

@@ -12,5 +12,6 @@ WITH RECURSIVE links AS (
 ), members AS (
     SELECT kind, member_id, min(origin) AS domain_id FROM reached GROUP BY ALL
 )
-SELECT *, count(*) FILTER (kind = 'job') OVER w AS domain_jobs, count(*) FILTER (kind = 'machine') OVER w AS domain_machines
+SELECT *, count(*) FILTER (kind = 'job') OVER w AS domain_jobs,
+    count(*) FILTER (kind = 'machine') OVER w AS domain_machines
 FROM members WINDOW w AS (PARTITION BY domain_id)

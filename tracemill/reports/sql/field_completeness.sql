@@ -15,4 +15,5 @@ WITH filled AS (
 )
 SELECT table_name, field_name, mandatory, total_rows, total_rows - filled_rows AS null_rows,
     100 * null_rows / nullif(total_rows, 0) AS null_pct
-FROM (SELECT *, split_part(file_pattern, '/', 1) AS table_name FROM field_catalog) JOIN filled USING (table_name, field_name)
+FROM (SELECT *, split_part(file_pattern, '/', 1) AS table_name FROM field_catalog)
+JOIN filled USING (table_name, field_name)

@@ -13,7 +13,8 @@ WITH events AS (
     SELECT *, unnest(generate_series(a // 3600000000, (b - 1) // 3600000000)) AS hour_no
     FROM spans WHERE a < b AND (comes_back OR NOT is_off)
 ), pieces AS (
-    SELECT hour_no, is_off, cpus * (least(b, (hour_no + 1) * 3600000000) - greatest(a, hour_no * 3600000000)) / 1e6 AS seconds
+    SELECT hour_no, is_off,
+        cpus * (least(b, (hour_no + 1) * 3600000000) - greatest(a, hour_no * 3600000000)) / 1e6 AS seconds
     FROM hours
 )
 SELECT hour_no, sum(seconds) AS cpu_seconds, sum(if(is_off, seconds, 0)) AS lost_cpu_seconds,

@@ -4,7 +4,8 @@ WITH usages AS (
     SELECT *, lead(t) OVER (PARTITION BY machine_id ORDER BY t) - t AS us
     FROM (SELECT DISTINCT machine_id, unnest([start_us, end_us]) AS t FROM usages)
 ), presence AS (
-    SELECT DISTINCT machine_id, t, us, job_id FROM segments JOIN usages USING (machine_id) WHERE start_us <= t AND end_us > t
+    SELECT DISTINCT machine_id, t, us, job_id FROM segments JOIN usages USING (machine_id)
+    WHERE start_us <= t AND end_us > t
 )
 SELECT a.job_id AS job_a, b.job_id AS job_b, sum(us)::BIGINT AS shared_us, count(DISTINCT machine_id) AS machines
 FROM presence a JOIN presence b USING (machine_id, t, us)

@@ -7,7 +7,8 @@ WITH requests AS (
         unnest([cpu_rate, canonical_memory_usage, local_disk_space_usage]) AS used
     FROM task_usage
 )
-SELECT job_id, resource, requested, count(*) AS samples, list(used ORDER BY used)[(95 * count(*) + 99) // 100] AS p95_used,
+SELECT job_id, resource, requested, count(*) AS samples,
+    list(used ORDER BY used)[(95 * count(*) + 99) // 100] AS p95_used,
     max(used) AS peak_used, count(*) FILTER (used > requested) AS samples_over, requested - p95_used AS slack
 FROM requests JOIN usages USING (job_id, resource)
 WHERE requested IS NOT NULL AND used IS NOT NULL GROUP BY job_id, resource, requested

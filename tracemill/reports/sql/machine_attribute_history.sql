@@ -1,7 +1,8 @@
 WITH winners AS (
     SELECT * FROM machine_attributes
     QUALIFY row_number() OVER (
-        PARTITION BY machine_id, attribute_name, time_us ORDER BY attribute_deleted DESC, attribute_value DESC NULLS LAST
+        PARTITION BY machine_id, attribute_name, time_us ORDER BY attribute_deleted DESC,
+        attribute_value DESC NULLS LAST
     ) = 1
 ), settings AS (
     SELECT *, (SELECT min(n.time_us) FROM winners n

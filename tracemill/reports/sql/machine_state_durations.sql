@@ -3,7 +3,8 @@ WITH events AS (
     FROM machine_events WHERE time_us < 9223372036854775807
 ), spans AS (
     SELECT e.machine_id,
-        greatest(coalesce(n.time_us, (SELECT max(time_us) FROM events)), 600000000) - greatest(e.time_us, 600000000) AS us,
+        greatest(coalesce(n.time_us, (SELECT max(time_us) FROM events)), 600000000)
+            - greatest(e.time_us, 600000000) AS us,
         coalesce((SELECT arg_max(s.event_type, s.seq) FROM events s
             WHERE s.machine_id = e.machine_id AND s.seq <= e.seq AND s.event_type IN (0, 1)), 0) = 1 AS is_off,
         EXISTS (SELECT 1 FROM events a

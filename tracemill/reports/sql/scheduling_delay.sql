@@ -8,6 +8,7 @@ WITH events AS (
 ), sorted AS (
     SELECT priority, count(*) AS waits, avg(us) AS mean_us, list(us ORDER BY us) AS lengths FROM waits GROUP BY priority
 )
-SELECT priority, waits, mean_us, lengths[(50 * waits + 99) // 100] AS p50_us, lengths[(95 * waits + 99) // 100] AS p95_us,
+SELECT priority, waits, mean_us, lengths[(50 * waits + 99) // 100] AS p50_us,
+    lengths[(95 * waits + 99) // 100] AS p95_us,
     lengths[(99 * waits + 99) // 100] AS p99_us, lengths[waits] AS max_us
 FROM sorted

@@ -28,7 +28,11 @@ _QUEUE_STATES = {"pending": SUBMIT, "running": SCHEDULE, "ended": EVICT}
 
 
 def task_event_history(spark: SparkSession, data_root: str) -> DataFrame:
-    """Every task's event rows in order, numbered, with the time since the previous one."""
+    """Every task's event rows in order, numbered, with the time since the previous one.
+
+    Rows are ordered by time, type and machine, and repeats keep numbers of their own. An event after the
+    trace has no gap.
+    """
     events = read_log(spark, data_root, "task_events")
     history = KeyGroups.measure(TASK, events).scan(
         events.select(*TASK, *BY_TIME_AND_MACHINE), BY_TIME_AND_MACHINE, seq=running_count(), before=previous("time_us")
@@ -38,13 +42,21 @@ def task_event_history(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def task_attempts(spark: SparkSession, data_root: str) -> DataFrame:
-    """Every run of every task: where it ran, when, and how it ended."""
+    """Every run of every task: where it ran, when, and how it ended.
+
+    A run starts at a SCHEDULE and lasts until the task's next start or ending. Its end is null if it is
+    still going, and ``end_type`` SCHEDULE means that the ending was lost. Repeated rows count once.
+    """
     events = read_log(spark, data_root, "task_events")
     return attempts(KeyGroups.measure(TASK, events), events)
 
 
 def task_transition_matrix(spark: SparkSession, data_root: str) -> DataFrame:
-    """How often tasks go from one event type to another, how long that takes and whether they move."""
+    """How often tasks go from one event type to another, how long that takes and whether they move.
+
+    ``share`` is the fraction of all transitions out of ``from_type``. ``moved`` counts those whose two
+    events name different machines.
+    """
     events = read_log(spark, data_root, "task_events").where(is_dated())
     changes = transitions(KeyGroups.measure(TASK, events), events)
     count = F.count("*")
@@ -58,7 +70,11 @@ def task_transition_matrix(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def scheduling_delay(spark: SparkSession, data_root: str) -> DataFrame:
-    """How long tasks wait between a submission and their placement, by priority, with exact percentiles."""
+    """How long tasks wait between a submission and their placement, by priority, with exact percentiles.
+
+    A wait is a SUBMIT within the trace that is directly followed by a SCHEDULE, so resubmissions count too.
+    Repeated rows count once.
+    """
     events = read_log(spark, data_root, "task_events").where(F.col("event_type").between(SUBMIT, LOST))
     tasks = KeyGroups.measure(TASK, events)
     history = tasks.scan(task_history(tasks, events, BY_TIME, ["priority"]), BY_TIME, next=following(*BY_TIME))
@@ -106,7 +122,11 @@ def _net_arrivals(state: int) -> Column:
 
 
 def crash_loops(spark: SparkSession, data_root: str) -> DataFrame:
-    """The streaks in which a task failed at least three times with no other ending in between."""
+    """The streaks in which a task failed at least three times with no other ending in between.
+
+    ``machines`` tells a task that fails anywhere from one that keeps returning to a bad machine. Several
+    FAIL rows at one instant are one failure.
+    """
     log = read_log(spark, data_root, "task_events").where(is_ending())
     tasks = KeyGroups.measure(TASK, log)
     failed = is_type(FAIL)

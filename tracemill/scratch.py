@@ -1,30 +1,32 @@
-"""Working files of a run, kept in the cluster's shared checkpoint folder so they outlive any executor."""
+"""Working files of a run, kept in the cluster's shared checkpoint folder so they outlive any executor.
+
+A process makes one folder of its own there and removes that folder, and nothing else, when it ends.
+"""
 
 import atexit
-import shutil
 import tempfile
+from contextlib import suppress
+from threading import Lock
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tracemill.sources.files import Location
 
-_RUN_FOLDER = f"tracemill-{uuid4().hex}"
-
-
-def _shared_root(spark: SparkSession) -> str | None:
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+_own_folders: dict[str, Location] = {}
+_own_folders_lock = Lock()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
-    if not _shared_root(spark):
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        private = tempfile.mkdtemp(prefix="tracemill-")
-        atexit.register(shutil.rmtree, private, ignore_errors=True)
-        spark.sparkContext.setCheckpointDir(private)
-    return f"{_shared_root(spark).rstrip('/')}/{_RUN_FOLDER}/{label}-{uuid4().hex}"
+    root = _shared_root(spark)
+    with _own_folders_lock:
+        if root not in _own_folders:
+            folder = Location(spark, root) / f"tracemill-{uuid4().hex}"
+            folder.make_folder()
+            _own_folders[root] = folder
+        return f"{_own_folders[root].path}/{label}-{uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -38,7 +40,24 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def release(spark: SparkSession) -> None:
-    """Remove the working folder that this process made. Frames that read from it become invalid."""
-    if root := _shared_root(spark):
-        (Location(spark, root) / _RUN_FOLDER).remove()
+def release() -> None:
+    """Remove the working folders that this process has made. Frames that read from them become invalid."""
+    with _own_folders_lock:
+        while _own_folders:
+            _, folder = _own_folders.popitem()
+            folder.remove()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file://{tempfile.gettempdir()}"
+
+
+@atexit.register
+def _release_at_exit() -> None:
+    # If the JVM has gone first, the folder has to stay.
+    with suppress(Py4JError, ConnectionError):
+        release()

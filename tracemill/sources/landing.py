@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from math import ceil
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.operators.groups import KeyGroups
@@ -15,7 +15,7 @@ from tracemill.sources.catalog import Catalog, Layout, shard_no
 from tracemill.sources.csv_shards import FAST_GZIP
 from tracemill.sources.files import Location
 
-LINES_PER_PIECE = 2_000_000
+LINES_PER_PIECE = 500_000
 GZIP_BYTES_PER_TASK = 128 * 2**20
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -68,14 +68,15 @@ class Deliveries:
 
     def _write(self, lines: DataFrame, lines_per_piece: int) -> None:
         file = ["delivery", "file_path"]
+        writers = shuffle_partitions(self.spark)
         piece = F.expr(f"(line_no - 1) div {lines_per_piece}")
+        dealt = lines.withColumn("writer", F.pmod(F.hash(*file) + piece, F.lit(writers)).cast("int"))
+        position = F.row_number().over(Window.partitionBy(*file, "writer").orderBy("line_no"))
         # Readers drop one byte order mark from the head of a file, so a line that has its own needs a second.
-        text = F.col("line_text")
-        opens_with_mark = (F.col("line_no") == 1) & text.startswith(_BYTE_ORDER_MARK)
-        text = F.when(opens_with_mark, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
-        ordered = lines.repartition(shuffle_partitions(self.spark), *file, piece).sortWithinPartitions(*file, "line_no")
-        writer = ordered.select(*file, text.alias("value")).write.partitionBy(*file).options(**FAST_GZIP)
-        writer.text(self._staging.path, compression="gzip")
+        opens_with_mark = (position == 1) & F.col("line_text").startswith(_BYTE_ORDER_MARK)
+        text = F.concat(F.when(opens_with_mark, _BYTE_ORDER_MARK).otherwise(""), "line_text")
+        ordered = dealt.repartitionById(writers, "writer").select(*file, text.alias("value"))
+        ordered.write.partitionBy(*file).options(**FAST_GZIP).text(self._staging.path, compression="gzip")
 
 
 def read_landed(spark: SparkSession, landing_root: str, layout: Layout, sizes: Mapping[str, int]) -> DataFrame:

@@ -28,7 +28,7 @@ def read_log(spark: SparkSession, data_root: str, name: str) -> DataFrame:
     if table.exists():
         return table.read().select(*columns)
     if folder.count(_CSV_SHARDS):
-        return read_csv_shards(spark, (folder / _CSV_SHARDS).path, columns).dropna(subset=MANDATORY.get(name))
+        return read_csv_shards(spark, folder.path, columns, _CSV_SHARDS).dropna(subset=MANDATORY.get(name))
     raise FileNotFoundError(f"{data_root} holds neither {name}.parquet nor a folder {name} with data")
 
 

@@ -32,9 +32,8 @@ class ResultStore:
         """Compute a result, save it with the seconds that took, and return the stored rows."""
         table = self._table(name)
         started = time.perf_counter()
-        rows = compute()
-        folders = table.stage(rows)
-        table.commit(rows.schema, folders, elapsed_seconds=time.perf_counter() - started)
+        staged = table.stage(compute())
+        table.commit(staged, elapsed_seconds=time.perf_counter() - started)
         return table.read()
 
     def load(self, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ what may go. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ _MANIFEST = "_manifest.json"
 
 
 class Manifest(NamedTuple):
+    version: int
     schema: dict
     folders: list[str]
     notes: dict
@@ -36,7 +37,7 @@ class VersionedTable:
     def manifest(self) -> Manifest | None:
         """The record of the newest completed write; None if there is none."""
         for version in reversed(self._versions()):
-            file = self.root / f"{VERSION}={version}" / _MANIFEST
+            file = self.root / _folder(version) / _MANIFEST
             if file.exists():
                 return Manifest(**json.loads(file.read_text()))
         return None
@@ -58,42 +59,43 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table, with one folder per value of ``partition_by`` if given."""
-        self.commit(rows.schema, self.stage(rows, partition_by))
+        self.commit(self.stage(rows, partition_by))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. If their columns or types are not the table's, raise and change nothing."""
         kept = self._folders_to_extend(rows)
-        self.commit(rows.schema, kept + self.stage(rows))
+        self.commit(self.stage(rows), kept)
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Collection[int]) -> None:
         """Make ``rows`` the content of the partitions ``values``, and leave the others untouched."""
         replaced = {f"{column}={value}" for value in values}
         kept = [folder for folder in self._folders_to_extend(rows) if folder.split("/")[-1] not in replaced]
-        self.commit(rows.schema, kept + self.stage(rows, column))
+        self.commit(self.stage(rows, column), kept)
 
-    def stage(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        """Write ``rows`` to a new version, unseen until it is committed, and return its folders."""
-        version = f"{VERSION}={max(self._versions(), default=0) + 1}"
+    def stage(self, rows: DataFrame, partition_by: str | None = None) -> Manifest:
+        """Write ``rows`` to a new version, which nobody sees until its manifest is committed."""
+        version = max(self._versions(), default=0) + 1
+        folder = _folder(version)
         writer = rows.write.format(self.file_format).option("ignoreNullFields", False)
-        writer.save((self.root / version).path, partitionBy=partition_by)
+        writer.save((self.root / folder).path, partitionBy=partition_by)
         if partition_by is None:
-            return [version]
-        return [f"{version}/{name}" for name in (self.root / version).names(f"{partition_by}=*")]
+            return Manifest(version, rows.schema.jsonValue(), [folder], {})
+        partitions = (self.root / folder).names(f"{partition_by}=*")
+        return Manifest(version, rows.schema.jsonValue(), [f"{folder}/{name}" for name in partitions], {})
 
-    def commit(self, schema: StructType, folders: list[str], **notes) -> None:
-        """Complete the version staged last: from now on the table consists of ``folders``."""
-        manifest = Manifest(schema.jsonValue(), folders, notes)
-        (self.root / f"{VERSION}={self._versions()[-1]}" / _MANIFEST).create_text(json.dumps(manifest._asdict()))
+    def commit(self, staged: Manifest, kept: Sequence[str] = (), **notes) -> None:
+        """From now on the table consists of the staged rows and the ``kept`` folders of earlier versions."""
+        manifest = staged._replace(folders=[*kept, *staged.folders], notes=notes)
+        (self.root / _folder(staged.version) / _MANIFEST).create_text(json.dumps(manifest._asdict(), indent=1))
 
     def superseded(self) -> list[str]:
         """The paths of the older versions that no longer hold any part of the table."""
         manifest = self.manifest()
         if manifest is None:
             return []
-        names = [f"{VERSION}={version}" for version in self._versions()]
-        current = next(name for name in reversed(names) if (self.root / name / _MANIFEST).exists())
         in_use = {folder.split("/")[0] for folder in manifest.folders}
-        return [(self.root / name).path for name in names[: names.index(current)] if name not in in_use]
+        older = (_folder(version) for version in self._versions() if version < manifest.version)
+        return [(self.root / folder).path for folder in older if folder not in in_use]
 
     def _versions(self) -> list[int]:
         return sorted(int(name.split("=")[1]) for name in self.root.names(f"{VERSION}=*"))
@@ -106,3 +108,7 @@ class VersionedTable:
         if stored != offered:
             raise ValueError(f"{self.root.path} holds {stored}, which does not match {offered}")
         return manifest.folders
+
+
+def _folder(version: int) -> str:
+    return f"{VERSION}={version}"

@@ -22,9 +22,9 @@ _SLIDES_PER_WINDOW = 3
 class AggregatedTable(LiveTable):
     keys: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.groups = KeyedTable(spark, f"{path}/groups", self.keys)
+    @property
+    def groups(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/groups", self.keys)
 
     @abstractmethod
     def aggregate(self, *streams: DataFrame) -> DataFrame:
@@ -84,9 +84,9 @@ class UsagePerRequest(AggregatedTable):
     }
     keys = TASK
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.report = VersionedTable(spark, f"{path}/report")
+    @property
+    def report(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/report")
 
     def aggregate(self, task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
         both = task_events.unionByName(task_usage, allowMissingColumns=True)
@@ -117,21 +117,21 @@ class EvictionProbability(AggregatedTable):
         return with_probability(counts)
 
 
-def stream_event_counts(spark: SparkSession, data_root: str) -> DataFrame:
+def stream_event_counts(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
     """Stream the task events into counts per five minutes, scheduling class and event type."""
-    return EventCounts.backfill(spark, data_root)
+    return EventCounts(spark, table_path).backfill(data_root)
 
 
-def stream_machine_load(spark: SparkSession, data_root: str) -> DataFrame:
+def stream_machine_load(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
     """Stream the usage log into CPU consumption per machine over a sliding quarter of an hour."""
-    return MachineLoad.backfill(spark, data_root)
+    return MachineLoad(spark, table_path).backfill(data_root)
 
 
-def stream_usage_per_request(spark: SparkSession, data_root: str) -> DataFrame:
+def stream_usage_per_request(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
     """Stream events and usage into the usage-per-request report."""
-    return UsagePerRequest.backfill(spark, data_root)
+    return UsagePerRequest(spark, table_path).backfill(data_root)
 
 
-def stream_eviction_probability(spark: SparkSession, data_root: str) -> DataFrame:
+def stream_eviction_probability(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
     """Stream the task events into the share of evicted tasks per scheduling class."""
-    return EvictionProbability.backfill(spark, data_root)
+    return EvictionProbability(spark, table_path).backfill(data_root)

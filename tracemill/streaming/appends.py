@@ -54,11 +54,11 @@ class UsageBeforeEviction(AppendedTable):
         return pairs.where(in_reach).drop("period").withColumnRenamed("time_us", "evict_us")
 
 
-def stream_dedup_task_events(spark: SparkSession, data_root: str) -> DataFrame:
+def stream_dedup_task_events(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
     """Stream the task events into a table that holds each distinct row once."""
-    return DistinctTaskEvents.backfill(spark, data_root)
+    return DistinctTaskEvents(spark, table_path).backfill(data_root)
 
 
-def stream_usage_before_eviction(spark: SparkSession, data_root: str) -> DataFrame:
+def stream_usage_before_eviction(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
     """Stream events and usage, attaching to each eviction the task's last ten minutes of measurements."""
-    return UsageBeforeEviction.backfill(spark, data_root)
+    return UsageBeforeEviction(spark, table_path).backfill(data_root)

@@ -29,10 +29,13 @@ MIN_BURST = 3
 class DerivedTable(LiveTable):
     keys: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.history = VersionedTable(spark, f"{path}/history")
-        self.results = KeyedTable(spark, f"{path}/results", self.keys)
+    @property
+    def history(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/history")
+
+    @property
+    def results(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/results", self.keys)
 
     @abstractmethod
     def relevant(self, events: DataFrame) -> DataFrame:
@@ -112,16 +115,16 @@ class EvictionBursts(DerivedTable):
         return bursts.withColumnsRenamed({"start_us": "first_us", "end_us": "last_us"})
 
 
-def stream_failure_recovery(spark: SparkSession, data_root: str) -> DataFrame:
+def stream_failure_recovery(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
     """Stream the task events into pairs of a failure and its rescheduling, corrected as late events come."""
-    return FailureRecovery.backfill(spark, data_root)
+    return FailureRecovery(spark, table_path).backfill(data_root)
 
 
-def stream_machine_state(spark: SparkSession, data_root: str) -> DataFrame:
+def stream_machine_state(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
     """Stream the machine events into every machine's state, capacity and maintenance time."""
-    return MachineState.backfill(spark, data_root)
+    return MachineState(spark, table_path).backfill(data_root)
 
 
-def stream_eviction_bursts(spark: SparkSession, data_root: str) -> DataFrame:
+def stream_eviction_bursts(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
     """Stream the task events into bursts of evictions per machine; a late eviction may join two bursts."""
-    return EvictionBursts.backfill(spark, data_root)
+    return EvictionBursts(spark, table_path).backfill(data_root)

@@ -1,10 +1,11 @@
 """What all live tables share: their input folders, checkpoint, state store and backfill."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 from typing import ClassVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tracemill.schema import LOGS, ddl
 from tracemill.scratch import new_folder
-from tracemill.session import run_together
+from tracemill.session import run_together, shuffle_partitions
 from tracemill.sources.files import Location
 from tracemill.sources.logs import read_log
 
@@ -23,25 +24,28 @@ REMEMBER_ALL_FILES = {"maxFileAge": "36500d"}
 
 # State is never evicted, so it is kept on disk rather than on the executors' heaps.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_STARTING = Lock()
+_SETTINGS_LOCK = Lock()
 
 
 class LiveTable(ABC):
     """A result under ``path`` that follows the Parquet files arriving in ``<inbox>/<log>``.
 
     The stream's checkpoint lies beside the result, so a restart neither loses nor repeats input.
+    ``inputs`` names the logs that a table reads and the columns that it needs of each.
     """
 
     inputs: ClassVar[dict[str, Sequence[str]]]
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | None = None, inbox: str | None = None):
+        """Without a ``path`` the table lies in a working folder of this run; the inbox defaults to ``<path>/inbox``."""
         self.spark = spark
-        self.path = path
+        self.path = path or new_folder(spark, "live-table")
+        self.inbox = Location(spark, inbox or f"{self.path}/inbox")
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -52,42 +56,48 @@ class LiveTable(ABC):
         """The result as of the last finished batch."""
 
     def start(
-        self, inbox: str, files_per_batch: dict[str, int] | None = None, interval: str | None = None
+        self,
+        interval: str | None = None,
+        files_per_batch: Mapping[str, int] | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Start the stream. It looks for files every ``interval``, or without one stops when it has caught up."""
-        streams = [self._stream(inbox, log, (files_per_batch or {}).get(log)) for log in self.inputs]
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint")
-        with _STARTING, _defaults(self.spark, _STATE_SETTINGS):
-            return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        """Start the stream. It looks for files every ``interval``, or without one stops when it has caught up.
 
-    def catch_up(self, inbox: str, files_per_batch: dict[str, int] | None = None) -> None:
-        """Work off the files that have arrived, and stop."""
-        self.start(inbox, files_per_batch).awaitTermination()
+        ``state_partitions`` defaults to the session's shuffle partitions and is fixed by the first start.
+        """
+        streams = [self._stream(log, (files_per_batch or {}).get(log)) for log in self.inputs]
+        writer = self.writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint")
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        with _state_settings(self.spark, state_partitions):
+            return writer.start()
 
-    @classmethod
-    def backfill(cls, spark: SparkSession, data_root: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Stream the stored logs through a new table and return its result.
+    def backfill(self, data_root: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+        """Feed the stored logs to the table in at least ``batches`` batches, and return its result.
 
-        Rows are dealt to the batches in turn, so nearly all of them arrive out of order.
+        The logs are copied to the inbox only once, so a backfill that was stopped resumes where it was.
         """
-        folder = new_folder(spark, "backfill")
-
-        def deal(log: str) -> int:
-            inbox = Location(spark, f"{folder}/inbox/{log}")
-            rows = read_log(spark, data_root, log).select(*cls.inputs[log])
-            dealt = rows.withColumn("lot", F.monotonically_increasing_id() % batches)
-            dealt.write.parquet(inbox.path, partitionBy="lot")
-            if not (files := inbox.count("lot=*/part-*")):
+        files = run_together(self.spark, lambda log: self._copy_to_inbox(data_root, log, batches), self.inputs)
+        files_per_batch = {log: max(count // batches, 1) for log, count in zip(self.inputs, files)}
+        # Spark cannot merge small state partitions at run time, so a small trace starts with few.
+        partitions = min(sum(files), shuffle_partitions(self.spark))
+        self.start(files_per_batch=files_per_batch, state_partitions=partitions).awaitTermination()
+        return self.read()
+
+    def _copy_to_inbox(self, data_root: str, log: str, lots: int) -> int:
+        """Deal each partition of a log over ``lots`` files, which needs no shuffle, and count the files."""
+        target = self.inbox / log / "backfill"
+        if not target.exists():
+            rows = read_log(self.spark, data_root, log).select(*self.inputs[log])
+            draft = Location(self.spark, self.path) / f"draft-{uuid4().hex}"
+            rows.withColumn("lot", F.monotonically_increasing_id() % lots).write.parquet(draft.path, partitionBy="lot")
+            if not draft.count("lot=*"):
                 # An empty log still has to start a batch, or the table would never be created.
-                rows.write.parquet((inbox / "empty").path)
-            return max(files // batches, 1)
-
-        table = cls(spark, f"{folder}/table")
-        table.catch_up(f"{folder}/inbox", dict(zip(cls.inputs, run_together(spark, deal, cls.inputs))))
-        return table.read()
+                rows.write.parquet((draft / "lot=0").path)
+            draft.move_to(target)
+        return target.count("lot=*/part-*")
 
-    def _stream(self, inbox: str, log: str, files_per_batch: int | None) -> DataFrame:
-        folder = Location(self.spark, inbox) / log
+    def _stream(self, log: str, files_per_batch: int | None) -> DataFrame:
+        folder = self.inbox / log
         folder.make_folder()
         reader = self.spark.readStream.schema(ddl({column: LOGS[log][column] for column in self.inputs[log]}))
         if files_per_batch:
@@ -96,13 +106,23 @@ class LiveTable(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a stream starts; it keeps its own copy."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session only while a stream starts and takes its copy. A state setting of the user's wins."""
+    with _SETTINGS_LOCK:
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            _apply(spark, settings)
+            yield
+        finally:
+            _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
             spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

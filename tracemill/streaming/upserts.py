@@ -19,9 +19,9 @@ class StateTable(LiveTable):
 
     keys: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.states = KeyedTable(spark, f"{path}/states", self.keys)
+    @property
+    def states(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/states", self.keys)
 
     @abstractmethod
     def as_states(self, changes: DataFrame) -> DataFrame:
@@ -78,11 +78,11 @@ class MachineAttributes(StateTable):
         return current.select(*ATTRIBUTE, "attribute_value", F.col("time_us").alias("changed_us"))
 
 
-def upsert_task_state(spark: SparkSession, data_root: str) -> DataFrame:
+def upsert_task_state(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
     """Apply the task events, in batches, to a table of every task's latest state."""
-    return TaskStates.backfill(spark, data_root)
+    return TaskStates(spark, table_path).backfill(data_root)
 
 
-def upsert_machine_attributes(spark: SparkSession, data_root: str) -> DataFrame:
+def upsert_machine_attributes(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
     """Apply the attribute changes, in batches, to a table of current machine attributes."""
-    return MachineAttributes.backfill(spark, data_root)
+    return MachineAttributes(spark, table_path).backfill(data_root)

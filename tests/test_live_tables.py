@@ -11,6 +11,7 @@ from tests.comparison import assert_matches_sql, assert_rows
 from tests.traces import OddTrace, task_event, usage, write_table, write_trace
 from tracemill.jobs import live_tables, plain_sql
 from tracemill.schema import EVICT, FAIL, SCHEDULE, SECOND, SUBMIT
+from tracemill.sources.keyed import MAX_INCREMENTS
 from tracemill.sources.logs import read_log
 from tracemill.streaming import aggregates, appends, histories, upserts
 
@@ -82,6 +83,13 @@ def test_a_backfill_stopped_between_batches_resumes_with_the_rest(spark, odd_tra
     assert_matches_sql(result, plain_sql(upserts.upsert_task_state), odd_trace)
 
 
+def test_results_survive_the_rewrite_of_a_long_history(spark, odd_trace):
+    table = histories.EvictionBursts(spark)
+    result = table.backfill(odd_trace, batches=MAX_INCREMENTS + 2)
+    assert len(table.history.manifest().folders) == 2
+    assert_matches_sql(result, plain_sql(histories.stream_eviction_bursts), odd_trace)
+
+
 def test_a_late_failure_splits_a_recovery(deliver):
     deliver(histories.FailureRecovery, task_events=[task_event(700, 1, 0, FAIL, 5), task_event(900, 1, 0, SCHEDULE, 6)])
     result = deliver(histories.FailureRecovery, task_events=[task_event(800, 1, 0, FAIL, 6)])

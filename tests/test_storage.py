@@ -123,6 +123,14 @@ def test_working_tables_go_to_the_checkpoint_folder_and_only_they_are_released(s
     assert [path.name for path in tmp_path.iterdir()] == ["another-job"]
 
 
+def test_only_the_tables_made_inside_a_short_lived_block_go_with_it(spark):
+    kept = scratch.materialise(spark.range(3))
+    with scratch.short_lived_tables():
+        files = [Path(file.removeprefix("file://")) for file in scratch.materialise(kept).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and kept.count() == 3
+
+
 def test_a_local_session_needs_no_checkpoint_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

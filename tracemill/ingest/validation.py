@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.operators.groups import KeyGroups
-from tracemill.scratch import new_folder
+from tracemill.scratch import materialise, new_folder
 from tracemill.sources.catalog import Catalog, shard_no
 from tracemill.sources.lines import fields_of, is_plainly_good, with_faults
 from tracemill.sources.logs import read_log
@@ -35,7 +35,7 @@ def shard_inventory(spark: SparkSession, data_root: str) -> DataFrame:
     """
     lines = read_log(spark, data_root, "shard_lines")
     log = Catalog.read(spark, data_root).log_of(F.col("file_path"))
-    files = (
+    files = materialise(
         lines.groupBy("file_path", "delivery")
         .count()
         .withColumns({"table_name": log, "shard_no": shard_no("file_path")})
@@ -63,7 +63,7 @@ def shard_inventory(spark: SparkSession, data_root: str) -> DataFrame:
 
 def _changed_shards(lines: DataFrame, files: DataFrame, shards: DataFrame) -> DataFrame:
     """The shards with a line that one of their deliveries lacks. Only resent shards' text is shuffled."""
-    resent = files.join(shards.where(F.col("deliveries") > 1), _SHARD)
+    resent = materialise(files.join(shards.where(F.col("deliveries") > 1), _SHARD))
     copies = KeyGroups.measure(["file_path"], lines).within("delivery").join(lines, resent)
     distinct_lines = copies.groupBy(*_SHARD, "deliveries", "line_no", "line_text")
     seen = distinct_lines.agg(F.count_distinct("delivery").alias("seen_in"))

@@ -22,7 +22,8 @@ def anti_affinity_violations(spark: SparkSession, data_root: str) -> DataFrame:
     restricted = events.select(*TASK, F.lit(True).alias("restricted")).distinct()
     usage = read_log(spark, data_root, "task_usage")
     measured = usage.where(has_length()).select(*TASK, "machine_id", "start_us", "end_us")
-    watched = KeyGroups.measure(JOB, usage).join(measured, restricted.select("job_id").distinct(), "left_semi")
+    restricting_jobs = materialise(events.select("job_id").distinct())
+    watched = KeyGroups.measure(JOB, usage).join(measured, restricting_jobs, "left_semi")
 
     tasks = KeyGroups.measure(TASK, usage)
     stays = materialise(tasks.join(covered_periods(tasks.within("machine_id"), watched), restricted, "left"))

@@ -5,7 +5,9 @@ A process makes one folder of its own there and removes that folder, and nothing
 
 import atexit
 import tempfile
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -16,6 +18,7 @@ from tracemill.sources.files import Location
 
 _own_folders: dict[str, Location] = {}
 _own_folders_lock = Lock()
+_short_lived: ContextVar[list[Location]] = ContextVar("short_lived")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -32,14 +35,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a working table and read them back, which cuts their lineage.
 
-    Unlike with an RDD checkpoint, later reads prune columns and Spark knows their true size.
+    Unlike with an RDD checkpoint, later reads prune columns and Spark knows their true size, so it
+    can decide on a broadcast before it starts to shuffle the other side of a join.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
+    _short_lived.get([]).append(Location(spark, path))
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the working tables made inside the block when it ends, so a stream does not pile them up."""
+    made: list[Location] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for table in made:
+            table.remove()
+
+
 def release() -> None:
     """Remove the working folders that this process has made. Frames that read from them become invalid."""
     with _own_folders_lock:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.operators.groups import KeyGroups
-from tracemill.scratch import new_folder
+from tracemill.scratch import materialise, new_folder
 from tracemill.session import run_together, shuffle_partitions
 from tracemill.sources.catalog import Catalog, Layout, shard_no
 from tracemill.sources.csv_shards import FAST_GZIP
@@ -24,7 +24,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 def first_copies(shard_lines: DataFrame, layout: Layout) -> DataFrame:
     """The lines of one log's shards, each shard from the first delivery that brought it."""
     lines = shard_lines.where(layout.matches(F.col("file_path")))
-    first = lines.groupBy("file_path").agg(F.min("delivery").alias("delivery"))
+    first = materialise(lines.groupBy("file_path").agg(F.min("delivery").alias("delivery")))
     return KeyGroups.measure(["file_path"], lines).within("delivery").join(lines, first, "left_semi")
 
 

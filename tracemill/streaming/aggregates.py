@@ -14,7 +14,7 @@ from tracemill.plans.requests import usage_per_bucket
 from tracemill.schema import CPU, EVICT, FIVE_MINUTES, RESOURCES, TASK
 from tracemill.sources.keyed import KeyedTable
 from tracemill.sources.tables import VersionedTable
-from tracemill.streaming.live import LiveTable
+from tracemill.streaming.live import LiveTable, for_each_batch
 
 _SLIDES_PER_WINDOW = 3
 
@@ -34,7 +34,7 @@ class AggregatedTable(LiveTable):
         self.groups.upsert(changed)
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.aggregate(*streams).writeStream.outputMode("update").foreachBatch(lambda rows, _: self.store(rows))
+        return for_each_batch(self.aggregate(*streams).writeStream.outputMode("update"), self.store)
 
     def read(self) -> DataFrame:
         return self.groups.read()

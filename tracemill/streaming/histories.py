@@ -20,7 +20,7 @@ from tracemill.operators.intervals import merge_intervals
 from tracemill.schema import EVICT, FIVE_MINUTES, MACHINE, TASK
 from tracemill.sources.keyed import MAX_INCREMENTS, KeyedTable
 from tracemill.sources.tables import VersionedTable
-from tracemill.streaming.live import LiveTable
+from tracemill.streaming.live import LiveTable, for_each_batch
 
 BURST_GAP = FIVE_MINUTES
 MIN_BURST = 3
@@ -55,7 +55,7 @@ class DerivedTable(LiveTable):
         self.results.upsert(self.derive(groups, groups.join(history, touched, "left_semi")), cleared=touched)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        return self.relevant(events).writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        return for_each_batch(self.relevant(events).writeStream, self.apply)
 
     def read(self) -> DataFrame:
         return self.results.read()

@@ -1,7 +1,7 @@
 """What all live tables share: their input folders, checkpoint, state store and backfill."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 from typing import ClassVar
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tracemill.schema import LOGS, ddl
-from tracemill.scratch import new_folder
+from tracemill.scratch import new_folder, short_lived_tables
 from tracemill.session import run_together, shuffle_partitions
 from tracemill.sources.files import Location
 from tracemill.sources.logs import read_log
@@ -105,6 +105,16 @@ class LiveTable(ABC):
         return reader.options(recursiveFileLookup=True, **REMEMBER_ALL_FILES).parquet(folder.path)
 
 
+def for_each_batch(writer: DataStreamWriter, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """Hand each batch to ``apply``, which has to cope with getting the last one again after a restart."""
+
+    def run(batch: DataFrame, _batch_id: int) -> None:
+        with short_lived_tables():
+            apply(batch)
+
+    return writer.foreachBatch(run)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Change the session only while a stream starts and takes its copy. A state setting of the user's wins."""

@@ -11,7 +11,7 @@ from tracemill.functions.clock import is_dated
 from tracemill.model.attributes import ATTRIBUTE, last_changes
 from tracemill.schema import LOGS, TASK
 from tracemill.sources.keyed import KeyedTable
-from tracemill.streaming.live import LiveTable
+from tracemill.streaming.live import LiveTable, for_each_batch
 
 
 class StateTable(LiveTable):
@@ -40,7 +40,7 @@ class StateTable(LiveTable):
         self.states.upsert(updates)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        return changes.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        return for_each_batch(changes.writeStream, self.apply)
 
     def read(self) -> DataFrame:
         return self.states.read()

@@ -6,6 +6,7 @@ from importlib.resources import files
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
 from tests.traces import LAST_WINDOW_US, OddTrace, machine_event, task_event, usage, write_trace
@@ -14,6 +15,7 @@ from tracemill.learning.forecast import learn_machine_load_forecast
 from tracemill.learning.risks import learn_eviction_risk, learn_job_failure
 from tracemill.learning.workload import learn_task_profiles, learn_usage_from_request
 from tracemill.schema import ADD, EVICT, FAIL, FIVE_MINUTES, LOST, SCHEDULE, SUBMIT
+from tracemill.sources.logs import read_log
 
 # Each model's output column and the greatest value it may take.
 OUTPUTS = {
@@ -71,15 +73,45 @@ def test_failure_risk_ranks_held_out_jobs(spark, large_trace):
     assert area_under_curve(held.failed, held.risk) > 0.7
 
 
-def test_forecast_beats_repeating_the_last_window(spark, large_trace):
-    windows = learn_machine_load_forecast(spark, large_trace).toPandas()
+def error_against_last_window(spark, trace):
+    windows = learn_machine_load_forecast(spark, trace).toPandas()
     earlier = windows.assign(window_start_us=windows.window_start_us + FIVE_MINUTES)
     held = windows[windows.held_out].merge(earlier, on=["machine_id", "window_start_us"], suffixes=("", "_before"))
-    assert ((held.cpu_load - held.forecast) ** 2).mean() < 0.85 * ((held.cpu_load - held.cpu_load_before) ** 2).mean()
+    return ((held.cpu_load - held.forecast) ** 2).mean() / ((held.cpu_load - held.cpu_load_before) ** 2).mean()
+
+
+def test_forecast_beats_repeating_the_last_window(spark, large_trace):
+    assert error_against_last_window(spark, large_trace) < 0.85
+
+
+@pytest.mark.parametrize("moved_by", ["job_id", "machine_id", "job_id, task_index, start_us"])
+def test_forecast_still_wins_when_one_machine_has_a_third_of_the_rows(spark, large_trace, tmp_path, moved_by):
+    machine = F.expr(f"if(pmod(hash({moved_by}), 3) = 0, 1, machine_id)")
+    skewed = read_log(spark, large_trace, "task_usage").withColumn("machine_id", machine)
+    skewed.write.parquet(str(tmp_path / "task_usage.parquet"))
+    assert error_against_last_window(spark, str(tmp_path)) < 1
+
+
+def test_forecast_is_not_misled_by_a_mass_of_copies(spark, large_trace, tmp_path):
+    log = read_log(spark, large_trace, "task_usage")
+    early_row = log.where("cpu_rate > 0 AND start_us = 9000000000 AND end_us > start_us").limit(1)
+    copies = early_row.withColumn("copy", F.expr("explode(sequence(1, 100000))")).drop("copy")
+    log.unionByName(copies).write.parquet(str(tmp_path / "task_usage.parquet"))
+    assert error_against_last_window(spark, str(tmp_path)) < 0.85
+
+
+@pytest.fixture(scope="module")
+def outlier_trace(tmp_path_factory):
+    """Ordinary tasks, many of them alike, and two whose use dwarfs the differences between the others."""
+    draw = random.Random(0)
+    points = [(draw.random() / 8, draw.random() / 8) for _ in range(400)] + [(0.01, 0.01)] * 200 + [(4, 4), (60, 60)]
+    rows = [usage(600, 900, 1, n, 1, cpu, canonical_memory_usage=memory) for n, (cpu, memory) in enumerate(points)]
+    return write_trace(tmp_path_factory.mktemp("outliers"), task_usage=rows)
 
 
-def test_profiles_are_tight_and_numbered_from_light_to_heavy(spark, large_trace):
-    tasks = learn_task_profiles(spark, large_trace).toPandas()
+@pytest.mark.parametrize("trace", ["large_trace", "outlier_trace"])
+def test_profiles_are_tight_and_numbered_from_light_to_heavy(spark, request, trace):
+    tasks = learn_task_profiles(spark, request.getfixturevalue(trace)).toPandas()
     points = tasks[["cpu_used", "memory_used"]]
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(tasks.profile).mean()

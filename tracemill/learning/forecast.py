@@ -2,7 +2,7 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import has_finite_length, period_no, period_start
@@ -13,50 +13,73 @@ from tracemill.scratch import materialise
 from tracemill.sources.logs import read_log
 
 _RIDGE_PENALTY = 1e-6
+_LARGEST_MACHINE = 1.0
 
 
 def learn_machine_load_forecast(spark: SparkSession, data_root: str) -> DataFrame:
     """Learn to forecast each machine's CPU load five minutes ahead; the last quarter of the time is held out.
 
-    One linear model serves all machines. It weighs the last window's load, the part of it that was
-    still running when the window closed, and means over longer stretches, which damp spikes.
+    One linear model serves all machines. It predicts the change from the last window, from how far
+    that window lay from the load still running at its close and from the machine's recent level.
     """
-    examples = materialise(_windows_with_past(read_log(spark, data_root, "task_usage")))
+    examples = materialise(_examples(_window_loads(read_log(spark, data_root, "task_usage"))))
     first, last = examples.agg(F.min("window_no"), F.max("window_no")).first()
     is_late = (F.col("window_no") - F.lit(first)) * 4 >= (F.lit(last) - F.lit(first)) * 3
-    examples = examples.withColumns({"held_out": is_late, "features": array_to_vector("past")})
+    examples = examples.withColumns({"held_out": is_late, "features": array_to_vector("pulls")})
 
     training = examples.where(~F.col("held_out"))
-    if training.agg(varies("cpu_load")).first()[0]:
-        model = LinearRegression(labelCol="cpu_load", solver="normal", regParam=_RIDGE_PENALTY).fit(training)
-        scored = model.transform(examples)
+    if training.agg(varies("change")).first()[0]:
+        regression = LinearRegression(labelCol="change", weightCol="weight", solver="normal", regParam=_RIDGE_PENALTY)
+        scored = regression.fit(training).transform(examples)
     else:
-        scored = examples.withColumn("prediction", F.col("past")[0])
+        scored = examples.withColumn("prediction", F.lit(0.0))
     return scored.select(
         "machine_id",
         (F.col("window_no") * FIVE_MINUTES).alias("window_start_us"),
         "held_out",
         "cpu_load",
-        F.greatest("prediction", F.lit(0.0)).alias("forecast"),
+        F.greatest(F.col("last_load") + F.col("prediction"), F.lit(0.0)).alias("forecast"),
     )
 
 
-def _windows_with_past(task_usage: DataFrame) -> DataFrame:
-    """Each machine's load in every window that follows a measured one, with an array of earlier figures."""
+def _window_loads(task_usage: DataFrame) -> DataFrame:
+    """Each machine's ``cpu_load`` per window, and the rate of the tasks still ``running`` when it closed."""
     outlasts_window = F.col("end_us") - period_start("start_us", FIVE_MINUTES) >= FIVE_MINUTES
-    loads = (
+    return (
         task_usage.where(has_finite_length() & F.col(CPU.usage).isNotNull())
         .groupBy("machine_id", period_no("start_us", FIVE_MINUTES).alias("window_no"))
         .agg(window_load(CPU.usage).alias("cpu_load"), sum_where(outlasts_window, CPU.usage).alias("running"))
     )
+
+
+def _examples(loads: DataFrame) -> DataFrame:
+    """Every window that follows a measured one, with its ``change`` and the ``pulls`` that may explain it."""
     # A machine has at most 288 windows a day, however many rows it has.
     in_time = Window.partitionBy("machine_id").orderBy("window_no")
-    past = F.array(
-        F.lag("cpu_load").over(in_time),
-        F.lag("running").over(in_time),
-        F.min("running").over(in_time.rowsBetween(-2, -1)),
-        F.avg("cpu_load").over(in_time.rowsBetween(-3, -1)),
-        F.avg("cpu_load").over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
+    anchors = {
+        "last_running": F.lag("running").over(in_time),
+        "steady_running": F.min("running").over(in_time.rowsBetween(-2, -1)),
+        "quarter_level": _typical_load(in_time.rowsBetween(-3, -1)),
+        "hour_level": _typical_load(in_time.rowsBetween(-12, -1)),
+    }
+    last = {"last_load": F.lag("cpu_load").over(in_time), "last_window_no": F.lag("window_no").over(in_time)}
+    windows = loads.withColumns(anchors | last).where(F.col("last_window_no") == F.col("window_no") - 1)
+
+    # A load beyond any machine's size is many tasks whose spikes average out, or a fault in the data.
+    # It is pulled less and weighs less, so that one such machine neither spoils the fit nor suffers from it.
+    damping = F.greatest("hour_level", F.lit(_LARGEST_MACHINE))
+    return windows.select(
+        "machine_id",
+        "window_no",
+        "cpu_load",
+        "last_load",
+        (F.col("cpu_load") - F.col("last_load")).alias("change"),
+        F.array([(F.col(anchor) - F.col("last_load")) / damping for anchor in anchors]).alias("pulls"),
+        F.pow(F.greatest(damping, "cpu_load", "last_load", *anchors), -2).alias("weight"),
     )
-    follows = F.lag("window_no").over(in_time) == F.col("window_no") - 1
-    return loads.withColumns({"past": past, "follows": follows}).where("follows").drop("running", "follows")
+
+
+def _typical_load(frame: WindowSpec) -> Column:
+    """The mean load in a frame without its highest and lowest; the lowest if that would leave nothing."""
+    total, highest, lowest, count = (aggregate("cpu_load").over(frame) for aggregate in (F.sum, F.max, F.min, F.count))
+    return F.when(count > 2, (total - highest - lowest) / (count - 2)).otherwise(lowest)

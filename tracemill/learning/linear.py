@@ -18,7 +18,7 @@ from tracemill.scratch import materialise
 
 _HELD_OUT_ONE_IN = 5
 _HASHED_FEATURES = 2**16
-_MAX_ITERATIONS = 40
+_MAX_ITERATIONS = 20
 _TOLERANCE = 1e-4
 
 

@@ -69,7 +69,7 @@ def learn_task_profiles(spark: SparkSession, data_root: str) -> DataFrame:
         for name, (mean, deviation) in zip(measures, moments)
     ]
     points = tasks.withColumn("features", array_to_vector(F.array(standardised)))
-    model = KMeans(k=PROFILES, seed=0, maxIter=100, tol=0.005).fit(points)
+    model = KMeans(k=PROFILES, seed=0, initSteps=4, maxIter=50).fit(points)
     weights = [centre.sum() for centre in model.clusterCenters()]
     lightest_first = sorted(range(len(weights)), key=weights.__getitem__)
     profile = F.array_position(F.lit(lightest_first), F.col("prediction")).cast("int") - 1

@@ -74,17 +74,18 @@ def test_landing_keeps_line_order_first_copies_and_stays_inside_its_folder(spark
     rows = delivered(shard_path(LOG, 0), 1, lines)[::-1] + delivered(shard_path(LOG, 0), 2, ["second copy"])
     trace = write_trace(tmp_path, shard_lines=rows + delivered(f"../{shard_path(LOG, 1)}", 1, lines))
 
-    root = landing.Deliveries(read_log(spark, trace, "shard_lines"), STANDARD_CATALOG).land_all()
-    folder = Path(root.removeprefix("file:"))
+    folder = tmp_path / "landing"
+    landing.Deliveries(read_log(spark, trace, "shard_lines"), STANDARD_CATALOG, str(folder)).land_all()
     assert gzip.decompress((folder / shard_path(LOG, 0)).read_bytes()).decode().splitlines() == lines
     assert not (folder.parent / LOG).exists()
 
 
 def test_a_long_shard_lands_in_pieces_and_loads_as_one(spark, tmp_path):
     trace = write_trace(tmp_path, shard_lines=delivered(shard_path(LOG, 3), 1, map(event, range(100))))
-    root = landing.Deliveries(read_log(spark, trace, "shard_lines"), STANDARD_CATALOG, lines_per_piece=10).land_all()
+    root = str(tmp_path / "landing")
+    landing.Deliveries(read_log(spark, trace, "shard_lines"), STANDARD_CATALOG, root, lines_per_piece=10).land_all()
 
-    assert len(list(Path(root.removeprefix("file:"), shard_path(LOG, 3)).glob("part-*"))) > 1
+    assert len(list(Path(root, shard_path(LOG, 3)).glob("part-*"))) > 1
     assert_rows(ingest_gzip_shards(spark, root, logs=[LOG]), [(shard_path(LOG, 3), LOG, 3, 100, 0, 200, 600, 600)])
     loader = IncrementalLoader(spark, STANDARD_CATALOG, LOG, str(tmp_path / "warehouse"))
     loader.load_new(root, delivery=1)
@@ -210,19 +211,21 @@ def test_reloading_one_hour_leaves_the_others(spark, tmp_path):
     assert_rows(VersionedTable(spark, path).read().select("hour_no", "cpu_rate"), [(0, 0.25), (1, 0.5)])
 
 
-def test_sample_holds_all_rows_of_about_a_tenth_of_the_jobs(spark, large_trace, tmp_path):
+@pytest.mark.parametrize("trace", ["large_trace", "odd_trace", "empty_trace"])
+def test_sample_holds_all_rows_of_about_a_tenth_of_the_jobs(spark, request, trace, tmp_path):
+    root = request.getfixturevalue(trace)
     logs = ("job_events", "task_events", "task_constraints", "task_usage")
-    report = sample_trace_by_job(spark, large_trace, str(tmp_path))
+    report = sample_trace_by_job(spark, root, str(tmp_path))
     chosen = [row.job_id for row in report.collect()]
 
-    with connect(large_trace) as database:
+    with connect(root) as database:
         counts = [dict(database.sql(f"SELECT job_id, count(*) FROM {log} GROUP BY 1").fetchall()) for log in logs]
     population = len(set().union(*counts))
     assert abs(len(chosen) - population / 10) <= 1.5 * population**0.5 + 1
     assert_rows(report, [(job, *(count.get(job, 0) for count in counts)) for job in chosen])
     for log in logs:
-        sql = f"SELECT * FROM {log} WHERE job_id IN {tuple(chosen)}"
-        assert_matches_sql(read_log(spark, str(tmp_path), log), sql, large_trace)
+        sql = f"SELECT * FROM {log} WHERE list_contains({chosen}::BIGINT[], job_id)"
+        assert_matches_sql(read_log(spark, str(tmp_path), log), sql, root)
 
 
 def test_sample_depends_on_the_seed_alone(spark, odd_trace):

@@ -81,7 +81,8 @@ def load_warehouse(
     if logs is not None:
         catalog = Catalog(map(catalog.layout, logs))
     if has_log(spark, data_root, "shard_lines"):
-        landing_root = Deliveries(read_log(spark, data_root, "shard_lines"), catalog).land_all()
+        landing_root = new_folder(spark, "landing")
+        Deliveries(read_log(spark, data_root, "shard_lines"), catalog, landing_root).land_all()
     elif any(Location(spark, data_root).count(layout.glob) for layout in catalog.layouts.values()):
         landing_root = data_root
     else:

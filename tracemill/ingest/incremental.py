@@ -52,11 +52,11 @@ def ingest_incremental(
     catalog = Catalog.read(spark, data_root)
     root = warehouse_root or new_folder(spark, "warehouse")
     loader = IncrementalLoader(spark, catalog, log, root)
-    deliveries = Deliveries(read_log(spark, data_root, "shard_lines"), Catalog([loader.layout]))
     landing_root = f"{root}/landing"
+    deliveries = Deliveries(read_log(spark, data_root, "shard_lines"), Catalog([loader.layout]), landing_root)
     numbers = deliveries.waiting()
     for delivery in numbers:
-        deliveries.land(delivery, landing_root)
+        deliveries.land(delivery)
         loader.load_new(landing_root, delivery)
     # A closing run takes whatever landed during the last one, which is normally nothing.
     loader.load_new(landing_root, max(numbers, default=0) + 1)

@@ -13,6 +13,8 @@ from tracemill.operators.groups import KeyGroups
 from tracemill.operators.intervals import cut_into_periods
 from tracemill.schema import CPU, EVICT, FIVE_MINUTES, MACHINE, MACHINE_RESOURCES, MEMORY, Resource
 
+UTILISATION_BANDS = 10
+
 
 def load_segments(
     groups: KeyGroups,
@@ -47,6 +49,12 @@ def utilisation_with_evictions(
     return machines, segments.where(F.col("capacity") > 0)
 
 
+def utilisation_band(load: str, capacity: str) -> Column:
+    """The tenth of a positive capacity that the load falls in; band 10 holds full and overfull machines."""
+    tenths = UTILISATION_BANDS * F.greatest(load, F.lit(0)) / F.col(capacity)
+    return F.floor(F.least(tenths, F.lit(UTILISATION_BANDS))).cast("int")
+
+
 def five_minute_pieces(task_usage: DataFrame) -> DataFrame:
     """Measurements of finite length, cut at the five-minute windows that ``window_no`` numbers."""
     return cut_into_periods(task_usage.where(has_finite_length()), FIVE_MINUTES, "window_no")

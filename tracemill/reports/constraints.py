@@ -50,12 +50,26 @@ def constraint_violations(spark: SparkSession, data_root: str) -> DataFrame:
 def eligible_machines(spark: SparkSession, data_root: str) -> DataFrame:
     """How many machines meet each constrained task's latest conditions at the end of the trace.
 
-    Tasks are never paired with machines. Each distinct set of conditions is judged once, each
-    distinct condition lists only the machines that differ from one without the attribute, and those
-    lists are bitmaps that are combined 64 machines at a time.
+    It finds the tasks that are hard or impossible to place. Every machine in the attribute log
+    counts, online or not. Tasks are never paired with machines: each distinct set of conditions is
+    judged once, and its count is handed to the tasks that state it.
     """
     attributes = read_log(spark, data_root, "machine_attributes")
     stated = materialise(_latest_conditions(read_log(spark, data_root, "task_constraints")))
+    tasks = stated.select(*TASK, "conditions", "demands", "set_id").distinct()
+    judged = KeyGroups.measure(["set_id"], stated).join(tasks, _judge_sets(stated, attributes), "left")
+
+    fleet = attributes.agg(F.count_distinct("machine_id")).scalar()
+    machines = F.when(F.col("demands") > 0, F.col("admitted")).otherwise(fleet - F.col("barred"))
+    return judged.fillna(0, ["admitted", "barred"]).select(*TASK, "conditions", machines.alias("machines"))
+
+
+def _judge_sets(stated: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Per set of conditions, the machines ``barred`` by some condition, and the others ``admitted`` by all demands.
+
+    A demanding condition lists the machines that it admits, and any other the machines that it bars.
+    The lists are bitmaps, so they are combined 64 machines at a time.
+    """
     sets = stated.select("set_id", "demands", "demanding", *CONDITION).distinct()
     exceptions = _exception_bitmaps(stated.select("demanding", *CONDITION).distinct(), attributes)
 
@@ -71,17 +85,11 @@ def eligible_machines(spark: SparkSession, data_root: str) -> DataFrame:
         )
     )
     passing = F.bit_count(F.col("admitted").bitwiseAND(F.bitwise_not("barred")))
-    per_set = words.groupBy("set_id").agg(
+    return words.groupBy("set_id").agg(
         sum_where(F.col("met") == F.col("demands"), passing).alias("admitted"),
         F.sum(F.bit_count("barred")).alias("barred"),
     )
 
-    tasks = stated.select(*TASK, "conditions", "demands", "set_id").distinct()
-    judged = KeyGroups.measure(["set_id"], stated).join(tasks, per_set, "left").fillna(0, ["admitted", "barred"])
-    fleet = attributes.agg(F.count_distinct("machine_id")).scalar()
-    machines = F.when(F.col("demands") > 0, F.col("admitted")).otherwise(fleet - F.col("barred"))
-    return judged.select(*TASK, "conditions", machines.alias("machines"))
-
 
 def _latest_conditions(constraints: DataFrame) -> DataFrame:
     """Each task's latest conditions, with their number and a fingerprint ``set_id`` of the whole set.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.clock import has_finite_length, has_length, is_dated, length_us, period_no
 from tracemill.functions.columns import is_type
 from tracemill.functions.statistics import correlation
-from tracemill.model.load import five_minute_pieces, utilisation_with_evictions, window_load
+from tracemill.model.load import five_minute_pieces, utilisation_band, utilisation_with_evictions, window_load
 from tracemill.model.preemption import preemptions
 from tracemill.model.tasks import BY_TIME, attempts, distinct_on_machines, end_open_attempts, on_machines
 from tracemill.operators.asof import asof_join
@@ -18,7 +18,6 @@ from tracemill.scratch import materialise
 from tracemill.sources.logs import read_log
 
 TOP_MACHINES = 10
-UTILISATION_BANDS = 10
 
 
 def eviction_probability_cube(spark: SparkSession, data_root: str) -> DataFrame:
@@ -98,9 +97,7 @@ def eviction_rate_by_utilisation(spark: SparkSession, data_root: str) -> DataFra
         read_log(spark, data_root, "task_events"),
         read_log(spark, data_root, "task_usage").where(has_finite_length()),
     )
-    tenths = UTILISATION_BANDS * F.greatest("level", F.lit(0)) / F.col("capacity")
-    band = F.floor(F.least(tenths, F.lit(UTILISATION_BANDS))).cast("int")
-    bands = segments.groupBy("resource", band.alias("band")).agg(
+    bands = segments.groupBy("resource", utilisation_band("level", "capacity").alias("band")).agg(
         (F.sum(length_us().cast("double")) / HOUR).alias("machine_hours"), F.sum("points").alias("evictions")
     )
     return bands.withColumn("evictions_per_hour", F.col("evictions") / F.col("machine_hours"))

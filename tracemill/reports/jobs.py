@@ -9,7 +9,7 @@ from tracemill.functions.statistics import sum_where
 from tracemill.model.tasks import BY_TIME, is_ending
 from tracemill.operators import ranks
 from tracemill.operators.groups import KeyGroups
-from tracemill.operators.running import latest, overall, running_count
+from tracemill.operators.running import latest, overall, previous, running_count, running_sum
 from tracemill.schema import CPU, EVICT, FAIL, FINISH, JOB, RESOURCES, SCHEDULE, SUBMIT, TASK, TRACE_START
 from tracemill.sources.logs import read_log
 
@@ -44,11 +44,41 @@ def job_summary(spark: SparkSession, data_root: str) -> DataFrame:
         {"machine_id": _only_for("machine_id", SCHEDULE), "time_us": _only_for("time_us", EVICT, FAIL)}
     )
     work = facts.groupBy("job_id").agg(*(count.alias(name) for name, count in counts.items()))
-    cpu_seconds = resource_seconds(F.when(has_finite_length(), F.col(CPU.usage)))
-    cost = read_log(spark, data_root, "task_usage").groupBy("job_id").agg(cpu_seconds.alias("cpu_seconds"))
+    cost = _cpu_seconds(read_log(spark, data_root, "task_usage"))
     return life.join(work, "job_id", "full").join(cost, "job_id", "full").fillna(0, [*counts, "cpu_seconds"])
 
 
+def recurring_job_drift(spark: SparkSession, data_root: str) -> DataFrame:
+    """Each rerun of a program against the runs before it, to catch programs that are getting more costly.
+
+    Jobs with the same logical name are runs of one program, in the order of their first SUBMIT; only
+    measured ones count. ``growth`` is a run's CPU time over the mean of the earlier runs.
+    """
+    submissions = read_log(spark, data_root, "job_events").where(is_type(SUBMIT) & is_dated())
+    named = submissions.where(F.col("logical_job_name").isNotNull())
+    first = F.min(F.struct(F.col("time_us").alias("submit_us"), "logical_job_name"))
+    jobs = named.groupBy("job_id").agg(first.alias("first")).select("job_id", "first.*")
+    runs = jobs.join(_cpu_seconds(read_log(spark, data_root, "task_usage")), "job_id")
+
+    programs = KeyGroups.measure(["logical_job_name"], named)
+    order = ["submit_us", "job_id"]
+    runs = programs.scan(runs, order, run_no=running_count(), total=running_sum("cpu_seconds"))
+    reruns = programs.scan(runs, order, before=previous("submit_us", "run_no", "total")).dropna(subset="before")
+    return reruns.select(
+        "logical_job_name",
+        "run_no",
+        "job_id",
+        (F.col("submit_us") - F.col("before.submit_us")).alias("gap_us"),
+        "cpu_seconds",
+        F.try_divide("cpu_seconds", F.col("before.total") / F.col("before.run_no")).alias("growth"),
+    )
+
+
+def _cpu_seconds(task_usage: DataFrame) -> DataFrame:
+    cpu_seconds = resource_seconds(F.when(has_finite_length(), F.col(CPU.usage)))
+    return task_usage.groupBy("job_id").agg(cpu_seconds.alias("cpu_seconds"))
+
+
 def _only_for(column: str, *event_types: int) -> Column:
     return F.when(is_type(*event_types), F.col(column))
 

@@ -1,15 +1,19 @@
 """The landing folder, where delivered shards lie as gzipped files under their catalog paths."""
 
+import posixpath
 from collections import defaultdict
 from collections.abc import Mapping
+from contextlib import suppress
+from itertools import groupby
 from math import ceil
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.operators.groups import KeyGroups
-from tracemill.scratch import materialise, new_folder
+from tracemill.scratch import materialise
 from tracemill.session import run_together, shuffle_partitions
 from tracemill.sources.catalog import Catalog, Layout, shard_no
 from tracemill.sources.csv_shards import FAST_GZIP
@@ -29,42 +33,45 @@ def first_copies(shard_lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 class Deliveries:
-    """The shards in a table of delivered lines, written out as gzipped files and waiting to be landed.
+    """The shards in a table of delivered lines, written as gzipped files to ``<root>/_incoming`` until they land.
 
     Gzip cannot be split, so a shard of more than ``lines_per_piece`` lines becomes a folder of
     gzipped pieces under the shard's path. Files that match no pattern are not written at all.
     """
 
-    def __init__(self, shard_lines: DataFrame, catalog: Catalog, lines_per_piece: int = LINES_PER_PIECE):
+    def __init__(self, shard_lines: DataFrame, catalog: Catalog, root: str, lines_per_piece: int = LINES_PER_PIECE):
         self.spark = shard_lines.sparkSession
-        self._staging = Location(self.spark, new_folder(self.spark, "deliveries"))
+        self._root = Location(self.spark, root)
+        self._staging = self._root / "_incoming" / uuid4().hex
         self._write(shard_lines.where(catalog.log_of(F.col("file_path")).isNotNull()), lines_per_piece)
-        self._pieces: dict[int, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
-        for piece in self._staging.sizes("delivery=*/file_path=*/part-*"):
-            delivery, file_path = (unquote(folder.split("=", 1)[1]) for folder in piece.split("/")[:2])
-            self._pieces[int(delivery)][file_path].append(piece)
+        self._waiting = self._list_written()
 
     def waiting(self) -> list[int]:
         """The numbers of the deliveries that have not landed yet, in ascending order."""
-        return sorted(self._pieces)
+        return sorted(self._waiting)
 
-    def land(self, delivery: int, landing_root: str) -> None:
-        """Move one delivery's shards into the landing folder. A shard that is already there is kept."""
+    def land(self, delivery: int) -> None:
+        """Move one delivery's shards to their paths. A later copy of a shard stays behind in ``_incoming``."""
+        shards = self._waiting.pop(delivery)
 
-        def land_shard(shard: tuple[str, list[str]]) -> None:
-            file_path, pieces = shard
-            target = Location(self.spark, landing_root) / file_path
-            if not target.exists():
-                (self._staging / (pieces[0] if len(pieces) == 1 else pieces[0].rsplit("/", 1)[0])).move_to(target)
+        def land_shard(file_path: str) -> None:
+            with suppress(FileExistsError):
+                shards[file_path].move_to(self._root / file_path)
 
-        run_together(self.spark, land_shard, self._pieces.pop(delivery).items())
+        run_together(self.spark, land_shard, shards)
 
-    def land_all(self) -> str:
-        """Land every delivery, in order, in a new working folder, and return its path."""
-        landing_root = new_folder(self.spark, "landing")
+    def land_all(self) -> None:
         for delivery in self.waiting():
-            self.land(delivery, landing_root)
-        return landing_root
+            self.land(delivery)
+
+    def _list_written(self) -> dict[int, dict[str, Location]]:
+        """Per delivery and shard path, the shard's only file or its folder of pieces."""
+        written = defaultdict(dict)
+        for folder, pieces in groupby(self._staging.sizes("delivery=*/file_path=*/part-*"), key=posixpath.dirname):
+            delivery, file_path = (unquote(name.partition("=")[2]) for name in folder.split("/"))
+            first, *others = pieces
+            written[int(delivery)][file_path] = self._staging / (folder if others else first)
+        return written
 
     def _write(self, lines: DataFrame, lines_per_piece: int) -> None:
         file = ["delivery", "file_path"]

@@ -11,7 +11,14 @@ from tracemill.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # The same plans run on many small tables, so compiling them once saves most of the time.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "10000",
+    }
     session = build_session("tracemill tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

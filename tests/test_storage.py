@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 from tracemill import scratch
+from tracemill.jobs import plain_sql
+from tracemill.reports.tasks import task_attempts
 from tracemill.sources.keyed import KeyedTable
 from tracemill.sources.logs import read_log
 from tracemill.sources.results import ResultStore
@@ -104,6 +106,13 @@ def test_result_names_cannot_leave_the_store(spark, frame, tmp_path, name):
         ResultStore(spark, str(tmp_path)).save(name, frame())
 
 
+def test_a_job_runs_on_frames_in_place_of_a_folder(spark, odd_trace):
+    events = read_log(spark, odd_trace, "task_events").where("priority > 1")
+    loosely_typed = events.withColumns({"task_index": F.col("task_index").cast("long"), "extra": F.lit(1)})
+    sql = f"WITH task_events AS (SELECT * FROM main.task_events WHERE priority > 1) {plain_sql(task_attempts)}"
+    assert_matches_sql(task_attempts(spark, {"task_events": loosely_typed}), sql, odd_trace)
+
+
 def test_missing_and_unknown_tables_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_log(spark, str(tmp_path), "task_events")

@@ -9,27 +9,27 @@ from tracemill.operators.groups import KeyGroups
 from tracemill.operators.running import running_count
 from tracemill.plans.capacity import downtime_epochs, power_lost_pct
 from tracemill.schema import MACHINE
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 
-def first_machine_capacity(spark: SparkSession, data_root: str) -> DataFrame:
+def first_machine_capacity(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The CPU capacity under which each machine is counted in the distribution."""
     return first_capacity(read_log(spark, data_root, "machine_events"))
 
 
-def mean_machine_capacity(spark: SparkSession, data_root: str) -> DataFrame:
+def mean_machine_capacity(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The mean capacity against which each machine's utilisation is measured."""
     return mean_capacity(read_log(spark, data_root, "machine_events"))
 
 
-def last_machine_event(spark: SparkSession, data_root: str) -> DataFrame:
+def last_machine_event(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The last dated machine event, at which the state histories of all machines end."""
     events = read_log(spark, data_root, "machine_events").where(is_dated())
     last = events.agg(F.max(F.struct("time_us", "machine_id", "event_type")).alias("event"))
     return last.dropna().select("event.*")
 
 
-def machine_event_history(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_event_history(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Every machine's event rows, numbered in the order in which the analyses take them."""
     events = read_log(spark, data_root, "machine_events")
     order = ["time_us", "event_type", "cpus", "memory"]
@@ -37,18 +37,18 @@ def machine_event_history(spark: SparkSession, data_root: str) -> DataFrame:
     return history.select("machine_id", "seq", *order)
 
 
-def machine_state_spans(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_state_spans(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The spans between a machine's events, each on, in maintenance or retired."""
     events = read_log(spark, data_root, "machine_events")
     spans = state_spans(KeyGroups.measure(MACHINE, events), events).where(has_length())
     return spans.select("machine_id", "start_us", "end_us", length_us().alias("duration_us"), "state")
 
 
-def machine_downtime_epochs(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_downtime_epochs(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The epochs that the older downtime figure averages over, with their possibly negative times."""
     return downtime_epochs(read_log(spark, data_root, "machine_events"))
 
 
-def machine_power_lost(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_power_lost(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The percentage of CPU time that each machine lost to maintenance."""
     return service_spans(read_log(spark, data_root, "machine_events")).groupBy("machine_id").agg(power_lost_pct())

@@ -14,29 +14,29 @@ from tracemill.operators.running import running_sum
 from tracemill.plans.exports import FULL_UTILISATION
 from tracemill.plans.pressure import EVICTIONS_BY_UTILISATION
 from tracemill.schema import CPU, EVICT, JOB, MACHINE, SCHEDULE, TASK
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 
-def eviction_log(spark: SparkSession, data_root: str) -> DataFrame:
+def eviction_log(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """All distinct evictions that name their machine, in time order."""
     evictions = distinct_on_machines(read_log(spark, data_root, "task_events"), EVICT)
     return evictions.orderBy("time_us", "machine_id", *TASK)
 
 
-def cumulative_evictions(spark: SparkSession, data_root: str) -> DataFrame:
+def cumulative_evictions(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The EVICT rows of the whole cluster at each instant, and up to it."""
     evictions = read_log(spark, data_root, "task_events").where(is_dated() & is_type(EVICT))
     instants = evictions.groupBy("time_us").agg(F.count("*").alias("evictions"))
     return KeyGroups.measure([], evictions).scan(instants, ["time_us"], cumulative_evictions=running_sum("evictions"))
 
 
-def evicting_machines(spark: SparkSession, data_root: str) -> DataFrame:
+def evicting_machines(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The machines with an eviction, the only ones that take part in the curve, with their mean capacity."""
     evicting = on_machines(read_log(spark, data_root, "task_events"), EVICT).select("machine_id").distinct()
     return mean_capacity(read_log(spark, data_root, "machine_events")).join(evicting, "machine_id", "left_semi")
 
 
-def evictions_per_placement(spark: SparkSession, data_root: str) -> DataFrame:
+def evictions_per_placement(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The SCHEDULE and EVICT rows of every known machine, 0 if it has none, and their ratio."""
     events = on_machines(read_log(spark, data_root, "task_events"), SCHEDULE, EVICT)
     counts = events.groupBy("machine_id").agg(
@@ -47,7 +47,7 @@ def evictions_per_placement(spark: SparkSession, data_root: str) -> DataFrame:
     return counted.withColumn("ratio", F.try_divide("evictions", "placements"))
 
 
-def peak_utilisation(spark: SparkSession, data_root: str) -> DataFrame:
+def peak_utilisation(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Each machine's highest load against its capacity, per resource: how far along the curve it gets."""
     usage = read_log(spark, data_root, "task_usage")
     machines = KeyGroups.measure(MACHINE, usage)
@@ -57,7 +57,7 @@ def peak_utilisation(spark: SparkSession, data_root: str) -> DataFrame:
     return sized.withColumnRenamed("level", "peak_load")
 
 
-def evictions_per_segment(spark: SparkSession, data_root: str) -> DataFrame:
+def evictions_per_segment(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Every segment of each machine's CPU load curve with the EVICT rows that fall inside it."""
     usage = read_log(spark, data_root, "task_usage")
     evictions = on_machines(read_log(spark, data_root, "task_events"), EVICT)
@@ -67,13 +67,13 @@ def evictions_per_segment(spark: SparkSession, data_root: str) -> DataFrame:
     return count_points(machines, segments, evictions, "evictions")
 
 
-def job_load_curve(spark: SparkSession, data_root: str) -> DataFrame:
+def job_load_curve(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Each job's step curve of CPU load over all its machines, to find the job behind a peak."""
     usage = read_log(spark, data_root, "task_usage")
     segments = load_segments(KeyGroups.measure(JOB, usage), usage.where(has_length()), [CPU])
     return segments.selectExpr("job_id", "start_us", "end_us", "active AS active_rows", "level AS cpu_load")
 
 
-def eviction_curve_within_capacity(spark: SparkSession, data_root: str) -> DataFrame:
+def eviction_curve_within_capacity(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The rows of the eviction curve up to full utilisation, which is the part that is charted."""
     return EVICTIONS_BY_UTILISATION.over(spark, data_root).where(F.col("utilisation") <= FULL_UTILISATION)

@@ -8,32 +8,32 @@ from tracemill.model.tasks import recoveries, recovery_events, transitions
 from tracemill.operators.groups import KeyGroups
 from tracemill.plans.recovery import duration_statistics, move_statistics
 from tracemill.schema import HOUR, TASK
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 
-def placements_and_failures(spark: SparkSession, data_root: str) -> DataFrame:
+def placements_and_failures(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The SCHEDULE and FAIL rows from which recoveries are paired."""
     return recovery_events(read_log(spark, data_root, "task_events"))
 
 
-def task_transitions(spark: SparkSession, data_root: str) -> DataFrame:
+def task_transitions(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Every change of event type in every task, with the time it took and whether the machine changed."""
     events = read_log(spark, data_root, "task_events").where(is_dated())
     return transitions(KeyGroups.measure(TASK, events), events)
 
 
-def recovery_delay_by_hour(spark: SparkSession, data_root: str) -> DataFrame:
+def recovery_delay_by_hour(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The count, mean, deviation and range of recovery delays, by the hour of the failure."""
     hours = _recoveries(spark, data_root).groupBy(period_no("fail_us", HOUR).alias("hour_no"))
     return hours.agg(*duration_statistics("delay_us"))
 
 
-def moves_by_machine(spark: SparkSession, data_root: str) -> DataFrame:
+def moves_by_machine(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Per machine, the recoveries from failures on it and how many of them went elsewhere."""
     machines = _recoveries(spark, data_root).groupBy(F.col("from_machine_id").alias("machine_id"))
     return machines.agg(F.count("*").alias("n"), *move_statistics())
 
 
-def _recoveries(spark: SparkSession, data_root: str) -> DataFrame:
+def _recoveries(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     events = read_log(spark, data_root, "task_events")
     return recoveries(KeyGroups.measure(TASK, events), events)

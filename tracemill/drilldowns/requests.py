@@ -8,23 +8,23 @@ from tracemill.functions.rounding import round_exact
 from tracemill.ingest.scans import scan_catalog_table
 from tracemill.model.demand import request_usage_pairs, task_means
 from tracemill.schema import CPU, MEMORY, RESOURCES, TASK
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 
-def delivered_usage(spark: SparkSession, data_root: str) -> DataFrame:
+def delivered_usage(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The CPU, memory and disk use in the delivered lines that await loading; an unreadable number is null."""
     fields = [*TASK, *(resource.usage for resource in RESOURCES)]
     typed = scan_catalog_table(spark, data_root, "task_usage", fields)
     return typed.withColumnsRenamed({resource.usage: f"{resource.name}_used" for resource in RESOURCES})
 
 
-def requested_and_used(spark: SparkSession, data_root: str) -> DataFrame:
+def requested_and_used(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The points that are bucketed: each task's mean request and mean usage, per resource."""
     means = task_means(read_log(spark, data_root, "task_events"), read_log(spark, data_root, "task_usage"))
     return request_usage_pairs(means)
 
 
-def request_errors(spark: SparkSession, data_root: str) -> DataFrame:
+def request_errors(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """How far requests miss usage per job and resource: bias, mean and root mean square error, and ratio."""
     error = F.col("used") - F.col("requested")
     return (
@@ -40,7 +40,7 @@ def request_errors(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def request_buckets(spark: SparkSession, data_root: str) -> DataFrame:
+def request_buckets(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Each distinct mean CPU request with its bucket under both rounding rules, to show where they part."""
     events = read_log(spark, data_root, "task_events").where(F.col(CPU.request).isNotNull())
     tasks = events.groupBy(*TASK).agg(F.avg(CPU.request).alias("requested"))
@@ -51,7 +51,7 @@ def request_buckets(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def usage_per_grant(spark: SparkSession, data_root: str) -> DataFrame:
+def usage_per_grant(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The mean and deviation of memory use per bucket of memory granted, the counterpart of memory requested."""
     usage = read_log(spark, data_root, "task_usage").dropna(subset=["assigned_memory_usage", MEMORY.usage])
     return usage.groupBy(round_exact(F.col("assigned_memory_usage"), 2).alias("granted")).agg(
@@ -61,7 +61,7 @@ def usage_per_grant(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def cpu_time_per_rate(spark: SparkSession, data_root: str) -> DataFrame:
+def cpu_time_per_rate(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The CPU time spent at each CPU rate, to three places, which plain means per task do not show."""
     usage = read_log(spark, data_root, "task_usage").where(has_finite_length() & F.col(CPU.usage).isNotNull())
     rates = usage.groupBy(round_exact(F.col(CPU.usage), 3).alias("rate"))

@@ -8,29 +8,29 @@ from tracemill.plans.classes import CLASS_DISTRIBUTION, rows_per_entity, tasks_b
 from tracemill.plans.exports import series
 from tracemill.plans.spread import job_placements, jobs_per_value
 from tracemill.schema import EVICT, RESOURCES, TASK
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 
-def complete_task_events(spark: SparkSession, data_root: str) -> DataFrame:
+def complete_task_events(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The task events that no analysis has to drop: those with a machine, a class and all requests."""
     required = ["machine_id", "scheduling_class", *(resource.request for resource in RESOURCES)]
     complete = read_log(spark, data_root, "task_events").dropna(subset=required)
     return complete.select(*TASK, "time_us", "event_type", *required)
 
 
-def events_per_priority(spark: SparkSession, data_root: str) -> DataFrame:
+def events_per_priority(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Task event rows per scheduling class and priority, which shows how far the two go together."""
     events = read_log(spark, data_root, "task_events")
     return events.groupBy("scheduling_class", "priority").agg(F.count("*").alias("n"))
 
 
-def events_per_type(spark: SparkSession, data_root: str) -> DataFrame:
+def events_per_type(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The rows per event type of the machine, job and task logs, in one table."""
     logs = {entity: read_log(spark, data_root, f"{entity}_events") for entity in ("machine", "job", "task")}
     return rows_per_entity("event_type", **logs)
 
 
-def class_distribution_series(spark: SparkSession, data_root: str) -> DataFrame:
+def class_distribution_series(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The class distribution as one JSON object of parallel arrays per entity, for a bar chart."""
     counts = CLASS_DISTRIBUTION.over(spark, data_root)
     packed = counts.groupBy("entity").agg(series("scheduling_class", "n").alias("bars"))
@@ -38,24 +38,24 @@ def class_distribution_series(spark: SparkSession, data_root: str) -> DataFrame:
     return packed.select("entity", F.to_json(arrays).alias("series"))
 
 
-def evicted_tasks_per_job(spark: SparkSession, data_root: str) -> DataFrame:
+def evicted_tasks_per_job(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The distinct evicted tasks that each job contributes to each class's eviction probability."""
     evicted = tasks_by_class(read_log(spark, data_root, "task_events").where(is_type(EVICT)))
     return evicted.groupBy("scheduling_class", "job_id").agg(F.count("*").alias("evicted"))
 
 
-def machines_per_job(spark: SparkSession, data_root: str) -> DataFrame:
+def machines_per_job(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The exact number of machines on which each job was placed."""
     return job_placements(read_log(spark, data_root, "task_events")).select("job_id", "machines")
 
 
-def jobs_placed_repeatedly(spark: SparkSession, data_root: str) -> DataFrame:
+def jobs_placed_repeatedly(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The jobs placed more than once. Those without several tasks are where the two spread figures differ."""
     jobs = job_placements(read_log(spark, data_root, "task_events"))
     return jobs.where(F.col("placements") > 1).select("job_id", "placements", "has_several_tasks")
 
 
-def job_size_histogram(spark: SparkSession, data_root: str) -> DataFrame:
+def job_size_histogram(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The number of jobs per count of tasks, to read the spread over machines against."""
     events = read_log(spark, data_root, "task_events")
     return jobs_per_value(events.groupBy("job_id").agg(F.count_distinct("task_index").alias("tasks")), "tasks")

@@ -12,7 +12,7 @@ from tracemill.sources.catalog import Catalog, Layout, shard_no_of
 from tracemill.sources.files import Location
 from tracemill.sources.landing import Deliveries, read_landed
 from tracemill.sources.lines import bad_lines, good_rows
-from tracemill.sources.logs import has_log, read_log
+from tracemill.sources.logs import DataRoot, has_log, read_log
 from tracemill.sources.tables import VersionedTable
 
 
@@ -71,7 +71,7 @@ class Warehouse:
 
 def load_warehouse(
     spark: SparkSession,
-    data_root: str,
+    data_root: DataRoot,
     warehouse_root: str | None = None,
     logs: Sequence[str] | None = None,
     shards: Collection[int] | None = None,
@@ -80,21 +80,26 @@ def load_warehouse(
     catalog = Catalog.read(spark, data_root)
     if logs is not None:
         catalog = Catalog(map(catalog.layout, logs))
-    if has_log(spark, data_root, "shard_lines"):
-        landing_root = new_folder(spark, "landing")
-        Deliveries(read_log(spark, data_root, "shard_lines"), catalog, landing_root).land_all()
-    elif any(Location(spark, data_root).count(layout.glob) for layout in catalog.layouts.values()):
-        landing_root = data_root
-    else:
-        raise FileNotFoundError(f"{data_root} holds neither shard_lines nor a file that matches the catalog")
     warehouse = Warehouse(spark, warehouse_root or new_folder(spark, "warehouse"), catalog)
-    warehouse.load(landing_root, shards)
+    warehouse.load(_landing_folder(spark, data_root, catalog), shards)
     return warehouse
 
 
+def _landing_folder(spark: SparkSession, data_root: DataRoot, catalog: Catalog) -> str:
+    """The folder with the shard files, which are laid out first if they came as a table of lines."""
+    if has_log(spark, data_root, "shard_lines"):
+        folder = new_folder(spark, "landing")
+        Deliveries(read_log(spark, data_root, "shard_lines"), catalog, folder).land_all()
+        return folder
+    patterns = (layout.glob for layout in catalog.layouts.values())
+    if isinstance(data_root, str) and any(map(Location(spark, data_root).count, patterns)):
+        return data_root
+    raise FileNotFoundError(f"{data_root} holds neither shard_lines nor a file that matches the catalog")
+
+
 def ingest_gzip_shards(
     spark: SparkSession,
-    data_root: str,
+    data_root: DataRoot,
     warehouse_root: str | None = None,
     logs: Sequence[str] | None = None,
     shards: Collection[int] | None = None,

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tracemill.functions.clock import period_no
 from tracemill.schema import CPU, HOUR, TASK
 from tracemill.scratch import new_folder
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 from tracemill.sources.tables import VersionedTable
 
 
 def compact_usage_by_hour(
-    spark: SparkSession, data_root: str, table_path: str | None = None, hours: Collection[int] | None = None
+    spark: SparkSession, data_root: DataRoot, table_path: str | None = None, hours: Collection[int] | None = None
 ) -> DataFrame:
     """Write the usage log without repeated rows, one folder per hour, and describe the written hours.
 

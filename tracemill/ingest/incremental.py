@@ -9,7 +9,7 @@ from tracemill.sources.catalog import Catalog
 from tracemill.sources.files import Location
 from tracemill.sources.landing import Deliveries, name_shards
 from tracemill.sources.lines import good_rows
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 from tracemill.streaming.live import REMEMBER_ALL_FILES
 
 
@@ -43,7 +43,7 @@ class IncrementalLoader:
 
 
 def ingest_incremental(
-    spark: SparkSession, data_root: str, warehouse_root: str | None = None, log: str = "task_usage"
+    spark: SparkSession, data_root: DataRoot, warehouse_root: str | None = None, log: str = "task_usage"
 ) -> DataFrame:
     """Land the deliveries one by one, load the new shards after each, and describe the loaded shards.
 

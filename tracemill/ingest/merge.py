@@ -9,7 +9,7 @@ from tracemill.scratch import materialise, new_folder
 from tracemill.sources.catalog import Catalog
 from tracemill.sources.landing import first_copies
 from tracemill.sources.lines import good_rows
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 from tracemill.sources.tables import VersionedTable
 
 EVENT_IDENTITY = (*TASK, "time_us", "event_type")
@@ -49,7 +49,7 @@ def _laid_out(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "hour_slot")
 
 
-def merge_delivered_task_events(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
+def merge_delivered_task_events(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
     """Merge the delivered task events into the stored log: add new events, apply corrections, drop repeats.
 
     The table is first filled from task_events unless it exists. ``delivered`` marks the rows from shards.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracemill.scratch import new_folder
 from tracemill.session import run_together
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 from tracemill.sources.tables import VersionedTable
 
 # The logs that name jobs, and the column that counts each one's sampled rows.
@@ -28,7 +28,7 @@ def is_sampled(fraction: float, seed: int) -> Column:
 
 
 def sample_trace_by_job(
-    spark: SparkSession, data_root: str, sample_root: str | None = None, fraction: float = 0.1, seed: int = 0
+    spark: SparkSession, data_root: DataRoot, sample_root: str | None = None, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Write a repeatable sample that keeps whole jobs together across the logs, and count each job's rows.
 

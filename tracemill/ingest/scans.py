@@ -12,11 +12,11 @@ from tracemill.sources.catalog import Catalog
 from tracemill.sources.csv_shards import read_csv_shards, write_csv_shards
 from tracemill.sources.landing import first_copies
 from tracemill.sources.lines import lenient_rows
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 
 def scan_catalog_table(
-    spark: SparkSession, data_root: str, log: str = "task_events", fields: Sequence[str] | None = None
+    spark: SparkSession, data_root: DataRoot, log: str = "task_events", fields: Sequence[str] | None = None
 ) -> DataFrame:
     """Read a log's delivered lines leniently, with the catalog's names and types; unreadable values are null.
 
@@ -27,7 +27,7 @@ def scan_catalog_table(
     return lenient_rows(lines.select("file_path", "line_no", "line_text"), layout, fields)
 
 
-def scan_csv_shards(spark: SparkSession, data_root: str) -> DataFrame:
+def scan_csv_shards(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Write the usage log as CSV shards, half plain and half gzipped, and read it back from those files.
 
     The result equals the log, which shows that a trace can be handed on as CSV without changing a value.

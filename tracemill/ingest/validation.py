@@ -7,13 +7,13 @@ from tracemill.operators.groups import KeyGroups
 from tracemill.scratch import materialise, new_folder
 from tracemill.sources.catalog import Catalog, shard_no
 from tracemill.sources.lines import fields_of, is_plainly_good, with_faults
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 from tracemill.sources.tables import VersionedTable
 
 _SHARD = ["table_name", "shard_no"]
 
 
-def validate_shard_lines(spark: SparkSession, data_root: str, quarantine_path: str | None = None) -> DataFrame:
+def validate_shard_lines(spark: SparkSession, data_root: DataRoot, quarantine_path: str | None = None) -> DataFrame:
     """Check every delivered line against the catalog, and quarantine the bad ones with their text and reason.
 
     All logs are checked in one pass with no shuffle. The quarantined rows are returned without their text.
@@ -28,7 +28,7 @@ def validate_shard_lines(spark: SparkSession, data_root: str, quarantine_path: s
     return quarantine.read().drop("line_text")
 
 
-def shard_inventory(spark: SparkSession, data_root: str) -> DataFrame:
+def shard_inventory(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Which shards of each log are missing, late, sent twice or changed between deliveries.
 
     A shard is late if one with a higher number came in an earlier delivery.

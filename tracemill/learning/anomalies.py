@@ -14,7 +14,7 @@ from tracemill.model.tasks import on_machines
 from tracemill.operators.intervals import cut_into_periods
 from tracemill.schema import CPU, EVICT, FAIL, HOUR, MEMORY, TASK, TRACE_START
 from tracemill.scratch import materialise
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 # Each signal with the transformation that makes its distribution roughly symmetric.
 _SIGNALS = {
@@ -31,7 +31,7 @@ ANOMALY_SCORE = 22.458
 _SHRINKAGE = 0.05
 
 
-def learn_machine_anomalies(spark: SparkSession, data_root: str) -> DataFrame:
+def learn_machine_anomalies(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Learn how machine-hours normally look, and flag those that depart from it.
 
     Normal is the joint mean and covariance of load, hardware counters, failures and evictions. The

@@ -10,13 +10,13 @@ from tracemill.functions.statistics import sum_where, varies
 from tracemill.model.load import window_load
 from tracemill.schema import CPU, FIVE_MINUTES
 from tracemill.scratch import materialise
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 _RIDGE_PENALTY = 1e-6
 _LARGEST_MACHINE = 1.0
 
 
-def learn_machine_load_forecast(spark: SparkSession, data_root: str) -> DataFrame:
+def learn_machine_load_forecast(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Learn to forecast each machine's CPU load five minutes ahead; the last quarter of the time is held out.
 
     One linear model serves all machines. It predicts the change from the last window, from how far

@@ -11,12 +11,12 @@ from tracemill.operators.asof import asof_join
 from tracemill.operators.groups import KeyGroups
 from tracemill.operators.running import following, previous, running_count
 from tracemill.schema import CPU, EVICT, FAIL, JOB, MACHINE, MEMORY, SCHEDULE, SUBMIT, TASK, TRACE_START
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 _UNKNOWN_MACHINE = -1
 
 
-def learn_eviction_risk(spark: SparkSession, data_root: str) -> DataFrame:
+def learn_eviction_risk(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Learn the probability that a run ends in eviction, from its placement and what happened before it.
 
     The inputs are the SCHEDULE's own fields, the task's earlier endings and the machine's size at the time.
@@ -58,7 +58,7 @@ def learn_eviction_risk(spark: SparkSession, data_root: str) -> DataFrame:
     return scored.selectExpr(*TASK, "start_us", "held_out", "label = 1 AS evicted", "prediction AS risk")
 
 
-def learn_job_failure(spark: SparkSession, data_root: str) -> DataFrame:
+def learn_job_failure(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Learn which jobs will end in failure from the owner, program and class of their first submission."""
     fields = ["user_hash", "logical_job_name", "scheduling_class"]
     # Nulls sort lowest, so among simultaneous submissions this prefers the one that is filled in.

@@ -10,7 +10,7 @@ from tracemill.learning.linear import is_held_out_job, predict_number, weigh_job
 from tracemill.operators.groups import KeyGroups
 from tracemill.schema import CPU, JOB, MEMORY, RESOURCES, TASK
 from tracemill.scratch import materialise
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 PROFILES = 4
 
@@ -19,7 +19,7 @@ _SMALL_AMOUNT = 0.001
 _TYPICAL_AMOUNT = 0.05
 
 
-def learn_usage_from_request(spark: SparkSession, data_root: str) -> DataFrame:
+def learn_usage_from_request(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Learn to predict a task's mean CPU use from what it requests and who submits it.
 
     The model is linear in logarithms, so each input scales the prediction and spikes hardly move it.
@@ -51,7 +51,7 @@ def _log_scale(amount: str) -> Column:
     return F.log((F.col(amount) + _SMALL_AMOUNT) / _TYPICAL_AMOUNT)
 
 
-def learn_task_profiles(spark: SparkSession, data_root: str) -> DataFrame:
+def learn_task_profiles(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Cluster tasks into four workload profiles by k-means on their standardised CPU and memory use.
 
     Profiles are numbered from the lightest centre to the heaviest.

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 from tracemill.sources.results import ResultStore
 
 
@@ -16,10 +16,10 @@ class Analysis(NamedTuple):
     compute: Callable[..., DataFrame]
     logs: tuple[str, ...]
 
-    def over(self, spark: SparkSession, data_root: str) -> DataFrame:
+    def over(self, spark: SparkSession, data_root: DataRoot) -> DataFrame:
         """The result over the logs under ``data_root``, without storing it."""
         return self.compute(*(read_log(spark, data_root, log) for log in self.logs))
 
-    def run(self, spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+    def run(self, spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
         """Store the result as JSON under its name, replacing only that name, and return the stored rows."""
         return ResultStore(spark, result_root).publish(self.name, lambda: self.over(spark, data_root))

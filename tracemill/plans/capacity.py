@@ -11,6 +11,7 @@ from tracemill.operators.groups import KeyGroups
 from tracemill.operators.running import following, latest, running_count
 from tracemill.plans.analysis import Analysis
 from tracemill.schema import MACHINE, REMOVE, TRACE_START, UPDATE
+from tracemill.sources.logs import DataRoot
 
 _EVENT_ORDER = ("time_us", "event_type", "cpus")
 
@@ -90,16 +91,16 @@ POWER_LOST = Analysis("q2_power_lost", power_lost, ("machine_events",))
 POWER_LOST_AS_WRITTEN = Analysis("q2_power_lost_as_written", power_lost_as_written, ("machine_events",))
 
 
-def run_cpu_distribution(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_cpu_distribution(spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
     """Store and return the number of machines per CPU capacity."""
     return CPU_DISTRIBUTION.run(spark, data_root, result_root)
 
 
-def run_power_lost(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_power_lost(spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
     """Store and return the percentage of CPU time lost to maintenance."""
     return POWER_LOST.run(spark, data_root, result_root)
 
 
-def run_power_lost_as_written(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_power_lost_as_written(spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
     """Store and return the older downtime figure, in which all epochs weigh the same."""
     return POWER_LOST_AS_WRITTEN.run(spark, data_root, result_root)

@@ -9,6 +9,7 @@ from tracemill.functions.columns import is_type
 from tracemill.functions.rounding import round_exact
 from tracemill.plans.analysis import Analysis
 from tracemill.schema import EVICT, TASK
+from tracemill.sources.logs import DataRoot
 
 
 def class_distribution(job_events: DataFrame, task_events: DataFrame) -> DataFrame:
@@ -69,23 +70,25 @@ EVICTION_PROBABILITY_AS_WRITTEN = Analysis(
 )
 
 
-def run_class_distribution(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_class_distribution(spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
     """Store and return the number of distinct jobs and tasks per scheduling class."""
     return CLASS_DISTRIBUTION.run(spark, data_root, result_root)
 
 
-def run_class_distribution_as_written(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_class_distribution_as_written(
+    spark: SparkSession, data_root: DataRoot, result_root: str | None = None
+) -> DataFrame:
     """Store and return the number of job and task event rows per scheduling class."""
     return CLASS_DISTRIBUTION_AS_WRITTEN.run(spark, data_root, result_root)
 
 
-def run_eviction_probability(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_eviction_probability(spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
     """Store and return the share of each class's tasks that were evicted."""
     return EVICTION_PROBABILITY.run(spark, data_root, result_root)
 
 
 def run_eviction_probability_as_written(
-    spark: SparkSession, data_root: str, result_root: str | None = None
+    spark: SparkSession, data_root: DataRoot, result_root: str | None = None
 ) -> DataFrame:
     """Store and return each class's evicted tasks per event row."""
     return EVICTION_PROBABILITY_AS_WRITTEN.run(spark, data_root, result_root)

@@ -10,6 +10,7 @@ from tracemill.functions.statistics import sum_where
 from tracemill.plans.pressure import EVICTIONS_BY_UTILISATION
 from tracemill.plans.requests import USAGE_PER_REQUEST
 from tracemill.schema import MACHINE_RESOURCES, RESOURCES, Resource
+from tracemill.sources.logs import DataRoot
 from tracemill.sources.results import ResultStore
 
 FULL_UTILISATION = 1.0
@@ -24,7 +25,7 @@ def series(x: str, *values: str, where: Column | None = None) -> Column:
     return F.sort_array(F.collect_list(point if where is None else F.when(where, point)))
 
 
-def export_usage_series(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def export_usage_series(spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
     """Export usage per request: per resource the request buckets, with the mean and deviation of usage."""
     buckets = USAGE_PER_REQUEST.over(spark, data_root)
     packed = buckets.groupBy("resource").agg(series("requested", "mean_used", "std_used").alias("points"))
@@ -38,7 +39,7 @@ def export_usage_series(spark: SparkSession, data_root: str, result_root: str |
     return stored.toDF("resource", "requests", "means", "stds")
 
 
-def export_eviction_curve(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def export_eviction_curve(spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
     """Export the cumulative eviction curve up to full utilisation, with the evictions that lie beyond it."""
     shown = F.col("utilisation") <= FULL_UTILISATION
     curves = EVICTIONS_BY_UTILISATION.over(spark, data_root).groupBy("resource")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.rounding import round_exact
 from tracemill.model.load import utilisation_with_evictions
 from tracemill.plans.analysis import Analysis
+from tracemill.sources.logs import DataRoot
 
 _LOGS = ("machine_events", "task_events", "task_usage")
 
@@ -48,13 +49,13 @@ EVICTIONS_BY_UTILISATION_AS_WRITTEN = Analysis(
 )
 
 
-def run_evictions_by_utilisation(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_evictions_by_utilisation(spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
     """Store and return the cumulative evictions by CPU and memory utilisation."""
     return EVICTIONS_BY_UTILISATION.run(spark, data_root, result_root)
 
 
 def run_evictions_by_utilisation_as_written(
-    spark: SparkSession, data_root: str, result_root: str | None = None
+    spark: SparkSession, data_root: DataRoot, result_root: str | None = None
 ) -> DataFrame:
     """Store and return the older eviction curve, which voids machines with an early eviction."""
     return EVICTIONS_BY_UTILISATION_AS_WRITTEN.run(spark, data_root, result_root)

@@ -8,6 +8,7 @@ from tracemill.model.tasks import machine_as_text, recoveries, transitions
 from tracemill.operators.groups import KeyGroups
 from tracemill.plans.analysis import Analysis
 from tracemill.schema import TASK
+from tracemill.sources.logs import DataRoot
 
 # The task indexes that the older recovery figure is defined on.
 _AS_WRITTEN_TASK_INDEXES = (1, 3)
@@ -49,11 +50,13 @@ FAILURE_RECOVERY = Analysis("q8_failure_recovery", failure_recovery, ("task_even
 FAILURE_RECOVERY_AS_WRITTEN = Analysis("q8_failure_recovery_as_written", failure_recovery_as_written, ("task_events",))
 
 
-def run_failure_recovery(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_failure_recovery(spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
     """Store and return how fast failed tasks are placed again, and how often elsewhere."""
     return FAILURE_RECOVERY.run(spark, data_root, result_root)
 
 
-def run_failure_recovery_as_written(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_failure_recovery_as_written(
+    spark: SparkSession, data_root: DataRoot, result_root: str | None = None
+) -> DataFrame:
     """Store and return the older recovery figure, which covers all changes of event type."""
     return FAILURE_RECOVERY_AS_WRITTEN.run(spark, data_root, result_root)

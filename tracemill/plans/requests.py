@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.rounding import round_exact
 from tracemill.model.demand import by_resource, request_usage_pairs, task_means
 from tracemill.plans.analysis import Analysis
+from tracemill.sources.logs import DataRoot
 
 _PLACES = 2
 _LOGS = ("task_events", "task_usage")
@@ -43,16 +44,18 @@ USAGE_PER_REQUEST_ROUNDED = Analysis("q6_usage_per_request_rounded", usage_per_r
 USAGE_PER_REQUEST_EXACT = Analysis("q6_usage_per_request_exact", usage_per_request_exact, _LOGS)
 
 
-def run_usage_per_request(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_usage_per_request(spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
     """Store and return usage statistics per request bucket."""
     return USAGE_PER_REQUEST.run(spark, data_root, result_root)
 
 
-def run_usage_per_request_rounded(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_usage_per_request_rounded(
+    spark: SparkSession, data_root: DataRoot, result_root: str | None = None
+) -> DataFrame:
     """Store and return usage statistics with requests and usage both rounded half-up."""
     return USAGE_PER_REQUEST_ROUNDED.run(spark, data_root, result_root)
 
 
-def run_usage_per_request_exact(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_usage_per_request_exact(spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
     """Store and return usage statistics per unrounded request."""
     return USAGE_PER_REQUEST_EXACT.run(spark, data_root, result_root)

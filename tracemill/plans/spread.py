@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.columns import is_type
 from tracemill.plans.analysis import Analysis
 from tracemill.schema import SCHEDULE
+from tracemill.sources.logs import DataRoot
 
 
 def job_placements(task_events: DataFrame) -> DataFrame:
@@ -47,11 +48,11 @@ JOB_SPREAD = Analysis("q5_job_spread", job_spread, ("task_events",))
 JOB_SPREAD_AS_WRITTEN = Analysis("q5_job_spread_as_written", job_spread_as_written, ("task_events",))
 
 
-def run_job_spread(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_job_spread(spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
     """Store and return the histogram of machines per job with several tasks."""
     return JOB_SPREAD.run(spark, data_root, result_root)
 
 
-def run_job_spread_as_written(spark: SparkSession, data_root: str, result_root: str | None = None) -> DataFrame:
+def run_job_spread_as_written(spark: SparkSession, data_root: DataRoot, result_root: str | None = None) -> DataFrame:
     """Store and return the histogram of machines per job that was placed more than once."""
     return JOB_SPREAD_AS_WRITTEN.run(spark, data_root, result_root)

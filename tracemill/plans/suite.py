@@ -10,6 +10,7 @@ from tracemill.plans import capacity, classes, pressure, recovery, requests, spr
 from tracemill.plans.analysis import Analysis
 from tracemill.scratch import new_folder
 from tracemill.session import run_together
+from tracemill.sources.logs import DataRoot
 
 STANDARD_ANALYSES = (
     capacity.CPU_DISTRIBUTION,
@@ -40,7 +41,7 @@ _NUMERIC_KEYS = ("cpus", "scheduling_class", "machines", "requested", "utilisati
 
 def run_all_analyses(
     spark: SparkSession,
-    data_root: str,
+    data_root: DataRoot,
     result_root: str | None = None,
     analyses: Sequence[str] | None = None,
     warehouse_root: str | None = None,

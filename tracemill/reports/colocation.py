@@ -8,12 +8,12 @@ from tracemill.operators.groups import KeyGroups
 from tracemill.operators.intervals import covered_periods, starts_inside
 from tracemill.schema import HOUR, JOB, MACHINE, TASK
 from tracemill.scratch import materialise
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 MIN_SHARED_TIME = HOUR
 
 
-def anti_affinity_violations(spark: SparkSession, data_root: str) -> DataFrame:
+def anti_affinity_violations(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Pairs of tasks of one job that ran on a machine at once, although one of them asked not to.
 
     Measurements are first merged into stays, and only overlaps with a restricted stay are looked for.
@@ -39,7 +39,7 @@ def anti_affinity_violations(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def job_colocation_pairs(spark: SparkSession, data_root: str) -> DataFrame:
+def job_colocation_pairs(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Pairs of jobs that ran side by side on the same machines for at least an hour in total.
 
     A job's measurements on a machine are merged into stays. Jobs whose stays add up to less than an

@@ -11,13 +11,14 @@ from tracemill.operators.groups import KeyGroups
 from tracemill.operators.running import running_count
 from tracemill.schema import EQUAL, MACHINE, NOT_EQUAL, SCHEDULE, TASK
 from tracemill.scratch import materialise
-from tracemill.sources.logs import read_log
+from tracemill.session import shuffle_partitions
+from tracemill.sources.logs import DataRoot, read_log
 
 _PLACEMENT = (*TASK, "time_us", "machine_id")
 _MACHINES_PER_WORD = 64
 
 
-def constraint_violations(spark: SparkSession, data_root: str) -> DataFrame:
+def constraint_violations(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Placements that broke the task's constraints, judged by the constraints and attributes of that time.
 
     A task's constraint rows at one instant replace its earlier ones. ``conditions`` counts those in force
@@ -47,7 +48,7 @@ def constraint_violations(spark: SparkSession, data_root: str) -> DataFrame:
     return verdicts.where(F.col("broken") > 0)
 
 
-def eligible_machines(spark: SparkSession, data_root: str) -> DataFrame:
+def eligible_machines(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """How many machines meet each constrained task's latest conditions at the end of the trace.
 
     It finds the tasks that are hard or impossible to place. Every machine in the attribute log
@@ -73,10 +74,13 @@ def _judge_sets(stated: DataFrame, attributes: DataFrame) -> DataFrame:
     sets = stated.select("set_id", "demands", "demanding", *CONDITION).distinct()
     exceptions = _exception_bitmaps(stated.select("demanding", *CONDITION).distinct(), attributes)
 
+    # The join returns far more than it reads, so its inputs must not be merged into a few tasks. If either
+    # is small enough to broadcast, the partitioning of the other also serves the grouping that follows.
+    width = shuffle_partitions(stated.sparkSession)
     demanding = F.col("demanding")
     words = (
         KeyGroups.measure(CONDITION, stated)
-        .join(sets, exceptions)
+        .join(sets.repartition(width, "set_id"), exceptions.repartition(width, "word"))
         .groupBy("set_id", "demands", "word")
         .agg(
             F.count_if(demanding).alias("met"),

@@ -13,10 +13,10 @@ from tracemill.operators.groups import KeyGroups
 from tracemill.operators.running import overall, running_sum
 from tracemill.schema import CPU, DISK, MEMORY, TASK
 from tracemill.scratch import materialise
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 
-def task_request_and_usage(spark: SparkSession, data_root: str) -> DataFrame:
+def task_request_and_usage(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Mean requested and used CPU, memory and disk for every task, with CPU use also weighted by time.
 
     A task has to be in both logs. Repeated rows count, and a mean without values is null.
@@ -33,7 +33,7 @@ def task_request_and_usage(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def request_usage_correlation(spark: SparkSession, data_root: str) -> DataFrame:
+def request_usage_correlation(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """How strongly requests predict usage per resource: linear and exact rank correlation, and the fitted line.
 
     Each task is one point: its mean request and its mean usage. Equal values share their mean rank. A
@@ -57,7 +57,7 @@ def request_usage_correlation(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def cpu_by_attempt_outcome(spark: SparkSession, data_root: str) -> DataFrame:
+def cpu_by_attempt_outcome(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """CPU time by how the run ended: each measurement goes to its task's first ending after its start.
 
     It shows how much work was thrown away by evictions, failures and kills. ``end_type`` is null for work
@@ -86,7 +86,7 @@ def cpu_by_attempt_outcome(spark: SparkSession, data_root: str) -> DataFrame:
     return outcomes.withColumn("share", F.try_divide("cpu_seconds", F.sum("cpu_seconds").over(Window.partitionBy())))
 
 
-def user_resource_share(spark: SparkSession, data_root: str) -> DataFrame:
+def user_resource_share(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """CPU and memory time per job owner, with the share of CPU time accumulated from the heaviest user down.
 
     A job belongs to the least user hash among its events; jobs without any belong to the null user.

@@ -12,12 +12,12 @@ from tracemill.model.tasks import BY_TIME, attempts, is_ending, task_history
 from tracemill.operators.asof import asof_join
 from tracemill.operators.groups import KeyGroups
 from tracemill.schema import CPU, EVICT, FIVE_MINUTES, HOUR, JOB, MACHINE_RESOURCES, MEMORY, SECOND, TASK
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 FULL_SHARE = 0.9
 
 
-def slowdown_by_machine_load(spark: SparkSession, data_root: str) -> DataFrame:
+def slowdown_by_machine_load(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Whether tasks run slower on busy machines: their slowdown in each tenth of CPU utilisation.
 
     Programs differ too much to compare their cycles per instruction, so each sample is divided by its
@@ -48,7 +48,7 @@ def slowdown_by_machine_load(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def stranded_capacity(spark: SparkSession, data_root: str) -> DataFrame:
+def stranded_capacity(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Per hour, the free CPU and memory time, and the part that no task could use as the other resource was full.
 
     Each five-minute window in which a machine of known size was measured is judged by its mean loads.
@@ -70,7 +70,7 @@ def stranded_capacity(spark: SparkSession, data_root: str) -> DataFrame:
     return loads.join(capacities, "machine_id").groupBy(hour_no.alias("hour_no")).agg(*figures)
 
 
-def endings_at_memory_limit(spark: SparkSession, data_root: str) -> DataFrame:
+def endings_at_memory_limit(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Whether runs fail for lack of memory: per kind of ending, how often the task had just used all its grant.
 
     An ending is judged by the task's last measurement that started before it and has both a peak and
@@ -89,7 +89,7 @@ def endings_at_memory_limit(spark: SparkSession, data_root: str) -> DataFrame:
     return counts.withColumn("at_limit_pct", percentage(F.col("at_limit"), F.col("measured")))
 
 
-def work_lost_to_preemption(spark: SparkSession, data_root: str) -> DataFrame:
+def work_lost_to_preemption(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Per job, the evictions that its placements caused, the jobs that they hit and the run time cut short.
 
     The lost time of an eviction is the length of the run that it ended on that machine, counted from the

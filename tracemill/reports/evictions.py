@@ -15,12 +15,12 @@ from tracemill.operators.groups import KeyGroups
 from tracemill.operators.intervals import covered_periods
 from tracemill.schema import CPU, EVICT, FIVE_MINUTES, HOUR, MACHINE, MEMORY, MINUTE, TASK, TRACE_START
 from tracemill.scratch import materialise
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 TOP_MACHINES = 10
 
 
-def eviction_probability_cube(spark: SparkSession, data_root: str) -> DataFrame:
+def eviction_probability_cube(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The share of tasks evicted by scheduling class, by priority, by both and overall (null means all).
 
     A task counts once in every group that it touches, so totals can be less than the sum of their cells.
@@ -34,7 +34,7 @@ def eviction_probability_cube(spark: SparkSession, data_root: str) -> DataFrame:
     return counts.withColumn("probability", F.col("evicted") / F.col("tasks"))
 
 
-def top_evicting_machines(spark: SparkSession, data_root: str) -> DataFrame:
+def top_evicting_machines(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The ten machines with the most evictions in each hour, with their share of that hour's evictions.
 
     Repeated rows count once, and ties go to the lower machine id.
@@ -50,7 +50,7 @@ def top_evicting_machines(spark: SparkSession, data_root: str) -> DataFrame:
     return top.join(totals, "hour_no").select("hour_no", "place", "machine_id", "evictions", share.alias("share"))
 
 
-def load_at_eviction(spark: SparkSession, data_root: str) -> DataFrame:
+def load_at_eviction(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """For every eviction, the running tasks, load and CPU capacity of its machine at that instant.
 
     The load sums the measurements that cover the instant, and is 0 without any. The capacity is the last
@@ -87,7 +87,7 @@ def _measured_near(machines: KeyGroups, task_usage: DataFrame, events: DataFrame
     return materialise(near.select(measured.columns))
 
 
-def eviction_rate_by_utilisation(spark: SparkSession, data_root: str) -> DataFrame:
+def eviction_rate_by_utilisation(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Evictions per machine-hour in each tenth of utilisation; the last band holds full and overfull machines.
 
     Unlike the cumulative curve, this allows for how long machines spend at each load.
@@ -103,7 +103,7 @@ def eviction_rate_by_utilisation(spark: SparkSession, data_root: str) -> DataFra
     return bands.withColumn("evictions_per_hour", F.col("evictions") / F.col("machine_hours"))
 
 
-def load_eviction_correlation(spark: SparkSession, data_root: str) -> DataFrame:
+def load_eviction_correlation(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Per machine, the correlation of CPU load and evictions over the five-minute windows it was measured in.
 
     Repeated rows count in both logs. The coefficient is null for a machine whose load or evictions never
@@ -121,7 +121,7 @@ def load_eviction_correlation(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def eviction_survival(spark: SparkSession, data_root: str) -> DataFrame:
+def eviction_survival(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The Kaplan-Meier chance that a run lasts so many minutes without eviction, per scheduling class.
 
     Runs that end otherwise, or not at all, count as at risk for as long as they were seen. Runs from
@@ -141,7 +141,7 @@ def eviction_survival(spark: SparkSession, data_root: str) -> DataFrame:
     return at_risk.where(F.col("evicted") > 0).withColumn("survival", survival)
 
 
-def preemption_pairs(spark: SparkSession, data_root: str) -> DataFrame:
+def preemption_pairs(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Each eviction with the higher-priority task that was placed on its machine within five seconds.
 
     Of several such placements the earliest counts, and one placement may preempt several tasks. Evictions

@@ -12,7 +12,7 @@ from tracemill.operators.graphs import connected_components, find_roots
 from tracemill.operators.groups import KeyGroups
 from tracemill.schema import EVICT, FAIL, JOB, MACHINE, SCHEDULE, TASK
 from tracemill.scratch import materialise
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 BLAME_PASSES = 10
 
@@ -20,7 +20,7 @@ _PASSES_PER_TABLE = 5
 _EVICTION = (*TASK, "time_us", "machine_id")
 
 
-def eviction_cascades(spark: SparkSession, data_root: str) -> DataFrame:
+def eviction_cascades(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Chains in which an evicted task is placed again and evicts another, followed back to their start.
 
     Every eviction gets its ``depth`` in its chain and the eviction at the chain's root.
@@ -56,7 +56,7 @@ def _eviction_parents(task_events: DataFrame) -> DataFrame:
     return linked.where(~ran_since).select("node", parent.alias("parent"))
 
 
-def failure_domains(spark: SparkSession, data_root: str) -> DataFrame:
+def failure_domains(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Groups of jobs and machines linked through repeated failures, to be investigated together.
 
     A job is linked to a machine on which it failed at least twice. A domain is named after its least job.
@@ -76,7 +76,7 @@ def _member(kind: str, column: str) -> Column:
     return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("member_id"))
 
 
-def machine_failure_blame(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_failure_blame(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Tell faulty machines from those that merely ran failure-prone jobs.
 
     Failures are modelled as placements times a job's rate times a machine's factor, and rates and

@@ -11,13 +11,13 @@ from tracemill.operators import ranks
 from tracemill.operators.groups import KeyGroups
 from tracemill.operators.running import latest, overall, previous, running_count, running_sum
 from tracemill.schema import CPU, EVICT, FAIL, FINISH, JOB, RESOURCES, SCHEDULE, SUBMIT, TASK, TRACE_START
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 MIN_RUNS_FOR_STRAGGLERS = 5
 STRAGGLER_FACTOR = 2
 
 
-def job_summary(spark: SparkSession, data_root: str) -> DataFrame:
+def job_summary(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """One record per job in any log: submission, last ending, size, spread, interruptions and CPU time.
 
     Evictions and failures count each task and instant once, whereas a repeated measurement adds its CPU
@@ -48,7 +48,7 @@ def job_summary(spark: SparkSession, data_root: str) -> DataFrame:
     return life.join(work, "job_id", "full").join(cost, "job_id", "full").fillna(0, [*counts, "cpu_seconds"])
 
 
-def recurring_job_drift(spark: SparkSession, data_root: str) -> DataFrame:
+def recurring_job_drift(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Each rerun of a program against the runs before it, to catch programs that are getting more costly.
 
     Jobs with the same logical name are runs of one program, in the order of their first SUBMIT; only
@@ -83,7 +83,7 @@ def _only_for(column: str, *event_types: int) -> Column:
     return F.when(is_type(*event_types), F.col(column))
 
 
-def job_stragglers(spark: SparkSession, data_root: str) -> DataFrame:
+def job_stragglers(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Tasks whose finishing run took more than twice the median of their job's finishing runs.
 
     A run lasts from the last placement before the task's first FINISH. Jobs need five such runs.
@@ -108,7 +108,7 @@ def job_stragglers(spark: SparkSession, data_root: str) -> DataFrame:
     return compared.where(is_slow).select(*TASK, "run_us", "median_us")
 
 
-def job_rightsizing(spark: SparkSession, data_root: str) -> DataFrame:
+def job_rightsizing(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Each job's greatest request per resource against the exact 95th percentile and peak of its usage.
 
     Every measurement is one sample, however long. ``slack`` is what the job could give back and still cover

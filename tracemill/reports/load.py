@@ -18,12 +18,12 @@ from tracemill.operators.curves import step_curve
 from tracemill.operators.groups import KeyGroups
 from tracemill.operators.intervals import cut_into_periods, merge_intervals
 from tracemill.schema import CPU, FIVE_MINUTES, HOUR, MACHINE, MEMORY, SCHEDULE, TASK
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 _WINDOWS_PER_HOUR = HOUR // FIVE_MINUTES
 
 
-def machine_load_segments(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_load_segments(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Each machine's step curve of CPU and memory load and utilisation, from overlapping measurements.
 
     There is one row per resource and pair of neighbouring measurement ends, gaps included; a repeated
@@ -44,7 +44,7 @@ def machine_load_segments(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def machine_hourly_utilisation(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_hourly_utilisation(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The time-weighted mean and the true peak of every machine's CPU load, in every hour it was measured.
 
     ``busy_us`` is the time covered by any measurement. The mean is over the full hour, with the rest
@@ -65,7 +65,7 @@ def machine_hourly_utilisation(spark: SparkSession, data_root: str) -> DataFrame
     return sized.select(*hours.columns, F.try_divide("mean_load", "cpus").alias("mean_utilisation"))
 
 
-def machine_overload_episodes(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_overload_episodes(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The periods in which a machine's CPU or memory load exceeded its capacity, with peak and evictions.
 
     Capacity is the machine's mean; machines without a positive one are skipped. An episode lasts for as
@@ -86,7 +86,7 @@ def machine_overload_episodes(spark: SparkSession, data_root: str) -> DataFrame:
     return episodes.select("resource", "machine_id", "start_us", "end_us", "peak_utilisation", "evictions")
 
 
-def machine_overcommit(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_overcommit(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """How far, and for how long, the CPU requests of running tasks exceeded each machine's capacity.
 
     Each run books its CPU request, 0 if unknown, from its placement to its ending. This shows how much the
@@ -107,7 +107,7 @@ def machine_overcommit(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def cluster_usage_timeline(spark: SparkSession, data_root: str) -> DataFrame:
+def cluster_usage_timeline(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The whole cluster's load, tasks and machines in five-minute windows, with a moving hourly CPU mean.
 
     A measurement adds to each window in proportion to the part of it that it covers. Windows without any

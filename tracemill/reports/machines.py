@@ -23,10 +23,10 @@ from tracemill.operators.intervals import count_points, cut_into_periods, signed
 from tracemill.operators.running import following, latest, previous, running_count, running_sum
 from tracemill.plans.capacity import power_lost_pct
 from tracemill.schema import EVICT, HOUR, MACHINE, REMOVE, UPDATE
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 
-def machine_shape_rollup(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_shape_rollup(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Machines and capacity by platform, CPU and memory size, with subtotals.
 
     A machine counts once, by its first event that gives both sizes. ``depth`` is the number of columns
@@ -50,7 +50,7 @@ def machine_shape_rollup(spark: SparkSession, data_root: str) -> DataFrame:
     return totals.select("depth", *shape, "machines", "total_cpus", "total_memory")
 
 
-def machine_state_durations(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_state_durations(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The time each machine spent on, in maintenance and retired. Retirement does not lower availability.
 
     A machine is observed from its first event, but not before the trace starts, until the last machine
@@ -64,7 +64,7 @@ def machine_state_durations(spark: SparkSession, data_root: str) -> DataFrame:
     return durations.withColumn("availability", F.try_divide("on_us", F.col("on_us") + F.col("maintenance_us")))
 
 
-def machine_capacity_epochs(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_capacity_epochs(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Each machine's history split at its capacity updates, with the on and off time of every epoch.
 
     A machine's first event and each later UPDATE open an epoch, which keeps the ``cpus`` it began with.
@@ -85,7 +85,7 @@ def machine_capacity_epochs(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def machine_outages(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_outages(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Every outage of every machine, with its length and the distinct evictions during it.
 
     An outage runs from the REMOVE that takes a machine down to the next ADD. Its end and length are null if
@@ -98,7 +98,7 @@ def machine_outages(spark: SparkSession, data_root: str) -> DataFrame:
     return count_points(machines, periods, distinct_on_machines(task_events, EVICT), "evictions")
 
 
-def hourly_power_lost(spark: SparkSession, data_root: str) -> DataFrame:
+def hourly_power_lost(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The CPU time available and lost to maintenance in each hour.
 
     It is the overall downtime figure cut at the hours, to show when the loss happened. Retired machines
@@ -116,7 +116,7 @@ def hourly_power_lost(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def cluster_capacity_timeline(spark: SparkSession, data_root: str) -> DataFrame:
+def cluster_capacity_timeline(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The machines, CPU and memory that are online after every instant with a machine event.
 
     Each event adds its machine's share to the cluster and takes it back at the machine's next event,
@@ -152,7 +152,7 @@ def cluster_capacity_timeline(spark: SparkSession, data_root: str) -> DataFrame:
     return timeline.select("time_us", "machines_on", *capacities)
 
 
-def machine_attribute_history(spark: SparkSession, data_root: str) -> DataFrame:
+def machine_attribute_history(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The periods in which an attribute of a machine existed with one value; ``to_us`` is null for the current one.
 
     Setting the same value again continues a period, and deleting an absent attribute does nothing. Values

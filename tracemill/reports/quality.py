@@ -12,7 +12,7 @@ from tracemill.model.tasks import attempts
 from tracemill.operators.asof import asof_join
 from tracemill.operators.groups import KeyGroups
 from tracemill.schema import AFTER_TRACE, JOB, LOGS, MACHINE, TASK
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 
 class ForeignKey(NamedTuple):
@@ -31,7 +31,7 @@ FOREIGN_KEYS = {
 }
 
 
-def field_completeness(spark: SparkSession, data_root: str) -> DataFrame:
+def field_completeness(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """How much of every field of every log is null, which shows how many rows an analysis must drop.
 
     Zero and empty text are values, not missing. ``null_pct`` is null for an empty log.
@@ -53,7 +53,7 @@ def _null_counts(name: str, log: DataFrame) -> DataFrame:
     )
 
 
-def dangling_references(spark: SparkSession, data_root: str) -> DataFrame:
+def dangling_references(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Rows that name a job, task or machine missing from its own log, which inner joins silently lose.
 
     There is one row per entry of ``FOREIGN_KEYS``, with the rows checked, the rows without a match and
@@ -63,7 +63,7 @@ def dangling_references(spark: SparkSession, data_root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, checks)
 
 
-def _check_foreign_key(spark: SparkSession, data_root: str, name: str, key: ForeignKey) -> DataFrame:
+def _check_foreign_key(spark: SparkSession, data_root: DataRoot, name: str, key: ForeignKey) -> DataFrame:
     """Both sides are reduced to one row per key first, so no key is hot in the join."""
     named = read_log(spark, data_root, key.log).dropna(subset=key.columns).groupBy(*key.columns).count()
     known = read_log(spark, data_root, key.home_log).select(*key.columns).distinct().withColumn("known", F.lit(True))
@@ -76,7 +76,7 @@ def _check_foreign_key(spark: SparkSession, data_root: str, name: str, key: Fore
     )
 
 
-def usage_outside_attempts(spark: SparkSession, data_root: str) -> DataFrame:
+def usage_outside_attempts(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Measurements on machines where the event log does not show the task running, per task and machine.
 
     A task's runs never overlap, so only the last run that starts before a measurement ends can explain it.

@@ -7,7 +7,7 @@ from tracemill.functions.clock import period_no
 from tracemill.functions.columns import labelled_rows
 from tracemill.schema import HOUR, RESOURCES, TASK
 from tracemill.scratch import new_folder
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 from tracemill.sources.tables import VersionedTable
 
 HEAVY_JOB_ONE_IN = 1000
@@ -19,7 +19,7 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 5000
 
 
-def approx_job_spread(spark: SparkSession, data_root: str) -> DataFrame:
+def approx_job_spread(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Estimate on how many machines each job ran, and with how many tasks, to about 1%."""
     usage = read_log(spark, data_root, "task_usage")
     return usage.groupBy("job_id").agg(
@@ -29,7 +29,7 @@ def approx_job_spread(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def approx_heavy_jobs(spark: SparkSession, data_root: str) -> DataFrame:
+def approx_heavy_jobs(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The jobs that hold at least a thousandth of the usage log, with their row counts.
 
     One counter per job is already a small summary, so the counts are exact.
@@ -39,7 +39,7 @@ def approx_heavy_jobs(spark: SparkSession, data_root: str) -> DataFrame:
     return counts.where(F.col("usage_rows") * HEAVY_JOB_ONE_IN >= usage.agg(F.count("*")).scalar())
 
 
-def approx_usage_quantiles(spark: SparkSession, data_root: str) -> DataFrame:
+def approx_usage_quantiles(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Approximate hourly percentiles of CPU, memory and disk use over all measurements."""
     fractions = [percent / 100 for percent in QUANTILE_PERCENTS]
     summaries = [
@@ -56,7 +56,7 @@ def approx_usage_quantiles(spark: SparkSession, data_root: str) -> DataFrame:
     return estimates.select("resource", "hour_no", "pct", "samples", "estimate")
 
 
-def approx_active_tasks(spark: SparkSession, data_root: str, summary_path: str | None = None) -> DataFrame:
+def approx_active_tasks(spark: SparkSession, data_root: DataRoot, summary_path: str | None = None) -> DataFrame:
     """Estimate the distinct active tasks per hour and since the start, from stored hourly summaries."""
     summaries = ActiveTaskSummaries(spark, summary_path or new_folder(spark, "active-tasks"))
     summaries.build(read_log(spark, data_root, "task_usage"))

@@ -18,7 +18,7 @@ from tracemill.operators import ranks
 from tracemill.operators.groups import KeyGroups
 from tracemill.operators.running import following, previous, running_count
 from tracemill.schema import EVICT, FAIL, FIVE_MINUTES, LOST, SCHEDULE, SUBMIT, TASK, TRACE_START
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 MIN_CRASH_LOOP = 3
 
@@ -27,7 +27,7 @@ _INTERRUPTIONS = (EVICT, FAIL, LOST)
 _QUEUE_STATES = {"pending": SUBMIT, "running": SCHEDULE, "ended": EVICT}
 
 
-def task_event_history(spark: SparkSession, data_root: str) -> DataFrame:
+def task_event_history(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Every task's event rows in order, numbered, with the time since the previous one.
 
     Rows are ordered by time, type and machine, and repeats keep numbers of their own. An event after the
@@ -41,7 +41,7 @@ def task_event_history(spark: SparkSession, data_root: str) -> DataFrame:
     return history.select(*TASK, "seq", *BY_TIME_AND_MACHINE, gap.alias("gap_us"))
 
 
-def task_attempts(spark: SparkSession, data_root: str) -> DataFrame:
+def task_attempts(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Every run of every task: where it ran, when, and how it ended.
 
     A run starts at a SCHEDULE and lasts until the task's next start or ending. Its end is null if it is
@@ -51,7 +51,7 @@ def task_attempts(spark: SparkSession, data_root: str) -> DataFrame:
     return attempts(KeyGroups.measure(TASK, events), events)
 
 
-def task_transition_matrix(spark: SparkSession, data_root: str) -> DataFrame:
+def task_transition_matrix(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """How often tasks go from one event type to another, how long that takes and whether they move.
 
     ``share`` is the fraction of all transitions out of ``from_type``. ``moved`` counts those whose two
@@ -69,7 +69,7 @@ def task_transition_matrix(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def scheduling_delay(spark: SparkSession, data_root: str) -> DataFrame:
+def scheduling_delay(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """How long tasks wait between a submission and their placement, by priority, with exact percentiles.
 
     A wait is a SUBMIT within the trace that is directly followed by a SCHEDULE, so resubmissions count too.
@@ -94,7 +94,7 @@ def scheduling_delay(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def pending_queue_timeline(spark: SparkSession, data_root: str) -> DataFrame:
+def pending_queue_timeline(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The number of waiting, running and ended tasks every five minutes.
 
     Each event moves its task from one count to another at the next tick, so the timeline is a running
@@ -121,7 +121,7 @@ def _net_arrivals(state: int) -> Column:
     return F.count_if(F.col("state") == state) - F.count_if(F.col("before.state") == state)
 
 
-def crash_loops(spark: SparkSession, data_root: str) -> DataFrame:
+def crash_loops(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """The streaks in which a task failed at least three times with no other ending in between.
 
     ``machines`` tells a task that fails anywhere from one that keeps returning to a bad machine. Several
@@ -150,7 +150,7 @@ def crash_loops(spark: SparkSession, data_root: str) -> DataFrame:
     return streaks.where(F.col("failures") >= MIN_CRASH_LOOP).drop("streak")
 
 
-def recovery_by_cause(spark: SparkSession, data_root: str) -> DataFrame:
+def recovery_by_cause(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Recovery after evictions, failures and losses, and whether moving elsewhere prevents a relapse.
 
     The outcome of an interruption is 'same_machine' or 'other_machine' if a placement follows it

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.schema import LOGS, MANDATORY
-from tracemill.sources.logs import has_log, read_log
+from tracemill.sources.logs import DataRoot, has_log, read_log
 
 # The catalog's field formats and the Spark types that hold them.
 SPARK_TYPES = {"LONG": "bigint", "INTEGER": "int", "FLOAT": "double", "BOOLEAN": "boolean", "STRING": "string"}
@@ -69,7 +69,7 @@ class Catalog:
         )
 
     @classmethod
-    def read(cls, spark: SparkSession, data_root: str) -> "Catalog":
+    def read(cls, spark: SparkSession, data_root: DataRoot) -> "Catalog":
         """The table field_catalog under the data root, or the standard layouts if it has none."""
         if not has_log(spark, data_root, "field_catalog"):
             return STANDARD_CATALOG

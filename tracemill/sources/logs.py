@@ -1,25 +1,34 @@
 """Finding a table under a data root, whichever way it is stored."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracemill.schema import MANDATORY, TABLES, ddl
 from tracemill.sources.csv_shards import read_csv_shards
 from tracemill.sources.files import Location
 from tracemill.sources.tables import VersionedTable
 
+# Where a job finds its tables: in a folder, or among DataFrames that the caller has read or filtered.
+DataRoot = str | Mapping[str, DataFrame]
+
 _CSV_SHARDS = "*.{csv,csv.gz}"
 
 
-def read_log(spark: SparkSession, data_root: str, name: str) -> DataFrame:
+def read_log(spark: SparkSession, data_root: DataRoot, name: str) -> DataFrame:
     """The table ``name`` with its declared columns and types.
 
-    It may be Parquet at ``<name>.parquet``, a folder ``<name>`` written by the ingest, or a folder
-    ``<name>`` of headerless CSV shards, plain or gzipped, whose lines count only if they have all
-    mandatory fields.
+    In a folder it may be Parquet at ``<name>.parquet``, a table ``<name>`` written by the ingest, or a
+    folder ``<name>`` of headerless CSV shards, plain or gzipped, whose lines count only if they have
+    all mandatory fields.
     """
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}; expected one of {', '.join(TABLES)}")
     columns = TABLES[name]
+    if isinstance(data_root, Mapping):
+        return data_root[name].select([F.col(column).cast(kind) for column, kind in columns.items()])
+
     root = Location(spark, str(data_root))
     parquet, folder = root / f"{name}.parquet", root / name
     if parquet.exists():
@@ -32,7 +41,9 @@ def read_log(spark: SparkSession, data_root: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"{data_root} holds neither {name}.parquet nor a folder {name} with data")
 
 
-def has_log(spark: SparkSession, data_root: str, name: str) -> bool:
+def has_log(spark: SparkSession, data_root: DataRoot, name: str) -> bool:
     """Whether the data root holds anything under the name of this table."""
+    if isinstance(data_root, Mapping):
+        return name in data_root
     root = Location(spark, str(data_root))
     return (root / f"{name}.parquet").exists() or (root / name).exists()

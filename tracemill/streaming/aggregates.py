@@ -13,6 +13,7 @@ from tracemill.plans.classes import with_probability
 from tracemill.plans.requests import usage_per_bucket
 from tracemill.schema import CPU, EVICT, FIVE_MINUTES, RESOURCES, TASK
 from tracemill.sources.keyed import KeyedTable
+from tracemill.sources.logs import DataRoot
 from tracemill.sources.tables import VersionedTable
 from tracemill.streaming.live import LiveTable, for_each_batch
 
@@ -117,21 +118,21 @@ class EvictionProbability(AggregatedTable):
         return with_probability(counts)
 
 
-def stream_event_counts(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
+def stream_event_counts(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
     """Stream the task events into counts per five minutes, scheduling class and event type."""
     return EventCounts(spark, table_path).backfill(data_root)
 
 
-def stream_machine_load(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
+def stream_machine_load(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
     """Stream the usage log into CPU consumption per machine over a sliding quarter of an hour."""
     return MachineLoad(spark, table_path).backfill(data_root)
 
 
-def stream_usage_per_request(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
+def stream_usage_per_request(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
     """Stream events and usage into the usage-per-request report."""
     return UsagePerRequest(spark, table_path).backfill(data_root)
 
 
-def stream_eviction_probability(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
+def stream_eviction_probability(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
     """Stream the task events into the share of evicted tasks per scheduling class."""
     return EvictionProbability(spark, table_path).backfill(data_root)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tracemill.functions.clock import is_dated, period_no
 from tracemill.model.tasks import on_machines
 from tracemill.schema import CPU, EVICT, LOGS, MEMORY, MINUTE, TASK
+from tracemill.sources.logs import DataRoot
 from tracemill.streaming.live import LiveTable
 
 LOOK_BACK = 10 * MINUTE
@@ -54,11 +55,11 @@ class UsageBeforeEviction(AppendedTable):
         return pairs.where(in_reach).drop("period").withColumnRenamed("time_us", "evict_us")
 
 
-def stream_dedup_task_events(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
+def stream_dedup_task_events(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
     """Stream the task events into a table that holds each distinct row once."""
     return DistinctTaskEvents(spark, table_path).backfill(data_root)
 
 
-def stream_usage_before_eviction(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
+def stream_usage_before_eviction(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
     """Stream events and usage, attaching to each eviction the task's last ten minutes of measurements."""
     return UsageBeforeEviction(spark, table_path).backfill(data_root)

@@ -19,6 +19,7 @@ from tracemill.operators.groups import KeyGroups
 from tracemill.operators.intervals import merge_intervals
 from tracemill.schema import EVICT, FIVE_MINUTES, MACHINE, TASK
 from tracemill.sources.keyed import MAX_INCREMENTS, KeyedTable
+from tracemill.sources.logs import DataRoot
 from tracemill.sources.tables import VersionedTable
 from tracemill.streaming.live import LiveTable, for_each_batch
 
@@ -115,16 +116,16 @@ class EvictionBursts(DerivedTable):
         return bursts.withColumnsRenamed({"start_us": "first_us", "end_us": "last_us"})
 
 
-def stream_failure_recovery(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
+def stream_failure_recovery(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
     """Stream the task events into pairs of a failure and its rescheduling, corrected as late events come."""
     return FailureRecovery(spark, table_path).backfill(data_root)
 
 
-def stream_machine_state(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
+def stream_machine_state(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
     """Stream the machine events into every machine's state, capacity and maintenance time."""
     return MachineState(spark, table_path).backfill(data_root)
 
 
-def stream_eviction_bursts(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
+def stream_eviction_bursts(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
     """Stream the task events into bursts of evictions per machine; a late eviction may join two bursts."""
     return EvictionBursts(spark, table_path).backfill(data_root)

@@ -15,7 +15,7 @@ from tracemill.schema import LOGS, ddl
 from tracemill.scratch import new_folder, short_lived_tables
 from tracemill.session import run_together, shuffle_partitions
 from tracemill.sources.files import Location
-from tracemill.sources.logs import read_log
+from tracemill.sources.logs import DataRoot, read_log
 
 BACKFILL_BATCHES = 3
 
@@ -71,7 +71,7 @@ class LiveTable(ABC):
         with _state_settings(self.spark, state_partitions):
             return writer.start()
 
-    def backfill(self, data_root: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    def backfill(self, data_root: DataRoot, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Feed the stored logs to the table in at least ``batches`` batches, and return its result.
 
         The logs are copied to the inbox only once, so a backfill that was stopped resumes where it was.
@@ -83,7 +83,7 @@ class LiveTable(ABC):
         self.start(files_per_batch=files_per_batch, state_partitions=partitions).awaitTermination()
         return self.read()
 
-    def _copy_to_inbox(self, data_root: str, log: str, lots: int) -> int:
+    def _copy_to_inbox(self, data_root: DataRoot, log: str, lots: int) -> int:
         """Deal each partition of a log over ``lots`` files, which needs no shuffle, and count the files."""
         target = self.inbox / log / "backfill"
         if not target.exists():

@@ -11,6 +11,7 @@ from tracemill.functions.clock import is_dated
 from tracemill.model.attributes import ATTRIBUTE, last_changes
 from tracemill.schema import LOGS, TASK
 from tracemill.sources.keyed import KeyedTable
+from tracemill.sources.logs import DataRoot
 from tracemill.streaming.live import LiveTable, for_each_batch
 
 
@@ -78,11 +79,11 @@ class MachineAttributes(StateTable):
         return current.select(*ATTRIBUTE, "attribute_value", F.col("time_us").alias("changed_us"))
 
 
-def upsert_task_state(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
+def upsert_task_state(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
     """Apply the task events, in batches, to a table of every task's latest state."""
     return TaskStates(spark, table_path).backfill(data_root)
 
 
-def upsert_machine_attributes(spark: SparkSession, data_root: str, table_path: str | None = None) -> DataFrame:
+def upsert_machine_attributes(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
     """Apply the attribute changes, in batches, to a table of current machine attributes."""
     return MachineAttributes(spark, table_path).backfill(data_root)

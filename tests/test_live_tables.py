@@ -83,10 +83,15 @@ def test_a_backfill_stopped_between_batches_resumes_with_the_rest(spark, odd_tra
     assert_matches_sql(result, plain_sql(upserts.upsert_task_state), odd_trace)
 
 
+def test_a_backfill_refuses_a_shared_inbox(spark, odd_trace, tmp_path):
+    with pytest.raises(ValueError, match="own inbox"):
+        aggregates.EventCounts(spark, inbox=str(tmp_path)).backfill(odd_trace)
+
+
 def test_results_survive_the_rewrite_of_a_long_history(spark, odd_trace):
     table = histories.EvictionBursts(spark)
     result = table.backfill(odd_trace, batches=MAX_INCREMENTS + 2)
-    assert len(table.history.manifest().folders) == 2
+    assert len(table.history.superseded()) > MAX_INCREMENTS >= len(table.history.manifest().folders)
     assert_matches_sql(result, plain_sql(histories.stream_eviction_bursts), odd_trace)
 
 

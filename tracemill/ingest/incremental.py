@@ -18,7 +18,8 @@ class IncrementalLoader:
 
     Structured Streaming's file source remembers every path that it has read, so shard 0 and late
     low numbers are loaded and a path sent again is not. Its file sink commits each batch once, so a
-    stop at any moment neither loses nor repeats rows.
+    stop at any moment neither loses nor repeats rows. Bad lines are passed over; the bulk load and
+    ``validate_shard_lines`` are the ones that quarantine them.
     """
 
     def __init__(self, spark: SparkSession, catalog: Catalog, log: str, root: str):

@@ -61,7 +61,11 @@ class KeyGroups:
         return replace(self, subkeys=self.subkeys + subkeys)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by key once, for all the groupings and windows that follow, if no key is hot."""
+        """Shuffle by key once, for all the groupings and windows that follow, if no key is hot.
+
+        It is for groupings that hardly shrink their input, such as dropping a few repeats, where combining
+        first would only add a second shuffle. With a hot key they do combine first.
+        """
         return rows.repartition(*self.keys) if self.keys and not self.hot else rows
 
     def scan(self, rows: DataFrame, order: Sequence[Column | str], **columns: Running) -> DataFrame:

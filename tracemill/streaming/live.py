@@ -3,12 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from math import ceil
 from threading import Lock
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tracemill.schema import LOGS, ddl
@@ -18,6 +18,8 @@ from tracemill.sources.files import Location
 from tracemill.sources.logs import DataRoot, read_log
 
 BACKFILL_BATCHES = 3
+_MIN_FILES_PER_BATCH = 2
+_MIN_ROWS_PER_STATE_PARTITION = 25_000
 
 # By default a file source forgets, and ignores, files that are a week older than its newest.
 REMEMBER_ALL_FILES = {"maxFileAge": "36500d"}
@@ -32,6 +34,16 @@ _STATE_DEFAULTS = {
 _SETTINGS_LOCK = Lock()
 
 
+class _Copy(NamedTuple):
+    rows: int
+    files: int
+
+    def files_per_batch(self, batches: int) -> int:
+        """An even share, or less where that would leave nothing for the last batch."""
+        leaving_one = (self.files - 1) // max(batches - 1, 1)
+        return max(min(ceil(self.files / batches), leaving_one), 1)
+
+
 class LiveTable(ABC):
     """A result under ``path`` that follows the Parquet files arriving in ``<inbox>/<log>``.
 
@@ -72,29 +84,31 @@ class LiveTable(ABC):
             return writer.start()
 
     def backfill(self, data_root: DataRoot, batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Feed the stored logs to the table in at least ``batches`` batches, and return its result.
+        """Feed the stored logs to the table in ``batches`` or a few more batches, and return its result.
 
         The logs are copied to the inbox only once, so a backfill that was stopped resumes where it was.
         """
-        files = run_together(self.spark, lambda log: self._copy_to_inbox(data_root, log, batches), self.inputs)
-        files_per_batch = {log: max(count // batches, 1) for log, count in zip(self.inputs, files)}
+        if not self.inbox.path.startswith(f"{self.path}/"):
+            raise ValueError("a backfill needs the table's own inbox; other tables would read its copies too")
+        copies = run_together(self.spark, lambda log: self._copy_to_inbox(data_root, log, batches), self.inputs)
+        files_per_batch = {log: copy.files_per_batch(batches) for log, copy in zip(self.inputs, copies)}
         # Spark cannot merge small state partitions at run time, so a small trace starts with few.
-        partitions = min(sum(files), shuffle_partitions(self.spark))
+        wanted = 1 + sum(copy.rows for copy in copies) // _MIN_ROWS_PER_STATE_PARTITION
+        partitions = min(wanted, shuffle_partitions(self.spark))
         self.start(files_per_batch=files_per_batch, state_partitions=partitions).awaitTermination()
         return self.read()
 
-    def _copy_to_inbox(self, data_root: DataRoot, log: str, lots: int) -> int:
-        """Deal each partition of a log over ``lots`` files, which needs no shuffle, and count the files."""
+    def _copy_to_inbox(self, data_root: DataRoot, log: str, batches: int) -> _Copy:
+        """Copy a log in its stored order, in files small enough to give every batch some."""
+        rows = read_log(self.spark, data_root, log).select(*self.inputs[log])
+        row_count = rows.count()
         target = self.inbox / log / "backfill"
         if not target.exists():
-            rows = read_log(self.spark, data_root, log).select(*self.inputs[log])
             draft = Location(self.spark, self.path) / f"draft-{uuid4().hex}"
-            rows.withColumn("lot", F.monotonically_increasing_id() % lots).write.parquet(draft.path, partitionBy="lot")
-            if not draft.count("lot=*"):
-                # An empty log still has to start a batch, or the table would never be created.
-                rows.write.parquet((draft / "lot=0").path)
+            rows_per_file = ceil(row_count / (batches * _MIN_FILES_PER_BATCH))
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
             draft.move_to(target)
-        return target.count("lot=*/part-*")
+        return _Copy(row_count, target.count("part-*"))
 
     def _stream(self, log: str, files_per_batch: int | None) -> DataFrame:
         folder = self.inbox / log

@@ -35,6 +35,13 @@ def test_only_keys_that_outweigh_their_share_are_hot(spark):
     assert KeyGroups.measure([], rows).hot
 
 
+def test_a_hot_key_can_fall_apart_into_ordinary_groups(splitting_spark):
+    rows = skewed(splitting_spark, F.col("id"))
+    groups = KeyGroups.measure(["key"], rows)
+    assert groups.within("time").hot and not groups.refined(["time"], rows).hot
+    assert groups.refined(["time"], rows).columns == ["key", "time"]
+
+
 def test_small_tables_have_no_hot_keys(spark):
     assert not KeyGroups.measure(["key"], skewed(spark, F.col("id"))).hot
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.clock import from_trace_start, is_dated
 from tracemill.functions.columns import is_type
-from tracemill.operators.groups import KeyGroups
+from tracemill.operators.groups import KeyGroups, key_by_key
 from tracemill.operators.running import Running, following, latest, overall, previous
 from tracemill.schema import ADD, MACHINE, REMOVE
 
@@ -73,6 +73,7 @@ def service_spans(machine_events: DataFrame) -> DataFrame:
     return state_spans(KeyGroups.measure(MACHINE, sized), sized, "cpus").where(F.col("state") != RETIRED)
 
 
+@key_by_key
 def outages(machines: KeyGroups, machine_events: DataFrame) -> DataFrame:
     """From each REMOVE that takes a machine down to the next ADD; ``end_us`` is null if none follows."""
     order = ["time_us", "event_type"]

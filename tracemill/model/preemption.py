@@ -1,65 +1,74 @@
-"""Which task took an evicted task's place. The log does not say, so it is inferred from placements."""
+"""Which task took an evicted task's place. The log does not say, so it is inferred from placements.
+
+Pairing each eviction with all nearby placements would be quadratic on a busy machine. Instead each
+placement is queued once per lower priority that was evicted shortly before it, and each eviction looks
+only at the head of its own priority's queue.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import is_dated, period_no
+from tracemill.functions.columns import is_type
 from tracemill.model.tasks import on_machines
-from tracemill.operators.asof import asof_join
-from tracemill.operators.groups import KeyGroups
+from tracemill.operators.groups import KeyGroups, key_by_key
 from tracemill.operators.running import latest, previous
 from tracemill.schema import EVICT, MACHINE, SCHEDULE, SECOND, TASK
 
 MAX_LAG = 5 * SECOND
 
+_PLACEMENT = ("time_us", "by_job_id", "by_task_index", "by_priority")
+
 
 def preemptions(task_events: DataFrame) -> DataFrame:
     """Match evictions with the earliest placement of another, higher-priority task on their machine.
 
     The placement must come at most ``MAX_LAG`` later; ties go to the lowest task. The ``by_`` columns
     describe it, and evictions without one are left out.
-
-    Evictions are never paired with all nearby placements, which would be quadratic on a busy machine.
-    Each placement is instead queued once per lower priority evicted shortly before it, and each
-    eviction looks at the head of its own priority's queue.
     """
-    machines = KeyGroups.measure(MACHINE, on_machines(task_events, SCHEDULE, EVICT))
-    evictions = _events(machines, task_events, EVICT)
-    placements = _events(machines, task_events, SCHEDULE).withColumnsRenamed(
-        {"job_id": "by_job_id", "task_index": "by_task_index", "priority": "by_priority"}
-    )
+    events = on_machines(task_events, SCHEDULE, EVICT).where(is_dated())
+    return _match(KeyGroups.measure(MACHINE, events), events)
 
-    period = period_no("time_us", MAX_LAG)
-    vacancies = evictions.select("machine_id", "priority", F.explode(F.array(period, period + 1)).alias("period"))
-    queued = machines.within("period").join(placements.withColumn("period", period), vacancies.distinct())
-    queued = queued.where(F.col("by_priority") > F.col("priority")).drop("period")
-
-    queues = machines.within("priority")
-    lowest_task = F.struct(-F.col("by_job_id"), -F.col("by_task_index"))
-    matched = asof_join(queues, evictions, _with_runner_up(queues, queued), "head", forward=True, prefer=lowest_task)
 
-    is_itself = (F.col("head.by_job_id") == F.col("job_id")) & (F.col("head.by_task_index") == F.col("task_index"))
+@key_by_key
+def _match(machines: KeyGroups, task_events: DataFrame) -> DataFrame:
+    evictions = _distinct_events(machines, task_events, EVICT)
+    queued = _queue_placements(machines, _distinct_events(machines, task_events, SCHEDULE), evictions)
 
-    def chosen(column: str) -> Column:
-        return F.when(is_itself, F.col(f"head.runner_up.{column}")).otherwise(F.col(f"head.{column}"))
-
-    pairs = matched.select(
-        *evictions.columns,
-        *(chosen(column).alias(column) for column in ("by_job_id", "by_task_index", "by_priority")),
-        (chosen("time_us") - F.col("time_us")).alias("lag_us"),
+    # Going back in time, the last placement seen is the head of the queue. In case that is the evicted
+    # task itself, the runner-up is kept too: the placement at which the task last changed.
+    queues = machines.within("priority")
+    is_eviction = F.col("by_job_id").isNull()
+    backwards = [-F.col("time_us"), is_eviction, -F.col("by_job_id"), -F.col("by_task_index")]
+    queued = queues.scan(queued, backwards, behind=previous(*_PLACEMENT))
+    matched = queues.scan(
+        evictions.unionByName(queued, allowMissingColumns=True),
+        backwards,
+        head=latest(F.when(~is_eviction, F.struct(*_PLACEMENT))),
+        runner_up=latest(F.when(~_places("behind", "by_job_id", "by_task_index"), F.col("behind"))),
+    )
+    chosen = F.when(_places("head", *TASK), F.col("runner_up")).otherwise(F.col("head"))
+    lag = chosen["time_us"] - F.col("time_us")
+    return matched.where(is_eviction & (lag <= MAX_LAG)).select(
+        *evictions.columns, *(chosen[column].alias(column) for column in _PLACEMENT[1:]), lag.alias("lag_us")
     )
-    return pairs.where(F.col("lag_us") <= MAX_LAG)
 
 
-def _events(machines: KeyGroups, task_events: DataFrame, event_type: int) -> DataFrame:
+def _distinct_events(machines: KeyGroups, task_events: DataFrame, event_type: int) -> DataFrame:
     identity = [*TASK, "time_us", "machine_id"]
-    rows = on_machines(task_events, event_type).where(is_dated()).select(*identity, "priority")
+    rows = task_events.where(is_type(event_type)).select(*identity, "priority")
     return machines.colocate(rows).groupBy(*identity).agg(F.max("priority").alias("priority"))
 
 
-def _with_runner_up(queues: KeyGroups, queued: DataFrame) -> DataFrame:
-    """Add the first later placement of another task, for when the head is the evicted task itself."""
-    backwards = [-F.col("time_us"), -F.col("by_job_id"), -F.col("by_task_index")]
-    linked = queues.scan(queued, backwards, behind=previous("time_us", "by_job_id", "by_task_index", "by_priority"))
-    other_task = F.struct("behind.by_job_id", "behind.by_task_index") != F.struct("by_job_id", "by_task_index")
-    return queues.scan(linked, backwards, runner_up=latest(F.when(other_task, F.col("behind")))).drop("behind")
+def _queue_placements(machines: KeyGroups, placements: DataFrame, evictions: DataFrame) -> DataFrame:
+    """Each placement once per lower ``priority`` that its machine evicted in the same or the previous period."""
+    period = period_no("time_us", MAX_LAG)
+    vacancies = evictions.select("machine_id", "priority", F.explode(F.array(period, period + 1)).alias("period"))
+    offers = placements.withColumnsRenamed({column: f"by_{column}" for column in (*TASK, "priority")})
+    queued = machines.within("period").join(offers.withColumn("period", period), vacancies.distinct())
+    return queued.where(F.col("by_priority") > F.col("priority")).drop("period")
+
+
+def _places(placement: str, job: str, task_index: str) -> Column:
+    """Whether the placement in the struct ``placement`` is of the given task."""
+    return (F.col(f"{placement}.by_job_id") == F.col(job)) & (F.col(f"{placement}.by_task_index") == F.col(task_index))

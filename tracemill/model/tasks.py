@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.clock import is_dated
 from tracemill.functions.columns import is_type
-from tracemill.operators.groups import KeyGroups
+from tracemill.operators.groups import KeyGroups, key_by_key
 from tracemill.operators.running import following, running_count
 from tracemill.schema import EVICT, FAIL, LOST, SCHEDULE, TASK
 
@@ -47,6 +47,7 @@ def task_history(
     return rows.groupBy(*TASK, *order).agg(*(F.max(column).alias(column) for column in greatest))
 
 
+@key_by_key
 def attempts(
     tasks: KeyGroups, task_events: DataFrame, order: Sequence[str] = BY_TIME_AND_MACHINE, greatest: Sequence[str] = ()
 ) -> DataFrame:

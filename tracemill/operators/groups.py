@@ -6,11 +6,11 @@ window or join, at the cost of a single shuffle; hot keys are cut or salted. Res
 either way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from math import ceil
+from functools import wraps
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.operators.running import Running
@@ -23,19 +23,19 @@ HOT_KEY_ROWS = "spark.tracemill.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 250_000
 _HOT_KEY_PARTITIONS = 2
 _SAMPLES_PER_HOT_KEY = 200
-_PARTS_PER_HOT_KEY = 8
+_SLICES_PER_HOT_KEY = 4
 _STORED_ROW_BYTES = 32
 _MAX_SALTS = 1024
 
 
 @dataclass(frozen=True)
 class KeyGroups:
-    """The groups that ``keys`` form, the hashes of the ``hot`` ones, and into how many ``parts`` to split those."""
+    """The groups that ``keys`` form, with the hashes of the ``hot`` ones."""
 
     keys: tuple[str, ...]
     hot: frozenset[int]
-    parts: int
     subkeys: tuple[str, ...] = ()
+    only_hot_rows: bool = False
 
     @classmethod
     def measure(cls, keys: Sequence[str], *tables: DataFrame) -> "KeyGroups":
@@ -45,12 +45,10 @@ class KeyGroups:
         shuffle partitions. No keys at all means that everything is one group.
         """
         spark = tables[0].sparkSession
-        min_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        min_rows = _hot_key_rows(spark)
         large = [table for table in tables if _estimated_bytes(table) > min_rows * _STORED_ROW_BYTES]
         found = run_together(spark, lambda table: _hot_keys(table, keys, min_rows), large)
-        hot_rows = sum(rows for sizes in found for rows in sizes.values())
-        parts = min(ceil(_PARTS_PER_HOT_KEY * hot_rows / min_rows), shuffle_partitions(spark))
-        return cls(tuple(keys), frozenset().union(*found), parts)
+        return cls(tuple(keys), frozenset().union(*found))
 
     @property
     def columns(self) -> list[str]:
@@ -60,6 +58,10 @@ class KeyGroups:
         """The finer groups that further columns form inside these."""
         return replace(self, subkeys=self.subkeys + subkeys)
 
+    def refined(self, subkeys: Sequence[str], *tables: DataFrame) -> "KeyGroups":
+        """Like ``within``, but hot keys are measured again, since they may fall apart into ordinary groups."""
+        return self.measure([*self.columns, *subkeys], *tables) if self.hot else self.within(*subkeys)
+
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle by key once, for all the groupings and windows that follow, if no key is hot.
 
@@ -75,8 +77,9 @@ class KeyGroups:
         """
         if not self.hot:
             return scan_whole(rows, self.columns, order, columns)
-        sliced = scan_in_slices(rows.where(self._is_hot()), self.columns, order, columns, self.parts)
-        return scan_whole(rows.where(~self._is_hot()), self.columns, order, columns).unionByName(sliced)
+        slice_rows = max(_hot_key_rows(rows.sparkSession) // _SLICES_PER_HOT_KEY, 1)
+        sliced = scan_in_slices(rows.where(self.is_hot()), self.columns, order, columns, slice_rows)
+        return scan_whole(rows.where(~self.is_hot()), self.columns, order, columns).unionByName(sliced)
 
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of each key to all its rows."""
@@ -84,11 +87,11 @@ class KeyGroups:
         if not self.hot:
             return rows.withColumns(windowed)
         rows = materialise(rows)
-        hot_rows = rows.where(self._is_hot())
+        hot_rows = rows.where(self.is_hot())
         totals = hot_rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
         # The totals have one row per hot key, and those are fewer than the shuffle partitions.
         totalled = hot_rows.drop(*aggregates).join(F.broadcast(totals), list(self.keys))
-        return rows.where(~self._is_hot()).withColumns(windowed).unionByName(totalled)
+        return rows.where(~self.is_hot()).withColumns(windowed).unionByName(totalled)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the group columns; ``how`` is an inner or any left join.
@@ -99,31 +102,56 @@ class KeyGroups:
         """
         if not self.hot:
             return rows.join(lookup, self.columns, how)
-        salts = F.when(self._is_hot(), min(self.parts, _MAX_SALTS)).otherwise(1)
+        salts = F.when(self.is_hot(), min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)).otherwise(1)
         # A retried task must deal its rows as before, and a recomputed double may differ in its last bit.
         content = [name for name, kind in rows.dtypes if "double" not in kind]
         dealt = rows.withColumn("_salt", F.pmod(_hash(content), salts).cast("int"))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(repeated, [*self.columns, "_salt"], how).drop("_salt")
 
-    def _is_hot(self) -> Column:
-        return _hash(self.keys).isin(*self.hot)
+    def is_hot(self) -> Column:
+        return F.lit(True) if self.only_hot_rows else _hash(self.keys).isin(*self.hot)
+
+
+def key_by_key(transformation: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a function of ``(groups, frames...)`` whose result for a key depends on that key's rows alone.
+
+    If there are hot keys it runs once for them and once for the rest. Through all its steps the
+    ordinary keys then keep the plan that they would have had without any hot key.
+    """
+
+    @wraps(transformation)
+    def run(groups: KeyGroups, *arguments, **options) -> DataFrame:
+        def on_rows(chosen: Column, part: KeyGroups) -> DataFrame:
+            limited = (value.where(chosen) if isinstance(value, DataFrame) else value for value in arguments)
+            return transformation(part, *limited, **options)
+
+        if not groups.hot or groups.only_hot_rows:
+            return transformation(groups, *arguments, **options)
+        ordinary = on_rows(~groups.is_hot(), replace(groups, hot=frozenset()))
+        return ordinary.unionByName(on_rows(groups.is_hot(), replace(groups, only_hot_rows=True)))
+
+    return run
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
 def _hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *columns)
 
 
-def _hot_keys(table: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int, float]:
-    """The estimated rows per hot key's hash. There are fewer than shuffle partitions, whatever the table's size."""
+def _hot_keys(table: DataFrame, keys: Sequence[str], min_rows: int) -> set[int]:
+    """The hashes of the hot keys. There are fewer than shuffle partitions, whatever the table's size."""
     partitions = shuffle_partitions(table.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
     keyed = table.select(*keys).dropna() if keys else table.select()
-    sizes = keyed.sample(fraction, seed=0).rollup(_hash(keys).alias("key")).count()
+    sizes = keyed.sample(fraction=fraction, seed=1).rollup(_hash(keys).alias("key")).count()
     largest = sizes.where(F.col("count") > min_rows * fraction).orderBy(F.desc("count")).take(partitions + 1)
-    rows = {key: count / fraction for key, count in largest}
-    total = rows.pop(None, 0)
-    return {key: count for key, count in rows.items() if count * partitions >= _HOT_KEY_PARTITIONS * total}
+    sampled = dict(largest)
+    total = sampled.pop(None, 0)
+    return {key for key, count in sampled.items() if count * partitions >= _HOT_KEY_PARTITIONS * total}
 
 
 def _estimated_bytes(table: DataFrame) -> int:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import length_us, period_no
-from tracemill.operators.groups import KeyGroups
+from tracemill.operators.groups import KeyGroups, key_by_key
 from tracemill.operators.running import greatest_before, latest, running_count, running_sum, upcoming
 
 # The cells of a grid are 2**n microseconds long, for every fourth n from 24 (17 seconds) to 60.
@@ -29,6 +29,7 @@ def signed_ends(intervals: DataFrame) -> DataFrame:
     return signed.withColumn("time_us", F.when(F.col("sign") > 0, F.col("start_us")).otherwise(F.col("end_us")))
 
 
+@key_by_key
 def covered_periods(groups: KeyGroups, intervals: DataFrame) -> DataFrame:
     """The longest periods that each group's non-empty intervals cover without a gap.
 
@@ -42,6 +43,7 @@ def covered_periods(groups: KeyGroups, intervals: DataFrame) -> DataFrame:
     return periods.select(*groups.columns, F.col("time_us").alias("start_us"), "end_us")
 
 
+@key_by_key
 def merge_intervals(groups: KeyGroups, intervals: DataFrame, *aggregates: Column, max_gap: int = 0) -> DataFrame:
     """One row per stretch of intervals that overlap, touch or lie within ``max_gap``, with their aggregates."""
     order = ["start_us", "end_us"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tracemill.operators.running import Running
 from tracemill.scratch import materialise
+from tracemill.session import shuffle_partitions
 
 
 def scan_whole(
@@ -23,13 +24,20 @@ def scan_whole(
 
 
 def scan_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running], slices: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running], slice_rows: int
 ) -> DataFrame:
-    """Add the same columns as ``scan_whole``, with long histories spread over ``slices`` tasks."""
-    # Equal rows are told apart by the partition they come from, so even a mass of copies is cut.
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(slices, *keys, *order, "_source")
+    """Add the same columns as ``scan_whole``, in slices of about ``slice_rows`` rows or one per shuffle partition."""
+    stored = materialise(rows)
+    slices = min(stored.count() // slice_rows, shuffle_partitions(rows.sparkSession))
+    if slices < 2:
+        # A key that is hot in its log is often small by now, once its rows have been aggregated.
+        return scan_whole(stored, keys, order, columns)
+
+    # Equal rows are told apart by their place in the stored files, so even a mass of copies is cut.
+    numbered = stored.withColumn("_row", F.monotonically_increasing_id())
+    ranged = numbered.repartitionByRange(slices, *keys, *order, "_row")
     # The cuts are sampled. Writing the table fixes them for both readers below and for task retries.
-    sliced = materialise(ranged.withColumn("_slice", F.spark_partition_id()).drop("_source"))
+    sliced = materialise(ranged.withColumn("_slice", F.spark_partition_id()).drop("_row"))
 
     piece = ["_slice", *keys]
     apart = sliced.repartitionById(slices, "_slice")

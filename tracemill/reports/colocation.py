@@ -23,10 +23,11 @@ def anti_affinity_violations(spark: SparkSession, data_root: DataRoot) -> DataFr
     usage = read_log(spark, data_root, "task_usage")
     measured = usage.where(has_length()).select(*TASK, "machine_id", "start_us", "end_us")
     restricting_jobs = materialise(events.select("job_id").distinct())
-    watched = KeyGroups.measure(JOB, usage).join(measured, restricting_jobs, "left_semi")
+    jobs = KeyGroups.measure(JOB, usage)
+    watched = jobs.join(measured, restricting_jobs, "left_semi")
 
-    tasks = KeyGroups.measure(TASK, usage)
-    stays = materialise(tasks.join(covered_periods(tasks.within("machine_id"), watched), restricted, "left"))
+    tasks = jobs.refined(["task_index"], usage)
+    stays = materialise(tasks.join(covered_periods(tasks.refined(MACHINE, usage), watched), restricted, "left"))
     places = KeyGroups.measure([*JOB, *MACHINE], stays)
     strict, lenient = stays.where("restricted"), stays.where(F.col("restricted").isNull())
     overlaps = starts_inside(places, strict, stays).unionByName(starts_inside(places, lenient, strict))
@@ -47,7 +48,7 @@ def job_colocation_pairs(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """
     usage = read_log(spark, data_root, "task_usage")
     jobs = KeyGroups.measure(JOB, usage)
-    stays = covered_periods(jobs.within("machine_id"), usage.where(has_finite_length()))
+    stays = covered_periods(jobs.refined(MACHINE, usage), usage.where(has_finite_length()))
     # Capping each stay at the threshold decides the same and keeps the sum from overflowing.
     totalled = jobs.totals(stays, present_us=F.sum(F.least(length_us(), F.lit(MIN_SHARED_TIME)).cast("double")))
     lasting = materialise(totalled.where(F.col("present_us") >= MIN_SHARED_TIME).drop("present_us"))

@@ -11,7 +11,7 @@ from tracemill.model.preemption import preemptions
 from tracemill.model.tasks import BY_TIME, attempts, distinct_on_machines, end_open_attempts, on_machines
 from tracemill.operators.asof import asof_join
 from tracemill.operators.curves import levels_at
-from tracemill.operators.groups import KeyGroups
+from tracemill.operators.groups import KeyGroups, key_by_key
 from tracemill.operators.intervals import covered_periods
 from tracemill.schema import CPU, EVICT, FIVE_MINUTES, HOUR, MACHINE, MEMORY, MINUTE, TASK, TRACE_START
 from tracemill.scratch import materialise
@@ -56,21 +56,21 @@ def load_at_eviction(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     The load sums the measurements that cover the instant, and is 0 without any. The capacity is the last
     one that the machine had reported by then, null if there is none.
     """
-    task_events = read_log(spark, data_root, "task_events")
+    evictions = on_machines(read_log(spark, data_root, "task_events"), EVICT)
     usage = read_log(spark, data_root, "task_usage")
     sizes = read_log(spark, data_root, "machine_events").where(F.col("cpus").isNotNull())
-    machines = KeyGroups.measure(MACHINE, usage, on_machines(task_events, EVICT), sizes)
+    machines = KeyGroups.measure(MACHINE, usage, evictions, sizes)
 
     # A task that is measured twice adds its load twice, but it is only one running task.
-    measured = _measured_near(machines, usage, on_machines(task_events, EVICT))
-    stays = covered_periods(machines.within(*TASK), measured).withColumn("running_tasks", F.lit(1))
-    loaded = levels_at(
-        machines,
-        distinct_on_machines(task_events, EVICT),
-        measured.unionByName(stays, allowMissingColumns=True),
-        ["running_tasks", "cpu_load", "memory_load"],
-    )
+    measured = _measured_near(machines, usage, evictions)
+    stays = covered_periods(machines.refined(TASK, measured), measured).withColumn("running_tasks", F.lit(1))
+    intervals = measured.unionByName(stays, allowMissingColumns=True)
+    return _with_load_and_size(machines, distinct_on_machines(evictions, EVICT), intervals, sizes)
+
 
+@key_by_key
+def _with_load_and_size(machines: KeyGroups, events: DataFrame, intervals: DataFrame, sizes: DataFrame) -> DataFrame:
+    loaded = levels_at(machines, events, intervals, ["running_tasks", "cpu_load", "memory_load"])
     reports = sizes.select("machine_id", "time_us", "event_type", "cpus")
     sized = asof_join(machines, loaded, reports, "size", prefer=F.struct("event_type", "cpus"))
     return sized.select(*loaded.columns, "size.cpus", F.try_divide("cpu_load", "size.cpus").alias("cpu_utilisation"))

@@ -87,7 +87,7 @@ def usage_outside_attempts(spark: SparkSession, data_root: DataRoot) -> DataFram
     interval = [*TASK, "machine_id", "start_us", "end_us"]
     runs = attempts(tasks, events).withColumn("end_us", F.coalesce("end_us", F.lit(AFTER_TRACE)))
     matched = asof_join(
-        tasks.within("machine_id"),
+        tasks.refined(MACHINE, events, usage),
         usage.where(has_length()).select(*interval),
         runs.where(has_length() & F.col("machine_id").isNotNull()).select(*interval),
         "run",

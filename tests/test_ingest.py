@@ -128,6 +128,18 @@ def test_loading_can_be_limited_and_repeated_and_quarantines_bad_lines(spark, tm
     )
 
 
+def test_shards_that_were_unzipped_load_too(spark, tmp_path):
+    (tmp_path / LOG).mkdir()
+    (tmp_path / shard_path(LOG, 0).removesuffix(".gz")).write_text(f"{event(1)}\n{event(2)}")
+    load_warehouse(spark, str(tmp_path), str(tmp_path / "warehouse"), logs=[LOG])
+    assert machines(spark, tmp_path / "warehouse") == [1, 2]
+
+
+def test_loading_from_a_folder_without_shards_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="matches the catalog"):
+        load_warehouse(spark, str(tmp_path))
+
+
 def test_validation_stores_the_text_of_bad_lines(spark, tmp_path):
     trace = write_trace(tmp_path, shard_lines=delivered(shard_path(LOG, 0), 1, [event(1), "soon,1,,,,"]))
     validate_shard_lines(spark, trace, str(tmp_path / "quarantine"))

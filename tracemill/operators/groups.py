@@ -3,7 +3,10 @@
 Spark gives all rows of a window key to one task, and its skew handling does not reach windows or
 joins against an aggregate. ``KeyGroups`` looks for such hot keys first. Ordinary keys get the plain
 window or join, at the cost of a single shuffle; hot keys are cut or salted. Results are the same
-either way.
+either way::
+
+    tasks = KeyGroups.measure(["job_id", "task_index"], events)
+    numbered = tasks.scan(events, ["time_us"], seq=running_count(), before=previous("time_us"))
 """
 
 from collections.abc import Callable, Sequence
@@ -24,8 +27,9 @@ _DEFAULT_HOT_KEY_ROWS = 250_000
 _HOT_KEY_PARTITIONS = 2
 _SAMPLES_PER_HOT_KEY = 200
 _SLICES_PER_HOT_KEY = 4
-_STORED_ROW_BYTES = 32
 _MAX_SALTS = 1024
+# A table of less than this per hot-key row, 8 MB by default, is work for one task and is not sampled.
+_STORED_ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -82,7 +86,7 @@ class KeyGroups:
         return scan_whole(rows.where(~self.is_hot()), self.columns, order, columns).unionByName(sliced)
 
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add aggregates of each key to all its rows."""
+        """Add aggregates of each key, across any subkeys, to all its rows."""
         windowed = {name: value.over(Window.partitionBy(*self.keys)) for name, value in aggregates.items()}
         if not self.hot:
             return rows.withColumns(windowed)

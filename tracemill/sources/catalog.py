@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.schema import LOGS, MANDATORY
+from tracemill.sources.files import Location
 from tracemill.sources.logs import DataRoot, has_log, read_log
 
 # The catalog's field formats and the Spark types that hold them.
@@ -70,10 +71,10 @@ class Catalog:
 
     @classmethod
     def read(cls, spark: SparkSession, data_root: DataRoot) -> "Catalog":
-        """The table field_catalog under the data root, or the standard layouts if it has none."""
-        if not has_log(spark, data_root, "field_catalog"):
-            return STANDARD_CATALOG
-        return cls.from_table(read_log(spark, data_root, "field_catalog"))
+        """The table field_catalog under the data root, else the standard layouts for the shards that lie there."""
+        if has_log(spark, data_root, "field_catalog"):
+            return cls.from_table(read_log(spark, data_root, "field_catalog"))
+        return UNZIPPED_CATALOG if _is_unzipped(spark, data_root) else STANDARD_CATALOG
 
     def layout(self, log: str) -> Layout:
         if log not in self.layouts:
@@ -85,13 +86,21 @@ class Catalog:
         return F.coalesce(*(F.when(layout.matches(file_path), log) for log, layout in self.layouts.items()))
 
 
-def _standard_layout(log: str) -> Layout:
+def _is_unzipped(spark: SparkSession, data_root: DataRoot) -> bool:
+    if not isinstance(data_root, str):
+        return False
+    root = Location(spark, data_root)
+    return root.count("*/part-*.csv") > 0 and root.count("*/part-*.csv.gz") == 0
+
+
+def _standard_layout(log: str, suffix: str) -> Layout:
     formats = {kind: name for name, kind in SPARK_TYPES.items()}
     fields = (Field(name, formats[kind], name in MANDATORY[log]) for name, kind in LOGS[log].items())
-    return Layout(f"{log}/part-?????-of-?????.csv.gz", tuple(fields))
+    return Layout(f"{log}/part-?????-of-?????{suffix}", tuple(fields))
 
 
-STANDARD_CATALOG = Catalog(map(_standard_layout, LOGS))
+STANDARD_CATALOG = Catalog(_standard_layout(log, ".csv.gz") for log in LOGS)
+UNZIPPED_CATALOG = Catalog(_standard_layout(log, ".csv") for log in LOGS)
 
 
 def shard_no(file_path: Column | str) -> Column:

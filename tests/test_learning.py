@@ -143,7 +143,7 @@ def test_held_out_outcomes_change_no_prediction(spark, odd_trace, tmp_path, mode
     assert [row[-1] for row in before] == pytest.approx([row[-1] for row in after], rel=1e-9)
 
 
-def test_planted_anomalies_are_flagged_with_their_cause(spark, tmp_path):
+def test_planted_anomalies_are_flagged_with_their_cause_and_do_not_hide_each_other(spark, tmp_path):
     draw = random.Random(0)
 
     def hour(machine, number, slowdown=1):
@@ -157,11 +157,12 @@ def test_planted_anomalies_are_flagged_with_their_cause(spark, tmp_path):
     trace = write_trace(
         tmp_path,
         machine_events=[machine_event(0, machine, ADD, memory=1.0) for machine in range(50)],
-        task_usage=[*normal, hour(7, 9, slowdown=4)],
+        task_usage=[*normal, hour(7, 9, slowdown=2), hour(8, 9, slowdown=1e6)],
         task_events=[task_event(7200 + task, 1, task, FAIL, 11) for task in range(20)],
     )
     flagged = learn_machine_anomalies(spark, trace).where("is_anomaly").select("machine_id", "hour_no", "main_signal")
-    assert sorted(flagged.collect()) == [(7, 9, "cycles_per_instruction"), (11, 2, "failures")]
+    slowed = [(machine, 9, "cycles_per_instruction") for machine in (7, 8)]
+    assert sorted(flagged.collect()) == [*slowed, (11, 2, "failures")]
 
 
 @pytest.mark.parametrize("trace", ["small_trace", "odd_trace", "held_out_trace", "empty_trace"])

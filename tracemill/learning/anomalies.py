@@ -1,6 +1,6 @@
 """Finding the hours in which a machine behaved unlike the rest of the fleet."""
 
-from itertools import combinations_with_replacement
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +16,15 @@ from tracemill.schema import CPU, EVICT, FAIL, HOUR, MEMORY, TASK, TRACE_START
 from tracemill.scratch import materialise
 from tracemill.sources.logs import DataRoot, read_log
 
-# Each signal with the transformation that makes its distribution roughly symmetric.
+# Each signal with the transformation that makes its distribution roughly symmetric, and the least
+# deviation to assume on that scale. The root of a count of chance events deviates by about a half.
 _SIGNALS = {
-    "cpu_utilisation": F.sqrt,
-    "memory_utilisation": F.sqrt,
-    "cycles_per_instruction": F.log,
-    "memory_accesses_per_instruction": F.log,
-    "failures": F.sqrt,
-    "evictions": F.sqrt,
+    "cpu_utilisation": (F.sqrt, 0.01),
+    "memory_utilisation": (F.sqrt, 0.01),
+    "cycles_per_instruction": (F.log, 0.01),
+    "memory_accesses_per_instruction": (F.log, 0.01),
+    "failures": (F.sqrt, 0.5),
+    "evictions": (F.sqrt, 0.5),
 }
 # The 99.9th percentile of the chi-squared distribution with six degrees of freedom, one per signal.
 ANOMALY_SCORE = 22.458
@@ -38,19 +39,12 @@ def learn_machine_anomalies(spark: SparkSession, data_root: DataRoot) -> DataFra
     ``score`` is the squared Mahalanobis distance from it, so unusual combinations stand out as well as
     extremes; a missing signal counts as average. ``main_signal`` is the one furthest from its mean.
     """
-    hours = materialise(
-        machine_hours(*(read_log(spark, data_root, log) for log in ("machine_events", "task_events", "task_usage")))
-    )
-    signals = [transform(F.col(name)) for name, transform in _SIGNALS.items()]
-    moments = hours.agg(*(F.struct(F.avg(signal), F.stddev_pop(signal)) for signal in signals)).first()
-    standardised = [
-        F.coalesce((signal - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
-        for signal, (mean, deviation) in zip(signals, moments)
-    ]
-    scored = hours.withColumn("z", F.array(standardised))
-    scored = scored.withColumn("score", _squared_distance(_correlations(scored)))
+    logs = (read_log(spark, data_root, log) for log in ("machine_events", "task_events", "task_usage"))
+    hours = materialise(machine_hours(*logs))
+    # Gross outliers widen the first fit and hide lesser ones, so the second goes without them.
+    plausible = materialise(_scored(hours, normal=hours).drop("z")).where(F.col("score") <= ANOMALY_SCORE)
     departures = [F.struct(F.abs(F.col("z")[i]), F.lit(name).alias("name")) for i, name in enumerate(_SIGNALS)]
-    return scored.select(
+    return _scored(hours, normal=plausible).select(
         *hours.columns,
         "score",
         (F.col("score") > ANOMALY_SCORE).alias("is_anomaly"),
@@ -89,13 +83,25 @@ def machine_hours(machine_events: DataFrame, task_events: DataFrame, task_usage:
     )
 
 
+def _scored(hours: DataFrame, normal: DataFrame) -> DataFrame:
+    """Add the standardised signals ``z`` and the ``score``, both measured against the ``normal`` hours."""
+    signals = [transform(F.col(name)) for name, (transform, _) in _SIGNALS.items()]
+    moments = normal.agg(*(F.struct(F.avg(signal), F.stddev_pop(signal)) for signal in signals)).first()
+    standardised = [
+        F.coalesce((signal - F.lit(mean)) / max(deviation or 0.0, least), F.lit(0.0))
+        for signal, (mean, deviation), (_, least) in zip(signals, moments, _SIGNALS.values())
+    ]
+    correlations = _correlations(normal.select(F.array(standardised).alias("z")))
+    return hours.withColumn("z", F.array(standardised)).withColumn("score", _squared_distance(correlations))
+
+
 def _correlations(standardised: DataFrame) -> np.ndarray:
-    pairs = list(combinations_with_replacement(range(len(_SIGNALS)), 2))
+    pairs = list(combinations(range(len(_SIGNALS)), 2))
     products = standardised.selectExpr(*(f"avg(z[{i}] * z[{j}])" for i, j in pairs)).first()
-    matrix = np.zeros((len(_SIGNALS), len(_SIGNALS)))
+    matrix = np.eye(len(_SIGNALS))
     for (i, j), product in zip(pairs, products):
-        matrix[i, j] = matrix[j, i] = product or 0.0
-    return (1 - _SHRINKAGE) * matrix + _SHRINKAGE * np.eye(len(_SIGNALS))
+        matrix[i, j] = matrix[j, i] = (1 - _SHRINKAGE) * (product or 0.0)
+    return matrix
 
 
 def _squared_distance(correlations: np.ndarray) -> Column:

@@ -13,7 +13,9 @@ from tracemill.operators.running import following, previous, running_count
 from tracemill.schema import CPU, EVICT, FAIL, JOB, MACHINE, MEMORY, SCHEDULE, SUBMIT, TASK, TRACE_START
 from tracemill.sources.logs import DataRoot, read_log
 
+# Runs without a machine share this id, so that they can be found and split like any hot key.
 _UNKNOWN_MACHINE = -1
+_PLACEMENT_FIELDS = ("machine_id", "priority", "scheduling_class", "user_hash", CPU.request, MEMORY.request)
 
 
 def learn_eviction_risk(spark: SparkSession, data_root: DataRoot) -> DataFrame:
@@ -22,18 +24,8 @@ def learn_eviction_risk(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     The inputs are the SCHEDULE's own fields, the task's earlier endings and the machine's size at the time.
     """
     log = read_log(spark, data_root, "task_events").where(starts_or_ends_run())
-    is_start = is_type(SCHEDULE)
-    placements = log.where(is_start).fillna({"machine_id": _UNKNOWN_MACHINE})
-    tasks = KeyGroups.measure(TASK, log)
-    fields = ["machine_id", "priority", "scheduling_class", "user_hash", CPU.request, MEMORY.request]
-    events = tasks.scan(
-        task_history(tasks, log, BY_TIME, fields),
-        BY_TIME,
-        before=previous("event_type"),
-        next=following("event_type"),
-        evictions=running_count(is_type(EVICT)),
-    )
-    runs = events.where(is_start & F.col("next").isNotNull()).fillna({"machine_id": _UNKNOWN_MACHINE})
+    placements = log.where(is_type(SCHEDULE)).fillna({"machine_id": _UNKNOWN_MACHINE})
+    runs = _ended_runs(log).fillna({"machine_id": _UNKNOWN_MACHINE})
 
     sizes = read_log(spark, data_root, "machine_events").where(F.col("cpus").isNotNull())
     machines = KeyGroups.measure(MACHINE, placements, sizes)
@@ -41,7 +33,7 @@ def learn_eviction_risk(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     sized = asof_join(machines, runs, reports, "size", strict=True, prefer=F.col("cpus"))
     examples = sized.select(
         *TASK,
-        *fields,
+        *_PLACEMENT_FIELDS,
         F.col("time_us").alias("start_us"),
         is_held_out_job().alias("held_out"),
         (F.col("next.event_type") == EVICT).cast("double").alias("label"),
@@ -58,6 +50,19 @@ def learn_eviction_risk(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     return scored.selectExpr(*TASK, "start_us", "held_out", "label = 1 AS evicted", "prediction AS risk")
 
 
+def _ended_runs(task_events: DataFrame) -> DataFrame:
+    """Each SCHEDULE that has a ``next`` event, with the one ``before`` it and the task's ``evictions`` so far."""
+    tasks = KeyGroups.measure(TASK, task_events)
+    events = tasks.scan(
+        task_history(tasks, task_events, BY_TIME, _PLACEMENT_FIELDS),
+        BY_TIME,
+        before=previous("event_type"),
+        next=following("event_type"),
+        evictions=running_count(is_type(EVICT)),
+    )
+    return events.where(is_type(SCHEDULE) & F.col("next").isNotNull())
+
+
 def learn_job_failure(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Learn which jobs will end in failure from the owner, program and class of their first submission."""
     fields = ["user_hash", "logical_job_name", "scheduling_class"]

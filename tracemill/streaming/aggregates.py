@@ -21,6 +21,8 @@ _SLIDES_PER_WINDOW = 3
 
 
 class AggregatedTable(LiveTable):
+    """One row per value of ``keys``, replaced whenever the stream updates that group."""
+
     keys: ClassVar[tuple[str, ...]]
 
     @property

@@ -16,6 +16,8 @@ LOOK_BACK = 10 * MINUTE
 
 
 class AppendedTable(LiveTable):
+    """The rows of a stream, as Parquet files in ``<path>/rows``."""
+
     @abstractmethod
     def rows(self, *streams: DataFrame) -> DataFrame:
         """The stream of rows to append."""

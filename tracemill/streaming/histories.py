@@ -28,6 +28,8 @@ MIN_BURST = 3
 
 
 class DerivedTable(LiveTable):
+    """Any number of result rows per value of ``keys``, all replaced when an event of that key arrives."""
+
     keys: ClassVar[tuple[str, ...]]
 
     @property

@@ -83,6 +83,20 @@ def test_a_backfill_stopped_between_batches_resumes_with_the_rest(spark, odd_tra
     assert_matches_sql(result, plain_sql(upserts.upsert_task_state), odd_trace)
 
 
+def test_a_running_table_picks_up_files_as_they_arrive(spark, tmp_path):
+    table = upserts.TaskStates(spark, str(tmp_path))
+    query = table.start(interval="50 milliseconds")
+    try:
+        for code in (SUBMIT, SCHEDULE):
+            draft = tmp_path / f"{code}.parquet"
+            write_table(draft, "task_events", [task_event(600 + code, 1, 0, code)])
+            draft.rename(tmp_path / "inbox" / "task_events" / draft.name)
+            query.processAllAvailable()
+            assert_rows(table.read().select("first_us", "event_type"), [(600 * SECOND, code)])
+    finally:
+        query.stop()
+
+
 def test_a_backfill_refuses_a_shared_inbox(spark, odd_trace, tmp_path):
     with pytest.raises(ValueError, match="own inbox"):
         aggregates.EventCounts(spark, inbox=str(tmp_path)).backfill(odd_trace)

@@ -32,16 +32,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(action=_run_job, job=job)
-        command.add_argument("data_root", help="the folder that holds the logs")
-        command.add_argument("--result-root", help="the folder in which to store the result as JSON")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
-        for option in _options(job):
-            if option.name != "result_root":
-                command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, **_parsing(option))
+        summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
+        _describe_job(commands.add_parser(name, help=summary), job)
 
     command = commands.add_parser("load_new", help="Load the shards of one log that have landed since the last time.")
     command.set_defaults(action=_load_new)
@@ -59,6 +51,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _describe_job(command: argparse.ArgumentParser, job: Job) -> None:
+    """Give a job's command its docstring as help, and an option for each of its further parameters."""
+    command.description = inspect.getdoc(job)
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.set_defaults(action=_run_job, job=job)
+    command.add_argument("data_root", help="the folder that holds the logs")
+    command.add_argument("--result-root", help="the folder in which to store the result as JSON")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
+    for option in _options(job):
+        if option.name != "result_root":
+            is_output = option.name.endswith(("_root", "_path"))
+            note = "where to write; by default a working folder that goes when the run ends" if is_output else None
+            flag = f"--{option.name.replace('_', '-')}"
+            command.add_argument(flag, default=option.default, help=note, **_parsing(option))
+
+
 def _options(job: Job) -> list[inspect.Parameter]:
     """The parameters after the session and the data root."""
     return list(inspect.signature(job).parameters.values())[2:]

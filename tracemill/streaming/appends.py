@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tracemill.functions.clock import is_dated, period_no
 from tracemill.model.tasks import on_machines
+from tracemill.operators.copies import fold_copies, unfold_copies
 from tracemill.schema import CPU, EVICT, LOGS, MEMORY, MINUTE, TASK
 from tracemill.sources.logs import DataRoot
 from tracemill.streaming.live import LiveTable
@@ -47,14 +48,17 @@ class UsageBeforeEviction(AppendedTable):
     }
 
     def rows(self, task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
+        evictions = fold_copies(on_machines(task_events, EVICT).where(is_dated()).drop("event_type"), "event_copies")
+        measurements = fold_copies(task_usage, "usage_copies")
+
         # With the period in the join key, a long run's state is spread out and a row meets only its neighbours.
         period = period_no("time_us", LOOK_BACK)
-        evictions = on_machines(task_events, EVICT).where(is_dated())
-        evictions = evictions.withColumn("period", F.explode(F.array(period - 1, period))).drop("event_type")
-        measurements = task_usage.withColumn("period", period_no("start_us", LOOK_BACK))
+        evictions = evictions.withColumn("period", F.explode(F.array(period - 1, period)))
+        measurements = measurements.withColumn("period", period_no("start_us", LOOK_BACK))
         pairs = evictions.join(measurements, [*TASK, "machine_id", "period"])
         in_reach = (F.col("time_us") - F.col("start_us")).between(0, LOOK_BACK)
-        return pairs.where(in_reach).drop("period").withColumnRenamed("time_us", "evict_us")
+        pairs = pairs.where(in_reach).drop("period").withColumnRenamed("time_us", "evict_us")
+        return unfold_copies(unfold_copies(pairs, "event_copies"), "usage_copies")
 
 
 def stream_dedup_task_events(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:

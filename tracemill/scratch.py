@@ -32,7 +32,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
         return f"{_own_folders[root].path}/{label}-{uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` to a working table and read them back, which cuts their lineage.
 
     Unlike with an RDD checkpoint, later reads prune columns and Spark knows their true size, so it
@@ -41,7 +41,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     _short_lived.get([]).append(Location(spark, path))
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tracemill.llm.batches import SPACE, Batches, Ragged, map_batches, scramble, text_slices
 from tracemill.llm.unigram import tokenize
 
-ORDERS = (1, 2, 3, 4, 6)
+ORDERS = (1, 2, 3, 4, 5)
 MAX_SLOT_BITS = 20
 MIXER_BYTES = 200_000
 

@@ -6,8 +6,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tracemill.schema import TABLES
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -22,10 +20,9 @@ _SPARK_TYPES = {
 def connect(data_root: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each Parquet table under the root."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_root, f"{table}.parquet")
+    for path in Path(data_root).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

@@ -2,8 +2,8 @@
 
 A turn becomes ``<|im_start|>role\\ncontent<|im_end|>\\n``. Its parts are flattened in order: text as it is, and an
 attachment as a placeholder such as ``<|image|>``, which a trainer later expands into that attachment's tokens. Every
-control string begins with ``<|``. In texts and roles that becomes ``<\\|`` and a backslash is doubled, so no content
-can forge a turn or a placeholder, and ``unescape`` restores it.
+control string begins with ``<|``. In texts and roles, each bar and each backslash gets a backslash before it, so no
+content can forge a turn or a placeholder, not even across two parts, and ``unescape`` restores it.
 """
 
 import re
@@ -82,7 +82,7 @@ def text_parts(text: Column) -> Column:
 
 
 def escape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
 
 
 def unescape(text: Column) -> Column:

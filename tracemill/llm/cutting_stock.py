@@ -65,7 +65,7 @@ def whole_cuts(
 ) -> list[Cut]:
     """Whole numbers of acceptable patterns that use up as much of ``demand`` as they can, and never more.
 
-    The relaxation is rounded down, then up where pieces remain, and solved again for the rest.
+    The relaxation is rounded down, then up with the pieces that remain, and solved again for the rest.
     """
     cuts, left = [], demand.copy()
     while left.any():
@@ -74,9 +74,10 @@ def whole_cuts(
         patterns[:, wanted], bins = solve_relaxation(sizes[wanted], left[wanted], capacity)
         whole, fraction = np.divmod(bins + _TOLERANCE, 1)
         rounded_up = [(patterns[i], 1) for i in np.argsort(-fraction, kind="stable") if fraction[i] > _OPTIMALITY_GAP]
-        for pattern, most in [*zip(patterns, whole), *rounded_up]:
-            taken = int(min(most, (left[pattern > 0] // pattern[pattern > 0]).min()))
-            if taken and is_acceptable(pattern):
+        for full_pattern, most in [*zip(patterns, whole), *rounded_up]:
+            pattern = np.minimum(full_pattern, left)
+            if most and pattern.any() and is_acceptable(pattern):
+                taken = int(min(most, (left[pattern > 0] // pattern[pattern > 0]).min()))
                 cuts.append(Cut(pattern, taken))
                 left -= taken * pattern
         if len(cuts) == found:

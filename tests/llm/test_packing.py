@@ -79,7 +79,7 @@ def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
 )
 def test_any_histogram_is_packed_tightly(spark, lengths, capacity, most_padding, cuts):
     table = pa.table({"doc_id": [7] * len(lengths), "n_tokens": lengths, "row": range(len(lengths))})
-    pieces = plan_pieces(spark.createDataFrame(table), capacity).collect()
+    pieces = plan_pieces(spark.createDataFrame(table), capacity, max_padding=0.001).collect()
     assert tiled(pieces, "row", "start") == dict(enumerate(lengths))
     assert padding(pieces, capacity) <= most_padding
     assert cuts in (None, len(pieces) - len(lengths))
@@ -97,7 +97,7 @@ def test_no_pattern_at_all_would_improve_the_relaxation(seed):
     dearest = (every @ np.linalg.solve(patterns, np.ones(4))).max()
     assert max(bins.sum() / dearest, demand @ sizes / 30) >= bins.sum() / (1 + 1e-4)
 
-    cuts = whole_cuts(sizes, demand, 30, lambda pattern: True)
+    cuts = whole_cuts(sizes, demand, 30)
     assert (sum(cut.pattern * cut.bins for cut in cuts) == demand).all()
     assert sum(cut.bins for cut in cuts) <= bins.sum() + len(sizes)
 

@@ -4,13 +4,13 @@ A *pattern* says how many pieces of each size go into one bin. The input is a hi
 depends on the bin's capacity and not on the number of pieces.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-_TOLERANCE = 1e-9
-_OPTIMALITY_GAP = 1e-5
+OPTIMALITY_GAP = 1e-5
+
+_TOLERANCE = 1e-7
 
 
 class Cut(NamedTuple):
@@ -20,22 +20,25 @@ class Cut(NamedTuple):
     bins: int
 
 
-def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The patterns, one per row, and their fractional bins, that meet ``demand`` with the fewest bins.
+def solve_relaxation(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = OPTIMALITY_GAP
+) -> tuple[np.ndarray, np.ndarray]:
+    """The patterns, one per row, and their fractional bins, that meet the ``demand`` of ascending ``sizes``.
 
     The revised simplex method holds one pattern per size. Its dual prices are the values of a knapsack, whose
-    solutions enter while they are worth more than one bin. It stops once no solution can be more than
-    ``_OPTIMALITY_GAP`` better, by the knapsack's bound or by the total size.
+    solutions enter while they are worth more than one bin. It stops once no solution can need fewer bins by more
+    than the share ``gap``, by the knapsack's bound or by the total size.
     """
-    patterns = np.diag(capacity // sizes)
-    inverse = np.diag(1 / patterns.diagonal())
     # A slight, uneven surplus keeps the method from cycling among equally good bases.
-    bins = inverse @ (demand + 1e-6 * np.random.default_rng(0).random(len(sizes)))
-    while bins.sum() * capacity > (1 + _OPTIMALITY_GAP) * (demand @ sizes):
+    perturbed = demand + 1e-5 * (1 + np.random.default_rng(0).random(len(sizes)))
+    patterns = _first_fit_basis(sizes, perturbed, capacity)
+    inverse = np.linalg.inv(patterns.T)
+    bins = np.maximum(inverse @ perturbed, 0)
+    while bins.sum() * capacity > (1 + gap) * (demand @ sizes):
         candidates = best_patterns(sizes, prices := inverse.sum(axis=0), capacity)
-        if (candidates @ prices).max() <= 1 + _OPTIMALITY_GAP:
+        if (candidates @ prices).max() <= 1 + gap:
             break
-        while (worth := candidates @ inverse.sum(axis=0)).max() > 1 + _OPTIMALITY_GAP:
+        while (worth := candidates @ inverse.sum(axis=0)).max() > 1 + gap:
             entering = candidates[worth.argmax()]
             direction = inverse @ entering
             falling = np.flatnonzero(direction > _TOLERANCE)
@@ -60,10 +63,8 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return counts[capacity - sizes] + np.eye(len(sizes))
 
 
-def whole_cuts(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int, is_acceptable: Callable[[np.ndarray], bool]
-) -> list[Cut]:
-    """Whole numbers of acceptable patterns that use up as much of ``demand`` as they can, and never more.
+def whole_cuts(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[Cut]:
+    """Whole numbers of patterns that meet ``demand`` exactly.
 
     The relaxation is rounded down, then up with the pieces that remain, and solved again for the rest.
     """
@@ -73,13 +74,25 @@ def whole_cuts(
         patterns = np.zeros((len(wanted), len(sizes)), np.int64)
         patterns[:, wanted], bins = solve_relaxation(sizes[wanted], left[wanted], capacity)
         whole, fraction = np.divmod(bins + _TOLERANCE, 1)
-        rounded_up = [(patterns[i], 1) for i in np.argsort(-fraction, kind="stable") if fraction[i] > _OPTIMALITY_GAP]
-        for full_pattern, most in [*zip(patterns, whole), *rounded_up]:
-            pattern = np.minimum(full_pattern, left)
-            if most and pattern.any() and is_acceptable(pattern):
-                taken = int(min(most, (left[pattern > 0] // pattern[pattern > 0]).min()))
+        by_fraction = np.argsort(-fraction, kind="stable")
+        for pattern, most in [*zip(patterns, whole), *zip(patterns[by_fraction], fraction[by_fraction].round())]:
+            if taken := int(min(most, (left[pattern > 0] // pattern[pattern > 0]).min())):
                 cuts.append(Cut(pattern, taken))
                 left -= taken * pattern
         if len(cuts) == found:
-            break
+            cuts.append(Cut(np.minimum(patterns[by_fraction[0]], left), 1))
+            left -= cuts[-1].pattern
     return cuts
+
+
+def _first_fit_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """A feasible start: from the largest size on, a pattern that uses it up and is filled with lesser sizes."""
+    patterns, left = np.diag(capacity // sizes), demand.copy()
+    for i in reversed(range(len(sizes))):
+        bins, room = left[i] / patterns[i, i], capacity % sizes[i]
+        for j in reversed(range(i)):
+            if sizes[j] <= room and left[j] >= bins > 0:
+                patterns[i, j] = min(room // sizes[j], left[j] // bins)
+                left[j] -= patterns[i, j] * bins
+                room -= patterns[i, j] * sizes[j]
+    return patterns

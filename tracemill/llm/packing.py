@@ -5,6 +5,8 @@ lengths goes to the linear program. Its rounded patterns come back as runs of ra
 from its own rank.
 """
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +21,7 @@ from tracemill.scratch import materialise
 
 SEQUENCE_TOKENS = 2048
 SIZE_CLASSES = 256
-MIN_FILL = 0.97
+MAX_PADDING = 0.005
 
 _SLICE_ROWS = 200
 _RUN = ("size", "first_rank", "end_rank", "first_sequence", "per_sequence")
@@ -51,18 +53,18 @@ def plan_pieces(
     lengths: DataFrame,
     sequence_tokens: int = SEQUENCE_TOKENS,
     size_classes: int = SIZE_CLASSES,
-    min_fill: float = MIN_FILL,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """Place documents given by ``doc_id``, ``n_tokens`` and a unique ``row``. Sequences are numbered from 0.
 
-    Tails are rounded up to one of ``size_classes`` sizes, which bounds the linear program. They stay whole in every
-    pattern that fills ``min_fill`` of a sequence. The others, left by rounding or by lengths that cannot be
-    combined, are laid end to end and cut at most once, so padding stays low for any histogram.
+    Tails are rounded up to one of ``size_classes`` sizes, which bounds the linear program, and stay whole in its
+    patterns. Where lengths cannot be combined well, the emptiest patterns are given up until the padding is at most
+    the share ``max_padding`` of all tokens. Their tails are laid end to end instead, and cut at most once.
     """
     grain = -(-sequence_tokens // size_classes)
     tail = F.col("n_tokens") % sequence_tokens
     tails = lengths.withColumns({"length": tail, "start": F.col("n_tokens") - tail, "size": F.ceil(tail / grain)})
-    runs, patterned, filled = _pattern_runs(tails, sequence_tokens, grain, min_fill)
+    runs, patterned, filled = _pattern_runs(tails, sequence_tokens, grain, max_padding)
     running = {"rank": running_count(), "body_end": running_sum("start")}
     ranked = scan_in_slices(tails, [], ["length", "doc_id", "row"], running, _SLICE_ROWS)
 
@@ -101,7 +103,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SE
     )
 
 
-def _pattern_runs(tails: DataFrame, sequence_tokens: int, grain: int, min_fill: float) -> tuple[DataFrame, int, int]:
+def _pattern_runs(tails: DataFrame, sequence_tokens: int, grain: int, max_padding: float) -> tuple[DataFrame, int, int]:
     """The runs of ranks that each pattern takes, and how many sequences the patterns and the bodies fill."""
     capacity = sequence_tokens // grain
     histogram = np.zeros((capacity + 2, 3), np.int64)
@@ -110,10 +112,11 @@ def _pattern_runs(tails: DataFrame, sequence_tokens: int, grain: int, min_fill:
     counts, tokens, body_tokens = histogram.T
     sizes = np.arange(1, capacity + 1)
     mean_lengths = tokens[sizes] / np.maximum(counts[sizes], 1)
-    cuts = whole_cuts(sizes, counts[sizes], capacity, lambda cut: cut @ mean_lengths >= min_fill * sequence_tokens)
+    cuts = sorted(whole_cuts(sizes, counts[sizes], capacity), key=lambda cut: -cut.pattern @ mean_lengths)
+    padding = np.cumsum([cut.bins * (sequence_tokens - cut.pattern @ mean_lengths) for cut in cuts])
 
     runs, next_rank, sequences = [], offsets_of(counts) + 1, 0
-    for pattern, bins in cuts:
+    for pattern, bins in compress(cuts, padding <= max_padding * (tokens + body_tokens).sum()):
         for size, pieces in zip(sizes[pattern > 0], pattern[pattern > 0]):
             runs.append((size, next_rank[size], next_rank[size] + pieces * bins, sequences, pieces))
             next_rank[size] += pieces * bins

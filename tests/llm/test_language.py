@@ -113,7 +113,8 @@ def test_without_labels_nothing_is_accepted_and_without_rows_nothing_is_returned
 
 
 def test_markup_and_addresses_are_taken_apart(spark):
-    page = """<HTML data-lang=no xml:lang='de-AT'><script>t="</p>"</script><nav>x</nav>a<b>b&amp;<!-- c -->1 < 2<style>"""
+    page = """<HTML data-lang=no xml:lang='de-AT'><script>t="</p>"</script>"""
+    page += "<nav>x</nav>a<b>b&amp;<!-- c -->1 < 2<style>"
     html, host = F.lit(page), web.host(F.lit("HTTP://me:pw@Shop.Example.co.uk.:8080/a@b?c"))
     parts = web.declared_language(html), web.visible_text(html), host, web.domain(host), web.suffix(host)
     declared, visible, *address = spark.range(1).select(*parts).first()

@@ -47,7 +47,7 @@ def brute_force(documents):
 
 
 def test_given_documents_match_brute_force(spark, corpus, given_documents):
-    expected = [(doc, f"{own:016x}", least, size, doc == least) for doc, own, least, size in brute_force(given_documents)]
+    expected = [(doc, f"{own:016x}", least, n, doc == least) for doc, own, least, n in brute_force(given_documents)]
     assert len({row[1] for row in expected}) > len({row[2] for row in expected})
     assert_rows(near_duplicate_components(spark, corpus), expected)
 

@@ -82,7 +82,7 @@ class Contexts:
 
 
 class Mixer:
-    """The gated weights and the refining map. Predictions come by predictor, byte and bit, as ``_predict`` packs them."""
+    """The gated weights and the refining map. Predictions come from ``_predict``, by predictor, byte and bit."""
 
     def __init__(self, n_inputs: int):
         self.weights = np.full((n_inputs, 8 * 4**_GATING_INPUTS), 1 / n_inputs, np.float32)

@@ -35,6 +35,7 @@ def exact_duplicates(
     prefix_hash = F.xxhash64(normalise(F.substring("text", 1, prefix_chars))).alias("prefix_hash")
     outlined = rows.select("*", length, prefix_hash)
 
+    # Measuring a text decodes it, so the same scan takes the hash of its beginning for the second grouping.
     outlines = materialise(outlined.groupBy("length", "prefix_hash").count())
     shared_lengths = materialise(outlines.groupBy("length").agg(F.sum("count").alias("texts")).where("texts > 1"))
     shared_prefixes = outlines.join(shared_lengths, "length", "left_semi").where(F.col("count") > 1)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.llm.batches import SPACE, Batches, Ragged, Words, map_batches, map_texts, offsets_of, scramble
+from tracemill.llm.batches import SPACE, Batches, Ragged, Words, map_batches, map_texts, scramble
 from tracemill.llm.corpus import texts
 from tracemill.llm.lattice import Lattice, Vocabulary, load_vocabulary
 

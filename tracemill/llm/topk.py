@@ -54,7 +54,8 @@ def top_k(
     asked = materialise(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     n_blocks = asked.count() // block_queries + 1
     partitions = shuffle_partitions(queries.sparkSession)
-    n_lanes = -(-4 * partitions // n_blocks)
+    # Shards are dealt over lanes, and a block is sent once per lane. There are just enough to keep all tasks busy.
+    n_lanes = min(-(-4 * partitions // n_blocks), 2 * shards.count() + 1)
 
     blocks = asked.groupBy(_dealt("vec_id", n_blocks).alias("block")).agg(
         F.collect_list(F.struct("vec_id", "vector")).alias("queries")

@@ -40,7 +40,7 @@ def tokenize(strings: pa.Array) -> pa.ListArray:
 
 
 def fit_unigram(training: DataFrame, common_tokens: int = COMMON_TOKENS) -> UnigramModel:
-    """Count all tokens of ``text``. At most ``common_tokens`` of the most frequent, all of them short, are broadcast."""
+    """Count all tokens of ``text``. At most ``common_tokens`` of the most frequent, all short, are broadcast."""
     partial_counts = map_batches(training.select("text"), _count_tokens, "token string, n long")
     counts = materialise(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
 

@@ -10,15 +10,15 @@ either way::
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import wraps
+from dataclasses import dataclass, field, replace
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.operators.running import Running
 from tracemill.operators.slices import scan_in_slices, scan_whole
-from tracemill.scratch import materialise
+from tracemill.scratch import materialise, shared_root
 from tracemill.session import run_together, shuffle_partitions
 
 HOT_KEY_ROWS = "spark.tracemill.hotKeyRows"
@@ -30,6 +30,7 @@ _SLICES_PER_HOT_KEY = 4
 _MAX_SALTS = 1024
 # A table of less than this per hot-key row, 8 MB by default, is work for one task and is not sampled.
 _STORED_ROW_BYTES = 32
+_REMEMBERED_SAMPLES = 256
 
 
 @dataclass(frozen=True)
@@ -46,9 +47,11 @@ class KeyGroups:
         """Find the hot keys of the stored tables that later rows derive from, reading only ``keys``.
 
         A key is hot if it has over ``spark.tracemill.hotKeyRows`` rows and would fill two average
-        shuffle partitions. No keys at all means that everything is one group.
+        shuffle partitions. No keys at all means that everything is one group. Splitting needs the shared
+        working folder, so that is demanded here at every size and not only once a key turns hot.
         """
         spark = tables[0].sparkSession
+        shared_root(spark)
         min_rows = _hot_key_rows(spark)
         large = [table for table in tables if _estimated_bytes(table) > min_rows * _STORED_ROW_BYTES]
         found = run_together(spark, lambda table: _hot_keys(table, keys, min_rows), large)
@@ -146,16 +149,31 @@ def _hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *columns)
 
 
-def _hot_keys(table: DataFrame, keys: Sequence[str], min_rows: int) -> set[int]:
-    """The hashes of the hot keys. There are fewer than shuffle partitions, whatever the table's size."""
-    partitions = shuffle_partitions(table.sparkSession)
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
+@dataclass(frozen=True)
+class _KeyColumns:
+    """Equal for the same columns of the same stored table. A stale match could cost time, but never changes rows."""
+
+    rows: DataFrame = field(compare=False)
+    plan_hash: int
+    stored_bytes: int
+
+
+def _hot_keys(table: DataFrame, keys: Sequence[str], min_rows: int) -> frozenset[int]:
+    """The hashes of the hot keys. A table is sampled once per key, however many jobs of a run ask."""
     keyed = table.select(*keys).dropna() if keys else table.select()
-    sizes = keyed.sample(fraction=fraction, seed=1).rollup(_hash(keys).alias("key")).count()
+    columns = _KeyColumns(keyed, keyed.semanticHash(), _estimated_bytes(table))
+    return _sample_hot_keys(columns, min_rows, shuffle_partitions(table.sparkSession))
+
+
+@lru_cache(_REMEMBERED_SAMPLES)
+def _sample_hot_keys(columns: _KeyColumns, min_rows: int, partitions: int) -> frozenset[int]:
+    """There are fewer hot keys than shuffle partitions, whatever the table's size."""
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
+    sizes = columns.rows.sample(fraction=fraction, seed=1).rollup(_hash(columns.rows.columns).alias("key")).count()
     largest = sizes.where(F.col("count") > min_rows * fraction).orderBy(F.desc("count")).take(partitions + 1)
     sampled = dict(largest)
     total = sampled.pop(None, 0)
-    return {key for key, count in sampled.items() if count * partitions >= _HOT_KEY_PARTITIONS * total}
+    return frozenset(key for key, count in sampled.items() if count * partitions >= _HOT_KEY_PARTITIONS * total)
 
 
 def _estimated_bytes(table: DataFrame) -> int:

@@ -23,7 +23,7 @@ _short_lived: ContextVar[list[Location]] = ContextVar("short_lived")
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
-    root = _shared_root(spark)
+    root = shared_root(spark)
     with _own_folders_lock:
         if root not in _own_folders:
             folder = Location(spark, root) / f"tracemill-{uuid4().hex}"
@@ -66,7 +66,8 @@ def release() -> None:
             folder.remove()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder for working files. It raises on a cluster that names none, so jobs call it before they begin."""
     if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return configured
     if not spark.sparkContext.master.startswith("local"):

@@ -11,6 +11,7 @@ from tracemill.jobs import all_jobs
 from tracemill.schema import SUBMIT, TRACE_START
 from tracemill.sources.logs import read_log
 from tracemill.sources.results import ResultStore
+from tracemill.sources.tables import VersionedTable
 from tracemill.streaming.aggregates import EventCounts
 
 
@@ -38,7 +39,8 @@ def test_ingested_tables_serve_as_the_data_root_of_a_stored_report(spark, odd_tr
     run(spark, "ingest_gzip_shards", odd_trace, "--warehouse-root", warehouse, *limits)
     run(spark, "machine_state_durations", warehouse, "--result-root", results, "--show", 0)
 
-    assert sorted(path.name for path in warehouse.glob("machine_events/*/shard_no=*")) == ["shard_no=0", "shard_no=4"]
+    loaded = VersionedTable(spark, str(warehouse / "machine_events")).read()
+    assert_rows(loaded.select("shard_no").distinct(), [(0,), (4,)])
     assert ResultStore(spark, str(results)).load("machine_state_durations").count() > 3
 
 
@@ -52,5 +54,6 @@ def test_load_new_needs_nothing_but_landed_files(spark, tmp_path):
 
 def test_follow_catches_up_with_an_inbox(spark, tmp_path):
     write_table(tmp_path / "inbox/task_events/first.parquet", "task_events", [task_event(610, 1, 0, SUBMIT)])
-    run(spark, "follow", "EventCounts", tmp_path / "table", "--inbox", tmp_path / "inbox")
+    run(spark, "follow", "EventCounts", tmp_path / "table", "--inbox", tmp_path / "inbox", "--state-partitions", 3)
+    assert len(list(tmp_path.glob("table/checkpoint/state/0/[0-9]"))) == 3
     assert_rows(EventCounts(spark, str(tmp_path / "table")).read(), [(TRACE_START, None, SUBMIT, 1)])

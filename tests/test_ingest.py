@@ -5,22 +5,26 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_rows, connect
 from tests.traces import delivered, shard_path, task_event, usage, write_trace
 from tracemill.ingest.bulk import ingest_gzip_shards, load_warehouse
 from tracemill.ingest.compaction import compact_usage_by_hour
-from tracemill.ingest.incremental import IncrementalLoader, ingest_incremental
+from tracemill.ingest.incremental import ingest_incremental
 from tracemill.ingest.merge import TaskEventStore, merge_delivered_task_events
 from tracemill.ingest.sampling import sample_trace_by_job
 from tracemill.ingest.scans import scan_catalog_table
 from tracemill.ingest.validation import validate_shard_lines
+from tracemill.ingest.warehouse import Warehouse
 from tracemill.jobs import plain_sql
+from tracemill.plans.capacity import run_cpu_distribution
 from tracemill.schema import LOGS, SCHEDULE
 from tracemill.sources import landing
 from tracemill.sources.catalog import STANDARD_CATALOG, Catalog
 from tracemill.sources.csv_shards import read_csv_shards, write_csv_shards
 from tracemill.sources.logs import read_log
+from tracemill.sources.shards import Shards
 from tracemill.sources.tables import VersionedTable
 
 LOG = "machine_events"
@@ -76,7 +80,8 @@ def test_landing_keeps_line_order_first_copies_and_stays_inside_its_folder(spark
 
     folder = tmp_path / "landing"
     landing.Deliveries(read_log(spark, trace, "shard_lines"), STANDARD_CATALOG, str(folder)).land_all()
-    assert gzip.decompress((folder / shard_path(LOG, 0)).read_bytes()).decode().splitlines() == lines
+    (piece,) = (folder / shard_path(LOG, 0)).glob("part-*")
+    assert gzip.decompress(piece.read_bytes()).decode().splitlines() == lines
     assert not (folder.parent / LOG).exists()
 
 
@@ -87,9 +92,13 @@ def test_a_long_shard_lands_in_pieces_and_loads_as_one(spark, tmp_path):
 
     assert len(list(Path(root, shard_path(LOG, 3)).glob("part-*"))) > 1
     assert_rows(ingest_gzip_shards(spark, root, logs=[LOG]), [(shard_path(LOG, 3), LOG, 3, 100, 0, 200, 600, 600)])
-    loader = IncrementalLoader(spark, STANDARD_CATALOG, LOG, str(tmp_path / "warehouse"))
-    loader.load_new(root, delivery=1)
-    assert_rows(loader.read().groupBy("file_path").count(), [(shard_path(LOG, 3), 100)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), STANDARD_CATALOG)
+    warehouse.load_new(LOG, root, delivery=1)
+    assert_rows(warehouse.table(LOG).read().groupBy("file_path").count(), [(shard_path(LOG, 3), 100)])
+
+    land(Path(root), shard_path(LOG, 4), event(100))
+    assert_rows(run_cpu_distribution(spark, root), [(0.5, 101)])
+    assert read_csv_shards(spark, f"{root}/{LOG}", LOGS[LOG]).count() == 101
 
 
 def test_a_byte_order_mark_spoils_a_line_even_at_the_head_of_a_file(spark, tmp_path):
@@ -99,10 +108,62 @@ def test_a_byte_order_mark_spoils_a_line_even_at_the_head_of_a_file(spark, tmp_p
 
 
 def test_an_oversized_file_is_parsed_by_several_tasks(spark, tmp_path):
-    land(tmp_path, shard_path(LOG, 0), *map(event, range(100)))
-    sizes = {shard_path(LOG, 0): 5 * landing.GZIP_BYTES_PER_TASK}
-    lines = landing.read_landed(spark, str(tmp_path), STANDARD_CATALOG.layout(LOG), sizes)
-    assert_rows(lines.selectExpr("spark_partition_id() AS task").groupBy("task").count(), [(n, 20) for n in range(5)])
+    land(tmp_path, shard_path(LOG, 0), *map(event, range(160)))
+    shards = Shards(spark, str(tmp_path), STANDARD_CATALOG.layout(LOG))
+    lines = shards.lines(shards.paths, max_gzip_bytes=100)
+    assert_rows(lines.selectExpr("spark_partition_id() AS task").groupBy("task").count(), [(n, 20) for n in range(8)])
+
+
+def test_a_load_reads_each_line_once(spark, tmp_path, monkeypatch):
+    land(tmp_path, shard_path(LOG, 0), event(1), "bad", event(2))
+    reads, lines = spark.sparkContext.accumulator(0), Shards.lines
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    monkeypatch.setattr(Shards, "lines", lambda *given: lines(*given).withColumn("line_text", counted("line_text")))
+
+    report = ingest_gzip_shards(spark, str(tmp_path))
+    assert_rows(report.select("rows_loaded", "rows_rejected"), [(2, 1)])
+    assert reads.value == 3
+
+
+@pytest.mark.parametrize("order", [("bulk", "new"), ("new", "bulk")])
+def test_bulk_and_incremental_loads_extend_one_table(spark, tmp_path, order):
+    land(tmp_path / "bulk", shard_path(LOG, 0), *map(event, range(100)))
+    land(tmp_path / "new", shard_path(LOG, 0, count=10), *map(event, range(100, 103)))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), Catalog([STANDARD_CATALOG.layout(LOG)]))
+    loads = {"bulk": warehouse.load, "new": lambda folder: warehouse.load_new(LOG, folder)}
+    for way, folder in (*zip(order, order), *zip(order, reversed(order))):
+        loads[way](str(tmp_path / folder))
+    assert machines(spark, tmp_path / "warehouse") == list(range(103))
+
+
+def test_a_log_in_two_forms_is_an_error(spark, tmp_path):
+    write_trace(tmp_path)
+    land(tmp_path, shard_path(LOG, 0), event(1))
+    with pytest.raises(ValueError, match="more than one form"):
+        read_log(spark, str(tmp_path), LOG)
+
+
+def test_exported_shards_serve_as_a_log_under_any_name(spark, small_trace, tmp_path):
+    given = read_log(spark, small_trace, LOG)
+    write_csv_shards(given, str(tmp_path / LOG), LOGS[LOG], gzipped=True)
+    assert_rows(read_log(spark, str(tmp_path), LOG), [tuple(row) for row in given.collect()])
+
+
+def test_the_catalog_table_written_as_csv_gives_the_same_layouts(spark, small_trace, tmp_path):
+    read_log(spark, small_trace, "field_catalog").write.csv(str(tmp_path / "fields"), header=True)
+    assert Catalog.read(spark, str(tmp_path), str(tmp_path / "fields")).layouts == STANDARD_CATALOG.layouts
+
+
+def test_a_published_catalog_beside_the_shards_decides_the_order_of_fields(spark, tmp_path):
+    fields = ["machine ID,INTEGER,YES", "time,INTEGER,YES", "event type,INTEGER,YES", "CPUs,FLOAT,NO"]
+    fields += ["Memory,FLOAT,NO", "platform ID,STRING_HASH_OR_INTEGER,NO"]
+    rows = (f"{LOG}/part-?????-of-?????.csv.gz,{number},{field}\n" for number, field in enumerate(fields, start=1))
+    (tmp_path / "schema.csv").write_text("file pattern,field number,content,format,mandatory\n" + "".join(rows))
+    land(tmp_path, shard_path(LOG, 0), "5000000000,600,0,0.5,,p", ",600,0,0.5,,p")
+
+    warehouse = load_warehouse(spark, str(tmp_path))
+    for root in (str(tmp_path), warehouse.root):
+        assert_rows(read_log(spark, root, LOG), [(600, 5_000_000_000, 0, "p", 0.5, None)])
 
 
 def test_loading_can_be_limited_and_repeated_and_quarantines_bad_lines(spark, tmp_path):
@@ -151,9 +212,9 @@ def test_incremental_load_takes_late_and_old_shards_and_skips_resent_ones(spark,
     landed, root = tmp_path / "landing", tmp_path / "warehouse"
 
     def load(delivery):
-        loader = IncrementalLoader(spark, STANDARD_CATALOG, LOG, str(root))
-        loader.load_new(str(landed), delivery)
-        return loader.read().select("machine_id", "shard_no", "delivery")
+        warehouse = Warehouse(spark, str(root), STANDARD_CATALOG)
+        warehouse.load_new(LOG, str(landed), delivery)
+        return warehouse.table(LOG).read().select("machine_id", "shard_no", "delivery")
 
     land(landed, shard_path(LOG, 5), event(5), "bad")
     load(1)
@@ -165,20 +226,26 @@ def test_incremental_load_takes_late_and_old_shards_and_skips_resent_ones(spark,
 
 
 @pytest.mark.parametrize("rows_were_committed", [False, True])
-def test_incremental_load_stopped_in_mid_run_neither_loses_nor_repeats(spark, tmp_path, rows_were_committed):
+def test_incremental_load_stopped_in_mid_run_neither_loses_nor_repeats(
+    spark, tmp_path, monkeypatch, rows_were_committed
+):
     landed, root = tmp_path / "landing", tmp_path / "warehouse"
-    loader = IncrementalLoader(spark, STANDARD_CATALOG, LOG, str(root))
-    for number in range(2):
-        land(landed, shard_path(LOG, number), event(number))
-        loader.load_new(str(landed), delivery=number)
-
-    # Taking away the last batch's commit records leaves what a stop just before them would have left.
-    logs = [Path(loader.checkpoint_path, "commits"), Path(loader.table_path, "_spark_metadata")]
-    for folder in logs[: 1 if rows_were_committed else 2]:
-        (folder / "1").unlink()
-        (folder / ".1.crc").unlink()
-    loader.load_new(str(landed), delivery=2)
-    assert machines(spark, root) == [0, 1]
+    warehouse, commit = Warehouse(spark, str(root), STANDARD_CATALOG), VersionedTable.commit
+
+    def stop_at_the_rows(table, *arguments, **notes):
+        if rows_were_committed or "quarantine" in table.root.path:
+            commit(table, *arguments, **notes)
+        if "quarantine" not in table.root.path:
+            raise InterruptedError
+
+    land(landed, shard_path(LOG, 0), event(0))
+    warehouse.load_new(LOG, str(landed))
+    land(landed, shard_path(LOG, 1), event(1), "bad")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "commit", stop_at_the_rows)
+        warehouse.load_new(LOG, str(landed))
+    warehouse.load_new(LOG, str(landed))
+    assert machines(spark, root) == [0, 1] and warehouse.quarantine(LOG).read().count() == 1
 
 
 @pytest.mark.parametrize("log", ["", "usage"])

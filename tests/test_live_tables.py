@@ -1,5 +1,7 @@
 """Live tables across restarts, retried batches and late rows."""
 
+import re
+from collections import Counter
 from itertools import count
 from pathlib import Path
 from uuid import uuid4
@@ -13,6 +15,7 @@ from tracemill.jobs import live_tables, plain_sql
 from tracemill.schema import EVICT, FAIL, SCHEDULE, SECOND, SUBMIT
 from tracemill.sources.keyed import MAX_INCREMENTS
 from tracemill.sources.logs import read_log
+from tracemill.sources.tables import VersionedTable, partition_of
 from tracemill.streaming import aggregates, appends, histories, upserts
 
 BACKFILLS = {
@@ -105,10 +108,52 @@ def test_a_backfill_refuses_a_shared_inbox(spark, odd_trace, tmp_path):
 def test_results_survive_the_rewrite_of_a_long_history(spark, odd_trace):
     table = histories.EvictionBursts(spark)
     result = table.backfill(odd_trace, batches=MAX_INCREMENTS + 2)
-    assert len(table.history.superseded()) > MAX_INCREMENTS >= len(table.history.manifest().folders)
+    manifest = table.history.stored.manifest()
+    assert manifest.version > MAX_INCREMENTS + 2
+    assert max(Counter(map(partition_of, manifest.folders)).values()) <= MAX_INCREMENTS
     assert_matches_sql(result, plain_sql(histories.stream_eviction_bursts), odd_trace)
 
 
+@pytest.mark.parametrize("asked, expected", [(None, 8), (3, 3)])
+def test_a_small_backfill_leaves_the_wanted_number_of_state_partitions(spark, tmp_path, asked, expected):
+    trace = write_trace(tmp_path, task_events=[task_event(600, 1, 0, SUBMIT)])
+    appends.stream_dedup_task_events(spark, trace, str(tmp_path / "table"), asked)
+    assert len(list(tmp_path.glob("table/checkpoint/state/0/[0-9]"))) == expected
+
+
+@pytest.mark.parametrize("table_class", [upserts.TaskStates, histories.FailureRecovery, aggregates.EvictionProbability])
+def test_a_batch_with_one_key_reads_only_its_bucket(deliver, tmp_path, spark, monkeypatch, table_class):
+    events = [task_event(700, job, 0, FAIL, 5, scheduling_class=0) for job in range(40)]
+    deliver(table_class, task_events=events)
+    write_table(tmp_path / "inbox/task_events/one.parquet", "task_events", events[:1])
+
+    scanned, scan = set(), VersionedTable.scan
+    monkeypatch.setattr(VersionedTable, "scan", lambda table, part: scanned.update(part.folders) or scan(table, part))
+    table_class(spark, str(tmp_path / "table"), str(tmp_path / "inbox")).start().awaitTermination()
+    assert len(set(map(partition_of, scanned))) == 1 < len({path.name for path in tmp_path.glob("table/*/*/bucket=*")})
+
+
+@pytest.mark.parametrize("table_class", [appends.DistinctTaskEvents, aggregates.EvictionProbability])
+def test_a_mass_of_copies_is_combined_before_it_is_shuffled_to_the_state(spark, tmp_path, table_class):
+    events = [task_event(700, max(job, 0), 0, EVICT, 5, scheduling_class=0) for job in range(-1000, 2000)]
+    write_table(tmp_path / "inbox/task_events/all.parquet", "task_events", events)
+    query = table_class(spark, str(tmp_path)).start(state_partitions=2)
+    query.awaitTermination()
+
+    node = query._jsq.streamingQuery().lastExecution().executedPlan()
+    assert not re.search("Python|Arrow|Pandas", node.toString())
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert node.metrics().apply("shuffleRecordsWritten").value() == 2000
+
+
+def test_the_pairs_of_copied_evictions_and_measurements_are_written_by_many_tasks(deliver):
+    evictions, measured = [task_event(700, 1, 0, EVICT, 5)] * 300, [usage(600, 900, 1, 0, 5)] * 400
+    pairs = deliver(appends.UsageBeforeEviction, task_events=evictions, task_usage=measured)
+    per_file = [size for _, size in pairs.selectExpr("input_file_name() AS file").groupBy("file").count().collect()]
+    assert sum(per_file) == 120_000 and max(per_file) < 30_000
+
+
 def test_a_late_failure_splits_a_recovery(deliver):
     deliver(histories.FailureRecovery, task_events=[task_event(700, 1, 0, FAIL, 5), task_event(900, 1, 0, SCHEDULE, 6)])
     result = deliver(histories.FailureRecovery, task_events=[task_event(800, 1, 0, FAIL, 6)])

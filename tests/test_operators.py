@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows
 from tracemill.operators import curves, intervals, ranks
 from tracemill.operators.asof import asof_join
-from tracemill.operators.copies import fold_copies, unfold_copies
+from tracemill.operators.copies import unfold_copies
 from tracemill.operators.graphs import connected_components, find_roots
 from tracemill.operators.groups import KeyGroups
 from tracemill.schema import AFTER_TRACE, HOUR
@@ -107,11 +107,11 @@ def test_asof_join_takes_the_nearest_change(either_spark, forward, strict):
     assert_rows(matched.select("key", "time_us", "change.value"), [(*row, nearest(*row)) for row in rows])
 
 
-def test_a_mass_of_copies_folds_into_few_rows_and_unfolds_again(spark):
-    rows = [(1, 0.1)] * 25_000 + [(1, None), (1, None), (None, 0.1), (2**62 + 1, 0.0)]
-    folded = fold_copies(spark.createDataFrame(rows, "key long, value double").coalesce(1), "copies")
-    assert folded.count() < 10
-    assert_rows(unfold_copies(folded, "copies"), rows)
+def test_a_mass_of_copies_unfolds_over_many_tasks(spark):
+    counted = [(1, 0.1, 250_001), (1, None, 2), (None, 0.1, 1)]
+    rows = unfold_copies(spark.createDataFrame(counted, "key long, value double, copies long").coalesce(1), "copies")
+    assert_rows(rows.groupBy("key", "value").count(), counted)
+    assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) < 50_000
 
 
 def test_percentiles_are_exact(either_spark):

@@ -1,5 +1,6 @@
 """Versioned tables, keyed tables, named results and working folders."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, assert_rows
 from tracemill import scratch
 from tracemill.jobs import plain_sql
+from tracemill.operators.groups import KeyGroups
 from tracemill.reports.tasks import task_attempts
+from tracemill.sources.files import Location
 from tracemill.sources.keyed import KeyedTable
 from tracemill.sources.logs import read_log
 from tracemill.sources.results import ResultStore
-from tracemill.sources.tables import VersionedTable
+from tracemill.sources.tables import Manifest, VersionedTable
 
 
 @pytest.fixture
@@ -61,7 +64,7 @@ def test_writes_remove_nothing_and_superseded_versions_are_listed(table, frame,
 
 
 def test_keyed_table_replaces_and_clears_whole_keys_across_a_rewrite(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["part"], max_increments=2)
+    table = KeyedTable(spark, str(tmp_path), ["part"], buckets=1, max_increments=2)
     table.upsert(frame((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
     expected = [(1, "f"), (3, "d"), (None, "g")]
     for _ in range(3):
@@ -70,6 +73,33 @@ def test_keyed_table_replaces_and_clears_whole_keys_across_a_rewrite(spark, fram
     assert len(VersionedTable(spark, str(tmp_path)).superseded()) == 3
 
 
+def test_small_updates_merge_with_each_other_and_leave_large_folders_and_other_buckets_alone(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["part"], buckets=4, max_increments=2)
+    table.upsert(spark.range(8000).selectExpr("int(id) AS part", "sha2(string(id), 256) AS value"))
+    large = table.stored.manifest().folders
+    (bucket,) = table.upsert(frame((1, "a")))
+    table.upsert(frame(), cleared=frame((1, "")))
+
+    *untouched, merged = table.stored.manifest().folders
+    assert untouched == large and merged == f"version=4/bucket={bucket}"
+    assert all(f"/bucket={bucket}/" in file for file in table.read([bucket]).inputFiles())
+    assert table.read().count() == 7999
+
+
+def test_the_newest_of_very_many_manifests_is_found_in_a_few_probes(spark, tmp_path, monkeypatch):
+    (tmp_path / "_manifests").mkdir()
+    for number in range(1, 10_001):
+        (tmp_path / f"_manifests/{number}.json").write_text(json.dumps(Manifest(number, {}, [], {})._asdict()))
+    probes, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda location: probes.append(location) or exists(location))
+    monkeypatch.delattr(Location, "_matches")
+
+    table = VersionedTable(spark, str(tmp_path))
+    assert table.manifest().version == 10_000 and len(probes) < 30
+    probes.clear()
+    assert table.manifest().version == 10_000 and len(probes) == 1
+
+
 def test_keyed_table_keeps_null_keys_when_another_key_is_hot(splitting_spark, tmp_path):
     rows = [(1, str(number)) for number in range(50)] + [(None, "kept")]
     table = KeyedTable(splitting_spark, str(tmp_path), ["part"])
@@ -120,6 +150,14 @@ def test_missing_and_unknown_tables_are_errors(spark, tmp_path):
         read_log(spark, str(tmp_path), "task")
 
 
+def test_a_missing_column_is_an_error_and_not_a_column_of_nulls(spark, odd_trace, tmp_path):
+    renamed = read_log(spark, odd_trace, "task_events").withColumnRenamed("scheduling_class", "class")
+    renamed.write.parquet(str(tmp_path / "task_events.parquet"))
+    for root in (str(tmp_path), {"task_events": renamed}):
+        with pytest.raises(ValueError, match="lacks the columns scheduling_class"):
+            read_log(spark, root, "task_events")
+
+
 def test_working_tables_go_to_the_checkpoint_folder_and_only_they_are_released(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
@@ -148,7 +186,10 @@ def test_a_local_session_needs_no_checkpoint_folder(spark, tmp_path, monkeypatch
     assert list(tmp_path.glob("tracemill-*/table-*"))
 
 
-def test_a_cluster_session_must_name_its_checkpoint_folder():
+def test_a_cluster_session_must_name_its_checkpoint_folder_before_any_key_turns_hot():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.new_folder(session, "table")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
+        KeyGroups.measure(["part"], SimpleNamespace(sparkSession=session))

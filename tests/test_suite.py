@@ -1,15 +1,17 @@
 """The whole study, against the analyses' SQL over lines parsed in plain Python."""
 
+import gzip
 import math
 import re
 
 import pytest
 
 from tests.comparison import assert_rows, connect
-from tests.traces import write_trace
+from tests.traces import OddTrace, shard_path, write_trace
 from tracemill.jobs import plain_sql
-from tracemill.plans.suite import ANALYSES, run_all_analyses
+from tracemill.plans.suite import ANALYSES, STANDARD_ANALYSES, run_all_analyses
 from tracemill.sources.catalog import STANDARD_CATALOG
+from tracemill.sources.logs import read_log
 from tracemill.sources.results import ResultStore
 from tracemill.sources.tables import VersionedTable
 
@@ -68,6 +70,42 @@ def test_all_analyses_from_delivered_lines(spark, request, tmp_path, trace):
     assert_rows(run_all_analyses(spark, root), expected)
 
 
+@pytest.fixture
+def mixed_folder(tmp_path):
+    """Made-up shards with damaged lines: gzipped, unzipped, and half unzipped, and a stray file. No job events."""
+    rows = OddTrace(seed=1).tables()["shard_lines"]
+    for log in ("machine_events", "task_events", "task_usage"):
+        (tmp_path / log).mkdir()
+        gzipped, plain, both = (shard_path(log, number) for number in (0, 1, 4))
+        for path in (gzipped, plain, both):
+            lines = [f"{row['line_text']}\n".encode() for row in rows if row["file_path"] == path]
+            if path != plain:
+                (tmp_path / path).write_bytes(gzip.compress(b"".join(lines)))
+            if path != gzipped:
+                (tmp_path / path.removesuffix(".gz")).write_bytes(b"".join(lines if path == plain else lines[:9]))
+        (tmp_path / log / "stray.csv").write_bytes(b"".join(lines))
+    return tmp_path
+
+
+def test_single_analyses_and_the_whole_run_agree_on_a_mixed_and_damaged_folder(spark, mixed_folder):
+    analyses = [analysis for analysis in STANDARD_ANALYSES if "job_events" not in analysis.logs]
+    results = str(mixed_folder / "results")
+    run_all_analyses(spark, str(mixed_folder), results, [analysis.name for analysis in analyses])
+    for analysis in analyses:
+        stored = ResultStore(spark, results).load(analysis.name).collect()
+        assert_rows(analysis.over(spark, str(mixed_folder)), [tuple(row) for row in stored])
+
+    lines = [(row["file_path"], row["line_text"]) for row in OddTrace(seed=1).tables()["shard_lines"]]
+    events = good_rows(lines, STANDARD_CATALOG.layout("machine_events"))
+    assert_rows(read_log(spark, str(mixed_folder), "machine_events"), [tuple(row.values()) for row in events])
+
+
+def test_a_missing_log_is_an_error_on_both_routes(spark, mixed_folder):
+    for run in (run_all_analyses, ANALYSES["q3_class_distribution"].run):
+        with pytest.raises(FileNotFoundError, match="job_events"):
+            run(spark, str(mixed_folder))
+
+
 def test_rerun_after_a_stop_leaves_each_chosen_result_once_with_its_time(spark, odd_trace, tmp_path, monkeypatch):
     names = ["q1_cpu_distribution", "q2_power_lost"]
     commit = VersionedTable.commit

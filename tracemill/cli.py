@@ -10,7 +10,7 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from tracemill import scratch
-from tracemill.ingest.incremental import IncrementalLoader
+from tracemill.ingest.warehouse import Warehouse
 from tracemill.jobs import Job, all_jobs, live_tables
 from tracemill.session import build_session
 from tracemill.sources.catalog import Catalog
@@ -41,6 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("landing_root", help="the folder that holds <log>/part-NNNNN-of-NNNNN.csv.gz")
     command.add_argument("warehouse_root")
     command.add_argument("--delivery", type=int, default=0, help="a number to mark the loaded rows with")
+    command.add_argument("--catalog-file", help="a CSV file with the layouts of the shards")
 
     command = commands.add_parser("follow", help="Keep a live table current from the Parquet files in an inbox.")
     command.set_defaults(action=_follow)
@@ -48,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("path", help="the folder for the table and its checkpoint")
     command.add_argument("--inbox", help="the folder in which files arrive, under <log>/ (default: <path>/inbox)")
     command.add_argument("--interval", help="look for files this often, as in '1 minute'; by default catch up and stop")
+    command.add_argument("--state-partitions", type=int, help="fixed by the first start (default: shuffle partitions)")
     return parser
 
 
@@ -92,11 +94,11 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _load_new(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    catalog = Catalog.read(spark, arguments.landing_root)
-    loader = IncrementalLoader(spark, catalog, arguments.log, arguments.warehouse_root)
-    loader.load_new(arguments.landing_root, arguments.delivery)
+    catalog = Catalog.read(spark, arguments.landing_root, arguments.catalog_file)
+    warehouse = Warehouse(spark, arguments.warehouse_root, catalog)
+    warehouse.load_new(arguments.log, arguments.landing_root, arguments.delivery)
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table = live_tables()[arguments.table](spark, arguments.path, arguments.inbox)
-    table.start(arguments.interval).awaitTermination()
+    table.start(arguments.interval, state_partitions=arguments.state_partitions).awaitTermination()

@@ -1,72 +1,15 @@
-"""Loading gzipped CSV shards into one typed table per log."""
+"""Loading CSV shards into one typed table per log."""
 
 from collections.abc import Collection, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tracemill.ingest.warehouse import Warehouse
 from tracemill.scratch import new_folder
-from tracemill.session import run_together
-from tracemill.sources.catalog import Catalog, Layout, shard_no_of
-from tracemill.sources.files import Location
-from tracemill.sources.landing import Deliveries, read_landed
-from tracemill.sources.lines import bad_lines, good_rows
+from tracemill.sources.catalog import Catalog
+from tracemill.sources.landing import Deliveries
 from tracemill.sources.logs import DataRoot, has_log, read_log
-from tracemill.sources.tables import VersionedTable
-
-
-class Warehouse:
-    """The typed tables ``<root>/<log>`` and their bad lines in ``<root>/quarantine/<log>``, a folder per shard.
-
-    The root can be given to any analysis or report as its data root.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, catalog: Catalog):
-        self.spark = spark
-        self.root = root
-        self.catalog = catalog
-
-    def table(self, log: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{log}")
-
-    def quarantine(self, log: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/quarantine/{log}")
-
-    def load(self, landing_root: str, shards: Collection[int] | None = None) -> None:
-        """Load the landed shards of the catalog's logs, or only those with the given numbers.
-
-        A shard that was loaded before is replaced and the others stay, so a rerun leaves the same tables.
-        """
-
-        def load_log(layout: Layout) -> None:
-            landed = Location(self.spark, landing_root).sizes(layout.glob)
-            chosen = {path: size for path, size in landed.items() if shards is None or shard_no_of(path) in shards}
-            numbers = {shard_no_of(path) for path in chosen}
-            lines = read_landed(self.spark, landing_root, layout, chosen)
-            self.quarantine(layout.log).replace_partitions(bad_lines(lines, layout), "shard_no", numbers)
-            self.table(layout.log).replace_partitions(good_rows(lines, layout), "shard_no", numbers)
-
-        run_together(self.spark, load_log, self.catalog.layouts.values())
-
-    def shard_report(self) -> DataFrame:
-        """Per stored shard: rows loaded and rejected, null values, and the range of the first field, a time."""
-        lines = reduce(DataFrame.unionByName, map(self._line_facts, self.catalog.layouts.values()))
-        return lines.groupBy("file_path", "table_name", "shard_no").agg(
-            F.count("nulls").alias("rows_loaded"),
-            F.count_if(F.col("nulls").isNull()).alias("rows_rejected"),
-            F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_values"),
-            F.min("time_us").alias("min_time_us"),
-            F.max("time_us").alias("max_time_us"),
-        )
-
-    def _line_facts(self, layout: Layout) -> DataFrame:
-        """One row per line of a log; ``nulls`` and ``time_us`` are null for a rejected line."""
-        nulls = " + ".join(f"int(`{name}` IS NULL)" for name in layout.columns)
-        facts = f"{nulls} AS nulls", f"`{layout.fields[0].name}` AS time_us"
-        loaded = self.table(layout.log).read().selectExpr("file_path", "shard_no", *facts)
-        rejected = self.quarantine(layout.log).read().select("file_path", "shard_no")
-        return loaded.unionByName(rejected, allowMissingColumns=True).withColumn("table_name", F.lit(layout.log))
+from tracemill.sources.shards import Shards
 
 
 def load_warehouse(
@@ -75,26 +18,34 @@ def load_warehouse(
     warehouse_root: str | None = None,
     logs: Sequence[str] | None = None,
     shards: Collection[int] | None = None,
+    catalog_file: str | None = None,
 ) -> Warehouse:
-    """Load the shards delivered to ``data_root``, as the table shard_lines or as files under their paths."""
-    catalog = Catalog.read(spark, data_root)
+    """Load the shards delivered to ``data_root``, as the table shard_lines or as files under their paths.
+
+    From files, each of the named ``logs`` has to be there. Without names, a log that is not there gets no table, so
+    that a job which needs it fails rather than answer from nothing.
+    """
+    catalog = Catalog.read(spark, data_root, catalog_file)
     if logs is not None:
         catalog = Catalog(map(catalog.layout, logs))
+    if has_log(spark, data_root, "shard_lines"):
+        landing_root = new_folder(spark, "landing")
+        Deliveries(read_log(spark, data_root, "shard_lines"), catalog, landing_root).land_all()
+    else:
+        landing_root, catalog = data_root, _landed_logs(spark, data_root, catalog, required=logs or ())
     warehouse = Warehouse(spark, warehouse_root or new_folder(spark, "warehouse"), catalog)
-    warehouse.load(_landing_folder(spark, data_root, catalog), shards)
+    warehouse.load(landing_root, shards)
     return warehouse
 
 
-def _landing_folder(spark: SparkSession, data_root: DataRoot, catalog: Catalog) -> str:
-    """The folder with the shard files, which are laid out first if they came as a table of lines."""
-    if has_log(spark, data_root, "shard_lines"):
-        folder = new_folder(spark, "landing")
-        Deliveries(read_log(spark, data_root, "shard_lines"), catalog, folder).land_all()
-        return folder
-    patterns = (layout.glob for layout in catalog.layouts.values())
-    if isinstance(data_root, str) and any(map(Location(spark, data_root).count, patterns)):
-        return data_root
-    raise FileNotFoundError(f"{data_root} holds neither shard_lines nor a file that matches the catalog")
+def _landed_logs(spark: SparkSession, data_root: DataRoot, catalog: Catalog, required: Sequence[str]) -> Catalog:
+    layouts = catalog.layouts.values() if isinstance(data_root, str) else ()
+    landed = Catalog(layout for layout in layouts if Shards(spark, data_root, layout).paths)
+    if not landed.layouts:
+        raise FileNotFoundError(f"{data_root} holds neither shard_lines nor a file that matches the catalog")
+    if missing := [log for log in required if log not in landed.layouts]:
+        raise FileNotFoundError(f"{data_root} holds no shard of {', '.join(missing)}")
+    return landed
 
 
 def ingest_gzip_shards(
@@ -103,10 +54,12 @@ def ingest_gzip_shards(
     warehouse_root: str | None = None,
     logs: Sequence[str] | None = None,
     shards: Collection[int] | None = None,
+    catalog_file: str | None = None,
 ) -> DataFrame:
     """Turn gzipped CSV shards into typed tables, set bad lines aside, and describe what was written.
 
     Only a shard's first delivery counts, and files that match no catalog pattern are ignored. ``logs`` and
-    ``shards`` limit the load. Without a ``warehouse_root`` the tables last only for this run.
+    ``shards`` limit the load. ``catalog_file`` names a CSV file with the layouts. Without a ``warehouse_root`` the
+    tables last only for this run.
     """
-    return load_warehouse(spark, data_root, warehouse_root, logs, shards).shard_report()
+    return load_warehouse(spark, data_root, warehouse_root, logs, shards, catalog_file).shard_report()

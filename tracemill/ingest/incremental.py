@@ -3,68 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.schema import CPU, ddl
+from tracemill.ingest.warehouse import Warehouse
+from tracemill.schema import CPU
 from tracemill.scratch import new_folder
 from tracemill.sources.catalog import Catalog
-from tracemill.sources.files import Location
-from tracemill.sources.landing import Deliveries, name_shards
-from tracemill.sources.lines import good_rows
+from tracemill.sources.landing import Deliveries
 from tracemill.sources.logs import DataRoot, read_log
-from tracemill.streaming.live import REMEMBER_ALL_FILES
-
-
-class IncrementalLoader:
-    """Appends the good lines of one log's new shards to the table ``<root>/<log>.parquet``.
-
-    Structured Streaming's file source remembers every path that it has read, so shard 0 and late
-    low numbers are loaded and a path sent again is not. Its file sink commits each batch once, so a
-    stop at any moment neither loses nor repeats rows. Bad lines are passed over; the bulk load and
-    ``validate_shard_lines`` are the ones that quarantine them.
-    """
-
-    def __init__(self, spark: SparkSession, catalog: Catalog, log: str, root: str):
-        self.spark = spark
-        self.layout = catalog.layout(log)
-        self.table_path = f"{root}/{log}.parquet"
-        self.checkpoint_path = f"{root}/checkpoints/{log}"
-
-    def load_new(self, landing_root: str, delivery: int, files_per_batch: int = 10_000) -> None:
-        """Load the shards not seen before, mark their rows with ``delivery``, and stop."""
-        landing = Location(self.spark, landing_root)
-        (landing / self.layout.log).make_folder()
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **REMEMBER_ALL_FILES)
-        lines = name_shards(reader.text((landing / self.layout.glob).path, lineSep="\n"), self.layout)
-        rows = good_rows(lines, self.layout).withColumn("delivery", F.lit(delivery))
-        writer = rows.writeStream.trigger(availableNow=True).option("checkpointLocation", self.checkpoint_path)
-        writer.start(self.table_path, format="parquet").awaitTermination()
-
-    def read(self) -> DataFrame:
-        columns = {"file_path": "string", "shard_no": "int", **self.layout.columns, "delivery": "int"}
-        return self.spark.read.schema(ddl(columns)).parquet(self.table_path)
 
 
 def ingest_incremental(
-    spark: SparkSession, data_root: DataRoot, warehouse_root: str | None = None, log: str = "task_usage"
+    spark: SparkSession,
+    data_root: DataRoot,
+    warehouse_root: str | None = None,
+    log: str = "task_usage",
+    catalog_file: str | None = None,
 ) -> DataFrame:
     """Land the deliveries one by one, load the new shards after each, and describe the loaded shards.
 
-    ``cpu_rate_sum`` is a checksum of the usage log; it is 0 for the other logs.
+    It resumes from whatever the warehouse holds; shards of a bulk load have no ``delivery``. ``catalog_file`` names a
+    CSV file with the layouts. ``cpu_rate_sum`` is a checksum of the usage log; it is 0 for the other logs.
     """
-    catalog = Catalog.read(spark, data_root)
-    root = warehouse_root or new_folder(spark, "warehouse")
-    loader = IncrementalLoader(spark, catalog, log, root)
-    landing_root = f"{root}/landing"
-    deliveries = Deliveries(read_log(spark, data_root, "shard_lines"), Catalog([loader.layout]), landing_root)
+    layout = Catalog.read(spark, data_root, catalog_file).layout(log)
+    warehouse = Warehouse(spark, warehouse_root or new_folder(spark, "warehouse"), Catalog([layout]))
+    landing_root = f"{warehouse.root}/landing"
+    deliveries = Deliveries(read_log(spark, data_root, "shard_lines"), warehouse.catalog, landing_root)
     numbers = deliveries.waiting()
     for delivery in numbers:
         deliveries.land(delivery)
-        loader.load_new(landing_root, delivery)
+        warehouse.load_new(log, landing_root, delivery)
     # A closing run takes whatever landed during the last one, which is normally nothing.
-    loader.load_new(landing_root, max(numbers, default=0) + 1)
+    warehouse.load_new(log, landing_root, max(numbers, default=0) + 1)
 
-    cpu_rate = F.col(CPU.usage) if CPU.usage in loader.layout.columns else F.lit(0.0)
+    cpu_rate = F.col(CPU.usage) if CPU.usage in layout.columns else F.lit(0.0)
     return (
-        loader.read()
+        warehouse.table(log)
+        .read()
         .groupBy("file_path", "shard_no", "delivery")
         .agg(F.count("*").alias("rows_loaded"), F.coalesce(F.sum(cpu_rate), F.lit(0.0)).alias("cpu_rate_sum"))
     )

@@ -17,12 +17,12 @@ def task_means(task_events: DataFrame, task_usage: DataFrame, *usage_aggregates:
     return requested.join(used, list(TASK))
 
 
-def by_resource(means: DataFrame) -> DataFrame:
+def by_resource(means: DataFrame, *kept: str) -> DataFrame:
     """Task means as one row per task and ``resource``; ``requested`` and ``used`` may be null."""
     pairs = {r.name: {"requested": r.request, "used": r.usage} for r in RESOURCES}
-    return means.select(*TASK, labelled_rows("resource", pairs))
+    return means.select(*TASK, *kept, labelled_rows("resource", pairs))
 
 
-def request_usage_pairs(means: DataFrame) -> DataFrame:
+def request_usage_pairs(means: DataFrame, *kept: str) -> DataFrame:
     """The rows of ``by_resource`` that have both a request and a usage."""
-    return by_resource(means).dropna(subset=["requested", "used"])
+    return by_resource(means, *kept).dropna(subset=["requested", "used"])

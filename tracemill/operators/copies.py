@@ -1,29 +1,21 @@
-"""Carrying a mass of identical rows through a stream as a few counted ones."""
+"""Turning a few counted rows back into a mass of identical ones."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
 
-def fold_copies(rows: DataFrame, into: str) -> DataFrame:
-    """Replace the identical rows of each Arrow batch by one, with their number in the column ``into``.
-
-    A ``groupBy`` on a stream would keep state and could not be followed by a join. This needs neither
-    state nor a shuffle, and still shrinks a mass of copies some ten thousand times.
-    """
+from tracemill.session import shuffle_partitions
 
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.schema.names
-            counted = pa.Table.from_batches([batch]).group_by(names, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.select([*names, "count_all"]).rename_columns([*names, into]).to_batches()
-
-    return rows.mapInArrow(fold, StructType(list(rows.schema)).add(into, "long"))
+_COPIES_PER_SHARE = 1000
 
 
 def unfold_copies(rows: DataFrame, count: str) -> DataFrame:
-    """Repeat each row as often as its column ``count`` says, and drop that column."""
-    return rows.withColumn(count, F.explode(F.sequence(F.lit(1), count))).drop(count)
+    """Repeat each row as often as its positive column ``count`` says, and drop that column.
+
+    A large count is first cut into shares, about its square root in size, which go to different tasks.
+    """
+    total = F.col(count)
+    share = F.greatest(F.ceil(F.sqrt(total)), F.lit(_COPIES_PER_SHARE))
+    shares = rows.withColumn("_before", F.explode(F.sequence(F.lit(0), total - 1, share)))
+    dealt = shares.repartition(shuffle_partitions(rows.sparkSession), *shares.columns)
+    copies = F.sequence(F.lit(1), F.least(share, total - F.col("_before")))
+    return dealt.withColumn(count, F.explode(copies)).drop(count, "_before")

@@ -12,14 +12,15 @@ _PLACES = 2
 _LOGS = ("task_events", "task_usage")
 
 
-def usage_per_bucket(means: DataFrame) -> DataFrame:
-    """From task means: the mean and deviation of usage per resource and request, to two places."""
-    return _usage_statistics(request_usage_pairs(means), round_exact(F.col("requested"), _PLACES), F.col("used"))
+def request_bucket() -> Column:
+    """A task's mean ``requested`` amount, to two places."""
+    return round_exact(F.col("requested"), _PLACES)
 
 
 def usage_per_request(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     """Usage per request bucket in ascending order. Every task weighs the same, however long it ran."""
-    return usage_per_bucket(task_means(task_events, task_usage)).orderBy("resource", "requested")
+    pairs = request_usage_pairs(task_means(task_events, task_usage))
+    return _usage_statistics(pairs, request_bucket(), F.col("used")).orderBy("resource", "requested")
 
 
 def usage_per_request_rounded(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:

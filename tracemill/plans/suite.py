@@ -45,18 +45,19 @@ def run_all_analyses(
     result_root: str | None = None,
     analyses: Sequence[str] | None = None,
     warehouse_root: str | None = None,
+    catalog_file: str | None = None,
 ) -> DataFrame:
     """Load the delivered shards, run the standard analyses on them and return the stored results in long form.
 
     ``analyses`` names others than the standard eight. Only the logs that they need are loaded, and bad
     lines go to the warehouse's quarantine. Each result replaces its predecessor in one step, so a
-    stopped run can simply be repeated.
+    stopped run can simply be repeated. ``catalog_file`` names a CSV file with the layouts.
     """
     if analyses is not None and not (analyses and set(analyses) <= set(ANALYSES)):
         raise ValueError(f"choose analyses among {', '.join(ANALYSES)}")
     chosen = STANDARD_ANALYSES if analyses is None else {ANALYSES[name] for name in analyses}
     logs = sorted({log for analysis in chosen for log in analysis.logs})
-    warehouse = load_warehouse(spark, data_root, warehouse_root, logs)
+    warehouse = load_warehouse(spark, data_root, warehouse_root, logs, catalog_file=catalog_file)
     root = result_root or new_folder(spark, "results")
 
     def run(analysis: Analysis) -> DataFrame:

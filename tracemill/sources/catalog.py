@@ -1,20 +1,28 @@
 """The field catalog: which files belong to which log, and what their lines must look like."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.schema import LOGS, MANDATORY
+from tracemill.schema import LOGS, MANDATORY, TABLES
 from tracemill.sources.files import Location
-from tracemill.sources.logs import DataRoot, has_log, read_log
 
 # The catalog's field formats and the Spark types that hold them.
 SPARK_TYPES = {"LONG": "bigint", "INTEGER": "int", "FLOAT": "double", "BOOLEAN": "boolean", "STRING": "string"}
 
+# The names under which a catalog in CSV is found beside the shards.
+CATALOG_FILES = ("field_catalog.csv", "schema.csv")
+
+# What published catalog files call their columns, some fields and the text formats, with the names used here.
+_PUBLISHED_COLUMNS = {"content": "field_name", "format": "field_format"}
+_PUBLISHED_FIELDS = {"time": "time_us", "start_time": "start_us", "end_time": "end_us", "user": "user_hash"}
+_PUBLISHED_FORMATS = {"STRING_HASH": "STRING", "STRING_HASH_OR_INTEGER": "STRING"}
+_TRUTH = {"true": True, "yes": True, "1": True, "false": False, "no": False, "0": False}
+
 
 class Field(NamedTuple):
     name: str
@@ -23,7 +31,7 @@ class Field(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """One log's file pattern, in which ``?`` is a digit, and its fields in line order."""
+    """One log's file pattern, in which ``?`` is a digit and ``*`` any name, and its fields in line order."""
 
     file_pattern: str
     fields: tuple[Field, ...]
@@ -42,7 +50,7 @@ class Layout(NamedTuple):
 
     @property
     def regex(self) -> str:
-        return "[0-9]".join(re.escape(part) for part in self.file_pattern.split("?"))
+        return re.escape(self.file_pattern).replace(r"\?", "[0-9]").replace(r"\*", "[^/]*")
 
     def matches(self, file_path: Column) -> Column:
         """Whether a path, relative to the data root, is a shard of this log."""
@@ -63,18 +71,39 @@ class Catalog:
 
     @classmethod
     def from_table(cls, field_catalog: DataFrame) -> "Catalog":
-        rows = sorted(field_catalog.collect(), key=lambda row: (row.file_pattern, row.field_number))
-        return cls(
-            Layout(pattern, tuple(Field(row.field_name, row.field_format, row.mandatory) for row in fields))
-            for pattern, fields in groupby(rows, key=lambda row: row.file_pattern)
-        )
+        rows = field_catalog.select(*TABLES["field_catalog"]).collect()
+        return cls._from_fields((pattern, number, Field(*field)) for pattern, number, *field in rows)
+
+    @classmethod
+    def from_csv(cls, spark: SparkSession, path: str) -> "Catalog":
+        """Read a CSV file with a header: the table field_catalog written out, or a catalog as traces publish it.
+
+        The latter has names in words, such as "job ID", YES and NO, hashed text formats, and INTEGER for any width.
+        """
+        rows = spark.read.csv(path, header=True, mode="FAILFAST")
+        columns = [_PUBLISHED_COLUMNS.get(name, name) for name in map(_identifier, rows.columns)]
+        if missing := TABLES["field_catalog"].keys() - columns:
+            raise ValueError(f"the catalog {path} lacks the columns {', '.join(sorted(missing))}")
+        texts = rows.toDF(*columns).select(*TABLES["field_catalog"]).fillna("").collect()
+        return cls._from_fields(_parse_field(*map(str.strip, row)) for row in texts)
 
     @classmethod
-    def read(cls, spark: SparkSession, data_root: DataRoot) -> "Catalog":
-        """The table field_catalog under the data root, else the standard layouts for the shards that lie there."""
-        if has_log(spark, data_root, "field_catalog"):
-            return cls.from_table(read_log(spark, data_root, "field_catalog"))
-        return UNZIPPED_CATALOG if _is_unzipped(spark, data_root) else STANDARD_CATALOG
+    def read(cls, spark: SparkSession, data_root: str | Mapping[str, DataFrame], file: str | None = None) -> "Catalog":
+        """The catalog in the CSV ``file``, else the one in the data root, else the standard layouts."""
+        if file:
+            return cls.from_csv(spark, file)
+        if isinstance(data_root, Mapping):
+            return cls.from_table(data_root["field_catalog"]) if "field_catalog" in data_root else STANDARD_CATALOG
+        root = Location(spark, str(data_root))
+        if (table := root / "field_catalog.parquet").exists():
+            return cls.from_table(spark.read.parquet(table.path))
+        found = [root / name for name in CATALOG_FILES if (root / name).exists()]
+        return cls.from_csv(spark, found[0].path) if found else STANDARD_CATALOG
+
+    @classmethod
+    def _from_fields(cls, numbered: Iterable[tuple[str, int, Field]]) -> "Catalog":
+        by_pattern = groupby(sorted(numbered), key=lambda entry: entry[0])
+        return cls(Layout(pattern, tuple(field for _, _, field in entries)) for pattern, entries in by_pattern)
 
     def layout(self, log: str) -> Layout:
         if log not in self.layouts:
@@ -86,21 +115,27 @@ class Catalog:
         return F.coalesce(*(F.when(layout.matches(file_path), log) for log, layout in self.layouts.items()))
 
 
-def _is_unzipped(spark: SparkSession, data_root: DataRoot) -> bool:
-    if not isinstance(data_root, str):
-        return False
-    root = Location(spark, data_root)
-    return root.count("*/part-*.csv") > 0 and root.count("*/part-*.csv.gz") == 0
+def _identifier(words: str) -> str:
+    return re.sub(r"\W+", "_", words.strip().lower().replace("/", ""))
+
+
+def _parse_field(pattern: str, number: str, words: str, field_format: str, mandatory: str) -> tuple[str, int, Field]:
+    name = _PUBLISHED_FIELDS.get(_identifier(words), _identifier(words))
+    field_format = _PUBLISHED_FORMATS.get(field_format, field_format)
+    if field_format not in SPARK_TYPES or mandatory.lower() not in _TRUTH:
+        raise ValueError(f"the catalog describes {words!r} of {pattern} as {field_format!r} and {mandatory!r}")
+    if field_format == "INTEGER" and LOGS.get(pattern.split("/")[0], {}).get(name) != "int":
+        field_format = "LONG"
+    return pattern, int(number), Field(name, field_format, _TRUTH[mandatory.lower()])
 
 
-def _standard_layout(log: str, suffix: str) -> Layout:
+def _standard_layout(log: str) -> Layout:
     formats = {kind: name for name, kind in SPARK_TYPES.items()}
     fields = (Field(name, formats[kind], name in MANDATORY[log]) for name, kind in LOGS[log].items())
-    return Layout(f"{log}/part-?????-of-?????{suffix}", tuple(fields))
+    return Layout(f"{log}/part-?????-of-?????.csv.gz", tuple(fields))
 
 
-STANDARD_CATALOG = Catalog(_standard_layout(log, ".csv.gz") for log in LOGS)
-UNZIPPED_CATALOG = Catalog(_standard_layout(log, ".csv") for log in LOGS)
+STANDARD_CATALOG = Catalog(map(_standard_layout, LOGS))
 
 
 def shard_no(file_path: Column | str) -> Column:

@@ -18,14 +18,14 @@ _VERBATIM = {
 }
 
 
-def read_csv_shards(spark: SparkSession, path: str, columns: dict[str, str], names: str = "*") -> DataFrame:
-    """Read one file, a file pattern, or the files of a folder that match ``names``, with the given columns.
+def read_csv_shards(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """Read one file, a file pattern, or all files below a folder, with the given columns.
 
     This is the quick reader for shards known to be sound; a value that does not parse is null.
-    ``tracemill.ingest`` checks every line and sets the bad ones aside.
+    ``read_log`` and ``tracemill.ingest`` check every line and leave the bad ones out.
     """
     stored = {name: "int" if kind == "boolean" else kind for name, kind in columns.items()}
-    rows = spark.read.csv(path, schema=ddl(stored), quote="", pathGlobFilter=names)
+    rows = spark.read.csv(path, schema=ddl(stored), quote="", recursiveFileLookup=True)
     return rows.selectExpr([f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()])
 
 

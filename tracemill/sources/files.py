@@ -18,12 +18,15 @@ class Location:
 
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._class("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def _class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     def _matches(self, pattern: str):
         return self._system.globStatus((self / pattern)._path) or []
 
@@ -31,14 +34,20 @@ class Location:
         return self._system.exists(self._path)
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the entries that match a glob pattern below this folder."""
-        return sorted(status.getPath().getName() for status in self._matches(pattern))
-
-    def sizes(self, pattern: str = "*") -> dict[str, int]:
-        """The size in bytes of each entry that matches a glob pattern, by its path below this folder."""
-        depth = pattern.count("/") + 1
-        entries = ((status.getPath().toString(), status.getLen()) for status in self._matches(pattern))
-        return {"/".join(path.split("/")[-depth:]): size for path, size in sorted(entries)}
+        """The sorted paths, below this folder, of the entries that match a glob pattern.
+
+        They come from the JVM as one text, since a call for each would take seconds in a large folder.
+        """
+        if not (statuses := self._matches(pattern)):
+            return []
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+        return sorted(listing.removeprefix(f"{{{folder}/").removesuffix("}").split(f",{folder}/"))
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def count(self, pattern: str = "*") -> int:
         """How many entries match a glob pattern below this folder."""

@@ -1,44 +1,140 @@
-"""A stored table that is updated by key, at a cost that follows the size of the update."""
+"""Stored tables that grow by many small writes, each at a cost that follows the buckets it touches."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.operators.groups import KeyGroups
-from tracemill.sources.tables import VERSION, VersionedTable
+from tracemill.session import shuffle_partitions
+from tracemill.sources.tables import VERSION, VersionedTable, partition_of
 
-MAX_INCREMENTS = 24
+MAX_INCREMENTS = 8
+BUCKET = "bucket"
 
 
-class KeyedTable:
-    """Updates are appended, and a reader takes each key's rows from the newest update that names it.
+class BucketedTable:
+    """Rows in folders by a hash of ``keys``, so that a reader of a few keys opens only their buckets.
 
-    Repeating an update therefore changes nothing. After ``max_increments`` updates the table is
-    rewritten in one piece, which keeps reads cheap.
+    The first write fixes the number of ``buckets``, by default its session's shuffle partitions. Without keys
+    there is one. A bucket with more than ``max_increments`` folders has its newest merged, going back only while
+    the older ones are of like size. So a row is rewritten about as often as its bucket doubles, and a bucket that
+    gets no rows is never rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_increments: int = MAX_INCREMENTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        buckets: int | None = None,
+        max_increments: int = MAX_INCREMENTS,
+    ):
         self.keys = list(keys)
         self.max_increments = max_increments
-        self._table = VersionedTable(spark, path)
+        self.stored = VersionedTable(spark, path)
+        self._buckets = buckets if keys else 1
 
     def exists(self) -> bool:
-        return self._table.exists()
+        return self.stored.exists()
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of all buckets, or of the given ones."""
+        manifest = self.stored.current()
+        folders = [folder for folder in manifest.folders if buckets is None or _bucket_of(folder) in buckets]
+        return self._visible(self.stored.scan(manifest._replace(folders=folders))).drop(VERSION, BUCKET)
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the ``bucket`` in which each row's key lies."""
+        buckets = self._notes().get("buckets") or self._buckets or shuffle_partitions(rows.sparkSession)
+        self._buckets = buckets
+        return rows.withColumn(BUCKET, F.pmod(F.hash(*self.keys), F.lit(buckets)) if self.keys else F.lit(0))
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in self.with_bucket(rows).select(BUCKET).distinct().collect()}
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> set[int]:
+        """Add ``rows`` and return their buckets. A retry with the last ``batch_id`` adds nothing."""
+        notes = self._notes()
+        bucketed = self.with_bucket(rows)
+        kept = self.stored.folders_to_extend(bucketed.schema)
+        # Even a retry is evaluated in full, because a stream saves its state only as its rows are consumed.
+        staged = self.stored.stage(self._gathered(bucketed), BUCKET)
+        if batch_id is None or batch_id != notes.get("batch_id"):
+            mean_bytes = self.stored.version_folder(staged.version).size() // max(len(staged.folders), 1)
+            sizes = notes.get("sizes", []) + [mean_bytes] * len(staged.folders)
+            self.stored.commit(staged, kept, buckets=self._buckets, sizes=sizes, batch_id=batch_id)
+        self._merge_increments()
+        return set(map(_bucket_of, staged.folders))
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        """What a reader sees of the stored rows."""
+        return stored
+
+    def _merged(self, stored: DataFrame, is_whole_bucket: Column) -> DataFrame:
+        """What has to be kept of the stored rows that are being merged."""
+        return stored
+
+    def _merge_increments(self) -> None:
+        manifest = self.stored.current()
+        sizes, by_bucket = dict(zip(manifest.folders, manifest.notes["sizes"])), defaultdict(list)
+        for folder in manifest.folders:
+            by_bucket[_bucket_of(folder)].append(folder)
+        crowded = (bucket for bucket, folders in by_bucket.items() if len(folders) > self.max_increments)
+        runs = {bucket: _newest_of_like_size(by_bucket[bucket], sizes) for bucket in crowded}
+        if not runs:
+            return
+
+        stored = self.stored.scan(manifest._replace(folders=[folder for run in runs.values() for folder in run]))
+        whole = [bucket for bucket, run in runs.items() if run == by_bucket[bucket]]
+        merged = self._merged(stored, F.col(BUCKET).isin(whole)).select(stored.drop(VERSION).columns)
+        staged = self.stored.stage(self._gathered(merged), BUCKET)
+        run_bytes = {bucket: sum(map(sizes.pop, run)) for bucket, run in runs.items()}
+        new_sizes = [*sizes.values(), *(run_bytes[_bucket_of(folder)] for folder in staged.folders)]
+        self.stored.commit(staged, list(sizes), **manifest.notes | {"sizes": new_sizes})
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Gather small buckets into few files; Spark splits the large ones."""
+        return rows.hint("rebalance", BUCKET) if self.keys else rows
+
+    def _notes(self) -> dict:
+        manifest = self.stored.manifest()
+        return manifest.notes if manifest else {}
 
-    def read(self) -> DataFrame:
-        return self._current().drop("_present")
 
-    def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+class KeyedTable(BucketedTable):
+    """Updates are appended, and a reader takes each key's rows from the newest update that names it.
+
+    Repeating an update therefore changes nothing.
+    """
+
+    def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> set[int]:
         """Replace all stored rows of the keys in ``rows``. Keys that are only in ``cleared`` lose theirs."""
         update = rows.withColumn("_present", F.lit(True))
         if cleared is not None:
             update = update.unionByName(cleared.select(*self.keys), allowMissingColumns=True)
-        self._table.append(update)
-        if len(self._table.manifest().folders) > self.max_increments:
-            self._table.replace(self._current())
-
-    def _current(self) -> DataFrame:
-        updates = self._table.read_with_version()
-        dated = KeyGroups.measure(self.keys, updates).totals(updates, _newest=F.max(VERSION))
-        return dated.where((F.col(VERSION) == F.col("_newest")) & F.col("_present")).drop(VERSION, "_newest")
+        return self.append(update)
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return self._newest(stored).where("_present").drop("_present")
+
+    def _merged(self, stored: DataFrame, is_whole_bucket: Column) -> DataFrame:
+        # The mark that a key was cleared is needed as long as an older folder may hold its rows.
+        return self._newest(stored).where(F.col("_present") | ~is_whole_bucket)
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        dated = KeyGroups.measure(self.keys, stored).totals(stored, _newest=F.max(VERSION))
+        return dated.where(F.col(VERSION) == F.col("_newest")).drop("_newest")
+
+
+def _bucket_of(folder: str) -> int:
+    return int(partition_of(folder))
+
+
+def _newest_of_like_size(folders: list[str], sizes: dict[str, int]) -> list[str]:
+    """The last two folders, and each before them that is at most twice as large as all later ones together."""
+    first = len(folders) - 2
+    while first > 0 and sizes[folders[first - 1]] <= 2 * sum(sizes[folder] for folder in folders[first:]):
+        first -= 1
+    return folders[first:]

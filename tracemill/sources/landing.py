@@ -1,26 +1,21 @@
 """The landing folder, where delivered shards lie as gzipped files under their catalog paths."""
 
-import posixpath
 from collections import defaultdict
-from collections.abc import Mapping
 from contextlib import suppress
-from itertools import groupby
-from math import ceil
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.operators.groups import KeyGroups
 from tracemill.scratch import materialise
 from tracemill.session import run_together, shuffle_partitions
-from tracemill.sources.catalog import Catalog, Layout, shard_no
+from tracemill.sources.catalog import Catalog, Layout
 from tracemill.sources.csv_shards import FAST_GZIP
 from tracemill.sources.files import Location
+from tracemill.sources.tables import partition_of
 
 LINES_PER_PIECE = 500_000
-GZIP_BYTES_PER_TASK = 128 * 2**20
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -35,8 +30,8 @@ def first_copies(shard_lines: DataFrame, layout: Layout) -> DataFrame:
 class Deliveries:
     """The shards in a table of delivered lines, written as gzipped files to ``<root>/_incoming`` until they land.
 
-    Gzip cannot be split, so a shard of more than ``lines_per_piece`` lines becomes a folder of
-    gzipped pieces under the shard's path. Files that match no pattern are not written at all.
+    Gzip cannot be split, so every shard lands as a folder at its path, with a gzipped piece for about each
+    ``lines_per_piece`` lines. Files that match no pattern are not written at all.
     """
 
     def __init__(self, shard_lines: DataFrame, catalog: Catalog, root: str, lines_per_piece: int = LINES_PER_PIECE):
@@ -65,12 +60,11 @@ class Deliveries:
             self.land(delivery)
 
     def _list_written(self) -> dict[int, dict[str, Location]]:
-        """Per delivery and shard path, the shard's only file or its folder of pieces."""
+        """Per delivery and shard path, the shard's folder."""
         written = defaultdict(dict)
-        for folder, pieces in groupby(self._staging.sizes("delivery=*/file_path=*/part-*"), key=posixpath.dirname):
-            delivery, file_path = (unquote(name.partition("=")[2]) for name in folder.split("/"))
-            first, *others = pieces
-            written[int(delivery)][file_path] = self._staging / (folder if others else first)
+        for folder in self._staging.names("delivery=*/file_path=*"):
+            delivery, file_path = map(partition_of, folder.split("/"))
+            written[int(delivery)][file_path] = self._staging / folder
         return written
 
     def _write(self, lines: DataFrame, lines_per_piece: int) -> None:
@@ -84,26 +78,3 @@ class Deliveries:
         text = F.concat(F.when(opens_with_mark, _BYTE_ORDER_MARK).otherwise(""), "line_text")
         ordered = dealt.repartitionById(writers, "writer").select(*file, text.alias("value"))
         ordered.write.partitionBy(*file).options(**FAST_GZIP).text(self._staging.path, compression="gzip")
-
-
-def read_landed(spark: SparkSession, landing_root: str, layout: Layout, sizes: Mapping[str, int]) -> DataFrame:
-    """The lines of the shards in ``sizes``, which maps their paths below the root to their bytes.
-
-    Only one task can unzip a file, so the lines of oversized files are dealt out before they are parsed.
-    """
-
-    def read(paths: list[str]) -> DataFrame:
-        return name_shards(spark.read.text([f"{landing_root}/{path}" for path in paths], lineSep="\n"), layout)
-
-    oversized = {path: size for path, size in sizes.items() if size > 2 * GZIP_BYTES_PER_TASK}
-    lines = read([path for path in sizes if path not in oversized])
-    if not oversized:
-        return lines
-    return lines.unionByName(read(list(oversized)).repartition(ceil(sum(oversized.values()) / GZIP_BYTES_PER_TASK)))
-
-
-def name_shards(text_files: DataFrame, layout: Layout) -> DataFrame:
-    """Turn a batch or stream of landed text files into ``file_path``, ``shard_no`` and ``line_text``."""
-    file_path = F.regexp_extract("_metadata.file_path", rf"/({layout.regex})(?:/[^/]+)?\z", 1)
-    named = text_files.select(file_path.alias("file_path"), F.col("value").alias("line_text"))
-    return named.select("file_path", shard_no("file_path").alias("shard_no"), "line_text")

@@ -30,17 +30,18 @@ _SHORT_SPELLING = _SPELLING | {
 
 def good_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     """The lines without a fault, with ``line_text`` replaced by typed fields. Empty fields are null."""
-    good = lines.where(is_plainly_good(layout) | fault(fields_of(layout)).isNull())
-    typed = [
-        f"try_cast(nullif(get(_texts, {position}), '') AS {kind}) AS `{name}`"
-        for position, (name, kind) in enumerate(layout.columns.items())
-    ]
-    return good.withColumn("_texts", _texts()).selectExpr(*lines.drop("line_text").columns, *typed)
+    return _with_fields(lines.where(_is_good(layout)), layout).drop("line_text")
+
+
+def classified_rows(lines: DataFrame, layout: Layout) -> DataFrame:
+    """All lines with their typed fields and ``is_good``. Only the bad ones keep their ``line_text``."""
+    judged = _with_fields(lines.withColumn("is_good", _is_good(layout)), layout)
+    return judged.withColumn("line_text", F.when(~F.col("is_good"), F.col("line_text")))
 
 
 def bad_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The other lines, with the ``reason`` and ``field_name`` of their fault."""
-    return with_faults(lines.where(~is_plainly_good(layout)), fields_of(layout))
+    """The lines that have a fault, with its ``reason`` and ``field_name``."""
+    return with_faults(lines, fields_of(layout))
 
 
 def with_faults(lines: DataFrame, fields: Column) -> DataFrame:
@@ -102,6 +103,18 @@ def fault(fields: Column) -> Column:
     )
 
 
+def _is_good(layout: Layout) -> Column:
+    return is_plainly_good(layout) | fault(fields_of(layout)).isNull()
+
+
+def _with_fields(lines: DataFrame, layout: Layout) -> DataFrame:
+    typed = [
+        f"try_cast(nullif(get(_texts, {position}), '') AS {kind}) AS `{name}`"
+        for position, (name, kind) in enumerate(layout.columns.items())
+    ]
+    return lines.withColumn("_texts", _texts()).selectExpr(*lines.columns, *typed)
+
+
 def _texts() -> Column:
     return F.split("line_text", ",")
 

@@ -1,44 +1,33 @@
 """Finding a table under a data root, whichever way it is stored."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tracemill.schema import MANDATORY, TABLES, ddl
-from tracemill.sources.csv_shards import read_csv_shards
+from tracemill.schema import LOGS, TABLES
+from tracemill.sources.catalog import Catalog
 from tracemill.sources.files import Location
+from tracemill.sources.lines import good_rows
+from tracemill.sources.shards import Shards
 from tracemill.sources.tables import VersionedTable
 
 # Where a job finds its tables: in a folder, or among DataFrames that the caller has read or filtered.
 DataRoot = str | Mapping[str, DataFrame]
 
-_CSV_SHARDS = "*.{csv,csv.gz}"
-
 
 def read_log(spark: SparkSession, data_root: DataRoot, name: str) -> DataFrame:
     """The table ``name`` with its declared columns and types.
 
-    In a folder it may be Parquet at ``<name>.parquet``, a table ``<name>`` written by the ingest, or a
-    folder ``<name>`` of headerless CSV shards, plain or gzipped, whose lines count only if they have
-    all mandatory fields.
+    In a folder it may be Parquet at ``<name>.parquet``, a table ``<name>`` written by the ingest, or a folder
+    ``<name>`` of CSV shards, which gives the rows that the ingest would load from it. It is an error if the table
+    is missing, lacks a column or lies there in two forms, since any answer could then leave rows out.
     """
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}; expected one of {', '.join(TABLES)}")
-    columns = TABLES[name]
-    if isinstance(data_root, Mapping):
-        return data_root[name].select([F.col(column).cast(kind) for column, kind in columns.items()])
-
-    root = Location(spark, str(data_root))
-    parquet, folder = root / f"{name}.parquet", root / name
-    if parquet.exists():
-        return spark.read.schema(ddl(columns)).parquet(parquet.path)
-    table = VersionedTable(spark, folder.path)
-    if table.exists():
-        return table.read().select(*columns)
-    if folder.count(_CSV_SHARDS):
-        return read_csv_shards(spark, folder.path, columns, _CSV_SHARDS).dropna(subset=MANDATORY.get(name))
-    raise FileNotFoundError(f"{data_root} holds neither {name}.parquet nor a folder {name} with data")
+    rows = data_root[name] if isinstance(data_root, Mapping) else _read_stored(Location(spark, str(data_root)), name)
+    if missing := TABLES[name].keys() - {column.lower() for column in rows.columns}:
+        raise ValueError(f"{name} lacks the columns {', '.join(sorted(missing))}")
+    return rows.selectExpr([f"cast({column} AS {kind}) AS {column}" for column, kind in TABLES[name].items()])
 
 
 def has_log(spark: SparkSession, data_root: DataRoot, name: str) -> bool:
@@ -47,3 +36,29 @@ def has_log(spark: SparkSession, data_root: DataRoot, name: str) -> bool:
         return name in data_root
     root = Location(spark, str(data_root))
     return (root / f"{name}.parquet").exists() or (root / name).exists()
+
+
+def _read_stored(root: Location, name: str) -> DataFrame:
+    parquet, table = root / f"{name}.parquet", VersionedTable(root.spark, (root / name).path)
+    forms: dict[str, Callable[[], DataFrame]] = {}
+    if parquet.exists():
+        forms["Parquet"] = lambda: root.spark.read.parquet(parquet.path)
+    if table.exists():
+        forms["a loaded table"] = table.read
+    if name in LOGS and table.root.count("*.{csv,gz}"):
+        forms["CSV shards"] = lambda: _read_shards(root, name)
+    if not forms:
+        raise FileNotFoundError(f"{root.path} holds neither {name}.parquet nor a folder {name} with data")
+    if len(forms) > 1:
+        raise ValueError(f"{root.path} holds {name} in more than one form: as {' and as '.join(forms)}")
+    (read,) = forms.values()
+    return read()
+
+
+def _read_shards(root: Location, log: str) -> DataFrame:
+    """The good lines of the catalog's shards. Only a folder that has none may use other names, as exports do."""
+    layout = Catalog.read(root.spark, root.path).layout(log)
+    for pattern in (layout.file_pattern, f"{log}/*.csv.gz"):
+        if (shards := Shards(root.spark, root.path, layout._replace(file_pattern=pattern))).paths:
+            return good_rows(shards.lines(shards.paths), layout)
+    raise FileNotFoundError(f"{root.path} holds no CSV shards of {log}")

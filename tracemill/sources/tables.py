@@ -1,14 +1,16 @@
 """Stored tables that a stopped job can never leave half written.
 
-Each write goes to a new folder, ``<table>/version=N``, and ends by adding a manifest that names the
-folders now making up the table. Readers follow the newest manifest, so they see the table as it was
-before a write or after it. Nothing is overwritten or deleted; ``superseded`` tells a retention job
-what may go. A table has one writer at a time.
+Each write goes to a new folder, ``<table>/version=N``, and ends by adding a manifest to
+``<table>/_manifests`` that names the folders now making up the table. Readers follow the newest
+manifest, so they see the table as it was before a write or after it. Nothing is overwritten or
+deleted; ``superseded`` tells a retention job what may go. A table has one writer at a time.
 """
 
 import json
 from collections.abc import Collection, Sequence
+from itertools import count
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,7 +18,6 @@ from pyspark.sql.types import StructType
 from tracemill.sources.files import Location
 
 VERSION = "version"
-_MANIFEST = "_manifest.json"
 
 
 class Manifest(NamedTuple):
@@ -33,81 +34,103 @@ class VersionedTable:
         self.spark = spark
         self.root = Location(spark, path)
         self.file_format = file_format
+        self._known_commits = 0
 
     def manifest(self) -> Manifest | None:
         """The record of the newest completed write; None if there is none."""
-        for version in reversed(self._versions()):
-            file = self.root / _folder(version) / _MANIFEST
-            if file.exists():
-                return Manifest(**json.loads(file.read_text()))
-        return None
+        commits = self._commits()
+        return Manifest(**json.loads(self._manifest_file(commits).read_text())) if commits else None
 
     def exists(self) -> bool:
-        return self.root.count(f"{VERSION}=*/{_MANIFEST}") > 0
+        return self._manifest_file(1).exists()
+
+    def current(self) -> Manifest:
+        """Like ``manifest``, for a table that has to exist."""
+        if (manifest := self.manifest()) is None:
+            raise FileNotFoundError(f"nothing is stored at {self.root.path}")
+        return manifest
 
     def read(self) -> DataFrame:
-        return self.read_with_version().drop(VERSION)
+        return self.scan(self.current()).drop(VERSION)
 
-    def read_with_version(self) -> DataFrame:
-        """The table, with the number of the write that added each row."""
-        manifest = self.manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"nothing is stored at {self.root.path}")
+    def scan(self, manifest: Manifest) -> DataFrame:
+        """The rows in a manifest's folders, with the ``version`` that added each."""
         schema = StructType.fromJson(manifest.schema).add(VERSION, "long")
         reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.root.path)
         return reader.load([(self.root / folder).path for folder in manifest.folders]).select(schema.names)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace(self, rows: DataFrame, *partition_by: str) -> None:
         """Make ``rows`` the whole table, with one folder per value of ``partition_by`` if given."""
-        self.commit(self.stage(rows, partition_by))
+        self.commit(self.stage(rows, *partition_by))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. If their columns or types are not the table's, raise and change nothing."""
-        kept = self._folders_to_extend(rows)
+        kept = self.folders_to_extend(rows.schema)
         self.commit(self.stage(rows), kept)
 
-    def replace_partitions(self, rows: DataFrame, column: str, values: Collection[int]) -> None:
+    def replace_partitions(self, rows: DataFrame, column: str, values: Collection[int | str]) -> None:
         """Make ``rows`` the content of the partitions ``values``, and leave the others untouched."""
-        replaced = {f"{column}={value}" for value in values}
-        kept = [folder for folder in self._folders_to_extend(rows) if folder.split("/")[-1] not in replaced]
+        kept = self.folders_to_extend(rows.schema, without=values)
         self.commit(self.stage(rows, column), kept)
 
-    def stage(self, rows: DataFrame, partition_by: str | None = None) -> Manifest:
+    def folders_to_extend(self, schema: StructType, without: Collection[int | str] = ()) -> list[str]:
+        """The table's folders but for the partitions ``without``. Raise if it cannot take rows of ``schema``."""
+        manifest = self.manifest()
+        if manifest is None:
+            return []
+        stored, offered = StructType.fromJson(manifest.schema).simpleString(), schema.simpleString()
+        if stored != offered:
+            raise ValueError(f"{self.root.path} holds {stored}, which does not match {offered}")
+        replaced = set(map(str, without))
+        return [folder for folder in manifest.folders if partition_of(folder) not in replaced]
+
+    def stage(self, rows: DataFrame, *partition_by: str) -> Manifest:
         """Write ``rows`` to a new version, which nobody sees until its manifest is committed."""
-        version = max(self._versions(), default=0) + 1
-        folder = _folder(version)
-        writer = rows.write.format(self.file_format).option("ignoreNullFields", False)
-        writer.save((self.root / folder).path, partitionBy=partition_by)
-        if partition_by is None:
-            return Manifest(version, rows.schema.jsonValue(), [folder], {})
-        partitions = (self.root / folder).names(f"{partition_by}=*")
-        return Manifest(version, rows.schema.jsonValue(), [f"{folder}/{name}" for name in partitions], {})
+        last = self.manifest()
+        version = next(n for n in count(last.version + 1 if last else 1) if not self.version_folder(n).exists())
+        target = self.version_folder(version)
+        rows.write.option("ignoreNullFields", False).save(target.path, self.file_format, partitionBy=list(partition_by))
+        folders = [_folder(version)]
+        if partition_by:
+            pattern = "/".join(f"{column}=*" for column in partition_by)
+            folders = [f"{_folder(version)}/{name}" for name in target.names(pattern)]
+        return Manifest(version, rows.schema.jsonValue(), folders, {})
 
     def commit(self, staged: Manifest, kept: Sequence[str] = (), **notes) -> None:
         """From now on the table consists of the staged rows and the ``kept`` folders of earlier versions."""
         manifest = staged._replace(folders=[*kept, *staged.folders], notes=notes)
-        (self.root / _folder(staged.version) / _MANIFEST).create_text(json.dumps(manifest._asdict(), indent=1))
+        self._manifest_file(self._commits() + 1).create_text(json.dumps(manifest._asdict(), indent=1))
 
     def superseded(self) -> list[str]:
-        """The paths of the older versions that no longer hold any part of the table."""
+        """The paths of the older versions that no longer hold any part of the table. Manifests have to stay."""
         manifest = self.manifest()
         if manifest is None:
             return []
         in_use = {folder.split("/")[0] for folder in manifest.folders}
-        older = (_folder(version) for version in self._versions() if version < manifest.version)
-        return [(self.root / folder).path for folder in older if folder not in in_use]
-
-    def _versions(self) -> list[int]:
-        return sorted(int(name.split("=")[1]) for name in self.root.names(f"{VERSION}=*"))
-
-    def _folders_to_extend(self, rows: DataFrame) -> list[str]:
-        manifest = self.manifest()
-        if manifest is None:
-            return []
-        stored, offered = StructType.fromJson(manifest.schema).simpleString(), rows.schema.simpleString()
-        if stored != offered:
-            raise ValueError(f"{self.root.path} holds {stored}, which does not match {offered}")
-        return manifest.folders
+        unused = (int(partition_of(name)) for name in self.root.names(f"{VERSION}=*") if name not in in_use)
+        return [self.version_folder(version).path for version in sorted(unused) if version < manifest.version]
+
+    def version_folder(self, version: int) -> Location:
+        return self.root / _folder(version)
+
+    def _manifest_file(self, number: int) -> Location:
+        return self.root / "_manifests" / f"{number}.json"
+
+    def _commits(self) -> int:
+        """Manifests are numbered without gaps, so the last is found in a few probes and no folder is listed."""
+        stride = 1
+        while self._manifest_file(self._known_commits + stride).exists():
+            self._known_commits += stride
+            stride *= 2
+        while stride := stride // 2:
+            if self._manifest_file(self._known_commits + stride).exists():
+                self._known_commits += stride
+        return self._known_commits
+
+
+def partition_of(folder: str) -> str:
+    """The value in a folder's own name, ``<column>=<value>``."""
+    return unquote(folder.rpartition("=")[2])
 
 
 def _folder(version: int) -> str:

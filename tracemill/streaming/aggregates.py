@@ -1,20 +1,22 @@
 """Live tables built on streaming aggregates. Each batch stores only the groups that it changed."""
 
 from abc import abstractmethod
+from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tracemill.functions.clock import has_finite_length, is_dated, period_start, resource_seconds
 from tracemill.functions.columns import is_type
+from tracemill.functions.statistics import varies
+from tracemill.model.demand import request_usage_pairs
 from tracemill.plans.classes import with_probability
-from tracemill.plans.requests import usage_per_bucket
+from tracemill.plans.requests import request_bucket
 from tracemill.schema import CPU, EVICT, FIVE_MINUTES, RESOURCES, TASK
-from tracemill.sources.keyed import KeyedTable
+from tracemill.sources.keyed import BUCKET, KeyedTable
 from tracemill.sources.logs import DataRoot
-from tracemill.sources.tables import VersionedTable
 from tracemill.streaming.live import LiveTable, for_each_batch
 
 _SLIDES_PER_WINDOW = 3
@@ -25,7 +27,7 @@ class AggregatedTable(LiveTable):
 
     keys: ClassVar[tuple[str, ...]]
 
-    @property
+    @cached_property
     def groups(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/groups", self.keys)
 
@@ -33,7 +35,7 @@ class AggregatedTable(LiveTable):
     def aggregate(self, *streams: DataFrame) -> DataFrame:
         """The streaming aggregate, grouped by ``keys``."""
 
-    def store(self, changed: DataFrame) -> None:
+    def store(self, changed: DataFrame, _batch_id: int) -> None:
         self.groups.upsert(changed)
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -43,6 +45,29 @@ class AggregatedTable(LiveTable):
         return self.groups.read()
 
 
+class SummarisedTable(AggregatedTable):
+    """A small report over very many groups. It is kept as subtotals per bucket, and a batch renews only its own."""
+
+    @cached_property
+    def subtotals(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/subtotals", ["part"])
+
+    @abstractmethod
+    def subtotal(self, groups: DataFrame) -> DataFrame:
+        """The figures of each ``part`` of the groups."""
+
+    @abstractmethod
+    def total(self, subtotals: DataFrame) -> DataFrame:
+        """The report, from the subtotals of all parts."""
+
+    def store(self, changed: DataFrame, _batch_id: int) -> None:
+        touched = self.groups.with_bucket(self.groups.read(self.groups.upsert(changed)))
+        self.subtotals.upsert(self.subtotal(touched.withColumnRenamed(BUCKET, "part")))
+
+    def read(self) -> DataFrame:
+        return self.total(self.subtotals.read())
+
+
 class EventCounts(AggregatedTable):
     """Task event rows per five minutes, scheduling class and event type."""
 
@@ -75,10 +100,10 @@ class MachineLoad(AggregatedTable):
         )
 
 
-class UsagePerRequest(AggregatedTable):
-    """Usage per request bucket. The stream keeps each task's means, and the report is rebuilt from those.
+class UsagePerRequest(SummarisedTable):
+    """Usage per request bucket. The stream keeps each task's means, and the report follows from those.
 
-    Old input is never read again, and a task whose mean request changes simply moves to another bucket.
+    Old input is never read again, and a task whose mean request changes simply moves to another request bucket.
     """
 
     inputs = {
@@ -87,54 +112,68 @@ class UsagePerRequest(AggregatedTable):
     }
     keys = TASK
 
-    @property
-    def report(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/report")
-
     def aggregate(self, task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
         both = task_events.unionByName(task_usage, allowMissingColumns=True)
         return both.groupBy(*TASK).agg(*(F.avg(column).alias(column) for column in both.drop(*TASK).columns))
 
-    def store(self, changed: DataFrame) -> None:
-        super().store(changed)
-        self.report.replace(usage_per_bucket(self.groups.read()))
+    def subtotal(self, groups: DataFrame) -> DataFrame:
+        pairs = request_usage_pairs(groups, "part").withColumn("requested", request_bucket())
+        moments = F.count("*").alias("tasks"), F.avg("used").alias("mean"), F.var_pop("used").alias("variance")
+        return pairs.groupBy("part", "resource", "requested").agg(*moments)
 
-    def read(self) -> DataFrame:
-        return self.report.read()
+    def total(self, subtotals: DataFrame) -> DataFrame:
+        # The window has one row per part. The variance is that within the parts plus that between them.
+        parts = Window.partitionBy("resource", "requested")
+        weighted = F.sum(F.col("tasks") * F.col("mean")).over(parts) / F.sum("tasks").over(parts)
+        spread = F.col("variance") + (F.col("mean") - F.col("mean_used")) ** 2
+        variance = F.sum(F.col("tasks") * spread) / F.sum("tasks")
+        deviation = F.when(varies("mean") | (F.max("variance") > 0), F.sqrt(variance)).otherwise(0.0)
+        centred = subtotals.withColumn("mean_used", weighted)
+        return centred.groupBy("resource", "requested", "mean_used").agg(deviation.alias("std_used"))
 
 
-class EvictionProbability(AggregatedTable):
+class EvictionProbability(SummarisedTable):
     """The share of each scheduling class's tasks that were evicted."""
 
     inputs = {"task_events": (*TASK, "scheduling_class", "event_type")}
-    keys = ("scheduling_class",)
+    keys = (*TASK, "scheduling_class")
 
     def aggregate(self, task_events: DataFrame) -> DataFrame:
-        # Two facts are each counted once per task and class: that it was seen, and that it was evicted.
-        facts = F.when(is_type(EVICT), F.lit([False, True])).otherwise(F.lit([False]))
         classed = task_events.where(F.col("scheduling_class").isNotNull())
-        news = classed.select(*TASK, "scheduling_class", F.explode(facts).alias("is_eviction")).dropDuplicates()
-        counts = news.groupBy(*self.keys).agg(
-            F.count_if("is_eviction").alias("evicted"), F.count_if(~F.col("is_eviction")).alias("total")
-        )
-        return with_probability(counts)
+        return classed.groupBy(*self.keys).agg(F.bool_or(is_type(EVICT)).alias("was_evicted"))
+
+    def subtotal(self, groups: DataFrame) -> DataFrame:
+        counts = F.count_if("was_evicted").alias("evicted"), F.count("*").alias("total")
+        return groups.groupBy("part", "scheduling_class").agg(*counts)
+
+    def total(self, subtotals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("evicted", "total"))
+        return with_probability(subtotals.groupBy("scheduling_class").agg(*sums))
 
 
-def stream_event_counts(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
+def stream_event_counts(
+    spark: SparkSession, data_root: DataRoot, table_path: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the task events into counts per five minutes, scheduling class and event type."""
-    return EventCounts(spark, table_path).backfill(data_root)
+    return EventCounts(spark, table_path).backfill(data_root, state_partitions)
 
 
-def stream_machine_load(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
+def stream_machine_load(
+    spark: SparkSession, data_root: DataRoot, table_path: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the usage log into CPU consumption per machine over a sliding quarter of an hour."""
-    return MachineLoad(spark, table_path).backfill(data_root)
+    return MachineLoad(spark, table_path).backfill(data_root, state_partitions)
 
 
-def stream_usage_per_request(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
+def stream_usage_per_request(
+    spark: SparkSession, data_root: DataRoot, table_path: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Stream events and usage into the usage-per-request report."""
-    return UsagePerRequest(spark, table_path).backfill(data_root)
+    return UsagePerRequest(spark, table_path).backfill(data_root, state_partitions)
 
 
-def stream_eviction_probability(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
+def stream_eviction_probability(
+    spark: SparkSession, data_root: DataRoot, table_path: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the task events into the share of evicted tasks per scheduling class."""
-    return EvictionProbability(spark, table_path).backfill(data_root)
+    return EvictionProbability(spark, table_path).backfill(data_root, state_partitions)

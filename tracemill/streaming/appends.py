@@ -1,6 +1,6 @@
-"""Live tables whose rows never change once written. Spark's file sink commits each exactly once."""
+"""Live tables whose rows never change once written. Identical rows are counted before they are shuffled."""
 
-from abc import abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,26 +8,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tracemill.functions.clock import is_dated, period_no
 from tracemill.model.tasks import on_machines
-from tracemill.operators.copies import fold_copies, unfold_copies
-from tracemill.schema import CPU, EVICT, LOGS, MEMORY, MINUTE, TASK
+from tracemill.operators.copies import unfold_copies
+from tracemill.operators.groups import KeyGroups
+from tracemill.schema import CPU, EVICT, HOUR, LOGS, MEMORY, MINUTE, TASK
+from tracemill.sources.keyed import BucketedTable
 from tracemill.sources.logs import DataRoot
-from tracemill.streaming.live import LiveTable
+from tracemill.streaming.live import LiveTable, for_each_batch
 
 LOOK_BACK = 10 * MINUTE
 
+# Hours share a bounded number of buckets, so that stray times cannot create folders without end.
+_HOUR_BUCKETS = 4096
 
-class AppendedTable(LiveTable):
-    """The rows of a stream, as Parquet files in ``<path>/rows``."""
 
-    @abstractmethod
-    def rows(self, *streams: DataFrame) -> DataFrame:
-        """The stream of rows to append."""
+class AppendedTable(LiveTable):
+    """The rows of all batches, each batch stored once even if it is retried."""
 
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.rows(*streams).writeStream.format("parquet").option("path", f"{self.path}/rows")
+    @cached_property
+    def rows(self) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.path}/rows")
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/rows")
+        return self.rows.read()
 
 
 class DistinctTaskEvents(AppendedTable):
@@ -35,37 +37,66 @@ class DistinctTaskEvents(AppendedTable):
 
     inputs = {"task_events": tuple(LOGS["task_events"])}
 
-    def rows(self, task_events: DataFrame) -> DataFrame:
-        return task_events.dropDuplicates()
+    def writer(self, task_events: DataFrame) -> DataStreamWriter:
+        # Unlike dropDuplicates, an aggregate combines copies before the shuffle. In a stream the current time is
+        # that of the batch, also on a retry, so an event is new exactly if all its copies have the same.
+        arrivals = task_events.withColumn("arrived", F.current_timestamp()).groupBy(*task_events.columns)
+        judged = arrivals.agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
+        return for_each_batch(judged.where("is_new").drop("is_new").writeStream.outputMode("update"), self.rows.append)
 
 
 class UsageBeforeEviction(AppendedTable):
-    """Each eviction with the task's measurements on that machine from the ten minutes before it."""
+    """Each eviction with the task's measurements on that machine from the ten minutes before it.
+
+    Both sides are kept as counted rows by the hour, and a batch is joined with just the hours that it touches. A
+    join of two streams could not count copies first, and would give a mass of them to one task.
+    """
 
     inputs = {
         "task_events": (*TASK, "machine_id", "time_us", "event_type", CPU.request),
         "task_usage": (*TASK, "machine_id", "start_us", CPU.usage, MEMORY.usage),
     }
 
-    def rows(self, task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
-        evictions = fold_copies(on_machines(task_events, EVICT).where(is_dated()).drop("event_type"), "event_copies")
-        measurements = fold_copies(task_usage, "usage_copies")
-
-        # With the period in the join key, a long run's state is spread out and a row meets only its neighbours.
-        period = period_no("time_us", LOOK_BACK)
-        evictions = evictions.withColumn("period", F.explode(F.array(period - 1, period)))
-        measurements = measurements.withColumn("period", period_no("start_us", LOOK_BACK))
-        pairs = evictions.join(measurements, [*TASK, "machine_id", "period"])
-        in_reach = (F.col("time_us") - F.col("start_us")).between(0, LOOK_BACK)
-        pairs = pairs.where(in_reach).drop("period").withColumnRenamed("time_us", "evict_us")
-        return unfold_copies(unfold_copies(pairs, "event_copies"), "usage_copies")
-
-
-def stream_dedup_task_events(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
+    @cached_property
+    def seen(self) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.path}/seen", ["hour_no"], _HOUR_BUCKETS)
+
+    def writer(self, task_events: DataFrame, task_usage: DataFrame) -> DataStreamWriter:
+        evictions = on_machines(task_events, EVICT).where(is_dated()).withColumnRenamed("time_us", "evict_us")
+        both = evictions.drop("event_type").unionByName(task_usage, allowMissingColumns=True)
+        return for_each_batch(both.writeStream, self.apply)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # With the period in the join key, a long run is spread out and a row meets only its neighbours.
+        period = period_no(F.coalesce("evict_us", "start_us"), LOOK_BACK)
+        periods = F.when(F.col("evict_us").isNull(), F.array(period)).otherwise(F.array(period - 1, period))
+        counted = batch.groupBy(*batch.columns).count().withColumn("period", F.explode(periods))
+        filed = counted.withColumns({"hour_no": period_no("period", HOUR // LOOK_BACK), "batch": F.lit(batch_id)})
+        near = self.seen.read(self.seen.append(filed, batch_id))
+
+        keys, source = [*TASK, "machine_id", "period"], F.struct("count", "batch")
+        evictions = near.dropna(subset="evict_us").select(*keys, "evict_us", CPU.request, source.alias("event"))
+        measured = near.dropna(subset="start_us").select(*keys, "start_us", CPU.usage, MEMORY.usage, "count", "batch")
+        pairs = (
+            KeyGroups.measure(keys, near)
+            .join(measured, evictions)
+            .where((F.col("evict_us") - F.col("start_us")).between(0, LOOK_BACK))
+            .where(F.greatest("batch", "event.batch") == batch_id)
+            .withColumn("copies", F.col("count") * F.col("event.count"))
+            .select(*TASK, "machine_id", "evict_us", CPU.request, "start_us", CPU.usage, MEMORY.usage, "copies")
+        )
+        self.rows.append(unfold_copies(pairs, "copies"), batch_id)
+
+
+def stream_dedup_task_events(
+    spark: SparkSession, data_root: DataRoot, table_path: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the task events into a table that holds each distinct row once."""
-    return DistinctTaskEvents(spark, table_path).backfill(data_root)
+    return DistinctTaskEvents(spark, table_path).backfill(data_root, state_partitions)
 
 
-def stream_usage_before_eviction(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
+def stream_usage_before_eviction(
+    spark: SparkSession, data_root: DataRoot, table_path: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Stream events and usage, attaching to each eviction the task's last ten minutes of measurements."""
-    return UsageBeforeEviction(spark, table_path).backfill(data_root)
+    return UsageBeforeEviction(spark, table_path).backfill(data_root, state_partitions)

@@ -1,10 +1,12 @@
 """Live tables that depend on the order of events, so that a late event can rewrite earlier results.
 
 They need each key's whole history. That is kept in a table rather than in one state entry per key,
-which a hot key would outgrow, and each batch derives anew the results of just the keys it touches.
+which a hot key would outgrow. Each batch reads the buckets that it touches, and derives anew the
+results of just its own keys.
 """
 
 from abc import abstractmethod
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +20,8 @@ from tracemill.model.tasks import BY_TIME_AND_MACHINE, on_machines, recoveries,
 from tracemill.operators.groups import KeyGroups
 from tracemill.operators.intervals import merge_intervals
 from tracemill.schema import EVICT, FIVE_MINUTES, MACHINE, TASK
-from tracemill.sources.keyed import MAX_INCREMENTS, KeyedTable
+from tracemill.sources.keyed import BucketedTable, KeyedTable
 from tracemill.sources.logs import DataRoot
-from tracemill.sources.tables import VersionedTable
 from tracemill.streaming.live import LiveTable, for_each_batch
 
 BURST_GAP = FIVE_MINUTES
@@ -32,11 +33,11 @@ class DerivedTable(LiveTable):
 
     keys: ClassVar[tuple[str, ...]]
 
-    @property
-    def history(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/history")
+    @cached_property
+    def history(self) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.path}/history", self.keys)
 
-    @property
+    @cached_property
     def results(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/results", self.keys)
 
@@ -49,16 +50,13 @@ class DerivedTable(LiveTable):
         """The results of some keys' whole histories. Repeated rows must not matter: a batch may be retried."""
 
     def apply(self, batch: DataFrame) -> None:
-        self.history.append(batch)
-        if len(self.history.manifest().folders) > MAX_INCREMENTS:
-            self.history.replace(self.history.read().distinct())
-        history = self.history.read()
+        history = self.history.read(self.history.append(batch.distinct()))
         groups = KeyGroups.measure(self.keys, history)
         touched = batch.select(*self.keys).distinct()
         self.results.upsert(self.derive(groups, groups.join(history, touched, "left_semi")), cleared=touched)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        return for_each_batch(self.relevant(events).writeStream, self.apply)
+        return for_each_batch(self.relevant(events).writeStream, lambda batch, _: self.apply(batch))
 
     def read(self) -> DataFrame:
         return self.results.read()
@@ -118,16 +116,22 @@ class EvictionBursts(DerivedTable):
         return bursts.withColumnsRenamed({"start_us": "first_us", "end_us": "last_us"})
 
 
-def stream_failure_recovery(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
+def stream_failure_recovery(
+    spark: SparkSession, data_root: DataRoot, table_path: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the task events into pairs of a failure and its rescheduling, corrected as late events come."""
-    return FailureRecovery(spark, table_path).backfill(data_root)
+    return FailureRecovery(spark, table_path).backfill(data_root, state_partitions)
 
 
-def stream_machine_state(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
+def stream_machine_state(
+    spark: SparkSession, data_root: DataRoot, table_path: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the machine events into every machine's state, capacity and maintenance time."""
-    return MachineState(spark, table_path).backfill(data_root)
+    return MachineState(spark, table_path).backfill(data_root, state_partitions)
 
 
-def stream_eviction_bursts(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
+def stream_eviction_bursts(
+    spark: SparkSession, data_root: DataRoot, table_path: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the task events into bursts of evictions per machine; a late eviction may join two bursts."""
-    return EvictionBursts(spark, table_path).backfill(data_root)
+    return EvictionBursts(spark, table_path).backfill(data_root, state_partitions)

@@ -5,21 +5,20 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from math import ceil
 from threading import Lock
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tracemill.schema import LOGS, ddl
-from tracemill.scratch import new_folder, short_lived_tables
-from tracemill.session import run_together, shuffle_partitions
+from tracemill.scratch import new_folder, shared_root, short_lived_tables
+from tracemill.session import run_together
 from tracemill.sources.files import Location
 from tracemill.sources.logs import DataRoot, read_log
 
 BACKFILL_BATCHES = 3
 _MIN_FILES_PER_BATCH = 2
-_MIN_ROWS_PER_STATE_PARTITION = 25_000
 
 # By default a file source forgets, and ignores, files that are a week older than its newest.
 REMEMBER_ALL_FILES = {"maxFileAge": "36500d"}
@@ -34,16 +33,6 @@ _STATE_DEFAULTS = {
 _SETTINGS_LOCK = Lock()
 
 
-class _Copy(NamedTuple):
-    rows: int
-    files: int
-
-    def files_per_batch(self, batches: int) -> int:
-        """An even share, or less where that would leave nothing for the last batch."""
-        leaving_one = (self.files - 1) // max(batches - 1, 1)
-        return max(min(ceil(self.files / batches), leaving_one), 1)
-
-
 class LiveTable(ABC):
     """A result under ``path`` that follows the Parquet files arriving in ``<inbox>/<log>``.
 
@@ -77,38 +66,38 @@ class LiveTable(ABC):
 
         ``state_partitions`` defaults to the session's shuffle partitions and is fixed by the first start.
         """
+        shared_root(self.spark)
         streams = [self._stream(log, (files_per_batch or {}).get(log)) for log in self.inputs]
         writer = self.writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint")
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with _state_settings(self.spark, state_partitions):
             return writer.start()
 
-    def backfill(self, data_root: DataRoot, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    def backfill(
+        self, data_root: DataRoot, state_partitions: int | None = None, batches: int = BACKFILL_BATCHES
+    ) -> DataFrame:
         """Feed the stored logs to the table in ``batches`` or a few more batches, and return its result.
 
-        The logs are copied to the inbox only once, so a backfill that was stopped resumes where it was.
+        The logs are copied to the inbox only once, so a backfill that was stopped resumes where it was. As the first
+        start it fixes ``state_partitions``, so choose them for the table's whole life.
         """
         if not self.inbox.path.startswith(f"{self.path}/"):
             raise ValueError("a backfill needs the table's own inbox; other tables would read its copies too")
-        copies = run_together(self.spark, lambda log: self._copy_to_inbox(data_root, log, batches), self.inputs)
-        files_per_batch = {log: copy.files_per_batch(batches) for log, copy in zip(self.inputs, copies)}
-        # Spark cannot merge small state partitions at run time, so a small trace starts with few.
-        wanted = 1 + sum(copy.rows for copy in copies) // _MIN_ROWS_PER_STATE_PARTITION
-        partitions = min(wanted, shuffle_partitions(self.spark))
-        self.start(files_per_batch=files_per_batch, state_partitions=partitions).awaitTermination()
+        files = run_together(self.spark, lambda log: self._copy_to_inbox(data_root, log, batches), self.inputs)
+        files_per_batch = {log: _files_per_batch(count, batches) for log, count in zip(self.inputs, files)}
+        self.start(files_per_batch=files_per_batch, state_partitions=state_partitions).awaitTermination()
         return self.read()
 
-    def _copy_to_inbox(self, data_root: DataRoot, log: str, batches: int) -> _Copy:
-        """Copy a log in its stored order, in files small enough to give every batch some."""
-        rows = read_log(self.spark, data_root, log).select(*self.inputs[log])
-        row_count = rows.count()
+    def _copy_to_inbox(self, data_root: DataRoot, log: str, batches: int) -> int:
+        """Copy a log in its stored order, in files small enough to give every batch some, and count the files."""
         target = self.inbox / log / "backfill"
         if not target.exists():
+            rows = read_log(self.spark, data_root, log).select(*self.inputs[log])
             draft = Location(self.spark, self.path) / f"draft-{uuid4().hex}"
-            rows_per_file = ceil(row_count / (batches * _MIN_FILES_PER_BATCH))
+            rows_per_file = ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
             draft.move_to(target)
-        return _Copy(row_count, target.count("part-*"))
+        return target.count("part-*")
 
     def _stream(self, log: str, files_per_batch: int | None) -> DataFrame:
         folder = self.inbox / log
@@ -119,16 +108,22 @@ class LiveTable(ABC):
         return reader.options(recursiveFileLookup=True, **REMEMBER_ALL_FILES).parquet(folder.path)
 
 
-def for_each_batch(writer: DataStreamWriter, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """Hand each batch to ``apply``, which has to cope with getting the last one again after a restart."""
+def for_each_batch(writer: DataStreamWriter, apply: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """Hand each batch and its number to ``apply``, which may get the last one again after a restart."""
 
-    def run(batch: DataFrame, _batch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int) -> None:
         with short_lived_tables():
-            apply(batch)
+            apply(batch, batch_id)
 
     return writer.foreachBatch(run)
 
 
+def _files_per_batch(files: int, batches: int) -> int:
+    """An even share, or less where that would leave nothing for the last batch."""
+    leaving_one = (files - 1) // max(batches - 1, 1)
+    return max(min(ceil(files / batches), leaving_one), 1)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Change the session only while a stream starts and takes its copy. A state setting of the user's wins."""

@@ -1,6 +1,7 @@
 """Tables of current state, updated in place from batches of changes that may come late or twice."""
 
 from abc import abstractmethod
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tracemill.functions.clock import is_dated
 from tracemill.model.attributes import ATTRIBUTE, last_changes
 from tracemill.schema import LOGS, TASK
+from tracemill.scratch import materialise, short_lived_tables
 from tracemill.sources.keyed import KeyedTable
 from tracemill.sources.logs import DataRoot
 from tracemill.streaming.live import LiveTable, for_each_batch
@@ -20,7 +22,7 @@ class StateTable(LiveTable):
 
     keys: ClassVar[tuple[str, ...]]
 
-    @property
+    @cached_property
     def states(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/states", self.keys)
 
@@ -33,15 +35,16 @@ class StateTable(LiveTable):
         """One state per key, the same in whatever order and however often the states are given."""
 
     def apply(self, changes: DataFrame) -> None:
-        """Insert the batch's new keys and update its known ones. Only their rows are written."""
-        updates = self.merge(self.as_states(changes))
-        if self.states.exists():
-            known = self.states.read().join(updates, list(self.keys), "left_semi")
-            updates = self.merge(known.unionByName(updates))
-        self.states.upsert(updates)
+        """Insert the batch's new keys and update its known ones. Only their buckets are read and their rows written."""
+        with short_lived_tables():
+            updates = materialise(self.merge(self.as_states(changes)))
+            if self.states.exists():
+                known = self.states.read(self.states.buckets_of(updates)).join(updates, list(self.keys), "left_semi")
+                updates = self.merge(known.unionByName(updates))
+            self.states.upsert(updates)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        return for_each_batch(changes.writeStream, self.apply)
+        return for_each_batch(changes.writeStream, lambda batch, _: self.apply(batch))
 
     def read(self) -> DataFrame:
         return self.states.read()
@@ -79,11 +82,15 @@ class MachineAttributes(StateTable):
         return current.select(*ATTRIBUTE, "attribute_value", F.col("time_us").alias("changed_us"))
 
 
-def upsert_task_state(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
+def upsert_task_state(
+    spark: SparkSession, data_root: DataRoot, table_path: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Apply the task events, in batches, to a table of every task's latest state."""
-    return TaskStates(spark, table_path).backfill(data_root)
+    return TaskStates(spark, table_path).backfill(data_root, state_partitions)
 
 
-def upsert_machine_attributes(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:
+def upsert_machine_attributes(
+    spark: SparkSession, data_root: DataRoot, table_path: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Apply the attribute changes, in batches, to a table of current machine attributes."""
-    return MachineAttributes(spark, table_path).backfill(data_root)
+    return MachineAttributes(spark, table_path).backfill(data_root, state_partitions)

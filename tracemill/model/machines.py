@@ -73,6 +73,15 @@ def service_spans(machine_events: DataFrame) -> DataFrame:
     return state_spans(KeyGroups.measure(MACHINE, sized), sized, "cpus").where(F.col("state") != RETIRED)
 
 
+def online_spans(machines: KeyGroups, machine_events: DataFrame) -> DataFrame:
+    """The spans in which machines were on, from their first event. ``end_us`` is null if nothing ends one."""
+    order = ["time_us", "event_type"]
+    history = machine_history(machines, machine_events, order)
+    events = machines.scan(history, order, switch=latest_switch(), next=following("time_us"))
+    online = events.where(~F.col("switch").eqNullSafe(REMOVE))
+    return online.select("machine_id", F.col("time_us").alias("start_us"), F.col("next.time_us").alias("end_us"))
+
+
 @key_by_key
 def outages(machines: KeyGroups, machine_events: DataFrame) -> DataFrame:
     """From each REMOVE that takes a machine down to the next ADD; ``end_us`` is null if none follows."""

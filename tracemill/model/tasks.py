@@ -14,6 +14,9 @@ from tracemill.schema import EVICT, FAIL, LOST, SCHEDULE, TASK
 BY_TIME = ("time_us", "event_type")
 BY_TIME_AND_MACHINE = ("time_us", "event_type", "machine_id")
 
+# Rows without a machine share this id where it is a key, so that they can be found and split like any hot key.
+UNKNOWN_MACHINE = -1
+
 
 def is_ending() -> Column:
     """Whether an event ends a run: EVICT, FAIL, FINISH, KILL or LOST."""

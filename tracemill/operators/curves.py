@@ -4,12 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tracemill.functions.clock import length_us
 from tracemill.functions.columns import labelled_rows
 from tracemill.operators.groups import KeyGroups
 from tracemill.operators.intervals import signed_ends
-from tracemill.operators.running import overall, running_sum, upcoming
+from tracemill.operators.running import Running, overall, running_sum, upcoming
 
 # Adding doubles and taking them away again leaves a residue that could tip a level over a threshold.
 # So each amount is split into a multiple of this step, which sums exactly, and a remainder so small
@@ -37,9 +38,7 @@ def step_curve(
     for name in amounts:
         edge = F.when(F.col(f"{name}_opened").isNotNull(), time)
         parts = {
-            "coarse": running_sum(f"{name}_coarse_step"),
-            "fine": running_sum(f"{name}_fine_step"),
-            "active": running_sum(f"{name}_opened"),
+            **_running_parts(name),
             "first_edge_us": overall(F.min, edge),
             "next_edge_us": upcoming(edge),
         }
@@ -56,7 +55,7 @@ def step_curve(
         "start_us",
         F.least("next_edge_us", "next_point_us").alias("end_us"),
         "active",
-        F.when(F.col("active") > 0, F.col("coarse") + F.col("fine")).otherwise(0.0).alias("level"),
+        _level("active", "coarse", "fine").alias("level"),
         "points",
         "first_point_us",
         "first_edge_us",
@@ -72,33 +71,49 @@ def _net_changes(
     if points is not None:
         ends = ends.unionByName(points.select(*keys, "time_us"), allowMissingColumns=True)
         point_count = F.count_if(F.col("sign").isNull())
-    sums = [total for name, column in amounts.items() for total in _sums_of_changes(name, F.col(column))]
+    covers = F.signum(length_us()).cast("int")
+    sums = [total for name, column in amounts.items() for total in _sums_of_changes(name, F.col(column), covers)]
     instants = ends.groupBy(*keys, "time_us").agg(point_count.alias("points"), *sums)
     return instants.withColumnRenamed("time_us", "start_us")
 
 
-def _sums_of_changes(name: str, amount: Column) -> list[Column]:
+def _sums_of_changes(name: str, amount: Column, covers: Column) -> list[Column]:
     """Aggregates over signed ends. They are null at an instant where no interval with this amount ends."""
     change = F.col("sign") * amount
     coarse = F.rint(change / _COARSE_STEP) * _COARSE_STEP
-    opened = F.when(amount.isNotNull(), F.col("sign") * F.signum(length_us()).cast("int"))
     return [
         F.sum(coarse).alias(f"{name}_coarse_step"),
         F.sum(change - coarse).alias(f"{name}_fine_step"),
-        F.sum(opened).alias(f"{name}_opened"),
+        F.sum(F.when(amount.isNotNull(), F.col("sign") * covers)).alias(f"{name}_opened"),
     ]
 
 
-def levels_at(groups: KeyGroups, points: DataFrame, intervals: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Add to each point (``time_us``) the sums of ``amounts`` over the non-empty intervals that cover it."""
-    signed = [F.sum(F.col("sign") * F.col(name)).alias(f"_{name}_step") for name in amounts]
-    steps = signed_ends(intervals).groupBy(*groups.columns, "time_us").agg(F.sum("sign").alias("_opened"), *signed)
-    is_point = F.col("_opened").isNull()
-    levels = groups.scan(
-        points.unionByName(steps, allowMissingColumns=True),
-        ["time_us", is_point],
-        _active=running_sum("_opened"),
-        **{name: running_sum(f"_{name}_step") for name in amounts},
-    )
-    exact = [F.when(F.col("_active") > 0, F.col(name)).otherwise(0).alias(name) for name in amounts]
-    return levels.where(is_point).select(*points.columns, *exact)
+def _running_parts(name: str) -> dict[str, Running]:
+    steps = {"active": "opened", "coarse": "coarse_step", "fine": "fine_step"}
+    return {part: running_sum(f"{name}_{step}") for part, step in steps.items()}
+
+
+def _level(active: str, coarse: str, fine: str) -> Column:
+    return F.when(F.col(active) > 0, F.col(coarse) + F.col(fine)).otherwise(0.0)
+
+
+def levels_at(groups: KeyGroups, points: DataFrame | None, intervals: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Add to each point (``time_us``) the sums of ``amounts`` over the intervals that cover it.
+
+    Without ``points``, every instant at which an interval starts or ends is one. No interval may end before it
+    starts, and one without an end lasts for ever. A sum of nothing, or of nulls and zeros, is exactly 0.
+    """
+    sums = [total for name in amounts for total in _sums_of_changes(name, F.col(name), (F.col(name) != 0).cast("int"))]
+    steps = signed_ends(intervals).dropna(subset="time_us").groupBy(*groups.columns, "time_us").agg(*sums)
+    history = steps.withColumn("_is_point", F.lit(points is None))
+    if points is not None:
+        history = points.withColumn("_is_point", F.lit(True)).unionByName(history, allowMissingColumns=True)
+
+    running, levels = {}, []
+    for name in amounts:
+        parts = {f"{name}_{part}": value for part, value in _running_parts(name).items()}
+        running |= parts
+        is_whole = isinstance(intervals.schema[name].dataType, IntegralType)
+        levels.append(_level(*parts).cast("long" if is_whole else "double").alias(name))
+    scanned = groups.scan(history, ["time_us", "_is_point"], **running).where("_is_point")
+    return scanned.select(*([*groups.columns, "time_us"] if points is None else points.columns), *levels)

@@ -3,15 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.functions.clock import from_trace_start, period_no
+from tracemill.functions.clock import (
+    from_trace_start,
+    has_finite_length,
+    has_length,
+    length_us,
+    period_no,
+    period_start,
+)
 from tracemill.functions.statistics import percentage, sum_where
 from tracemill.model.load import five_minute_pieces, utilisation_band, window_load
-from tracemill.model.machines import mean_capacity
+from tracemill.model.machines import mean_capacity, online_spans
 from tracemill.model.preemption import preemptions
-from tracemill.model.tasks import BY_TIME, attempts, is_ending, task_history
+from tracemill.model.tasks import BY_TIME, UNKNOWN_MACHINE, attempts, is_ending, starts_or_ends_run, task_history
 from tracemill.operators.asof import asof_join
 from tracemill.operators.groups import KeyGroups
-from tracemill.schema import CPU, EVICT, FIVE_MINUTES, HOUR, JOB, MACHINE_RESOURCES, MEMORY, SECOND, TASK
+from tracemill.operators.intervals import cut_into_periods
+from tracemill.operators.running import greatest_before, previous
+from tracemill.schema import CPU, EVICT, FIVE_MINUTES, HOUR, JOB, MACHINE, MACHINE_RESOURCES, MEMORY, SECOND, TASK
 from tracemill.sources.logs import DataRoot, read_log
 
 FULL_SHARE = 0.9
@@ -51,18 +60,22 @@ def slowdown_by_machine_load(spark: SparkSession, data_root: DataRoot) -> DataFr
 def stranded_capacity(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Per hour, the free CPU and memory time, and the part that no task could use as the other resource was full.
 
-    Each five-minute window in which a machine of known size was measured is judged by its mean loads.
-    A resource is full from nine tenths of the machine's mean capacity.
+    Every five-minute window of a machine of known size is judged by its mean loads, from the first measured window
+    of the trace to the last. A window without a measurement is idle for as long as the machine is on in it. A
+    resource is full from nine tenths of the machine's mean capacity.
     """
-    pieces = five_minute_pieces(read_log(spark, data_root, "task_usage"))
+    usage, machine_events = read_log(spark, data_root, "task_usage"), read_log(spark, data_root, "machine_events")
+    pieces = five_minute_pieces(usage).unionByName(_online_pieces(machine_events, usage), allowMissingColumns=True)
+    counted_us = F.when(F.count("job_id") > 0, FIVE_MINUTES).otherwise(F.sum(length_us()))
     loads = pieces.groupBy("machine_id", "window_no").agg(
-        *(window_load(resource.usage).alias(resource.usage) for resource in MACHINE_RESOURCES)
+        (counted_us / SECOND).alias("seconds"),
+        *(window_load(resource.usage).alias(resource.usage) for resource in MACHINE_RESOURCES),
     )
-    capacities = mean_capacity(read_log(spark, data_root, "machine_events")).where("cpus > 0 AND memory > 0")
+    capacities = mean_capacity(machine_events).where("cpus > 0 AND memory > 0")
 
     figures = []
     for name, resource, other in (("cpu", CPU, MEMORY), ("memory", MEMORY, CPU)):
-        free = F.greatest(F.col(resource.capacity) - F.col(resource.usage), F.lit(0)) * (FIVE_MINUTES / SECOND)
+        free = F.greatest(F.col(resource.capacity) - F.col(resource.usage), F.lit(0)) * F.col("seconds")
         other_is_full = F.col(other.usage) >= FULL_SHARE * F.col(other.capacity)
         figures.append(F.sum(free).alias(f"free_{name}_seconds"))
         figures.append(sum_where(other_is_full, free).alias(f"stranded_{name}_seconds"))
@@ -70,19 +83,45 @@ def stranded_capacity(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     return loads.join(capacities, "machine_id").groupBy(hour_no.alias("hour_no")).agg(*figures)
 
 
+def _online_pieces(machine_events: DataFrame, task_usage: DataFrame) -> DataFrame:
+    """The time that machines were on while the cluster was being measured, cut at the five-minute windows."""
+    opens = period_start(F.min("start_us"), FIVE_MINUTES)
+    closes = period_start(F.max("end_us") - 1, FIVE_MINUTES) + FIVE_MINUTES
+    watched = task_usage.where(has_finite_length()).agg(F.struct(opens.alias("opens"), closes.alias("closes"))).scalar()
+    spans = online_spans(KeyGroups.measure(MACHINE, machine_events), machine_events).withColumn("watched", watched)
+    clipped = spans.where(F.col("watched.opens").isNotNull()).select(
+        "machine_id",
+        F.greatest("start_us", "watched.opens").alias("start_us"),
+        F.least("end_us", "watched.closes").alias("end_us"),
+    )
+    return cut_into_periods(clipped.where(has_length()), FIVE_MINUTES, "window_no")
+
+
 def endings_at_memory_limit(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     """Whether runs fail for lack of memory: per kind of ending, how often the task had just used all its grant.
 
-    An ending is judged by the task's last measurement that started before it and has both a peak and
-    a grant; of several such, any that reached the grant counts. Repeated event rows count once.
+    An ending is judged by the last measurement of the run that it ends, among those with both a peak and a grant;
+    of several such, any that reached the grant counts. That measurement lies on the run's machine, starts no earlier
+    than the task's previous ending, and reaches past its placement. Repeated event rows count once.
     """
     usage = read_log(spark, data_root, "task_usage")
-    log = read_log(spark, data_root, "task_events").where(is_ending())
+    log = read_log(spark, data_root, "task_events").where(starts_or_ends_run())
     tasks = KeyGroups.measure(TASK, usage, log)
+    events = tasks.scan(
+        task_history(tasks, log, BY_TIME, MACHINE).withColumn("placed_on", F.when(~is_ending(), F.col("machine_id"))),
+        BY_TIME,
+        before=previous("time_us", "placed_on"),
+        last_ended_us=greatest_before(F.when(is_ending(), F.col("time_us"))),
+    )
+    machine = F.coalesce("machine_id", "before.placed_on", F.lit(UNKNOWN_MACHINE))
+    endings = events.where(is_ending()).withColumn("machine_id", machine)
+
     reached = F.col("maximum_memory_usage") >= F.col("assigned_memory_usage")
-    peaks = usage.select(*TASK, "start_us", reached.alias("reached")).where(F.col("reached").isNotNull())
-    endings = task_history(tasks, log, BY_TIME)
-    judged = asof_join(tasks, endings, peaks, "peak", changed_at="start_us", strict=True, prefer=F.col("reached"))
+    peaks = usage.select(*TASK, *MACHINE, "start_us", "end_us", reached.alias("reached")).dropna(subset="reached")
+    places, preferred = tasks.within(*MACHINE), F.struct("reached", "end_us")
+    matched = asof_join(places, endings, peaks, "peak", changed_at="start_us", strict=True, prefer=preferred)
+    is_stale = (F.col("peak.start_us") < F.col("last_ended_us")) | (F.col("peak.end_us") <= F.col("before.time_us"))
+    judged = matched.withColumn("peak", F.when(is_stale, None).otherwise(F.col("peak")))
     counts = judged.groupBy(F.col("event_type").alias("end_type")).agg(
         F.count("*").alias("endings"), F.count("peak").alias("measured"), F.count_if("peak.reached").alias("at_limit")
     )

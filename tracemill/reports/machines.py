@@ -18,9 +18,10 @@ from tracemill.model.machines import (
     state_spans,
 )
 from tracemill.model.tasks import distinct_on_machines, on_machines
+from tracemill.operators.curves import levels_at
 from tracemill.operators.groups import KeyGroups
-from tracemill.operators.intervals import count_points, cut_into_periods, signed_ends
-from tracemill.operators.running import following, latest, previous, running_count, running_sum
+from tracemill.operators.intervals import count_points, cut_into_periods
+from tracemill.operators.running import following, latest, previous, running_count
 from tracemill.plans.capacity import power_lost_pct
 from tracemill.schema import EVICT, HOUR, MACHINE, REMOVE, UPDATE
 from tracemill.sources.logs import DataRoot, read_log
@@ -133,23 +134,15 @@ def cluster_capacity_timeline(spark: SparkSession, data_root: DataRoot) -> DataF
         known_memory=latest("memory"),
         next=following("time_us"),
     )
-    share = F.when(F.col("switch") == REMOVE, 0).otherwise(F.col("sign"))
-    steps = (
-        signed_ends(states.withColumns({"start_us": F.col("time_us"), "end_us": F.col("next.time_us")}))
-        .groupBy("time_us")
-        .agg(
-            F.sum(share).alias("machines"),
-            F.sum(share * F.col("known_cpus")).alias("cpus"),
-            F.sum(share * F.col("known_memory")).alias("memory"),
-        )
-        .where(F.col("time_us").isNotNull())
+    is_on = ~F.col("switch").eqNullSafe(REMOVE)
+    amounts = {"machines_on": F.lit(1), "cpus_on": F.col("known_cpus"), "memory_on": F.col("known_memory")}
+    shares = states.select(
+        F.col("time_us").alias("start_us"),
+        F.col("next.time_us").alias("end_us"),
+        *(F.when(is_on, amount).alias(name) for name, amount in amounts.items()),
     )
-    totals = {f"{name}_on": running_sum(name) for name in ("machines", "cpus", "memory")}
     # The whole timeline is one group, so it is cut into slices as soon as the log is large.
-    timeline = KeyGroups.measure([], machine_events).scan(steps, ["time_us"], **totals)
-    is_up = F.col("machines_on") > 0
-    capacities = [F.when(is_up, F.col(name)).otherwise(0.0).alias(name) for name in ("cpus_on", "memory_on")]
-    return timeline.select("time_us", "machines_on", *capacities)
+    return levels_at(KeyGroups.measure([], machine_events), None, shares, list(amounts))
 
 
 def machine_attribute_history(spark: SparkSession, data_root: DataRoot) -> DataFrame:

@@ -12,12 +12,14 @@ from tracemill.schema import (
     FAIL,
     GREATER_THAN,
     HOUR,
+    KILL,
     LESS_THAN,
     NOT_EQUAL,
     REMOVE,
     SCHEDULE,
     SECOND,
     SUBMIT,
+    UPDATE,
 )
 
 S = SECOND
@@ -125,3 +127,57 @@ def test_only_another_ending_breaks_a_crash_loop(run):
     codes = [FAIL, SCHEDULE, FAIL, SUBMIT, FAIL, EVICT, FAIL, FAIL]
     events = [task_event(700 + step, 1, 0, code, step % 4) for step, code in enumerate(codes)]
     assert_rows(run(tasks.crash_loops, task_events=events * 2), [(1, 0, 700 * S, 704 * S, 3, 2)])
+
+
+def test_decimal_loads_that_have_ended_leave_exactly_nothing(run):
+    measured = [usage(600, 800, 1, 0, 5, 0.3), usage(700, 900, 1, 1, 5, 0.6), usage(600, 1000, 1, 2, 5, None)]
+    result = run(
+        evictions.load_at_eviction,
+        task_usage=measured,
+        task_events=[task_event(seconds, 2, 0, EVICT, 5) for seconds in (850, 950)],
+        machine_events=[machine_event(0, 5, ADD, 0.5)],
+    )
+    loads = result.orderBy("time_us").select("running_tasks", "cpu_load", "memory_load", "cpu_utilisation").collect()
+    assert loads == [(2, 0.6, 0.0, 1.2), (1, 0.0, 0.0, 0.0)]
+
+
+def test_decimal_capacities_that_have_gone_leave_exactly_nothing(run):
+    events = [machine_event(600 + machine, machine, ADD, cpus) for machine, cpus in enumerate([None, 0.3, 0.6])]
+    events += [machine_event(700, 1, REMOVE, None), machine_event(800, 2, UPDATE, 0.0)]
+    timeline = run(machines.cluster_capacity_timeline, machine_events=events).orderBy("time_us").collect()
+    assert [row[1:3] for row in timeline] == [(1, 0.0), (2, 0.3), (3, 0.3 + 0.6), (2, 0.6), (2, 0.0)]
+
+
+def test_an_ending_is_judged_only_by_a_measurement_of_its_own_run(run):
+    full = {"maximum_memory_usage": 0.3, "assigned_memory_usage": 0.3}
+    story = [(600, SCHEDULE, 5), (890, FAIL, None), (9000, SCHEDULE, 6), (9010, EVICT, 6), (20_000, KILL, None)]
+    events = [task_event(seconds, 1, 0, code, machine) for seconds, code, machine in story]
+    back_on_the_same_machine = [(700, FAIL, 5), (710, SCHEDULE, 5), (720, EVICT, 5)]
+    events += [task_event(seconds, 2, 0, code, machine) for seconds, code, machine in back_on_the_same_machine]
+    measured = [usage(600, 900, job, 0, 5, **full) for job in (1, 2)]
+
+    result = run(contention.endings_at_memory_limit, task_events=events, task_usage=measured)
+    assert_rows(result, [(FAIL, 2, 2, 2, 100.0), (EVICT, 2, 0, 0, None), (KILL, 1, 0, 0, None)])
+
+
+def test_idle_time_is_free_while_the_machine_is_on_and_stranded_while_the_other_resource_is_full(run):
+    sizes = [machine_event(0, 5, ADD, memory=0.5), machine_event(7400, 5, REMOVE, memory=0.5)]
+    sizes.append(machine_event(7600, 6, ADD, 0.3, memory=0.1))
+    measured = [usage(3600, 3900, 1, 0, 5), usage(6900, 7200, 1, 0, 5, canonical_memory_usage=0.5)]
+    result = run(contention.stranded_capacity, machine_events=sizes, task_usage=[*measured, usage(7500, 7800, 1, 0, 9)])
+    assert_rows(result, [(1, 3450.0, 225.0, 1650.0, 0.0), (2, 200 + 60.0, 0.0, 100 + 20.0, 0.0)])
+
+
+def test_slowdown_compares_each_sample_with_its_own_job(run):
+    samples = [(600, 1, 0.15, 1.0), (900, 1, 0.3, 3.0), (900, 2, 0.45, 7.0)]
+    measured = [usage(at, at + 300, job, 0, 5, cpu, cycles_per_instruction=cycles) for at, job, cpu, cycles in samples]
+    result = run(contention.slowdown_by_machine_load, task_usage=measured, machine_events=[machine_event(0, 5, ADD)])
+    assert_rows(result, [(1, 1, 0.5), (7, 2, 1.25)])
+
+
+def test_machines_of_one_profile_are_judged_once_and_counted_by_their_number(run):
+    attributes = [attribute(0, machine, "serial", str(machine)) for machine in range(1, 1001)]
+    stated = [condition(job, GREATER_THAN, "serial", str(job)) for job in range(150)]
+    stated += [condition(job, LESS_THAN, "serial", "900") for job in range(0, 150, 2)]
+    result = run(constraints.eligible_machines, machine_attributes=attributes, task_constraints=stated)
+    assert_rows(result, [(job, 0, 1, 1000 - job) if job % 2 else (job, 0, 2, 899 - job) for job in range(150)])

@@ -41,11 +41,12 @@ def condition_holds(machine_value: Column) -> Column:
     return (
         F.when(operator == EQUAL, as_text(machine_value) == as_text(wanted))
         .when(operator == NOT_EQUAL, as_text(machine_value) != as_text(wanted))
-        .when(operator == LESS_THAN, _as_number(machine_value) < _as_number(wanted))
-        .when(operator == GREATER_THAN, _as_number(machine_value) > _as_number(wanted))
+        .when(operator == LESS_THAN, as_number(machine_value) < as_number(wanted))
+        .when(operator == GREATER_THAN, as_number(machine_value) > as_number(wanted))
         .otherwise(True)
     )
 
 
-def _as_number(value: Column) -> Column:
+def as_number(value: Column) -> Column:
+    """A value for comparisons of size: anything but 1 to 18 digits is 0."""
     return F.coalesce(F.when(value.rlike(r"\A[0-9]{1,18}\z"), value.try_cast("long")), F.lit(0))

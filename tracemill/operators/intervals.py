@@ -106,3 +106,23 @@ def starts_inside(groups: KeyGroups, outer: DataFrame, inner: DataFrame) -> Data
     start = F.col("inner.start_us")
     inside = (start >= F.col("outer.start_us")) & (start < F.col("outer.end_us"))
     return near.where(inside).select(*keys, "outer", "inner")
+
+
+def overlapping_pairs(groups: KeyGroups, intervals: DataFrame, identity: str) -> DataFrame:
+    """Every two non-empty intervals of a group that overlap, once, as the structs ``outer`` and ``inner``.
+
+    ``outer`` comes first by start and then by ``identity``, which together tell a group's intervals apart. With hot
+    keys the pairs are spread over a grid. Without, a group is small enough for a list in order of starts, in which
+    the partners of an interval are its next neighbours. The pairs then arise in their group's partition, and can be
+    aggregated by group without a shuffle.
+    """
+    order = ["start_us", identity]
+    if groups.hot:
+        outer, inner = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("outer", "inner"))
+        return starts_inside(groups, intervals, intervals).where(outer < inner)
+    ends = groups.scan(signed_ends(intervals), ["time_us", "sign"], _reach=running_count(F.col("sign") > 0))
+    entry = F.struct(*order, *intervals.drop(*groups.columns, *order).columns, "_reach")
+    lists = ends.where("sign < 0").groupBy(*groups.columns).agg(F.sort_array(F.collect_list(entry)).alias("_all"))
+    placed = lists.select("*", F.posexplode("_all").alias("_place", "outer"))
+    partners = F.slice("_all", F.col("_place") + 2, (F.col("outer._reach") - F.col("_place") - 1).cast("int"))
+    return placed.select(*groups.columns, "outer", F.explode(partners).alias("inner"))

@@ -43,6 +43,17 @@ def running_count(condition: Column | None = None) -> Running:
     return running_sum(F.lit(1) if condition is None else condition.cast("int"))
 
 
+def running_or(value: Column | str) -> Running:
+    """The bits that are set in any row up to and including this one; nulls set none."""
+    return Running(
+        value=F.coalesce(value, F.lit(0)),
+        in_slice=_framed(F.bit_or, _SO_FAR),
+        summarise=_in_any_order(F.bit_or),
+        across_slices=_framed(F.bit_or, _BEFORE),
+        combine=lambda own, received: own.bitwiseOR(F.coalesce(received, F.lit(0))),
+    )
+
+
 def latest(value: Column | str) -> Running:
     """The last non-null value up to and including the row."""
     return Running(

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import has_finite_length, has_length, length_us
-from tracemill.operators.groups import KeyGroups
-from tracemill.operators.intervals import covered_periods, starts_inside
+from tracemill.operators.groups import KeyGroups, key_by_key
+from tracemill.operators.intervals import covered_periods, overlapping_pairs, starts_inside
 from tracemill.schema import HOUR, JOB, MACHINE, TASK
 from tracemill.scratch import materialise
 from tracemill.sources.logs import DataRoot, read_log
@@ -53,13 +53,21 @@ def job_colocation_pairs(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     totalled = jobs.totals(stays, present_us=F.sum(F.least(length_us(), F.lit(MIN_SHARED_TIME)).cast("double")))
     lasting = materialise(totalled.where(F.col("present_us") >= MIN_SHARED_TIME).drop("present_us"))
 
-    overlaps = starts_inside(KeyGroups.measure(MACHINE, usage), lasting, lasting)
-    once = F.struct("outer.start_us", "outer.job_id") < F.struct("inner.start_us", "inner.job_id")
+    return (
+        _shared_per_machine(KeyGroups.measure(MACHINE, usage), lasting)
+        .groupBy("job_a", "job_b")
+        .agg(F.sum("shared_us").alias("shared_us"), F.count("*").alias("machines"))
+        .where(F.col("shared_us") >= MIN_SHARED_TIME)
+    )
+
+
+@key_by_key
+def _shared_per_machine(machines: KeyGroups, stays: DataFrame) -> DataFrame:
+    """An ordinary machine's pairs are summed where they arise, so they are shuffled only once, by pair."""
     shared = F.least("outer.end_us", "inner.end_us") - F.col("inner.start_us")
     pair = ("outer.job_id", "inner.job_id")
     return (
-        overlaps.where(once)
-        .groupBy(F.least(*pair).alias("job_a"), F.greatest(*pair).alias("job_b"))
-        .agg(F.sum(shared).alias("shared_us"), F.count_distinct("machine_id").alias("machines"))
-        .where(F.col("shared_us") >= MIN_SHARED_TIME)
+        overlapping_pairs(machines, stays, "job_id")
+        .groupBy("machine_id", F.least(*pair).alias("job_a"), F.greatest(*pair).alias("job_b"))
+        .agg(F.sum(shared).alias("shared_us"))
     )

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.statistics import sum_where
-from tracemill.model.attributes import ATTRIBUTE, CONDITION, as_text, condition_holds, last_changes, value_after_change
+from tracemill.model.attributes import ATTRIBUTE, CONDITION, as_text, condition_holds, value_after_change
+from tracemill.model.profiles import exception_bitmaps
 from tracemill.model.tasks import on_machines
 from tracemill.operators.asof import asof_join
 from tracemill.operators.groups import KeyGroups
-from tracemill.operators.running import running_count
-from tracemill.schema import EQUAL, MACHINE, NOT_EQUAL, SCHEDULE, TASK
+from tracemill.schema import MACHINE, SCHEDULE, TASK
 from tracemill.scratch import materialise
 from tracemill.session import shuffle_partitions
 from tracemill.sources.logs import DataRoot, read_log
 
 _PLACEMENT = (*TASK, "time_us", "machine_id")
-_MACHINES_PER_WORD = 64
 
 
 def constraint_violations(spark: SparkSession, data_root: DataRoot) -> DataFrame:
@@ -69,10 +68,10 @@ def _judge_sets(stated: DataFrame, attributes: DataFrame) -> DataFrame:
     """Per set of conditions, the machines ``barred`` by some condition, and the others ``admitted`` by all demands.
 
     A demanding condition lists the machines that it admits, and any other the machines that it bars.
-    The lists are bitmaps, so they are combined 64 machines at a time.
+    The lists are bitmaps over profiles, so machines that no condition tells apart are judged once.
     """
     sets = stated.select("set_id", "demands", "demanding", *CONDITION).distinct()
-    exceptions = _exception_bitmaps(stated.select("demanding", *CONDITION).distinct(), attributes)
+    exceptions = exception_bitmaps(stated, attributes)
 
     # The join returns far more than it reads, so its inputs must not be merged into a few tasks. If either
     # is small enough to broadcast, the partitioning of the other also serves the grouping that follows.
@@ -88,10 +87,10 @@ def _judge_sets(stated: DataFrame, attributes: DataFrame) -> DataFrame:
             F.coalesce(F.bit_or(F.when(~demanding, F.col("bits"))), F.lit(0)).alias("barred"),
         )
     )
-    passing = F.bit_count(F.col("admitted").bitwiseAND(F.bitwise_not("barred")))
+    passing = F.bit_count(F.col("admitted").bitwiseAND(F.bitwise_not("barred"))) * F.col("word.weight")
     return words.groupBy("set_id").agg(
         sum_where(F.col("met") == F.col("demands"), passing).alias("admitted"),
-        F.sum(F.bit_count("barred")).alias("barred"),
+        F.sum(F.bit_count("barred") * F.col("word.weight")).alias("barred"),
     )
 
 
@@ -118,26 +117,3 @@ def _latest_conditions(constraints: DataFrame) -> DataFrame:
         low=F.bit_xor(F.xxhash64(F.lit(2), *CONDITION)),
     )
     return summed.withColumn("set_id", F.struct("high", "low")).drop("count", "high", "low")
-
-
-def _exception_bitmaps(conditions: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Per condition, the machines for which it turns out otherwise than without the attribute.
-
-    Machine number n is bit n % 64 of ``bits`` in the row for ``word`` n // 64.
-    """
-    everything = KeyGroups.measure([], attributes)
-    numbers = everything.scan(attributes.select("machine_id").distinct(), ["machine_id"], number=running_count())
-    current = last_changes(attributes).select(*ATTRIBUTE, value_after_change().alias("value"))
-    values = (
-        current.where(F.col("value") != "")
-        .join(numbers, "machine_id")
-        .groupBy("attribute_name", "value", F.expr(f"number div {_MACHINES_PER_WORD}").alias("word"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, int(number % {_MACHINES_PER_WORD})))").alias("bits"))
-    )
-    # A test of equality concerns only machines with that very text; the others concern any value.
-    wanted = F.when(F.col("comparison_operator").isin(EQUAL, NOT_EQUAL), F.col("attribute_value")).otherwise("")
-    offered = values.withColumn("text", F.explode(F.array("value", F.lit(""))))
-    by_text = KeyGroups.measure(["attribute_name"], attributes).within("text")
-    tested = by_text.join(offered, conditions.withColumn("text", wanted))
-    differing = tested.where(condition_holds(F.col("value")) == F.col("demanding"))
-    return differing.groupBy(*CONDITION, "word").agg(F.bit_or("bits").alias("bits"))

@@ -12,11 +12,14 @@ from tests.comparison import assert_matches_sql
 from tests.traces import LAST_WINDOW_US, OddTrace, machine_event, task_event, usage, write_trace
 from tracemill.learning.anomalies import learn_machine_anomalies
 from tracemill.learning.forecast import learn_machine_load_forecast
+from tracemill.learning.linear import ConvergenceWarning
 from tracemill.learning.risks import learn_eviction_risk, learn_job_failure
 from tracemill.learning.workload import learn_task_profiles, learn_usage_from_request
 from tracemill.schema import ADD, EVICT, FAIL, FIVE_MINUTES, LOST, SCHEDULE, SUBMIT
 from tracemill.sources.logs import read_log
 
+pytestmark = pytest.mark.filterwarnings("error::tracemill.learning.linear.ConvergenceWarning")
+
 # Each model's output column and the greatest value it may take.
 OUTPUTS = {
     learn_usage_from_request: ("predicted", np.finfo(float).max),
@@ -143,6 +146,28 @@ def test_held_out_outcomes_change_no_prediction(spark, odd_trace, tmp_path, mode
     assert [row[-1] for row in before] == pytest.approx([row[-1] for row in after], rel=1e-9)
 
 
+def test_a_held_out_ending_and_later_machine_sizes_change_no_eviction_risk(spark, tmp_path):
+    def risks(name, held_out_ending, later_cpus):
+        events = []
+        for job in range(60):
+            ending = held_out_ending if job % 5 == 0 else (EVICT, FAIL)[job % 3 == 0]
+            events += [task_event(700, job, 0, SCHEDULE, 1, priority=job % 3), task_event(800, job, 0, ending, 1)]
+        sizes = [machine_event(0, 1, ADD, 0.5), machine_event(700, 1, ADD, later_cpus)]
+        trace = write_trace(tmp_path / name, task_events=events, machine_events=sizes)
+        return sorted(learn_eviction_risk(spark, trace).collect())
+
+    before, after = risks("before", FAIL, 0.25), risks("after", EVICT, 1.0)
+    assert [row.evicted for row in before] != [row.evicted for row in after]
+    assert [row.risk for row in before] == pytest.approx([row.risk for row in after], rel=1e-9)
+    assert len({row.risk for row in before}) > 1
+
+
+@pytest.mark.parametrize("model", [learn_usage_from_request, learn_job_failure, learn_task_profiles])
+def test_a_fit_that_is_cut_short_says_so(spark, small_trace, model):
+    with pytest.warns(ConvergenceWarning):
+        model(spark, small_trace, max_iterations=2)
+
+
 def test_planted_anomalies_are_flagged_with_their_cause_and_do_not_hide_each_other(spark, tmp_path):
     draw = random.Random(0)
 

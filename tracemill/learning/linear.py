@@ -2,10 +2,16 @@
 
 Hashing takes any number of users and programs without a dictionary or a join, and passes over null
 and unseen values. The penalty acts as a prior that pulls rarely seen values towards no effect.
+
+Values that share a hash bucket share a coefficient. Unless ``hashed_features`` gives the number of
+buckets, there are at least sixteen per distinct value, up to 2^24, which bounds the model. A fit runs
+until its loss settles, and gives a ``ConvergenceWarning`` if ``max_iterations`` stops it first.
 """
 
+import warnings
 from collections.abc import Sequence
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -16,12 +22,24 @@ from pyspark.sql import functions as F
 from tracemill.operators.groups import KeyGroups
 from tracemill.scratch import materialise
 
+MAX_ITERATIONS = 1000
+
 _HELD_OUT_ONE_IN = 5
-_HASHED_FEATURES = 2**16
-_MAX_ITERATIONS = 20
+_BUCKETS_PER_VALUE = 16
+_MIN_BUCKETS, _MAX_BUCKETS = 2**13, 2**24
 _TOLERANCE = 1e-4
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit stopped at its limit of iterations, before it had reached its tolerance."""
+
+
+def check_convergence(iterations: int, max_iterations: int) -> None:
+    if iterations >= max_iterations:
+        message = f"the fit has not converged after {iterations} iterations; raise max_iterations"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
+
+
 def is_held_out_job() -> Column:
     """Whole jobs are held out, since the tasks of a job are too alike to test each other."""
     return F.col("job_id") % _HELD_OUT_ONE_IN == 0
@@ -32,50 +50,60 @@ def weigh_jobs_equally(jobs: KeyGroups, examples: DataFrame) -> DataFrame:
     return jobs.totals(examples, weight=F.count("*")).withColumn("weight", 1 / F.col("weight"))
 
 
-def predict_probability(examples: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+def predict_probability(
+    examples: DataFrame,
+    categories: Sequence[str],
+    numbers: Sequence[str],
+    hashed_features: int | None = None,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Add the ``prediction`` that ``label`` is 1, by logistic regression on the rows that are not ``held_out``."""
-    hashed = _with_features(examples, categories, numbers)
-    training, seen = _training_set(hashed)
+    hashed, seen = _prepare(examples, categories, numbers, hashed_features)
     if seen.least == seen.greatest:
         return hashed.withColumn("prediction", F.lit(0.5 if seen.least is None else seen.least))
-    model = LogisticRegression(family="binomial", **_settings(seen)).fit(training)
+    model = _fit(LogisticRegression(family="binomial"), hashed, seen, max_iterations)
     return model.transform(hashed).withColumn("prediction", vector_to_array("probability")[1])
 
 
-def predict_number(examples: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+def predict_number(
+    examples: DataFrame,
+    categories: Sequence[str],
+    numbers: Sequence[str],
+    hashed_features: int | None = None,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Add the ``prediction`` of ``label``, by ridge regression; it stays within the labels seen in training."""
-    hashed = _with_features(examples, categories, numbers)
-    training, seen = _training_set(hashed)
+    hashed, seen = _prepare(examples, categories, numbers, hashed_features)
     if seen.least == seen.greatest:
         return hashed.withColumn("prediction", F.lit(seen.least or 0.0))
-    model = LinearRegression(**_settings(seen)).fit(training)
+    model = _fit(LinearRegression(solver="l-bfgs"), hashed, seen, max_iterations)
     bounded = F.least(F.greatest("prediction", F.lit(seen.least)), F.lit(seen.greatest))
     return model.transform(hashed).withColumn("prediction", bounded)
 
 
-def _with_features(examples: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+def _prepare(
+    examples: DataFrame, categories: Sequence[str], numbers: Sequence[str], hashed_features: int | None
+) -> tuple[DataFrame, Row]:
+    """The examples with ``features``; and of the training rows, the ``weight`` and ``least`` and ``greatest`` label."""
+    stored = materialise(examples)
+    values = " + ".join(f"approx_count_distinct({name})" for name in categories)
+    figures = "sum(weight) AS weight", "min(label) AS least", "max(label) AS greatest", f"{values} AS n_values"
+    seen = stored.where(~F.col("held_out")).selectExpr(*figures).first()
+    wanted = 1 << (seen.n_values * _BUCKETS_PER_VALUE).bit_length()
     hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES,
+        numFeatures=hashed_features or min(max(wanted, _MIN_BUCKETS), _MAX_BUCKETS),
         inputCols=[*categories, *numbers],
         categoricalCols=list(categories),
         outputCol="features",
     )
-    return hasher.transform(materialise(examples))
-
+    return hasher.transform(stored), seen
 
-def _training_set(examples: DataFrame) -> tuple[DataFrame, Row]:
-    """The rows to fit on, with their total ``weight`` and their ``least`` and ``greatest`` label."""
-    training = examples.where(~F.col("held_out"))
-    seen = training.selectExpr("sum(weight) AS weight", "min(label) AS least", "max(label) AS greatest").first()
-    return training, seen
 
-
-def _settings(seen: Row) -> dict:
+def _fit(estimator: LinearRegression | LogisticRegression, hashed: DataFrame, seen: Row, max_iterations: int) -> Model:
     """The loss is a mean, so a penalty of one over the total weight is the same prior at any size."""
-    return {
-        "weightCol": "weight",
-        "regParam": 1 / seen.weight,
-        "standardization": False,
-        "maxIter": _MAX_ITERATIONS,
-        "tol": _TOLERANCE,
-    }
+    estimator.setParams(
+        weightCol="weight", regParam=1 / seen.weight, standardization=False, maxIter=max_iterations, tol=_TOLERANCE
+    )
+    model = estimator.fit(hashed.where(~F.col("held_out")))
+    check_convergence(model.summary.totalIterations, max_iterations)
+    return model

@@ -5,27 +5,27 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.clock import is_dated
 from tracemill.functions.columns import is_type
-from tracemill.learning.linear import is_held_out_job, predict_probability, weigh_jobs_equally
-from tracemill.model.tasks import BY_TIME, is_ending, starts_or_ends_run, task_history
+from tracemill.learning.linear import MAX_ITERATIONS, is_held_out_job, predict_probability, weigh_jobs_equally
+from tracemill.model.tasks import BY_TIME, UNKNOWN_MACHINE, is_ending, starts_or_ends_run, task_history
 from tracemill.operators.asof import asof_join
 from tracemill.operators.groups import KeyGroups
 from tracemill.operators.running import following, previous, running_count
 from tracemill.schema import CPU, EVICT, FAIL, JOB, MACHINE, MEMORY, SCHEDULE, SUBMIT, TASK, TRACE_START
 from tracemill.sources.logs import DataRoot, read_log
 
-# Runs without a machine share this id, so that they can be found and split like any hot key.
-_UNKNOWN_MACHINE = -1
 _PLACEMENT_FIELDS = ("machine_id", "priority", "scheduling_class", "user_hash", CPU.request, MEMORY.request)
 
 
-def learn_eviction_risk(spark: SparkSession, data_root: DataRoot) -> DataFrame:
+def learn_eviction_risk(
+    spark: SparkSession, data_root: DataRoot, hashed_features: int | None = None, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Learn the probability that a run ends in eviction, from its placement and what happened before it.
 
     The inputs are the SCHEDULE's own fields, the task's earlier endings and the machine's size at the time.
     """
     log = read_log(spark, data_root, "task_events").where(starts_or_ends_run())
-    placements = log.where(is_type(SCHEDULE)).fillna({"machine_id": _UNKNOWN_MACHINE})
-    runs = _ended_runs(log).fillna({"machine_id": _UNKNOWN_MACHINE})
+    placements = log.where(is_type(SCHEDULE)).fillna({"machine_id": UNKNOWN_MACHINE})
+    runs = _ended_runs(log).fillna({"machine_id": UNKNOWN_MACHINE})
 
     sizes = read_log(spark, data_root, "machine_events").where(F.col("cpus").isNotNull())
     machines = KeyGroups.measure(MACHINE, placements, sizes)
@@ -46,6 +46,8 @@ def learn_eviction_risk(spark: SparkSession, data_root: DataRoot) -> DataFrame:
         weigh_jobs_equally(KeyGroups.measure(JOB, placements), examples),
         categories=["priority", "scheduling_class", "user_hash", "last_ending", "predates_trace"],
         numbers=[CPU.request, MEMORY.request, "earlier_evictions", "cpus"],
+        hashed_features=hashed_features,
+        max_iterations=max_iterations,
     )
     return scored.selectExpr(*TASK, "start_us", "held_out", "label = 1 AS evicted", "prediction AS risk")
 
@@ -63,7 +65,9 @@ def _ended_runs(task_events: DataFrame) -> DataFrame:
     return events.where(is_type(SCHEDULE) & F.col("next").isNotNull())
 
 
-def learn_job_failure(spark: SparkSession, data_root: DataRoot) -> DataFrame:
+def learn_job_failure(
+    spark: SparkSession, data_root: DataRoot, hashed_features: int | None = None, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Learn which jobs will end in failure from the owner, program and class of their first submission."""
     fields = ["user_hash", "logical_job_name", "scheduling_class"]
     # Nulls sort lowest, so among simultaneous submissions this prefers the one that is filled in.
@@ -78,5 +82,5 @@ def learn_job_failure(spark: SparkSession, data_root: DataRoot) -> DataFrame:
         (F.col("ending.event_type") == FAIL).cast("double").alias("label"),
         F.lit(1.0).alias("weight"),
     )
-    scored = predict_probability(examples, categories=fields, numbers=[])
+    scored = predict_probability(examples, fields, [], hashed_features, max_iterations)
     return scored.selectExpr("job_id", "held_out", "label = 1 AS failed", "prediction AS risk")

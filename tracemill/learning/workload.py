@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.statistics import varies
-from tracemill.learning.linear import is_held_out_job, predict_number, weigh_jobs_equally
+from tracemill.learning.linear import (
+    MAX_ITERATIONS,
+    check_convergence,
+    is_held_out_job,
+    predict_number,
+    weigh_jobs_equally,
+)
 from tracemill.operators.groups import KeyGroups
 from tracemill.schema import CPU, JOB, MEMORY, RESOURCES, TASK
 from tracemill.scratch import materialise
@@ -19,7 +25,9 @@ _SMALL_AMOUNT = 0.001
 _TYPICAL_AMOUNT = 0.05
 
 
-def learn_usage_from_request(spark: SparkSession, data_root: DataRoot) -> DataFrame:
+def learn_usage_from_request(
+    spark: SparkSession, data_root: DataRoot, hashed_features: int | None = None, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Learn to predict a task's mean CPU use from what it requests and who submits it.
 
     The model is linear in logarithms, so each input scales the prediction and spikes hardly move it.
@@ -41,7 +49,7 @@ def learn_usage_from_request(spark: SparkSession, data_root: DataRoot) -> DataFr
         }
     )
     weighed = weigh_jobs_equally(KeyGroups.measure(JOB, events), examples)
-    scored = predict_number(weighed, categories=[*traits, "asks_no_cpu"], numbers=requests)
+    scored = predict_number(weighed, [*traits, "asks_no_cpu"], requests, hashed_features, max_iterations)
     predicted = F.greatest(F.exp("prediction") * _TYPICAL_AMOUNT - _SMALL_AMOUNT, F.lit(0.0))
     return scored.select(*TASK, "held_out", "cpu_used", predicted.alias("predicted"))
 
@@ -51,7 +59,7 @@ def _log_scale(amount: str) -> Column:
     return F.log((F.col(amount) + _SMALL_AMOUNT) / _TYPICAL_AMOUNT)
 
 
-def learn_task_profiles(spark: SparkSession, data_root: DataRoot) -> DataFrame:
+def learn_task_profiles(spark: SparkSession, data_root: DataRoot, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Cluster tasks into four workload profiles by k-means on their standardised CPU and memory use.
 
     Profiles are numbered from the lightest centre to the heaviest.
@@ -69,7 +77,8 @@ def learn_task_profiles(spark: SparkSession, data_root: DataRoot) -> DataFrame:
         for name, (mean, deviation) in zip(measures, moments)
     ]
     points = tasks.withColumn("features", array_to_vector(F.array(standardised)))
-    model = KMeans(k=PROFILES, seed=0, initSteps=4, maxIter=50).fit(points)
+    model = KMeans(k=PROFILES, seed=0, initSteps=4, maxIter=max_iterations).fit(points)
+    check_convergence(model.summary.numIter, max_iterations)
     weights = [centre.sum() for centre in model.clusterCenters()]
     lightest_first = sorted(range(len(weights)), key=weights.__getitem__)
     profile = F.array_position(F.lit(lightest_first), F.col("prediction")).cast("int") - 1

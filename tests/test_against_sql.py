@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.comparison import assert_matches_sql
+from tests.traces import DecimalTrace, write_trace
 from tracemill.jobs import all_jobs, plain_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
@@ -44,3 +45,9 @@ def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(comparisons: dict[str, Future], name: str) -> None:
     comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", ["load_at_eviction", "machine_load_segments", "job_load_curve", "stranded_capacity"])
+def test_load_sums_match_their_sql_on_decimal_amounts(spark: SparkSession, tmp_path, name: str) -> None:
+    trace = write_trace(tmp_path, **DecimalTrace(seed=3).tables())
+    assert_matches_sql(JOBS[name](spark, trace), plain_sql(JOBS[name]), trace)

@@ -199,3 +199,10 @@ class OddTrace:
         numbers = ("", " 1", "+1", "-1", "1.", ".5", "NaN", "1e999", "1d", "true", '"1"', "１２", "1\u0085", str(2**63))
         fields[self.random.randrange(len(fields))] = self._pick(*numbers, "0" * 30 + "1", "1E0", "2")
         return self._pick("", line[: len(line) // 2], line + ",", "\ufeff" + line, *[",".join(fields)] * 8)
+
+
+class DecimalTrace(OddTrace):
+    """The same with amounts that doubles hold only roughly, so that adding and subtracting them leaves a residue."""
+
+    def _amount(self) -> float | None:
+        return self._pick(None, 0.0, 0.1, 0.3, 0.6, 0.0007)

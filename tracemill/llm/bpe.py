@@ -1,6 +1,7 @@
 """Token ids from a file of the ``tokenizers`` library, which is asked only once about each word."""
 
 from functools import cache, partial
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,17 @@ _SLICE_BYTES = 12 << 20
 _WORDS_PER_CALL = 256
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "One of the  words\n\n isn't  12 345 ,\t É a  b ́c.\nNew York "
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_LINE_BREAK = ord("\n")
+_PROBE = "One of the  words\n\n isn't  12 345 ,\t É a\u00a0 b \u0301c.\nNew York, e.g.\n\nexample.com,x "
 
 
 class WordEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A tokenizer that splits at white space never merges across the space before a word, so a text's ids are those
-    of its words in order. The encoder remembers them in about ``memo_bytes``, and starts afresh when that is full.
-    A tokenizer for which a probe shows otherwise is given whole texts.
+    A tokenizer splits its text into words before it merges anything, so a text's ids are those of its words in
+    order. The encoder remembers them in about ``memo_bytes``, and starts afresh when that is full. It cuts by the
+    finest of its rules that leaves the ids of a probe unchanged, and if there is none it hands over whole texts.
     """
 
     def __init__(self, path: str, memo_bytes: int = MEMO_BYTES):
@@ -34,15 +37,16 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._memo_bytes = memo_bytes
         self._forget()
-        self._by_word = True
+        self._rules = [_at_spaces, _at_punctuation, _at_line_breaks]
         expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_word = self.encode(pa.array([_PROBE])).values.tolist() == expected
+        while self._rules and self.encode(pa.array([_PROBE])).values.tolist() != expected:
+            self._rules.pop()
 
     def encode(self, strings: pa.Array) -> Ragged:
         data = Ragged.of_bytes(strings)
-        begins_word = (data.values == SPACE) & self._by_word
-        begins_word[:-1] &= ~_MAY_BEGIN_SPACE[data.values[1:]]
-        begins_word[data.offsets[data.offsets > 0] - 1] = False
+        begins_word = np.zeros(len(data.values), bool)
+        for rule in self._rules:
+            begins_word[rule(data)] = True
         words = Words.cut(data, begins_word)
         places = self._remember(words.distinct)
         encoded = Ragged.of_bytes(self._ids.take(places).take(words.codes))
@@ -78,6 +82,29 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packed:
     return map_texts(texts(docs), partial(_encode_batch, tokenizer_path, end_id, packed), columns, _SLICE_BYTES)
 
 
+def _at_spaces(data: Ragged) -> np.ndarray:
+    return _before_words(data, SPACE)
+
+
+def _at_punctuation(data: Ragged) -> np.ndarray:
+    """The places of the commas and full stops that follow a letter."""
+    marks = np.flatnonzero((data.values == ord(",")) | (data.values == ord(".")))
+    return marks[_IS_LETTER[data.values[marks - 1]]]
+
+
+def _at_line_breaks(data: Ragged) -> np.ndarray:
+    breaks = _before_words(data, _LINE_BREAK)
+    return np.append(breaks, breaks + 1)
+
+
+def _before_words(data: Ragged, white_space: int) -> np.ndarray:
+    """The places where ``white_space`` is followed, in the same text, by something that is not white space."""
+    is_inner = data.values == white_space
+    is_inner[data.offsets[data.offsets > 0] - 1] = False
+    places = np.flatnonzero(is_inner)
+    return places[~_MAY_BEGIN_SPACE[data.values[places + 1]]]
+
+
 @cache
 def _encoder_of_worker(path: str) -> WordEncoder:
     return WordEncoder(path)

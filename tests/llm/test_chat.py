@@ -39,8 +39,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(mess
     assert row.formatted == (
         "<|im_start|>user\nÉ: <|image|><|audio|><|im_end|>\n<|im_start|>assistant\nsee<|document|><\\|<|im_end|>\n"
     )
-    assert row.attachments == [("image", "a.png", 21, 3), ("audio", "b.wav", 30, 38), ("document", "c.pdf", 75, 512)]
-    assert (row.n_turns, row.loss_spans, row.attachment_tokens) == (2, [(72, 3), (87, 3)], 553)
+    assert row.attachments == [("image", "a.png", 20, 3), ("audio", "b.wav", 29, 38), ("document", "c.pdf", 74, 512)]
+    assert (row.n_turns, row.loss_spans, row.attachment_tokens) == (2, [(71, 3), (86, 3)], 553)
 
 
 def test_odd_parts_have_a_defined_form(messages):
@@ -96,6 +96,14 @@ def test_segments_add_up_to_the_conversation_with_ties_and_repeats_in_a_fixed_or
     assert "".join(row.formatted for row in sorted(cut)) == whole[0].formatted
 
 
+def test_a_huge_conversation_is_cut_by_default_and_can_still_be_digested_whole(spark):
+    columns = {"conv_id": F.lit(1), "role": F.lit("assistant"), "parts": chat.text_parts(F.lit("é🙂|" * 100))}
+    turns = spark.range(25_000).withColumnRenamed("id", "turn").withColumns(columns)
+    assert_rows(chat.format_conversations(turns).select("segment", "n_turns"), [(0, 10_000), (1, 10_000), (2, 5000)])
+    digest = chat.digest_conversations(chat.format_conversations(turns, turns_per_segment=None)).first()
+    assert (digest.n_turns, digest.loss_sha256) == (25_000, sha256("é🙂|".encode() * 2_500_000).hexdigest())
+
+
 def test_formatting_and_reading_back_take_one_shuffle_and_no_python(spark, corpus, capsys):
     given = spark.read.parquet(f"{corpus}/conversations.parquet").withColumn("parts", chat.text_parts(F.col("text")))
     chat.digest_conversations(chat.format_conversations(given)).explain()

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracemill.llm.corpus import bind
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 PART_FIELDS = {
@@ -24,6 +26,10 @@ PART_FIELDS = {
     "seconds": "double",
     "pages": "int",
 }
+TURNS_PER_SEGMENT = 10_000
+
+# Finding a place in a text takes time in proportion to it, so spans are looked up in blocks of this length.
+_BLOCK_CHARS = 512
 
 
 class Flat(NamedTuple):
@@ -93,18 +99,18 @@ def format_conversations(
     messages: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
-    turns_per_segment: int | None = None,
+    turns_per_segment: int | None = TURNS_PER_SEGMENT,
 ) -> DataFrame:
     """Format ``messages`` (``conv_id``, ``turn``, ``role`` and ``parts``, structs of ``PART_FIELDS``).
 
     A result row has ``conv_id``, ``segment``, ``n_turns``, the ``formatted`` text, and
 
-    - ``loss_spans``: where the text parts of ``trained_role`` lie, as ``start`` and ``length`` in UTF-8 bytes;
+    - ``loss_spans``: where the text parts of ``trained_role`` lie, as ``start`` and ``length`` in characters;
     - ``attachments``: for each placeholder in order, its ``type``, ``uri``, ``start`` and expanded ``tokens``;
     - ``attachment_tokens``: the sum of those tokens.
 
-    By default a conversation is one row, segment 0. If one may outgrow a task, give ``turns_per_segment``: each
-    such range of turn numbers is then a row of its own, and the segments in order add up to the same text.
+    An ordinary conversation is one row, segment 0. So that none outgrows a task, each further ``turns_per_segment``
+    turn numbers are a row of their own, and the segments in order add up to the whole text. None keeps all in one.
 
     Null texts, parts and roles are empty. Null turns come first, ties are ordered by role and content, and a
     repeated row is a turn each time. Null ids form one conversation. Further columns are ignored.
@@ -122,7 +128,7 @@ def format_conversations(
     text = F.concat("header", F.array_join("parts.text", ""), F.lit(f"{TURN_END}\n"))
 
     in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "parts")
-    before = F.sum(F.octet_length(text)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.sum(F.length(text)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     placed = rendered.withColumn("start", F.coalesce(before, F.lit(0)))
     turn = F.struct("start", text.alias("text"), _part_spans(F.col("role") == trained_role).alias("spans"))
     gathered = placed.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
@@ -150,23 +156,35 @@ def parse_turns(formatted: Column) -> Column:
     )
 
 
+def text_under(spans: Column, formatted: Column) -> Column:
+    """All that the ``spans`` cover of a formatted text, in order and unescaped."""
+
+    def cut(blocks: Column, span: Column) -> Column:
+        first, last = (F.floor(at / _BLOCK_CHARS).cast("int") for at in (span["start"], span["start"] + span["length"]))
+        around = F.array_join(F.transform(F.sequence(first, last), lambda block: F.get(blocks, block)), "")
+        return unescape(F.substring(around, (span["start"] % _BLOCK_CHARS + 1).cast("int"), span["length"].cast("int")))
+
+    all_blocks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+    return bind(all_blocks, lambda blocks: F.array_join(F.transform(spans, lambda span: cut(blocks, span)), ""))
+
+
 def digest_conversations(conversations: DataFrame) -> DataFrame:
     """Read whole formatted conversations back, and digest their turns and the text under their loss spans.
 
-    The same digests can be taken of the source messages, to prove that formatting lost and leaked nothing.
+    The same digests can be taken of the source messages, to prove that formatting lost and leaked nothing. SHA-256
+    cannot be put together from parts, so a digest covers one row: format without segments to digest conversations.
     """
     parsed = conversations.withColumns(
-        {"turns": parse_turns(F.col("formatted")), "bytes": F.col("formatted").cast("binary")}
+        {"turns": parse_turns(F.col("formatted")), "loss": text_under(F.col("loss_spans"), F.col("formatted"))}
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    masked = F.transform("loss_spans", lambda span: unescape(_cut(F.col("bytes"), span)))
-    return parsed.withColumn("loss", F.array_join(masked, "")).select(
+    return parsed.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(F.col("bytes").cast("string")).cast("long").alias("formatted_chars"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
         F.size("attachments").cast("long").alias("n_attachments"),
         "attachment_tokens",
     )
@@ -174,13 +192,13 @@ def digest_conversations(conversations: DataFrame) -> DataFrame:
 
 def _part_spans(is_trained: Column) -> Column:
     """Where each of a placed turn's parts lies in its conversation."""
-    first = F.col("start") + F.octet_length("header")
+    first = F.col("start") + F.length("header")
 
     def span(part: Column, place: Column) -> Column:
-        start = F.aggregate(F.slice("parts", 1, place), first, lambda at, other: at + F.octet_length(other["text"]))
+        start = F.aggregate(F.slice("parts", 1, place), first, lambda at, other: at + F.length(other["text"]))
         return F.struct(
             start.alias("start"),
-            F.octet_length(part["text"]).cast("long").alias("length"),
+            F.length(part["text"]).cast("long").alias("length"),
             (is_trained & part["tokens"].isNull()).alias("in_loss"),
             *(part[name].alias(name) for name in ("type", "uri", "tokens")),
         )
@@ -190,7 +208,3 @@ def _part_spans(is_trained: Column) -> Column:
 
 def _only(structs: Column, *names: str) -> Column:
     return F.transform(structs, lambda struct: F.struct(*(struct[name].alias(name) for name in names)))
-
-
-def _cut(encoded: Column, span: Column) -> Column:
-    return F.substring(encoded, (span["start"] + 1).cast("int"), span["length"].cast("int")).cast("string")

@@ -1,6 +1,7 @@
 """The corpus tables, and the column expressions that the operators share."""
 
 import os
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,3 +34,8 @@ def texts(docs: DataFrame, tag: Column | None = None) -> DataFrame:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, which is the same in every locale and Unicode version."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once. Spark would inline a plain column into each turn of a loop."""
+    return F.transform(F.array(value), use)[0]

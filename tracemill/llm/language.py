@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tracemill.llm import web
 from tracemill.llm.batches import SPACE, Batches, Ragged, map_batches, map_texts, text_slices
-from tracemill.llm.corpus import whole_text
+from tracemill.llm.corpus import bind, whole_text
 from tracemill.llm.selection import document_key, keep_documents
 from tracemill.scratch import materialise
 
@@ -114,7 +114,7 @@ def identify_languages(
         whole_text().alias("text"),
         web.host(missing if address is None else address).alias("host"),
         web.primary_language(missing if declared is None else declared).alias("declared"),
-    )
+    ).withColumn("hinted", web.language_of_suffix(web.suffix(F.col("host"))))
     # At most MAX_LANGUAGES rows of a fixed number of buckets.
     tables = rows.sparkSession.sparkContext.broadcast(_scoring_tables(model))
     columns = "coverage double, log_likelihood array<double>, vote array<double>"
@@ -123,12 +123,10 @@ def identify_languages(
     # Both sides are stored tables, so Spark splits the rows of a dominant host.
     known = scored.join(_host_votes(scored, len(model.languages), fusion.smoothing), "host")
     prior = _smoothed("host_votes", "vote", F.col("above_host"), fusion.smoothing)
-    evidence = known.withColumns({"prior": prior, "hinted": web.language_of_suffix(web.suffix(F.col("host")))})
-    fused = evidence.withColumn("log_odds", _log_odds(model.languages, fusion))
-    fused = fused.withColumn("best", F.array_max("log_odds"))
+    fused = known.withColumn("log_odds", _log_odds(prior, model.languages, fusion))
 
     is_known = (F.col("coverage") > 0) & (F.col("coverage") >= fusion.min_coverage)
-    total = F.aggregate("log_odds", F.lit(0.0), lambda so_far, odds: so_far + F.exp(odds - F.col("best")))
+    total = bind(F.array_max("log_odds"), lambda best: _total(F.transform("log_odds", lambda odds: F.exp(odds - best))))
     confidence = F.when(is_known, 1 / total).otherwise(0.0)
 
     def likeliest(scores: str) -> Column:
@@ -152,14 +150,15 @@ def keep_identified(docs: DataFrame, model: TextModel, languages: Sequence[str]
     return keep_documents(docs, identified.withColumn("kept", F.col("accepted") & is_wanted))
 
 
-def _log_odds(languages: Sequence[str], fusion: Fusion) -> Column:
-    def of_language(name: Column, i: Column) -> Column:
-        prior = (1 - fusion.foreign_share) * F.col("prior")[i] + fusion.foreign_share / len(languages)
+def _log_odds(prior: Column, languages: Sequence[str], fusion: Fusion) -> Column:
+    def of_language(share: Column, i: Column) -> Column:
+        name = F.lit(list(languages))[i]
         declared = F.when(F.col("declared") == name, log(fusion.declared_odds)).otherwise(0)
         hinted = F.when(F.col("hinted") == name, log(fusion.suffix_odds)).otherwise(0)
-        return F.log(prior) + F.col("log_likelihood")[i] + declared + hinted
+        expected = (1 - fusion.foreign_share) * share + fusion.foreign_share / len(languages)
+        return F.log(expected) + F.col("log_likelihood")[i] + declared + hinted
 
-    return F.transform(F.lit(list(languages)), of_language)
+    return F.transform(prior, of_language)
 
 
 def _host_votes(scored: DataFrame, n_languages: int, smoothing: float) -> DataFrame:
@@ -187,9 +186,11 @@ def _smoothed(group_votes: str, own_votes: str, prior: Column, strength: float)
     """The Dirichlet mean of a group's votes, less those of the member it is for, so that no text counts twice."""
     others = F.zip_with(group_votes, own_votes, lambda group, own: F.greatest(group - own, F.lit(0.0)))
     weights = F.zip_with(others, prior, lambda votes, share: votes + strength * share)
-    return F.aggregate(
-        weights, F.lit(0.0), lambda total, x: total + x, lambda total: F.transform(weights, lambda x: x / total)
-    )
+    return bind(_total(weights), lambda total: F.transform(weights, lambda weight: weight / total))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
 def _trigram_buckets(strings: pa.Array) -> Ragged:

@@ -59,4 +59,5 @@ def suffix(host_name: Column) -> Column:
 
 
 def language_of_suffix(last_label: Column) -> Column:
-    return F.coalesce(*(F.when(last_label.isin(labels), name) for name, labels in SUFFIXES_OF_LANGUAGE.items()))
+    entries = [text for name, labels in SUFFIXES_OF_LANGUAGE.items() for label in labels for text in (label, name)]
+    return F.try_element_at(F.create_map(*map(F.lit, entries)), last_label)

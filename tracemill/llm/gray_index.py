@@ -40,17 +40,21 @@ _SEGMENT = "bucket long, first long, ones long, zeros long, is_cut boolean, memb
 
 
 class _Level(NamedTuple):
-    """Nodes of one height: the bits that are set and clear in all below, and where each node's children begin."""
+    """Nodes of one height: the bits that are set and clear in all below, and where each node's children begin.
+
+    ``component`` is the one that all fingerprints below a node are known to be in, or -1.
+    """
 
     ones: np.ndarray
     zeros: np.ndarray
     children: np.ndarray | None
+    component: np.ndarray
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, segment_size: int = SEGMENT_SIZE) -> DataFrame:
     """Edges (``node``, ``neighbour``) that connect the values of ``fingerprint`` just as all close pairs would.
 
-    Close pairs differ in at most ``max_distance`` bits. Every one is found, but a task reduces its own to one edge
+    Close pairs differ in at most ``max_distance`` bits. None is left unconnected, but a task emits at most one edge
     per fingerprint, so a dense cluster yields edges in proportion to its size and not to its square.
     """
     if not 0 <= max_distance < BITS - _MAX_KEY_BLOCKS:
@@ -133,21 +137,24 @@ def _link(max_distance: int, batches: Batches) -> Batches:
             levels = _build_trees(values, np.concatenate([members.lengths, others.lengths[has_others]]))
 
             distinct, codes = np.unique(values, return_inverse=True)
-            roots = np.arange(len(distinct))
+            roots, unmarked = np.arange(len(distinct)), 0
             for first, second in _close_leaves(levels, left, right, max_distance):
                 _unite(roots, codes[first], codes[second])
+                if (unmarked := unmarked + len(first)) > len(values) // _FANOUT:
+                    _mark_components(levels, _find(roots, codes))
+                    unmarked = 0
             linked = np.flatnonzero(roots != np.arange(len(roots)))
             yield pa.record_batch({"node": distinct[linked], "neighbour": distinct[_find(roots, linked)]})
 
 
 def _build_trees(values: np.ndarray, sizes: np.ndarray) -> list[_Level]:
     """The levels of one tree per segment, from the fingerprints up to a level with each segment's root."""
-    levels = [_Level(values, ~values, None)]
+    levels = [_Level(values, ~values, None, np.full(len(values), -1))]
     while (sizes > 1).any():
         parents = -(-sizes // _FANOUT)
         starts = np.repeat(offsets_of(sizes)[:-1], parents) + _FANOUT * places_within(parents)
         ones, zeros = (np.bitwise_and.reduceat(bits, starts) for bits in levels[-1][:2])
-        levels.append(_Level(ones, zeros, np.append(starts, sizes.sum())))
+        levels.append(_Level(ones, zeros, np.append(starts, sizes.sum()), np.full(len(starts), -1)))
         sizes = parents
     return levels
 
@@ -155,10 +162,15 @@ def _build_trees(values: np.ndarray, sizes: np.ndarray) -> list[_Level]:
 def _close_leaves(
     levels: list[_Level], left: np.ndarray, right: np.ndarray, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The close pairs of leaves below pairs of top-level nodes, depth first so that few pairs are held at once."""
-    *lower, (ones, zeros, children) = levels
+    """The close pairs of leaves below pairs of top-level nodes, depth first so that few pairs are held at once.
+
+    Nodes that are known to lie in one component are passed over, since their links would connect nothing new.
+    """
+    *lower, (ones, zeros, children, component) = levels
     differences = np.bitwise_count((ones[left] & zeros[right] | zeros[left] & ones[right]).view(np.uint64))
     left, right = left[differences <= max_distance], right[differences <= max_distance]
+    may_be_apart = (component[left] < 0) | (component[left] != component[right])
+    left, right = left[may_be_apart], right[may_be_apart]
     if not lower:
         yield left, right
         return
@@ -170,6 +182,13 @@ def _close_leaves(
         yield from _close_leaves(lower, first[exists], second[exists], max_distance)
 
 
+def _mark_components(levels: list[_Level], of_leaves: np.ndarray) -> None:
+    levels[0].component[:] = of_leaves
+    for below, level in pairwise(levels):
+        least, greatest = (way.reduceat(below.component, level.children[:-1]) for way in (np.minimum, np.maximum))
+        level.component[:] = np.where(least == greatest, least, -1)
+
+
 def _find(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The roots of ``nodes`` in a union-find forest, halving their paths on the way."""
     while ((above := parents[nodes]) != nodes).any():

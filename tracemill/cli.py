@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from types import NoneType, UnionType
 from typing import get_args
@@ -17,8 +17,8 @@ from tracemill.sources.catalog import Catalog
 from tracemill.sources.results import ResultStore
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = (parser or build_parser()).parse_args(argv)
     spark = build_session(f"tracemill {arguments.command}")
     try:
         arguments.action(spark, arguments)
@@ -29,11 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tracemill", description="Load and analyse the trace of a compute cluster.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    for name, job in all_jobs().items():
-        summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
-        _describe_job(commands.add_parser(name, help=summary), job)
+    commands = add_job_commands(parser, all_jobs())
 
     command = commands.add_parser("load_new", help="Load the shards of one log that have landed since the last time.")
     command.set_defaults(action=_load_new)
@@ -53,6 +49,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def add_job_commands(parser: argparse.ArgumentParser, jobs: Mapping[str, Job]) -> argparse.Action:
+    """Give the parser one command per job. Further commands can be added to what this returns."""
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, job in jobs.items():
+        summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
+        _describe_job(commands.add_parser(name, help=summary), job)
+    return commands
+
+
 def _describe_job(command: argparse.ArgumentParser, job: Job) -> None:
     """Give a job's command its docstring as help, and an option for each of its further parameters."""
     command.description = inspect.getdoc(job)

@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Iterator
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,10 @@ def all_jobs() -> dict[str, Job]:
     return {job_name(member): member for member in _public_members() if _is_job(member)}
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    return {job_name(member): member for member in vars(module).values() if _is_job(member)}
+
+
 def live_tables() -> dict[str, type[LiveTable]]:
     classes = (member for member in _public_members() if inspect.isclass(member) and not inspect.isabstract(member))
     return {member.__name__: member for member in classes if issubclass(member, LiveTable)}
@@ -35,7 +40,9 @@ def plain_sql(job: Job) -> str | None:
     These statements lie in the ``sql`` folder beside each job. They take the most direct way, however
     slow, and the tests hold the jobs to them.
     """
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job_name(job)}.sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    statement = files(package) / "sql" / f"{job_name(job)}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 
 

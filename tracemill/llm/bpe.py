@@ -5,6 +5,7 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -12,9 +13,8 @@ from tracemill.llm.batches import SPACE, Ragged, Words, map_texts, offsets_of
 from tracemill.llm.corpus import texts
 
 ID_TYPE = np.dtype("<u4")
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 56 << 20
 
-_SLICE_BYTES = 12 << 20
 _WORDS_PER_CALL = 256
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -52,16 +52,26 @@ class WordEncoder:
         encoded = Ragged.of_bytes(self._ids.take(places).take(words.codes))
         return Ragged(encoded.values.view(ID_TYPE), encoded.offsets[words.per_text] // ID_TYPE.itemsize)
 
-    def _remember(self, words: pa.Array) -> pa.Array:
-        """The places of distinct ``words`` in the memo, after the new ones have been added."""
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct ``words`` in the memo, after the new ones have been added.
+
+        A word is found by its hash and then compared, so a collision only costs another call of the tokenizer.
+        """
         if self._words.nbytes + self._ids.nbytes > self._memo_bytes:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = coded.dictionary[known:]
-        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *map(self._encode_new, calls)])
-        return coded.indices[known:]
+        hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        new = new[np.argsort(hashes[new])]
+        places[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+
+        calls = [words.take(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
+        self._words = pa.concat_arrays([self._words, *calls])
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_new, calls)])
+        return places
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
         strings = [word.decode(errors="replace") for word in words.to_pylist()]
@@ -70,7 +80,9 @@ class WordEncoder:
         return Ragged(np.array(encoding.ids, ID_TYPE), offsets_of(counts)).to_binary()
 
     def _forget(self) -> None:
-        self._words = self._ids = pa.array([], pa.large_binary())
+        """Leave only the empty word, under the greatest hash, so that every search ends on an entry."""
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._places = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packed: bool = False) -> DataFrame:
@@ -79,7 +91,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packed:
     The ids are an array, or if ``packed`` a binary of little-endian unsigned 32-bit integers.
     """
     columns = f"n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return map_texts(texts(docs), partial(_encode_batch, tokenizer_path, end_id, packed), columns, _SLICE_BYTES)
+    return map_texts(texts(docs), partial(_encode_batch, tokenizer_path, end_id, packed), columns)
 
 
 def _at_spaces(data: Ragged) -> np.ndarray:

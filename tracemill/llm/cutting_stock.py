@@ -32,7 +32,7 @@ def solve_relaxation(
     # A slight, uneven surplus keeps the method from cycling among equally good bases.
     perturbed = demand + 1e-5 * (1 + np.random.default_rng(0).random(len(sizes)))
     patterns = _first_fit_basis(sizes, perturbed, capacity)
-    inverse = np.linalg.inv(patterns.T)
+    inverse = _invert_upper_triangle(patterns.T)
     bins = np.maximum(inverse @ perturbed, 0)
     while bins.sum() * capacity > (1 + gap) * (demand @ sizes):
         candidates = best_patterns(sizes, prices := inverse.sum(axis=0), capacity)
@@ -96,3 +96,11 @@ def _first_fit_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np
                 left[j] -= patterns[i, j] * bins
                 room -= patterns[i, j] * sizes[j]
     return patterns
+
+
+def _invert_upper_triangle(matrix: np.ndarray) -> np.ndarray:
+    """By back substitution. OpenBLAS's threaded inverse can hang in a process that has forked, as PySpark's has."""
+    inverse = np.eye(len(matrix))
+    for i in reversed(range(len(matrix))):
+        inverse[i] = (inverse[i] - matrix[i, i + 1 :] @ inverse[i + 1 :]) / matrix[i, i]
+    return inverse

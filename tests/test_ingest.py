@@ -158,7 +158,8 @@ def test_a_published_catalog_beside_the_shards_decides_the_order_of_fields(spark
     fields = ["machine ID,INTEGER,YES", "time,INTEGER,YES", "event type,INTEGER,YES", "CPUs,FLOAT,NO"]
     fields += ["Memory,FLOAT,NO", "platform ID,STRING_HASH_OR_INTEGER,NO"]
     rows = (f"{LOG}/part-?????-of-?????.csv.gz,{number},{field}\n" for number, field in enumerate(fields, start=1))
-    (tmp_path / "schema.csv").write_text("file pattern,field number,content,format,mandatory\n" + "".join(rows))
+    (tmp_path / "another.csv").write_text("not,a,catalog\n")
+    (tmp_path / "layout.csv").write_text("file pattern,field number,content,format,mandatory\n" + "".join(rows))
     land(tmp_path, shard_path(LOG, 0), "5000000000,600,0,0.5,,p", ",600,0,0.5,,p")
 
     warehouse = load_warehouse(spark, str(tmp_path))

@@ -14,9 +14,6 @@ from tracemill.sources.files import Location
 # The catalog's field formats and the Spark types that hold them.
 SPARK_TYPES = {"LONG": "bigint", "INTEGER": "int", "FLOAT": "double", "BOOLEAN": "boolean", "STRING": "string"}
 
-# The names under which a catalog in CSV is found beside the shards.
-CATALOG_FILES = ("field_catalog.csv", "schema.csv")
-
 # What published catalog files call their columns, some fields and the text formats, with the names used here.
 _PUBLISHED_COLUMNS = {"content": "field_name", "format": "field_format"}
 _PUBLISHED_FIELDS = {"time": "time_us", "start_time": "start_us", "end_time": "end_us", "user": "user_hash"}
@@ -80,16 +77,18 @@ class Catalog:
 
         The latter has names in words, such as "job ID", YES and NO, hashed text formats, and INTEGER for any width.
         """
-        rows = spark.read.csv(path, header=True, mode="FAILFAST")
-        columns = [_PUBLISHED_COLUMNS.get(name, name) for name in map(_identifier, rows.columns)]
-        if missing := TABLES["field_catalog"].keys() - columns:
-            raise ValueError(f"the catalog {path} lacks the columns {', '.join(sorted(missing))}")
-        texts = rows.toDF(*columns).select(*TABLES["field_catalog"]).fillna("").collect()
+        rows = _read_headed_csv(spark, path)
+        if missing := _missing_columns(rows):
+            raise ValueError(f"the catalog {path} lacks the columns {', '.join(missing)}")
+        texts = rows.select(*TABLES["field_catalog"]).fillna("").collect()
         return cls._from_fields(_parse_field(*map(str.strip, row)) for row in texts)
 
     @classmethod
     def read(cls, spark: SparkSession, data_root: str | Mapping[str, DataFrame], file: str | None = None) -> "Catalog":
-        """The catalog in the CSV ``file``, else the one in the data root, else the standard layouts."""
+        """The catalog in the CSV ``file``, else the one in the data root, else the standard layouts.
+
+        In a data root it is the table field_catalog, or a CSV file of any name that has a catalog's header.
+        """
         if file:
             return cls.from_csv(spark, file)
         if isinstance(data_root, Mapping):
@@ -97,8 +96,9 @@ class Catalog:
         root = Location(spark, str(data_root))
         if (table := root / "field_catalog.parquet").exists():
             return cls.from_table(spark.read.parquet(table.path))
-        found = [root / name for name in CATALOG_FILES if (root / name).exists()]
-        return cls.from_csv(spark, found[0].path) if found else STANDARD_CATALOG
+        paths = ((root / name).path for name in root.names("*.csv"))
+        found = next((path for path in paths if not _missing_columns(_read_headed_csv(spark, path))), None)
+        return cls.from_csv(spark, found) if found else STANDARD_CATALOG
 
     @classmethod
     def _from_fields(cls, numbered: Iterable[tuple[str, int, Field]]) -> "Catalog":
@@ -115,6 +115,15 @@ class Catalog:
         return F.coalesce(*(F.when(layout.matches(file_path), log) for log, layout in self.layouts.items()))
 
 
+def _read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.csv(path, header=True, mode="FAILFAST")
+    return rows.toDF(*(_PUBLISHED_COLUMNS.get(name, name) for name in map(_identifier, rows.columns)))
+
+
+def _missing_columns(field_catalog: DataFrame) -> list[str]:
+    return [name for name in TABLES["field_catalog"] if name not in field_catalog.columns]
+
+
 def _identifier(words: str) -> str:
     return re.sub(r"\W+", "_", words.strip().lower().replace("/", ""))
 

@@ -22,7 +22,7 @@ def all_jobs() -> dict[str, Job]:
 
 
 def jobs_of(module: ModuleType) -> dict[str, Job]:
-    return {job_name(member): member for member in vars(module).values() if _is_job(member)}
+    return {job_name(member): member for member in _members_of(module) if _is_job(member)}
 
 
 def live_tables() -> dict[str, type[LiveTable]]:
@@ -49,9 +49,14 @@ def plain_sql(job: Job) -> str | None:
 def _public_members() -> Iterator[object]:
     for package in (importlib.import_module(f"tracemill.{name}") for name in _PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(module.name)).items():
-                if not name.startswith("_") and getattr(member, "__module__", None) == module.name:
-                    yield member
+            yield from _members_of(importlib.import_module(module.name))
+
+
+def _members_of(module: ModuleType) -> Iterator[object]:
+    """The public things that a module defines itself."""
+    for name, member in vars(module).items():
+        if not name.startswith("_") and getattr(member, "__module__", None) == module.__name__:
+            yield member
 
 
 def _is_job(member: object) -> bool:

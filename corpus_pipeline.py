@@ -18,8 +18,8 @@ from tracemill.scratch import materialise
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are recognisably in a language for which the corpus has labelled texts.
 
-    Null, empty and letterless texts go. A document needs neither a label nor a source of its own, and repeated rows
-    share their fate.
+    Null, empty and letterless texts go. A document needs neither a label nor a source of its own, but in a corpus
+    without any label none can be recognised. Repeated rows share their fate.
     """
     return keep_identified(docs, fit_text_model(docs), address=F.col("source"))
 

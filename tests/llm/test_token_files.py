@@ -73,18 +73,18 @@ def test_another_reader_finds_the_odd_rows_in_order_where_the_index_says(splitti
 
 
 def test_stripes_are_read_in_parallel_and_lookups_skip_by_range_and_bloom_filter(spark, tmp_path):
-    draw, path = random.Random(0), str(tmp_path / "tokens")
-    docs = frame(spark, [(10 * number, prose(draw, 20)) for number in range(20_000)])
+    draw, path, session = random.Random(0), str(tmp_path / "tokens"), spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1 << 17)
+    docs = frame(session, [(10 * number, prose(draw, 20)) for number in range(20_000)])
     write_token_files(docs, path, tokenizer_file(STORAGE_TOKENIZER), 0, stripe_bytes=1 << 14)
-    files = [orc.ORCFile(file) for file in tmp_path.glob("tokens/*.orc")]
-    assert all(file.nstripes > 1 and file.row_index_stride == 1000 and file.file_version == "0.12" for file in files)
-
-    reader = spark.newSession()
-    reader.conf.set("spark.sql.files.maxPartitionBytes", 1 << 15)
-    tasks = read_token_files(reader, path).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert len(tasks) > len(files) and sum(count for _, count in tasks) == 20_000
-    assert rows_scanned(read_token_files(spark, path, [15_010])) == 1000
-    assert rows_scanned(read_token_files(spark, path, [15_011])) == 0
+    (file,) = map(orc.ORCFile, tmp_path.glob("tokens/*.orc"))
+    assert file.nstripes > 3 and file.row_index_stride == 1000 and file.file_version == "0.12"
+
+    tasks = read_token_files(session, path).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert len(tasks) > 3 and sum(count for _, count in tasks) == 20_000
+    assert rows_scanned(read_token_files(spark, path, [5010])) == 1000
+    assert rows_scanned(read_token_files(spark, path, [5011])) == 0
 
 
 def test_an_empty_table_is_stored_and_an_existing_folder_is_refused(spark, tmp_path):

@@ -34,14 +34,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star around its least node. The number
     of edges never grows. Edges from a node to itself are ignored.
+
+    The centre of a large star is a hot key by design. So its neighbours are aggregated map-side and
+    stored, and joined back between two plain shuffles, which Spark splits where they are uneven.
     """
     proper = edges.where(F.col("node") != F.col("neighbour"))
     ends = ("node", "neighbour")
     downward = materialise(proper.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour")))
-    while not _is_stars(downward):
-        nodes = KeyGroups.measure(["node"], _both_ways(downward))
-        downward = materialise(_small_star(nodes, _large_star(nodes, downward)))
-    return _both_ways(downward).select("node", F.least(*ends).alias("component")).distinct()
+    while not _is_stars(nodes := _neighbour_ranges(_both_ways(downward))):
+        downward = materialise(_small_star(materialise(_large_star(downward, nodes))))
+    return nodes.select("node", F.least("node", "low").alias("component"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -49,21 +51,23 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("node", "neighbour"), reverse)))
 
 
-def _large_star(nodes: KeyGroups, downward: DataFrame) -> DataFrame:
+def _neighbour_ranges(edges: DataFrame) -> DataFrame:
+    return materialise(edges.groupBy("node").agg(F.min("neighbour").alias("low"), F.max("neighbour").alias("high")))
+
+
+def _large_star(downward: DataFrame, nodes: DataFrame) -> DataFrame:
     """Connect each node's greater neighbours to the least node around it."""
-    around = nodes.totals(_both_ways(downward), least=F.min("neighbour"))
-    greater = around.where(F.col("neighbour") > F.col("node"))
-    return greater.select(F.col("neighbour").alias("node"), F.least("node", "least").alias("neighbour"))
+    around = nodes.select(F.col("node").alias("neighbour"), F.least("node", "low").alias("least"))
+    return downward.join(around, "neighbour").select("node", F.col("least").alias("neighbour")).distinct()
 
 
-def _small_star(nodes: KeyGroups, downward: DataFrame) -> DataFrame:
+def _small_star(downward: DataFrame) -> DataFrame:
     """Connect each node and its lesser neighbours to the least of them."""
-    around = nodes.totals(nodes.colocate(downward).distinct(), least=F.min("neighbour"))
-    moved = F.when(F.col("neighbour") == F.col("least"), F.col("node")).otherwise(F.col("neighbour"))
-    return around.select(moved.alias("node"), F.col("least").alias("neighbour"))
+    around = downward.join(_neighbour_ranges(downward), "node")
+    moved = F.when(F.col("neighbour") == F.col("low"), F.col("node")).otherwise(F.col("neighbour"))
+    return around.select(moved.alias("node"), F.col("low").alias("neighbour"))
 
 
-def _is_stars(downward: DataFrame) -> bool:
+def _is_stars(nodes: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(downward).groupBy("node").agg(F.min("neighbour").alias("low"), F.max("neighbour").alias("high"))
     return nodes.where((F.col("low") < F.col("node")) & (F.col("low") != F.col("high"))).isEmpty()

@@ -158,6 +158,12 @@ def test_a_missing_column_is_an_error_and_not_a_column_of_nulls(spark, odd_trace
             read_log(spark, root, "task_events")
 
 
+def test_a_column_may_lie_in_the_names_of_folders(spark, odd_trace, tmp_path):
+    events, root = read_log(spark, odd_trace, "machine_events"), tmp_path / "a root, 100%"
+    events.write.parquet(str(root / "machine_events.parquet"), partitionBy="event_type")
+    assert_rows(read_log(spark, str(root), "machine_events"), [tuple(row) for row in events.collect()])
+
+
 def test_working_tables_go_to_the_checkpoint_folder_and_only_they_are_released(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

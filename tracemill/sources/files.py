@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -63,6 +64,16 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_columns(self) -> set[str]:
+        """The plainly named columns in this Parquet file's footer."""
+        settings = self.spark._jsc.hadoopConfiguration()
+        file = self._class("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, settings)
+        reader = self._class("org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        try:
+            return set(re.findall(r"(?m)^  \w+ \S+ (\w+)(?:;| [(={])", reader.getFileMetaData().getSchema().toString()))
+        finally:
+            reader.close()
+
     def create_text(self, text: str) -> None:
         """Create this file. It appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.draft")

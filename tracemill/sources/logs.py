@@ -1,10 +1,11 @@
 """Finding a table under a data root, whichever way it is stored."""
 
 from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracemill.schema import LOGS, TABLES
+from tracemill.schema import LOGS, TABLES, ddl
 from tracemill.sources.catalog import Catalog
 from tracemill.sources.files import Location
 from tracemill.sources.lines import good_rows
@@ -25,6 +26,8 @@ def read_log(spark: SparkSession, data_root: DataRoot, name: str) -> DataFrame:
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}; expected one of {', '.join(TABLES)}")
     rows = data_root[name] if isinstance(data_root, Mapping) else _read_stored(Location(spark, str(data_root)), name)
+    if rows.dtypes == list(TABLES[name].items()):
+        return rows
     if missing := TABLES[name].keys() - {column.lower() for column in rows.columns}:
         raise ValueError(f"{name} lacks the columns {', '.join(sorted(missing))}")
     return rows.selectExpr([f"cast({column} AS {kind}) AS {column}" for column, kind in TABLES[name].items()])
@@ -42,7 +45,7 @@ def _read_stored(root: Location, name: str) -> DataFrame:
     parquet, table = root / f"{name}.parquet", VersionedTable(root.spark, (root / name).path)
     forms: dict[str, Callable[[], DataFrame]] = {}
     if parquet.exists():
-        forms["Parquet"] = lambda: root.spark.read.parquet(parquet.path)
+        forms["Parquet"] = lambda: _read_parquet(parquet, TABLES[name])
     if table.exists():
         forms["a loaded table"] = table.read
     if name in LOGS and table.root.count("*.{csv,gz}"):
@@ -55,6 +58,15 @@ def _read_stored(root: Location, name: str) -> DataFrame:
     return read()
 
 
+def _read_parquet(table: Location, columns: dict[str, str]) -> DataFrame:
+    """Declaring the columns saves a job, but would read a missing one as null. So a file's footer has to show them."""
+    declared = table.spark.read.schema(ddl(columns)).parquet(table.path)
+    files = declared._jdf.inputFiles()
+    if len(files) and columns.keys() <= Location(table.spark, unquote(files[0])).parquet_columns():
+        return declared
+    return table.spark.read.parquet(table.path)
+
+
 def _read_shards(root: Location, log: str) -> DataFrame:
     """The good lines of the catalog's shards. Only a folder that has none may use other names, as exports do."""
     layout = Catalog.read(root.spark, root.path).layout(log)

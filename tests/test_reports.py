@@ -181,3 +181,13 @@ def test_machines_of_one_profile_are_judged_once_and_counted_by_their_number(run
     stated += [condition(job, LESS_THAN, "serial", "900") for job in range(0, 150, 2)]
     result = run(constraints.eligible_machines, machine_attributes=attributes, task_constraints=stated)
     assert_rows(result, [(job, 0, 1, 1000 - job) if job % 2 else (job, 0, 2, 899 - job) for job in range(150)])
+
+
+def test_a_placement_is_judged_by_the_conditions_and_attributes_of_its_time(run):
+    result = run(
+        constraints.constraint_violations,
+        machine_attributes=[attribute(0, 5, "disks", "4"), attribute(800, 5, "disks", "4", deleted=True)],
+        task_constraints=[condition(1, GREATER_THAN, "disks", "2"), condition(1, LESS_THAN, "disks", "1", seconds=900)],
+        task_events=[task_event(seconds, 1, 0, SCHEDULE, 5) for seconds in (700, 800, 900)],
+    )
+    assert_rows(result, [(1, 0, 800 * S, 5, 1, 1)])

@@ -175,6 +175,13 @@ REPORTS = {
     ],
     "top_evicting_machines": [(0, 1, 1, 1, 1.0)],
     "load_at_eviction": [(1, 1, 850 * S, 1, 2, 0.7, 0.1, 0.5, 1.4)],
+    "eviction_rate_by_utilisation": [
+        *(("cpu", band, seconds / 3600, 0, 0.0) for band, seconds in {0: 100, 3: 300, 4: 300, 6: 250}.items()),
+        ("cpu", 10, 150 / 3600, 2, 48.0),
+        ("mem", 2, 300 / 3600, 2, 24.0),
+        ("mem", 7, 300 / 3600, 0, 0.0),
+    ],
+    "load_eviction_correlation": [(1, 2, 2, 1.0), (2, 2, 0, None)],
     "shard_inventory": [
         ("task_usage", 0, 1, 2, 2, True, False),
         ("task_usage", 1, 0, None, None, False, False),
@@ -198,6 +205,7 @@ DRILLDOWNS = {
         (2, 1800 * S, 4800 * S, 3000 * S, "on"),
         (2, 4800 * S, 5400 * S, 600 * S, "retired"),
     ],
+    "machine_downtime_epochs": [(1, 0, 0.5, 0, 1200 * S), (2, 0, 0.8, 1200 * S, 0), (2, 1, 1.2, 3000 * S, -3000 * S)],
     "machine_power_lost": [(1, 100 * 1200 / 4200), (2, 0.0)],
     "eviction_log": [(1, 1, 850 * S, 1)],
     "cumulative_evictions": [(850 * S, 2, 2)],

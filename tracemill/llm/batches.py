@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -112,7 +113,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that needs this package."""
     _let_local_workers_import(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(partial(_run_and_release, function), schema)
 
 
 def map_texts(
@@ -129,6 +130,12 @@ def map_texts(
     return map_batches(rows, apply, schema)
 
 
+def _run_and_release(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """A worker outlives its task, and Arrow would keep freed memory that the next task's NumPy arrays cannot use."""
+    yield from function(batches)
+    pa.default_memory_pool().release_unused()
+
+
 def _let_local_workers_import(spark: SparkSession) -> None:
     """Workers do not inherit ``sys.path``. On a cluster the package is installed or sent with ``--py-files``."""
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])

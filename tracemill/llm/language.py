@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 5000
 MAX_LANGUAGES = 256
 
+# Hashing trigrams takes some thirty bytes of working arrays for each byte of text.
+_SLICE_BYTES = 1 << 19
 _BUCKET_BITS = 17
 _NO_TRIGRAM = 1 << _BUCKET_BITS
 # Each byte lies in three trigrams, so their summed log likelihood counts its evidence three times.
@@ -118,7 +120,8 @@ def identify_languages(
     # At most MAX_LANGUAGES rows of a fixed number of buckets.
     tables = rows.sparkSession.sparkContext.broadcast(_scoring_tables(model))
     columns = "coverage double, log_likelihood array<double>, vote array<double>"
-    scored = materialise(map_texts(described, partial(_score_batch, tables, fusion.min_coverage), columns))
+    score = partial(_score_batch, tables, fusion.min_coverage)
+    scored = materialise(map_texts(described, score, columns, _SLICE_BYTES))
 
     # Both sides are stored tables, so Spark splits the rows of a dominant host.
     known = scored.join(_host_votes(scored, len(model.languages), fusion.smoothing), "host")
@@ -203,7 +206,7 @@ def _trigram_buckets(strings: pa.Array) -> Ragged:
 
 
 def _count_trigrams(batches: Batches) -> Batches:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _SLICE_BYTES):
         buckets = _trigram_buckets(batch["text"])
         cells = np.repeat(batch["language"].to_numpy(), buckets.lengths) * np.intp(_NO_TRIGRAM) + buckets.values
         yield pa.record_batch(pc.value_counts(cells[buckets.values != _NO_TRIGRAM]).flatten(), names=["cell", "n"])

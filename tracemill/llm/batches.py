@@ -1,5 +1,6 @@
 """Helpers for the steps that work on Arrow batches inside a task."""
 
+import ctypes
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
@@ -130,10 +131,17 @@ def map_texts(
     return map_batches(rows, apply, schema)
 
 
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system. Arrow and the C library would each keep theirs from the other."""
+    pa.default_memory_pool().release_unused()
+    if os.name == "posix" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(0)
+
+
 def _run_and_release(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
-    """A worker outlives its task, and Arrow would keep freed memory that the next task's NumPy arrays cannot use."""
+    """A worker outlives its task, and would carry its peak memory into the next one."""
     yield from function(batches)
-    pa.default_memory_pool().release_unused()
+    release_freed_memory()
 
 
 def _let_local_workers_import(spark: SparkSession) -> None:

@@ -1,5 +1,6 @@
 """Token ids from a file of the ``tokenizers`` library, which is asked only once about each word."""
 
+from array import array
 from functools import cache, partial
 from string import ascii_letters
 
@@ -9,12 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tracemill.llm.batches import SPACE, Ragged, Words, map_texts, offsets_of
+from tracemill.llm.batches import SPACE, Ragged, Words, map_texts, offsets_of, release_freed_memory
 from tracemill.llm.corpus import texts
 
 ID_TYPE = np.dtype("<u4")
 MEMO_BYTES = 56 << 20
 
+_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 256
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -23,6 +25,29 @@ _LINE_BREAK = ord("\n")
 _PROBE = "One of the  words\n\n isn't  12 345 ,\t É a\u00a0 b \u0301c.\nNew York, e.g.\n\nexample.com,x "
 
 
+class _GrowingStrings:
+    """Byte strings, of which the first is empty. They grow in place, whereas an Arrow array would be copied whole."""
+
+    def __init__(self):
+        self._offsets, self._bytes = array("q", [0, 0]), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._bytes) + self._offsets.itemsize * len(self)
+
+    def extend(self, strings: pa.Array) -> None:
+        values, offsets = Ragged.of_bytes(strings)
+        self._offsets.frombytes((offsets[1:] + len(self._bytes)).tobytes())
+        self._bytes += values.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._bytes)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(places)
+
+
 class WordEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
@@ -68,9 +93,10 @@ class WordEncoder:
         self._hashes = np.insert(self._hashes, slots[new], hashes[new])
         self._places = np.insert(self._places, slots[new], places[new])
 
-        calls = [words.take(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._words = pa.concat_arrays([self._words, *calls])
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_new, calls)])
+        for at in range(0, len(new), _WORDS_PER_CALL):
+            some = words.take(new[at : at + _WORDS_PER_CALL])
+            self._ids.extend(self._encode_new(some))
+            self._words.extend(some)
         return places
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
@@ -81,7 +107,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         """Leave only the empty word, under the greatest hash, so that every search ends on an entry."""
-        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._words, self._ids = _GrowingStrings(), _GrowingStrings()
         self._hashes, self._places = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
 
 
@@ -91,7 +117,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packed:
     The ids are an array, or if ``packed`` a binary of little-endian unsigned 32-bit integers.
     """
     columns = f"n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return map_texts(texts(docs), partial(_encode_batch, tokenizer_path, end_id, packed), columns)
+    return map_texts(texts(docs), partial(_encode_batch, tokenizer_path, end_id, packed), columns, _SLICE_BYTES)
 
 
 def _at_spaces(data: Ragged) -> np.ndarray:
@@ -124,5 +150,6 @@ def _encoder_of_worker(path: str) -> WordEncoder:
 
 def _encode_batch(path: str, end_id: int, packed: bool, batch: pa.RecordBatch) -> list:
     values, offsets = _encoder_of_worker(path).encode(batch["text"])
+    release_freed_memory()
     ended = Ragged(np.insert(values, offsets[1:], end_id).view("<i4"), offsets + np.arange(len(offsets)))
     return [ended.lengths, ended.to_binary().cast(pa.binary()) if packed else ended.to_lists()]

@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tracemill.llm.bpe import MEMO_BYTES, WordEncoder
 from tracemill.llm.corpus import tokenizer_file
@@ -23,6 +23,18 @@ def test_known_new_and_forgotten_words_get_the_ids_of_the_library(name, memo_byt
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts)).rows()] == expected
 
 
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, STORAGE_TOKENIZER])
+@pytest.mark.parametrize("added", [[], [AddedToken("plain", lstrip=True)]], ids=["as_given", "with_an_added_word"])
+@pytest.mark.parametrize("text", ["a plain Straße 日本語 ΟΔΟΣ unheardofword", "a plain İ becomes two words if lowered"])
+def test_words_that_are_encoded_together_each_get_their_own_ids(tmp_path, name, added, text):
+    library, path = Tokenizer.from_file(tokenizer_file(name)), str(tmp_path / name)
+    library.add_tokens(added)
+    library.save(path)
+    texts = [text, *(f" {word}" for word in text.split())]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert WordEncoder(path).encode(pa.array(texts)).to_lists().to_pylist() == expected
+
+
 def test_ids_that_were_handed_out_stay_valid_while_the_memo_grows():
     encoder, text = WordEncoder(tokenizer_file(PACKING_TOKENIZER)), pa.array([numbered_words(0, 100)])
     early = encoder.encode(text)

@@ -1,5 +1,6 @@
 """Token ids from a file of the ``tokenizers`` library, which is asked only once about each word."""
 
+import os
 from array import array
 from functools import cache, partial
 from string import ascii_letters
@@ -22,6 +23,7 @@ _WORDS_PER_CALL = 256
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 _LINE_BREAK = ord("\n")
+_PLAIN_WORD = r"^ \pL+$"
 _PROBE = "One of the  words\n\n isn't  12 345 ,\t É a\u00a0 b \u0301c.\nNew York, e.g.\n\nexample.com,x "
 
 
@@ -62,10 +64,12 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._memo_bytes = memo_bytes
         self._forget()
+        self._end_mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._is_edge = _edge_tokens(self._tokenizer, self._end_mark)
         self._rules = [_at_spaces, _at_punctuation, _at_line_breaks]
-        expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        while self._rules and self.encode(pa.array([_PROBE])).values.tolist() != expected:
+        while self._rules and not np.array_equal(self.encode(pa.array([_PROBE])).values, self._encode_whole(_PROBE)):
             self._rules.pop()
+            self._forget()
 
     def encode(self, strings: pa.Array) -> Ragged:
         data = Ragged.of_bytes(strings)
@@ -85,21 +89,41 @@ class WordEncoder:
         if self._words.nbytes + self._ids.nbytes > self._memo_bytes:
             self._forget()
         hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
-        slots = np.searchsorted(self._hashes, hashes)
+        by_hash, slots = np.argsort(hashes), np.empty(len(words), np.intp)
+        slots[by_hash] = np.searchsorted(self._hashes, hashes[by_hash])
         places = self._places[slots]
-        new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
-        new = new[np.argsort(hashes[new])]
-        places[new] = len(self._words) + np.arange(len(new))
+        new = by_hash[np.asarray(pc.not_equal(self._words.take(places), words))[by_hash]]
+
+        can_join = self._can_join(words.take(new))
+        for group, encode in ((new[can_join], self._encode_joined), (new[~can_join], self._encode_apart)):
+            places[group] = len(self._words) + np.arange(len(group))
+            self._words.extend(added := words.take(group))
+            for at in range(0, len(added), _WORDS_PER_CALL):
+                self._ids.extend(encode(added.slice(at, _WORDS_PER_CALL)))
         self._hashes = np.insert(self._hashes, slots[new], hashes[new])
         self._places = np.insert(self._places, slots[new], places[new])
-
-        for at in range(0, len(new), _WORDS_PER_CALL):
-            some = words.take(new[at : at + _WORDS_PER_CALL])
-            self._ids.extend(self._encode_new(some))
-            self._words.extend(some)
         return places
 
-    def _encode_new(self, words: pa.Array) -> pa.Array:
+    def _can_join(self, words: pa.Array) -> np.ndarray:
+        """Which words are a space and letters, if the tokenizer cuts before those and marks their edges."""
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD)
+        return np.asarray(is_plain) & (_at_spaces in self._rules) & self._is_edge.any()
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """The library is much faster on running text, so plain words go in as one and their ids are parted again.
+
+        Each has at least one edge token. If there are as many of those as words, each has exactly one.
+        """
+        ids = self._encode_whole(Ragged.of_bytes(words).values.tobytes().decode())
+        edges = np.flatnonzero(self._is_edge[ids])
+        if len(edges) != len(words):
+            return self._encode_apart(words)
+        return Ragged(ids, np.append(0, edges + 1) if self._end_mark else np.append(edges, len(ids))).to_binary()
+
+    def _encode_whole(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
         strings = [word.decode(errors="replace") for word in words.to_pylist()]
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(strings))
@@ -120,6 +144,18 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packed:
     return map_texts(texts(docs), partial(_encode_batch, tokenizer_path, end_id, packed), columns, _SLICE_BYTES)
 
 
+def _edge_tokens(tokenizer: Tokenizer, end_mark: str | None) -> np.ndarray:
+    """For each id, whether it has the ``end_mark`` of a word or, if there is no such mark, begins with a space.
+
+    None counts if an added token could stand for a plain word, since that word would have no edge.
+    """
+    tokens = (tokenizer.id_to_token(i) or "" for i in range(max(tokenizer.get_vocab().values()) + 1))
+    space = tuple(tokenizer.encode(" ", add_special_tokens=False).tokens)
+    is_edge = np.fromiter((token.endswith(end_mark) if end_mark else token.startswith(space) for token in tokens), bool)
+    added = tokenizer.get_added_tokens_decoder().values()
+    return is_edge & (not any(token.content.strip().isalpha() for token in added))
+
+
 def _at_spaces(data: Ragged) -> np.ndarray:
     return _before_words(data, SPACE)
 
@@ -145,6 +181,8 @@ def _before_words(data: Ragged, white_space: int) -> np.ndarray:
 
 @cache
 def _encoder_of_worker(path: str) -> WordEncoder:
+    # Spark already runs a worker per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(path)
 
 

@@ -12,7 +12,8 @@ from tracemill.session import build_session
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a failed task is tried again.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         # The same plans run on many small tables, so compiling them once saves most of the time.

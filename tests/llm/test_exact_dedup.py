@@ -36,10 +36,16 @@ def test_odd_rows_match_brute_force(spark, options):
     assert_rows(exact_duplicates(frame(spark, DOCUMENTS), **options), expected)
 
 
-def test_a_text_that_is_alone_in_length_or_beginning_is_never_normalised_whole(spark):
-    def refuse_loners(text):
-        return F.when(text.contains("loner"), F.raise_error("read in full")).otherwise(text)
+def refuse_loners(text):
+    return F.when(text.contains("loner"), F.raise_error("read too far")).otherwise(text)
+
+
+def test_a_text_that_is_alone_in_length_is_not_normalised_at_all(spark):
+    found = exact_duplicates(frame(spark, enumerate(["copy one", "copy one", "loner"])), refuse_loners)
+    assert_rows(found.select("doc_id", "keep_id"), [(0, 1), (1, 1), (2, 2)])
 
+
+def test_a_text_that_is_alone_in_length_or_beginning_is_never_normalised_whole(spark):
     documents = enumerate(["copy one", "copy one", "copy two", "copy of a loner", "an loner"])
     found = exact_duplicates(frame(spark, documents), refuse_loners, prefix_chars=4)
     assert_rows(found.where("NOT kept").select("doc_id", "keep_id"), [(0, 1)])

@@ -23,29 +23,31 @@ def exact_duplicates(
 
     Texts are equal if they are identical after ``normalise``, which must map characters one by one and keep their
     size. A text is settled as soon as it is alone: by its length, or by its length and its first ``prefix_chars``
-    characters. Only the groups that survive both are normalised whole and compared by SHA-256. A second scan finds
-    their texts through a Bloom filter of ``filter_words`` words, so no text is shuffled; a false hit costs one
-    needless hash and changes nothing.
+    characters. Only the groups that survive both are normalised whole and compared by SHA-256. Each step finds the
+    survivors of the one before through a Bloom filter of ``filter_words`` words, so no text is shuffled; a false hit
+    costs one needless hash and changes nothing.
 
     The row with the largest id stays. A null text equals the empty one. Repeated rows each count, and only one of
     them is kept. A null id stays only if its group has no other. Further columns are ignored, but for ``tag``.
     """
-    rows = texts(docs, tag)
-    length = F.octet_length("text").alias("length")
-    prefix_hash = F.xxhash64(normalise(F.substring("text", 1, prefix_chars))).alias("prefix_hash")
-    outlined = rows.select("*", length, prefix_hash)
+    length = F.octet_length("text")
+    prefix_hash = F.xxhash64(length, normalise(F.substring("text", 1, prefix_chars)))
+    full_hash = F.unhex(F.sha2(normalise(F.col("text")), 256))
 
-    # Measuring a text decodes it, so the same scan takes the hash of its beginning for the second grouping.
-    outlines = materialise(outlined.groupBy("length", "prefix_hash").count())
-    shared_lengths = materialise(outlines.groupBy("length").agg(F.sum("count").alias("texts")).where("texts > 1"))
-    shared_prefixes = outlines.join(shared_lengths, "length", "left_semi").where(F.col("count") > 1)
-
-    flagged = flag_possible(outlined, shared_prefixes, F.xxhash64("length", "prefix_hash"), "survives", filter_words)
-    full_hash = F.when(F.col("survives"), F.unhex(F.sha2(normalise(F.col("text")), 256)))
-    hashed = flagged.select(*rows.drop("text").columns, full_hash.alias("full_hash"))
-    return elect(hashed, "full_hash", largest=True).drop("full_hash")
+    grouped = texts(docs, tag).withColumn("group", length)
+    for finer in (prefix_hash, full_hash):
+        grouped = _refine(grouped, finer, filter_words)
+    return elect(grouped.drop("text"), "group", largest=True).drop("group")
 
 
 def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
     return keep_documents(docs, exact_duplicates(docs, tag=document_key(), **options), once=True)
+
+
+def _refine(rows: DataFrame, finer: Column, filter_words: int) -> DataFrame:
+    """Replace ``group`` by ``finer`` where several rows share it. The others are settled, and their group is null."""
+    shared = materialise(rows.groupBy("group").agg(F.count("group").alias("texts")).where("texts > 1"))
+    flagged = flag_possible(rows, shared, F.col("group"), "is_shared", filter_words)
+    survives = F.col("group").isNotNull() & F.col("is_shared")
+    return flagged.withColumn("group", F.when(survives, finer)).drop("is_shared")

@@ -60,6 +60,21 @@ def test_odd_rows_score_alike_however_they_are_partitioned_and_looked_up(spark):
     assert all(-np.inf < row.score < 0 for row in broadcast.collect())
 
 
+def test_scores_are_the_same_whether_contexts_and_windows_are_broadcast_or_joined(spark, given_documents):
+    docs, held_out = frame(spark, given_documents[:20]), F.col("doc_id") % 3 == 0
+    joined = score_documents(docs, held_out, common_windows=0, common_slots=100)
+    assert_rows(joined, [tuple(row) for row in score_documents(docs, held_out).collect()])
+
+
+def test_an_unseen_context_takes_over_no_counts_of_another(model):
+    # No UTF-8 text has a byte from 0xF8 on, so training has met none of these contexts.
+    draw = random.Random(0)
+    unseen = [bytes([*draw.choices(range(0xF8, 0x100), k=5), draw.randrange(256)]) for _ in range(2000)]
+    windows = np.array([int.from_bytes(window, "big") for window in unseen], np.uint64)
+    equal = MixingModel(model.contexts, model.table, Mixer(len(model.mixer.weights)))
+    assert equal.bits(windows) == pytest.approx(8)
+
+
 def test_the_probabilities_of_all_next_bytes_sum_to_one(model):
     for context in (b" the ", b"ation", b"\t\t\t\t\t", b"\xff\x00zq#"):
         windows = np.array([int.from_bytes(context + bytes([byte]), "big") for byte in range(256)], np.uint64)

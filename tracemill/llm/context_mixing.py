@@ -2,7 +2,7 @@
 
 Every bit of a text is predicted in three stages:
 
-1. *Predictors.* Several contexts, such as the last three bytes or the word so far, are hashed into a table of
+1. *Predictors.* Several contexts, such as the last three bytes or the word so far, each have their own exact
    counts. Each gives the log odds of the bit, and a confidence from how often the context has occurred.
 2. *Mixer.* The log odds are summed with weights. A gate picks the set of weights by the bit's place and the
    confidence of the longest contexts.
@@ -12,24 +12,28 @@ Counts add up, so Spark gathers them from all training texts. The mixer and the
 which learns online. A finished model no longer changes, so a score depends on nothing but its own text.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracemill.llm.batches import SPACE, Batches, Ragged, map_batches, scramble, text_slices
 from tracemill.llm.unigram import tokenize
+from tracemill.scratch import materialise
 
 ORDERS = (1, 2, 3, 4, 5)
-MAX_SLOT_BITS = 20
+COMMON_SLOTS = 1 << 19
+COMMON_WINDOWS = 1 << 20
 MIXER_BYTES = 200_000
+BATCH_COLUMNS = "n_bytes long, common_bits double, rare_windows array<long>"
 
 # Neither occurs in a word: the first fills the context before a text, and the second ends the text.
 _BEFORE_TEXT, _END = "\t", "\n"
@@ -39,7 +43,11 @@ _CONFIDENT_FROM = (1, 4, 32)
 _GATING_INPUTS = 3
 _ODDS_UNIT = 1024
 _MAP_STEPS = 24
-_BLOCK_CELLS = 1 << 14
+_COUNTS_AT_ONCE = 1 << 21
+_KEYS_AT_ONCE = 1 << 16
+_GUESS_BITS = 21
+# A context has one slot for the high nibble, and one for the low nibble after each high one.
+_SLOTS_PER_CONTEXT = 17
 _WINDOWS_AT_ONCE = 4096
 _BYTES_PER_UPDATE = 256
 _SAMPLED_TEXT_FACTOR = 64
@@ -51,10 +59,9 @@ _NODES = (16 + np.stack(np.divmod(np.arange(256), 16), axis=1)[:, :, None]) >> n
 
 @dataclass(frozen=True)
 class Contexts:
-    """Hashes *windows* into slots. A window is a byte with the bytes before it, as one big-endian integer."""
+    """Finds the slots of *windows*. A window is a byte with the bytes before it, as one big-endian integer."""
 
     orders: tuple[int, ...]
-    slot_bits: int
 
     def windows(self, tokens: pa.ListArray) -> Ragged:
         """The window of each byte of each text, which is its words, a space after each, and an end mark."""
@@ -64,21 +71,74 @@ class Contexts:
         windows = (sliding & _low_bytes(max(self.orders) + 1))[stream.values[_MAX_ORDER:] != ord(_BEFORE_TEXT)]
         return Ragged(windows, stream.offsets - _MAX_ORDER * np.arange(len(stream.offsets)))
 
-    def first_cells(self, windows: np.ndarray) -> np.ndarray:
-        """Where the slots of 16 cells begin, by predictor, window and nibble. The last predictor is the word."""
+    def slots(self, windows: np.ndarray) -> np.ndarray:
+        """The slots by predictor, window and nibble. A key holds its whole context. The last predictor is the word."""
         before, in_word, word = windows >> np.uint64(8), np.ones(len(windows), bool), np.zeros_like(windows)
         for back in range(max(self.orders)):
             byte = before & np.uint64(0xFF << 8 * back)
             in_word &= byte != SPACE << 8 * back
             word |= byte * in_word
         contexts = np.stack([*(before & _low_bytes(order) for order in self.orders), word])
-        high = scramble(contexts << np.uint64(8) | np.arange(len(contexts), dtype=np.uint64)[:, None])
-        low = (high + (windows & np.uint64(0xF0))) * np.uint64(0x9E3779B97F4A7C15)
-        return (np.stack([high, low], axis=2) >> np.uint64(64 - self.slot_bits) << np.uint64(4)).view(np.int64)
+        high = contexts.view(np.int64) << 8 | _SLOTS_PER_CONTEXT * np.arange(len(contexts))[:, None]
+        return np.stack([high, high + 1 + (_byte(windows) >> 4)], axis=2)
 
-    def counted_cells(self, windows: np.ndarray) -> np.ndarray:
-        """The cells that count each window's two nibbles."""
-        return self.first_cells(windows) + np.stack(np.divmod(_byte(windows), 16), axis=1)
+
+class Lookup(NamedTuple):
+    """Sorted ``keys`` and their ``values``. A last entry, of zeros, stands for every other key.
+
+    ``guesses`` has the place of the most frequent key of each hash. A key that is not there is searched for.
+    """
+
+    keys: np.ndarray
+    values: np.ndarray
+    guesses: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray, frequencies: np.ndarray) -> "Lookup":
+        order, zeros = np.argsort(keys), np.zeros((1, *values.shape[1:]), values.dtype)
+        rising, guesses = np.argsort(frequencies[order]), np.zeros(1 << _GUESS_BITS, np.int32)
+        guesses[_hash(keys[order[rising]])] = rising
+        return cls(np.append(keys[order], 0), np.concatenate([values[order], zeros]), guesses)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        known, flat, places = self.keys[:-1], keys.ravel(), np.full(keys.size, -1)
+        for at in range(0, keys.size if len(known) else 0, _KEYS_AT_ONCE):
+            some = flat[at : at + _KEYS_AT_ONCE]
+            found = self.guesses.take(_hash(some))
+            missed = np.flatnonzero(known.take(found) != some)
+            searched = np.searchsorted(known, some[missed]).clip(max=len(known) - 1)
+            found[missed] = np.where(known[searched] == some[missed], searched, -1)
+            places[at : at + _KEYS_AT_ONCE] = found
+        return places.reshape(keys.shape)
+
+
+class ContextCounts(NamedTuple):
+    """The training ``windows`` with their numbers ``n``, and the counts of the 16 nibbles in each of their slots.
+
+    The ``common`` slots are looked up in the task, which spares the shuffle its hot keys. The ``rare`` ones are a
+    table that grows with the corpus, and are joined.
+    """
+
+    contexts: Contexts
+    windows: DataFrame
+    common: Broadcast
+    rare: DataFrame
+
+    def map_windows(self, windows: DataFrame, function: Callable, column: str) -> DataFrame:
+        """Add to distinct ``windows`` the ``column`` (in DDL) that ``function`` computes from counts and last bytes."""
+        contexts, common = self.contexts, self.common
+        ask = partial(_uncommon_slots, contexts, common)
+        found = map_batches(windows.select("window"), ask, "window long, place int, slot long").join(self.rare, "slot")
+        rare = found.groupBy("window").agg(F.collect_list(F.struct("place", "counts")).alias("rare"))
+        schema = StructType([*windows.schema, *StructType.fromDDL(column)])
+
+        def apply(batches: Batches) -> Batches:
+            for batch in _chunks(batches):
+                added = function(_counts_of(contexts, common.value, batch), _byte(_windows_of(batch)))
+                yield pa.record_batch([*batch.select(schema.names[:-1]).columns, added], names=schema.names)
+
+        return map_batches(windows.join(rare, "window", "left"), apply, schema)
 
 
 class Mixer:
@@ -119,93 +179,160 @@ class Mixer:
 
 @dataclass(frozen=True)
 class MixingModel:
-    """A finished model. ``table`` has a prediction per cell, so it takes 32 bytes per slot."""
+    """A finished model. ``score`` and ``bits`` serve input that is held in memory, and run a Spark job per call."""
 
     contexts: Contexts
-    table: np.ndarray
+    table: ContextCounts
     mixer: Mixer
 
+    def costs(self, windows: DataFrame) -> DataFrame:
+        """Distinct ``windows``, each with the cost of its last byte in ``bits``."""
+        return self.table.map_windows(windows, partial(_cost, self.mixer), "bits double")
+
     def score(self, tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The modelled bytes of each text, and their total cost in bits. Equal windows are mixed once."""
+        """The modelled bytes of each text, and their total cost in bits."""
         windows = self.contexts.windows(tokens)
-        coded = pa.array(windows.values).dictionary_encode()
-        costs = np.concatenate([self.bits(some) for some in _chunks(coded.dictionary.to_numpy())])
-        return windows.lengths, np.add.reduceat(costs[coded.indices.to_numpy()], windows.offsets[:-1])
+        return windows.lengths, np.add.reduceat(self.bits(windows.values), windows.offsets[:-1])
 
     def bits(self, windows: np.ndarray) -> np.ndarray:
-        """The cost of each window's last byte."""
-        byte = _byte(windows)
-        cells = np.repeat(self.contexts.first_cells(windows), 4, axis=2) + _NODES.reshape(256, 8)[byte]
-        return self.mixer.bits(self.table[cells], byte)
+        """The cost of each window's last byte. Equal windows are mixed once."""
+        distinct, codes = np.unique(windows.view(np.int64), return_inverse=True)
+        asked = self.table.windows.sparkSession.createDataFrame(pa.table({"window": distinct}))
+        return self.costs(asked).toArrow().sort_by("window")["bits"].to_numpy()[codes]
+
+
+class WindowCosts(NamedTuple):
+    """The ``bits`` of every window of a corpus. The ``common`` ones are broadcast and the ``rare`` ones joined."""
+
+    common: Broadcast
+    rare: DataFrame
 
 
 def fit_mixing_model(
     training: DataFrame,
     n_tokens: int,
     orders: Sequence[int] = ORDERS,
-    max_slot_bits: int = MAX_SLOT_BITS,
+    common_slots: int = COMMON_SLOTS,
     mixer_bytes: int = MIXER_BYTES,
 ) -> MixingModel:
     """Learn from ``training``: its ``doc_id`` and ``text``, which holds about ``n_tokens`` words.
 
-    The contexts are the last ``orders`` bytes and the word so far. Every byte is counted. The table grows with the
-    corpus up to 2^``max_slot_bits`` slots, which bounds the model; beyond that more contexts share a slot. The mixer
+    The contexts are the last ``orders`` bytes and the word so far. Every byte is counted, and no two contexts share a
+    count. At most ``common_slots`` of the most frequent slots are broadcast, which changes no result. The mixer
     learns from at most ``mixer_bytes`` bytes, picked by hash from all over the corpus. Each is taken out of the
     counts while it is predicted, or the mixer would learn to trust contexts that occur only there.
     """
     if not orders or not 0 <= min(orders) <= max(orders) <= _MAX_ORDER:
         raise ValueError(f"orders must be from 0 to {_MAX_ORDER}, not {orders}")
-    contexts = Contexts(tuple(sorted(orders)), max(min(n_tokens.bit_length() + 4, max_slot_bits), 10))
-    counts = _gather_counts(training, contexts)
+    contexts = Contexts(tuple(sorted(set(orders))))
+    table = _count_contexts(training, contexts, common_slots)
 
     sample = _sample_windows(training, contexts, n_tokens, mixer_bytes)
-    mixer = Mixer(len(orders) + 1)
+    mixer = Mixer(len(contexts.orders) + 1)
     if len(sample):
-        unseen = [_predict_without_self(counts, contexts, some) for some in _chunks(sample)]
-        mixer.learn(np.concatenate(unseen, axis=1), _byte(sample))
-    return MixingModel(contexts, np.concatenate([_predict(slots).ravel() for slots in _chunks(counts)]), mixer)
+        distinct, codes = np.unique(sample.view(np.int64), return_inverse=True)
+        asked = training.sparkSession.createDataFrame(pa.table({"window": distinct}))
+        unseen = table.map_windows(asked, _predict_without_self, "predictions binary").toArrow().sort_by("window")
+        mixer.learn(_predictions_of(unseen.take(codes)), _byte(sample))
+    return MixingModel(contexts, table, mixer)
+
+
+def cost_windows(model: MixingModel, unseen: DataFrame, common_windows: int = COMMON_WINDOWS) -> WindowCosts:
+    """Mix each window of the training and the ``unseen`` texts once. At most ``common_windows`` are broadcast."""
+    windows = _sum_windows(model.table.windows.unionByName(_count_windows(unseen, model.contexts)))
+    common, rare = _split_by_frequency(materialise(model.costs(windows)), common_windows)
+    lookup = Lookup.of(common["window"].to_numpy(), common["bits"].to_numpy(), common["n"].to_numpy())
+    return WindowCosts(unseen.sparkSession.sparkContext.broadcast(lookup), rare)
+
+
+def score_common(contexts: Contexts, common: Lookup, tokens: pa.ListArray) -> list:
+    """The ``BATCH_COLUMNS`` of each text: its modelled bytes, the cost of its common windows, and its other windows."""
+    windows, offsets = contexts.windows(tokens)
+    places = common.find(windows.view(np.int64))
+    rare = np.flatnonzero(places < 0)
+    rare_windows = Ragged(windows[rare].view(np.int64), np.searchsorted(rare, offsets)).to_lists()
+    return [np.diff(offsets), np.add.reduceat(common.values.take(places), offsets[:-1]), rare_windows]
+
+
+def finish_scores(begun: DataFrame, costs: WindowCosts) -> DataFrame:
+    """Look up the rare windows, and turn ``BATCH_COLUMNS`` into ``n_bytes`` and ``bits``."""
+    stored = materialise(begun.withColumn("row", F.monotonically_increasing_id()))
+    found = stored.select("row", F.explode("rare_windows").alias("window")).join(costs.rare, "window")
+    rare = found.groupBy("row").agg(F.sum("bits").alias("rare_bits"))
+    bits = F.col("common_bits") + F.coalesce("rare_bits", F.lit(0.0))
+    kept = begun.drop("common_bits", "rare_windows").columns
+    return stored.drop("rare_windows").join(rare, "row", "left").select(*kept, bits.alias("bits"))
+
+
+def _count_windows(rows: DataFrame, contexts: Contexts) -> DataFrame:
+    """Partial numbers ``n`` of each ``window``. A task adds up those of several slices before it hands them on."""
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        windows, times = map(np.concatenate, zip(*parts))
+        order = np.argsort(windows, kind="stable")
+        firsts = np.flatnonzero(np.append(True, np.diff(windows[order]) != 0))
+        return pa.record_batch({"window": windows[order[firsts]], "n": np.add.reduceat(times[order], firsts)})
+
+    def count(batches: Batches) -> Batches:
+        parts = []
+        for batch in text_slices(batches):
+            parts.append(np.unique(contexts.windows(tokenize(batch["text"])).values.view(np.int64), return_counts=True))
+            if sum(len(times) for _, times in parts) >= _COUNTS_AT_ONCE:
+                yield merged(parts)
+                parts = []
+        if parts:
+            yield merged(parts)
 
+    return map_batches(rows.select("text"), count, "window long, n long")
 
-def _gather_counts(training: DataFrame, contexts: Contexts) -> np.ndarray:
-    """Each task counts into a table of its own. The tables are summed block by block, in many tasks."""
-    blocks = "block int, counts binary"
-    of_tasks = map_batches(training.select("text"), partial(_count_windows, contexts), blocks)
-    summed = map_batches(of_tasks.repartition("block").sortWithinPartitions("block"), _sum_blocks, blocks)
-    counts = np.zeros(((16 << contexts.slot_bits) // _BLOCK_CELLS, _BLOCK_CELLS), np.float32)
-    for block, packed in summed.collect():
-        counts[block] = _unpack(packed)
-    return counts.reshape(-1, 16)
 
+def _sum_windows(partial_counts: DataFrame) -> DataFrame:
+    return materialise(partial_counts.groupBy("window").agg(F.sum("n").alias("n")))
 
-def _count_windows(contexts: Contexts, batches: Batches) -> Batches:
-    counts = np.zeros(16 << contexts.slot_bits, np.uint32)
-    for batch in text_slices(batches):
-        found = pc.value_counts(contexts.windows(tokenize(batch["text"])).values)
-        for windows, times in zip(*(_chunks(column.to_numpy()) for column in found.flatten())):
-            cells = contexts.counted_cells(windows)
-            np.add.at(counts, cells.ravel(), np.tile(np.repeat(times.astype(np.uint32), 2), len(cells)))
-    for block, cells in enumerate(counts.reshape(-1, _BLOCK_CELLS)):
-        if cells.any():
-            yield _pack(block, cells)
 
+def _count_contexts(training: DataFrame, contexts: Contexts, common_slots: int) -> ContextCounts:
+    windows = _sum_windows(_count_windows(training, contexts))
+    cells = map_batches(windows, partial(_counted_cells, contexts), "slot long, nibble byte, n long")
+    counts = F.array(*(F.sum(F.when(F.col("nibble") == nibble, F.col("n")).otherwise(0)) for nibble in range(16)))
+    slots = cells.groupBy("slot").agg(counts.cast("array<float>").alias("counts"), F.sum("n").alias("n"))
+    common, rare = _split_by_frequency(materialise(slots), common_slots)
+    by_nibble = pc.list_flatten(common["counts"]).to_numpy().reshape(-1, 16)
+    lookup = Lookup.of(common["slot"].to_numpy(), by_nibble, common["n"].to_numpy())
+    return ContextCounts(contexts, windows, training.sparkSession.sparkContext.broadcast(lookup), rare)
 
-def _sum_blocks(batches: Batches) -> Batches:
-    rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["counts"]))
-    for block, parts in groupby(rows, itemgetter(0)):
-        yield _pack(block, sum(_unpack(packed.as_py()).astype(np.uint64) for _, packed in parts))
 
+def _split_by_frequency(rows: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
+    """At most ``limit`` rows with the highest ``n``, gathered, and all the others."""
+    magnitude = F.floor(4 * F.log2("n"))
+    levels = sorted(rows.groupBy(magnitude).count().collect(), reverse=True)
+    magnitudes, sizes = np.array(levels, np.int64).reshape(-1, 2).T
+    is_common = magnitude > int(magnitudes[np.cumsum(sizes) > limit].max(initial=-1))
+    return rows.where(is_common).toArrow(), rows.where(~is_common)
 
-def _pack(block: int, counts: np.ndarray) -> pa.RecordBatch:
-    """A row for a block: one byte for the width of its counts, and those compressed one byte plane after another."""
-    narrow = counts.astype(np.min_scalar_type(counts.max()))
-    planes = pa.compress(narrow.view(np.uint8).reshape(_BLOCK_CELLS, -1).T.tobytes(), "zstd", asbytes=True)
-    return pa.record_batch({"block": pa.array([block], pa.int32()), "counts": [bytes([narrow.itemsize]) + planes]})
 
+def _counted_cells(contexts: Contexts, batches: Batches) -> Batches:
+    for batch in _chunks(batches):
+        windows = _windows_of(batch)
+        columns = contexts.slots(windows), _nibbles(_byte(windows)).astype(np.int8), batch["n"].to_numpy()[:, None]
+        yield pa.record_batch([column.ravel() for column in np.broadcast_arrays(*columns)], ["slot", "nibble", "n"])
 
-def _unpack(packed: bytes) -> np.ndarray:
-    width = packed[0]
-    planes = np.frombuffer(pa.decompress(packed[1:], width * _BLOCK_CELLS, "zstd"), np.uint8)
-    return planes.reshape(width, -1).T.ravel().view(f"u{width}")
+
+def _uncommon_slots(contexts: Contexts, common: Broadcast, batches: Batches) -> Batches:
+    for batch in _chunks(batches):
+        slots = contexts.slots(_windows_of(batch))
+        predictor, row, nibble = missing = np.nonzero(common.value.find(slots) < 0)
+        places = (2 * predictor + nibble).astype(np.int32)
+        yield pa.record_batch({"window": batch["window"].take(row), "place": places, "slot": slots[missing]})
+
+
+def _counts_of(contexts: Contexts, common: Lookup, batch: pa.RecordBatch) -> np.ndarray:
+    """The 16 counts of each slot, by predictor, window and nibble. A slot that training never met has zeros."""
+    counts = common.values[common.find(contexts.slots(_windows_of(batch)))]
+    rows = np.repeat(np.arange(batch.num_rows), batch["rare"].value_lengths().fill_null(0).to_numpy())
+    places, joined = batch["rare"].flatten().flatten()
+    predictor, nibble = np.divmod(places.to_numpy(), 2)
+    counts[predictor, rows, nibble] = joined.flatten().to_numpy().reshape(-1, 16)
+    return counts
 
 
 def _sample_windows(training: DataFrame, contexts: Contexts, n_tokens: int, size: int) -> np.ndarray:
@@ -239,11 +366,25 @@ def _predict(slots: np.ndarray) -> np.ndarray:
     return predictions.T
 
 
-def _predict_without_self(counts: np.ndarray, contexts: Contexts, windows: np.ndarray) -> np.ndarray:
-    slots, nibbles = np.divmod(contexts.counted_cells(windows), 16)
-    others = np.maximum(counts[slots] - (nibbles[..., None] == np.arange(16)), 0)
-    predictions = _predict(others.reshape(-1, 16)).reshape(others.shape)
-    return np.take_along_axis(predictions, _NODES[_byte(windows)][None], axis=3).reshape(len(slots), -1, 8)
+def _predict_bits(counts: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    predictions = _predict(counts.reshape(-1, 16)).reshape(counts.shape)
+    return np.take_along_axis(predictions, _NODES[byte][None], axis=3).reshape(len(counts), -1, 8)
+
+
+def _predict_without_self(counts: np.ndarray, byte: np.ndarray) -> pa.Array:
+    """Each window's predictions from all bytes but one of its own, packed for ``_predictions_of``."""
+    others = np.maximum(counts - (_nibbles(byte)[..., None] == np.arange(16)), 0)
+    by_window = _predict_bits(others, byte).swapaxes(0, 1)
+    return Ragged(by_window.ravel(), np.arange(len(byte) + 1) * 8 * len(counts)).to_binary().cast(pa.binary())
+
+
+def _predictions_of(rows: pa.Table) -> np.ndarray:
+    packed = Ragged.of_bytes(rows["predictions"].combine_chunks()).values
+    return packed.view(np.int16).reshape(rows.num_rows, -1, 8).swapaxes(0, 1)
+
+
+def _cost(mixer: Mixer, counts: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    return mixer.bits(_predict_bits(counts, byte), byte)
 
 
 def _descend(values: np.ndarray, history: np.ndarray, places: np.ndarray, gradient: np.ndarray, rate: float) -> None:
@@ -259,9 +400,21 @@ def _byte(windows: np.ndarray) -> np.ndarray:
     return (windows & np.uint64(0xFF)).view(np.int64)
 
 
+def _hash(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _GUESS_BITS)).view(np.int64)
+
+
+def _nibbles(byte: np.ndarray) -> np.ndarray:
+    return np.stack(np.divmod(byte, 16), axis=1)
+
+
+def _windows_of(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return rows["window"].to_numpy().view(np.uint64)
+
+
 def _low_bytes(count: int) -> np.uint64:
     return np.uint64((1 << 8 * count) - 1)
 
 
-def _chunks(values: np.ndarray) -> Iterator[np.ndarray]:
-    return (values[at : at + _WINDOWS_AT_ONCE] for at in range(0, len(values), _WINDOWS_AT_ONCE))
+def _chunks(batches: Batches) -> Batches:
+    return (batch.slice(at, _WINDOWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _WINDOWS_AT_ONCE))

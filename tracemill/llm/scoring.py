@@ -8,14 +8,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.llm import unigram
+from tracemill.llm import context_mixing, unigram
 from tracemill.llm.batches import map_texts
-from tracemill.llm.context_mixing import fit_mixing_model
 from tracemill.llm.corpus import texts
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, common_tokens: int = unigram.COMMON_TOKENS, **model_options
+    docs: DataFrame,
+    held_out: Column,
+    common_tokens: int = unigram.COMMON_TOKENS,
+    common_windows: int = context_mixing.COMMON_WINDOWS,
+    **model_options,
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score every whole text.
 
@@ -28,20 +31,24 @@ def score_documents(
 
     A null or empty text is just the end token. A row for which ``held_out`` is null is held out. A repeated row is
     learned from and scored each time. With nothing to learn from, a byte costs 8 bits. Further columns are ignored.
+    ``common_tokens`` and ``common_windows`` bound what is broadcast. The rest is joined, so they change no score.
     """
     rows = texts(docs, F.coalesce(held_out, F.lit(True))).withColumnRenamed("tag", "held_out")
     training = rows.where(~F.col("held_out"))
     words = unigram.fit_unigram(training, common_tokens)
-    model = docs.sparkSession.sparkContext.broadcast(fit_mixing_model(training, words.total, **model_options))
+    model = context_mixing.fit_mixing_model(training, words.total, **model_options)
+    costs = context_mixing.cost_windows(model, rows.where("held_out"), common_windows)
+    model.table.common.destroy()
 
-    columns = f"n_bytes long, bits double, {unigram.BATCH_COLUMNS}"
-    scored = unigram.finish_scores(map_texts(rows, partial(_score_batch, model, words.common), columns), words)
+    score = partial(_score_batch, model.contexts, costs.common, words.common)
+    begun = map_texts(rows, score, f"{context_mixing.BATCH_COLUMNS}, {unigram.BATCH_COLUMNS}")
+    scored = unigram.finish_scores(context_mixing.finish_scores(begun, costs), words)
     # The scores are stored by now, so the executors can let go of both models.
-    model.destroy()
+    costs.common.destroy()
     words.common.destroy()
     return scored.withColumns({"score": -log10(2) * F.col("bits"), "bits_per_byte": F.col("bits") / F.col("n_bytes")})
 
 
-def _score_batch(model: Broadcast, common: Broadcast, batch: pa.RecordBatch) -> list:
+def _score_batch(contexts: context_mixing.Contexts, costs: Broadcast, common: Broadcast, batch: pa.RecordBatch) -> list:
     tokens = unigram.tokenize(batch["text"])
-    return [*model.value.score(tokens), *unigram.score_common(common.value, tokens)]
+    return [*context_mixing.score_common(contexts, costs.value, tokens), *unigram.score_common(common.value, tokens)]

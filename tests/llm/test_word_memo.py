@@ -1,5 +1,7 @@
 """The encoder's memory of words, on made-up texts whose vocabulary keeps growing."""
 
+from itertools import product
+
 import pyarrow as pa
 import pytest
 from tokenizers import AddedToken, Tokenizer
@@ -35,6 +37,27 @@ def test_words_that_are_encoded_together_each_get_their_own_ids(tmp_path, name,
     assert WordEncoder(path).encode(pa.array(texts)).to_lists().to_pylist() == expected
 
 
+def test_a_blank_line_before_a_special_token_stays_one_token():
+    encoded = WordEncoder(tokenizer_file(STORAGE_TOKENIZER)).encode(pa.array(["end\n\n<|endoftext|>"]))
+    assert encoded.values.tolist() == [437, 628, 50256]
+
+
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, STORAGE_TOKENIZER])
+@pytest.mark.parametrize(
+    "added",
+    [[], [AddedToken("st. ives")], [AddedToken("[x]", lstrip=True, rstrip=True, normalized=False)]],
+    ids=["as_given", "with_two_words", "with_stripping"],
+)
+def test_texts_with_added_tokens_get_the_ids_of_the_library(tmp_path, name, added):
+    library, path = Tokenizer.from_file(tokenizer_file(name)), str(tmp_path / name)
+    library.add_tokens(added)
+    library.save(path)
+    parts = ["", "end", ".", " ", "\n", "\n\n", "<|endoftext|>", "st. ives", "St. Ives", "[x]"]
+    texts = ["".join(chosen) for chosen in product(parts, repeat=4)]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert WordEncoder(path).encode(pa.array(texts)).to_lists().to_pylist() == expected
+
+
 def test_ids_that_were_handed_out_stay_valid_while_the_memo_grows():
     encoder, text = WordEncoder(tokenizer_file(PACKING_TOKENIZER)), pa.array([numbered_words(0, 100)])
     early = encoder.encode(text)

@@ -1,6 +1,7 @@
 """Token ids from a file of the ``tokenizers`` library, which is asked only once about each word."""
 
 import os
+import re
 from array import array
 from functools import cache, partial
 from string import ascii_letters
@@ -56,6 +57,7 @@ class WordEncoder:
     A tokenizer splits its text into words before it merges anything, so a text's ids are those of its words in
     order. The encoder remembers them in about ``memo_bytes``, and starts afresh when that is full. It cuts by the
     finest of its rules that leaves the ids of a probe unchanged, and if there is none it hands over whole texts.
+    A text with an added token is never cut: the library takes those out first, which changes the words around them.
     """
 
     def __init__(self, path: str, memo_bytes: int = MEMO_BYTES):
@@ -66,16 +68,25 @@ class WordEncoder:
         self._forget()
         self._end_mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._is_edge = _edge_tokens(self._tokenizer, self._end_mark)
-        self._rules = [_at_spaces, _at_punctuation, _at_line_breaks]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        # A token that is matched after normalisation cannot be found in the raw text.
+        is_hidden = self._tokenizer.normalizer is not None and any(token.normalized for token in added)
+        self._rules = [] if is_hidden else [_at_spaces, _at_punctuation, _at_line_breaks]
+        # The probe has to be cut even if it holds an added token.
+        self._added_pattern = ""
         while self._rules and not np.array_equal(self.encode(pa.array([_PROBE])).values, self._encode_whole(_PROBE)):
             self._rules.pop()
             self._forget()
+        self._added_pattern = "|".join(re.escape(token.content) for token in added)
 
     def encode(self, strings: pa.Array) -> Ragged:
         data = Ragged.of_bytes(strings)
         begins_word = np.zeros(len(data.values), bool)
         for rule in self._rules:
             begins_word[rule(data)] = True
+        if self._added_pattern:
+            for row in np.flatnonzero(pc.match_substring_regex(strings, self._added_pattern)):
+                begins_word[data.offsets[row] : data.offsets[row + 1]] = False
         words = Words.cut(data, begins_word)
         places = self._remember(words.distinct)
         encoded = Ragged.of_bytes(self._ids.take(places).take(words.codes))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.llm.documents import ODD_DOCUMENTS, frame
-from tracemill.llm.context_mixing import Mixer, MixingModel, fit_mixing_model
+from tracemill.llm.context_mixing import Lookup, Mixer, MixingModel, _mixer_examples, fit_mixing_model
 from tracemill.llm.corpus import texts
 from tracemill.llm.queries import document_scores
 from tracemill.llm.scoring import score_documents
@@ -34,7 +34,7 @@ def brute_force(documents, is_held_out):
 
 @pytest.fixture(scope="module")
 def model(spark, given_documents):
-    return fit_mixing_model(texts(frame(spark, given_documents[:400])), n_tokens=150_000)
+    return fit_mixing_model(texts(frame(spark, given_documents[:400])))
 
 
 def bits_per_byte(model, strings):
@@ -75,6 +75,13 @@ def test_an_unseen_context_takes_over_no_counts_of_another(model):
     assert equal.bits(windows) == pytest.approx(8)
 
 
+def test_a_lookup_tells_apart_keys_that_share_a_hash():
+    keys = np.append(0, np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 400_000))
+    stored, absent = keys[1::2], keys[::2]
+    lookup = Lookup.of(stored, stored, np.ones(len(stored)))
+    assert np.array_equal(lookup.values[lookup.find(stored)], stored) and (lookup.find(absent) == -1).all()
+
+
 def test_the_probabilities_of_all_next_bytes_sum_to_one(model):
     for context in (b" the ", b"ation", b"\t\t\t\t\t", b"\xff\x00zq#"):
         windows = np.array([int.from_bytes(context + bytes([byte]), "big") for byte in range(256)], np.uint64)
@@ -95,8 +102,22 @@ def test_learned_weights_beat_equal_ones(model, given_documents):
     assert bits_per_byte(model, unseen) < 0.97 * bits_per_byte(equal, unseen)
 
 
+def test_the_shards_of_the_mixer_hold_every_training_byte(model, given_documents):
+    windows = model.contexts.windows(tokenize(pa.array([text for _, text in given_documents[:400]])))
+    times, shards = _mixer_examples(model.table, 50_000).agg(F.sum("times"), F.count_distinct("shard")).first()
+    assert times == pytest.approx(len(windows.values), abs=0.01) and shards > 1
+
+
+def test_the_mixer_learns_from_bytes_that_occur_only_once(spark, given_documents):
+    # A text of control characters, made up for the test. No two of them share the map cells of their last bit.
+    rare = [0, 2, 4, 6, *range(14, 32, 2)]
+    learned = fit_mixing_model(texts(frame(spark, [*given_documents[:400], (-1, bytes(rare).decode())])))
+    by_bits_so_far = learned.mixer.corrections.reshape(256, -1)
+    assert all(by_bits_so_far[(256 + byte) >> 1].any() for byte in rare)
+
+
 def test_contexts_reach_across_words(spark):
-    learned = fit_mixing_model(texts(frame(spark, [(0, "to be or no " * 500)])), n_tokens=2000)
+    learned = fit_mixing_model(texts(frame(spark, [(0, "to be or no " * 500)])))
     assert 3 * bits_per_byte(learned, ["to be or no " * 9]) < bits_per_byte(learned, ["no or be to " * 9])
 
 

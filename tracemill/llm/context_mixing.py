@@ -8,8 +8,9 @@ Every bit of a text is predicted in three stages:
    confidence of the longest contexts.
 3. *Refinement.* An adaptive map corrects the mixed log odds, given their size and the byte's bits so far.
 
-Counts add up, so Spark gathers them from all training texts. The mixer and the map are a small classifier of bits,
-which learns online. A finished model no longer changes, so a score depends on nothing but its own text.
+Counts add up, so Spark gathers them from all training texts. The mixer and the map learn online from all of them too,
+in shards whose results are averaged. A finished model no longer changes, so a score depends on nothing but its own
+text.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracemill.llm.batches import SPACE, Batches, Ragged, map_batches, scramble, text_slices
+from tracemill.llm.batches import SPACE, Batches, Ragged, map_batches, text_slices
 from tracemill.llm.unigram import tokenize
 from tracemill.scratch import materialise
 
 ORDERS = (1, 2, 3, 4, 5)
 COMMON_SLOTS = 1 << 19
 COMMON_WINDOWS = 1 << 20
-MIXER_BYTES = 200_000
+SHARD_EXAMPLES = 1 << 18
 BATCH_COLUMNS = "n_bytes long, common_bits double, rare_windows array<long>"
 
 # Neither occurs in a word: the first fills the context before a text, and the second ends the text.
@@ -50,7 +51,6 @@ _GUESS_BITS = 21
 _SLOTS_PER_CONTEXT = 17
 _WINDOWS_AT_ONCE = 4096
 _BYTES_PER_UPDATE = 256
-_SAMPLED_TEXT_FACTOR = 64
 # A slot predicts the four bits of a nibble by a binary tree, whose node n has the children 2n and 2n + 1.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 _BITS_SO_FAR = (256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)
@@ -154,17 +154,21 @@ class Mixer:
         against = (mixed + self.corrections[step]) * (1 - 2 * _BITS.astype(np.float32))[byte]
         return (np.maximum(against, 0) + np.log1p(np.exp(-abs(against)))).sum(axis=1, dtype=float) / np.log(2)
 
-    def learn(self, predictions: np.ndarray, byte: np.ndarray, rate: float = 0.1) -> None:
-        """One online pass: predict a few bytes, then move both stages against their errors, by AdaGrad."""
-        weight_history, map_history = np.ones_like(self.weights), np.ones_like(self.corrections)
+    def learn(self, predictions: np.ndarray, byte: np.ndarray, times: np.ndarray, rate: float = 0.1) -> np.ndarray:
+        """One online pass: predict a few bytes, then move both stages against their errors, by AdaGrad.
+
+        Each byte counts so many ``times``. Returns the summed squared gradients of the weights and then of the map.
+        """
+        weight_history, map_history = np.ones(self.weights.shape), np.ones(self.corrections.shape)
         for at in range(0, len(byte), _BYTES_PER_UPDATE):
             some = slice(at, at + _BYTES_PER_UPDATE)
             inputs, gate, mixed, step = self._mix(predictions[:, some], byte[some])
-            error = _BITS[byte[some]] - _squash(mixed)
-            refined_error = _BITS[byte[some]] - _squash(mixed + self.corrections[step])
+            error = (_BITS[byte[some]] - _squash(mixed)) * times[some, None]
+            refined_error = (_BITS[byte[some]] - _squash(mixed + self.corrections[step])) * times[some, None]
             for weights, history, gradient in zip(self.weights, weight_history, inputs * error):
                 _descend(weights, history, gate, gradient, rate)
             _descend(self.corrections, map_history, step, refined_error, rate)
+        return np.append(weight_history, map_history) - 1
 
     def _mix(self, predictions: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, ...]:
         """The inputs, the gate, the mixed log odds, and the step of the map that they fall on."""
@@ -210,31 +214,22 @@ class WindowCosts(NamedTuple):
 
 def fit_mixing_model(
     training: DataFrame,
-    n_tokens: int,
     orders: Sequence[int] = ORDERS,
     common_slots: int = COMMON_SLOTS,
-    mixer_bytes: int = MIXER_BYTES,
+    shard_examples: int = SHARD_EXAMPLES,
 ) -> MixingModel:
-    """Learn from ``training``: its ``doc_id`` and ``text``, which holds about ``n_tokens`` words.
+    """Learn from every byte of the ``text`` of ``training``.
 
-    The contexts are the last ``orders`` bytes and the word so far. Every byte is counted, and no two contexts share a
-    count. At most ``common_slots`` of the most frequent slots are broadcast, which changes no result. The mixer
-    learns from at most ``mixer_bytes`` bytes, picked by hash from all over the corpus. Each is taken out of the
-    counts while it is predicted, or the mixer would learn to trust contexts that occur only there.
+    The contexts are the last ``orders`` bytes and the word so far, and no two of them share a count. At most
+    ``common_slots`` of the most frequent slots are broadcast, which changes no result. The mixer learns in as many
+    shards of about ``shard_examples`` as the corpus needs. A byte is taken out of the counts while it is predicted,
+    or the mixer would learn to trust contexts that occur only there.
     """
     if not orders or not 0 <= min(orders) <= max(orders) <= _MAX_ORDER:
         raise ValueError(f"orders must be from 0 to {_MAX_ORDER}, not {orders}")
     contexts = Contexts(tuple(sorted(set(orders))))
     table = _count_contexts(training, contexts, common_slots)
-
-    sample = _sample_windows(training, contexts, n_tokens, mixer_bytes)
-    mixer = Mixer(len(contexts.orders) + 1)
-    if len(sample):
-        distinct, codes = np.unique(sample.view(np.int64), return_inverse=True)
-        asked = training.sparkSession.createDataFrame(pa.table({"window": distinct}))
-        unseen = table.map_windows(asked, _predict_without_self, "predictions binary").toArrow().sort_by("window")
-        mixer.learn(_predictions_of(unseen.take(codes)), _byte(sample))
-    return MixingModel(contexts, table, mixer)
+    return MixingModel(contexts, table, _fit_mixer(table, shard_examples))
 
 
 def cost_windows(model: MixingModel, unseen: DataFrame, common_windows: int = COMMON_WINDOWS) -> WindowCosts:
@@ -335,23 +330,39 @@ def _counts_of(contexts: Contexts, common: Lookup, batch: pa.RecordBatch) -> np.
     return counts
 
 
-def _sample_windows(training: DataFrame, contexts: Contexts, n_tokens: int, size: int) -> np.ndarray:
-    """At most ``size`` windows in a fixed random order: a few from each of many texts."""
-    share = min(1.0, size / max(4 * n_tokens, 1))
-    text_share = min(1.0, share * _SAMPLED_TEXT_FACTOR)
-    keyed = training.select("text", F.xxhash64("doc_id", F.octet_length("text")).alias("key"))
-    chosen = keyed.where(F.shiftrightunsigned("key", 1) / 2.0**63 <= text_share)
+def _fit_mixer(table: ContextCounts, shard_examples: int) -> Mixer:
+    """Average the shards' mixers. For each value a shard weighs as much as it has seen, so none dilutes a rare gate."""
+    n_inputs = len(table.contexts.orders) + 1
 
-    def draw(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            windows, offsets = contexts.windows(tokenize(batch["text"]))
-            keys = np.repeat(batch["key"].to_numpy() - offsets[:-1], np.diff(offsets)) + np.arange(len(windows))
-            lots = scramble(keys.view(np.uint64)) / 2.0**64
-            drawn = lots <= share / text_share
-            yield pa.record_batch({"lot": lots[drawn], "window": windows[drawn].view(np.int64)})
-
-    first = map_batches(chosen, draw, "lot double, window long").orderBy("lot", "window").limit(size)
-    return first.toArrow()["window"].to_numpy().view(np.uint64)
+    def learn(shard: pa.Table) -> pa.Table:
+        shard, own = shard.sort_by([("lot", "ascending"), ("window", "ascending")]), Mixer(n_inputs)
+        evidence = own.learn(_predictions_of(shard), _byte(_windows_of(shard)), shard["times"].to_numpy())
+        places, values = np.flatnonzero(evidence), np.append(own.weights, own.corrections)
+        return pa.table({"place": places, "value": values[places], "evidence": evidence[places]})
+
+    shards = _mixer_examples(table, shard_examples).groupBy("shard")
+    learned = shards.applyInArrow(learn, "place long, value float, evidence double")
+    mean = F.sum(F.col("value") * F.col("evidence")) / F.sum("evidence")
+    averaged, mixer = learned.groupBy("place").agg(mean.alias("value")).toArrow(), Mixer(n_inputs)
+    values = np.append(mixer.weights, mixer.corrections)
+    values[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
+    mixer.weights, mixer.corrections = values[: mixer.weights.size].reshape(n_inputs, -1), values[mixer.weights.size :]
+    return mixer
+
+
+def _mixer_examples(table: ContextCounts, shard_examples: int) -> DataFrame:
+    """All training bytes, dealt into shards in a fixed random order. An example stands for ``times`` equal windows.
+
+    A frequent window is split into examples of at most the mean frequency, so that it is met all along every shard.
+    """
+    distinct, total = table.windows.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    parts = F.ceil(F.col("n") / max(total / max(distinct, shard_examples), 1))
+    n_examples = table.windows.agg(F.sum(parts)).first()[0] or 0
+    predicted = table.map_windows(table.windows, _predict_without_self, "predictions binary")
+    examples = predicted.withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
+    lot, times = F.xxhash64("window", "part"), F.col("n") / parts
+    shard = F.pmod(lot, F.lit(n_examples // shard_examples + 1))
+    return examples.select("window", "predictions", times.alias("times"), lot.alias("lot"), shard.alias("shard"))
 
 
 def _predict(slots: np.ndarray) -> np.ndarray:

@@ -36,7 +36,7 @@ def score_documents(
     rows = texts(docs, F.coalesce(held_out, F.lit(True))).withColumnRenamed("tag", "held_out")
     training = rows.where(~F.col("held_out"))
     words = unigram.fit_unigram(training, common_tokens)
-    model = context_mixing.fit_mixing_model(training, words.total, **model_options)
+    model = context_mixing.fit_mixing_model(training, **model_options)
     costs = context_mixing.cost_windows(model, rows.where("held_out"), common_windows)
     model.table.common.destroy()
 

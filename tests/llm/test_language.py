@@ -75,6 +75,24 @@ def test_a_text_in_no_known_language_is_rejected_whatever_it_declares(verdicts,
     assert (verdicts[case].language, verdicts[case].confidence, verdicts[case].accepted) == ("und", 0, False)
 
 
+def test_unknown_languages_in_latin_script_are_rejected_and_labelled_documents_stay(spark, data_dir):
+    # Finnish, Turkish and Italian sentences, made up for the test.
+    foreign = [
+        (-1, "Tämä on lyhyt suomenkielinen lause, jossa kerrotaan että järven rannalla kasvaa vanhoja koivuja."),
+        (-2, "Bugün hava çok güzel olduğu için çocuklar bahçede oyun oynuyor ve annelerini bekliyorlar."),
+        (-3, "Oggi il tempo è bello e i bambini giocano nel giardino della scuola."),
+    ]
+    labelled = read_table(spark, str(data_dir / "sf0.1"), "documents")
+    docs = labelled.unionByName(spark.createDataFrame(foreign, "doc_id long, text string"), allowMissingColumns=True)
+    rejected = identify_languages(docs, fit_text_model(docs), F.col("doc_id")).where(~F.col("accepted"))
+    assert_rows(rejected.select("tag", "language"), [(doc_id, "und") for doc_id, _ in foreign])
+
+
+def test_coverage_counts_only_the_trigrams_of_the_winning_language(spark, even_model):
+    docs = frame(spark, [(1, f"{GERMAN} {GERMAN} {GERMAN} {FRENCH}")])
+    assert_rows(identify_languages(docs, even_model, F.col("doc_id")).select("language", "coverage"), [("de", 0.75)])
+
+
 def test_held_out_documents_are_identified_from_a_small_sample(spark, corpus):
     docs = read_table(spark, corpus, "documents")
     is_held_out = F.xxhash64("text") % 2 == 0

@@ -7,7 +7,7 @@ their text-only posteriors are summed per host, domain and suffix, and each leve
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import log
 
@@ -36,16 +36,24 @@ _NO_TRIGRAM = 1 << _BUCKET_BITS
 _OVERLAP = 3
 _FAMILIAR_FREQUENCY = 1e-5
 _UNSEEN_FREQUENCY = 1e-7
+# A language demands a share of the coverage that all but its oddest labelled texts reach. The margin leaves room for
+# names, code and quotations.
+_ODD_SHARE, _COVERAGE_MARGIN = 0.01, 0.6
+_COVERAGE_STEPS = 1000
 # Each byte with A to Z lower-cased, and a space in place of ASCII that is not a letter.
 _FOLDED = np.uint32([byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in bytes(range(256)).lower()])
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """The relative ``frequencies`` of the trigram buckets, with a row for each of the ``languages``."""
+    """The relative ``frequencies`` of the trigram buckets, with a row for each of the ``languages``.
+
+    ``min_coverages`` has, for each language, the share of a text's trigrams that must be familiar in it.
+    """
 
     languages: tuple[str, ...]
     frequencies: np.ndarray
+    min_coverages: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -55,7 +63,8 @@ class Fusion:
     A declaration and a country suffix multiply the odds of their language by ``declared_odds`` and ``suffix_odds``.
     A level of the host prior counts the one above as ``smoothing`` texts, and ``foreign_share`` of any host's texts
     may be in any language, so that no host overrules a clear text. A text is accepted if its posterior reaches
-    ``min_confidence`` and ``min_coverage`` of its trigrams are familiar in some language of the model.
+    ``min_confidence`` and enough of its trigrams are familiar in the language that they suggest: the share that the
+    model has learned for that language, less the standard error at the text's length, and at least ``min_coverage``.
     """
 
     declared_odds: float = 20.0
@@ -71,6 +80,8 @@ def fit_text_model(
 ) -> TextModel:
     """Learn from whole texts labelled by ``lang``, of which a hash picks about ``sample_per_language`` for each.
 
+    The coverage that a language demands is then set from all its labelled texts.
+
     Rows without a label are ignored, and so is a language whose texts have no letters. With nothing to learn from,
     the model knows only ``und`` and accepts no text. More than ``max_languages`` labels are an error.
     """
@@ -89,8 +100,10 @@ def fit_text_model(
     counts.ravel()[found["cell"].to_numpy()] = found["n"].to_numpy()
     learned = np.flatnonzero(counts.any(axis=1))
     if not len(learned):
-        return TextModel((UNDETERMINED,), np.zeros((1, _NO_TRIGRAM), np.float32))
-    return TextModel(tuple(names[i] for i in learned), counts[learned] / counts[learned].sum(axis=1, keepdims=True))
+        return TextModel((UNDETERMINED,), np.zeros((1, _NO_TRIGRAM), np.float32), np.zeros(1))
+    frequencies = counts[learned] / counts[learned].sum(axis=1, keepdims=True)
+    model = TextModel(tuple(names[i] for i in learned), frequencies, np.zeros(len(learned)))
+    return replace(model, min_coverages=_min_coverages(labelled, model))
 
 
 def identify_languages(
@@ -104,7 +117,7 @@ def identify_languages(
     """Identify the whole ``text`` of every row, given its ``address`` (a URL or host) and ``declared`` language.
 
     Returns the row's ``tag``, its ``language``, the posterior ``confidence``, the ``text_language`` that the text
-    alone suggests, the ``coverage`` of its trigrams, and whether it is ``accepted``.
+    alone suggests, the ``coverage`` of its trigrams by that language, and whether it is ``accepted``.
 
     A text that is null, empty, without letters or unlike every known language is ``und``, with confidence 0, and
     not accepted. A null or unknown declaration or suffix is no evidence, and rows without an address share a host.
@@ -119,8 +132,8 @@ def identify_languages(
     ).withColumn("hinted", web.language_of_suffix(web.suffix(F.col("host"))))
     # At most MAX_LANGUAGES rows of a fixed number of buckets.
     tables = rows.sparkSession.sparkContext.broadcast(_scoring_tables(model))
-    columns = "coverage double, log_likelihood array<double>, vote array<double>"
-    score = partial(_score_batch, tables, fusion.min_coverage)
+    columns = "coverage double, is_known boolean, log_likelihood array<double>, vote array<double>"
+    score = partial(_score_batch, tables, model.min_coverages, fusion.min_coverage)
     scored = materialise(map_texts(described, score, columns, _SLICE_BYTES))
 
     # Both sides are stored tables, so Spark splits the rows of a dominant host.
@@ -128,7 +141,7 @@ def identify_languages(
     prior = _smoothed("host_votes", "vote", F.col("above_host"), fusion.smoothing)
     fused = known.withColumn("log_odds", _log_odds(prior, model.languages, fusion))
 
-    is_known = (F.col("coverage") > 0) & (F.col("coverage") >= fusion.min_coverage)
+    is_known = F.col("is_known")
     total = bind(F.array_max("log_odds"), lambda best: _total(F.transform("log_odds", lambda odds: F.exp(odds - best))))
     confidence = F.when(is_known, 1 / total).otherwise(0.0)
 
@@ -212,18 +225,46 @@ def _count_trigrams(batches: Batches) -> Batches:
         yield pa.record_batch(pc.value_counts(cells[buckets.values != _NO_TRIGRAM]).flatten(), names=["cell", "n"])
 
 
-def _scoring_tables(model: TextModel) -> np.ndarray:
-    """Per bucket: 1, whether it is familiar, and its log likelihood in each language. ``_NO_TRIGRAM`` adds nothing."""
-    is_familiar = (model.frequencies >= _FAMILIAR_FREQUENCY).any(axis=0)
-    tables = np.vstack([np.ones_like(is_familiar), is_familiar, np.log(model.frequencies + _UNSEEN_FREQUENCY)])
-    return np.pad(tables.astype(np.float32), ((0, 0), (0, 1)))
-
-
-def _score_batch(tables: Broadcast, min_coverage: float, batch: pa.RecordBatch) -> list:
-    buckets, offsets = _trigram_buckets(batch["text"])
-    trigrams, familiar, *sums = (np.add.reduceat(row[buckets], offsets[:-1], dtype=float) for row in tables.value)
-    coverage, log_likelihood = familiar / np.maximum(trigrams, 1), np.column_stack(sums) / _OVERLAP
+def _min_coverages(labelled: DataFrame, model: TextModel) -> np.ndarray:
+    """Each language's threshold, from a histogram of the coverage of all texts that have its label and suggest it."""
+    tables = labelled.sparkSession.sparkContext.broadcast(_scoring_tables(model))
+    rows = labelled.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
+    matched = map_texts(rows, lambda batch: _match(tables, batch)[:2], "winner long, coverage double", _SLICE_BYTES)
+    suggested = F.get(F.lit(list(model.languages)), F.col("winner").cast("int"))
+    agrees = (suggested == F.col("lang")) & (F.col("coverage") > 0)
+    step = F.floor(F.col("coverage") * _COVERAGE_STEPS).alias("step")
+    found = matched.where(agrees).groupBy("winner", step).count().toArrow()
+    tables.destroy()
+
+    histogram = np.zeros((len(model.languages), _COVERAGE_STEPS + 1))
+    histogram[found["winner"].to_numpy(), found["step"].to_numpy()] = found["count"].to_numpy()
+    up_to = histogram.cumsum(axis=1)
+    return _COVERAGE_MARGIN * (up_to > _ODD_SHARE * up_to[:, -1:]).argmax(axis=1) / _COVERAGE_STEPS
+
+
+def _scoring_tables(model: TextModel) -> list[np.ndarray]:
+    """Per language and bucket: whether it is familiar, and its log likelihood. ``_NO_TRIGRAM`` adds nothing."""
+    tables = model.frequencies >= _FAMILIAR_FREQUENCY, np.log(model.frequencies + _UNSEEN_FREQUENCY)
+    return [np.pad(table, ((0, 0), (0, 1))) for table in tables]
+
+
+def _match(tables: Broadcast, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Each text's likeliest language, its coverage by that language, its number of trigrams and log likelihoods."""
+    (is_familiar, logs), (buckets, offsets) = tables.value, _trigram_buckets(batch["text"])
+    per_text = partial(np.add.reduceat, indices=offsets[:-1], dtype=float)
+    log_likelihood = np.column_stack([per_text(row[buckets]) for row in logs]) / _OVERLAP
+    winner = log_likelihood.argmax(axis=1)
+    familiar = per_text(is_familiar[np.repeat(winner, np.diff(offsets)), buckets])
+    trigrams = np.maximum(per_text(buckets != _NO_TRIGRAM), 1)
+    return winner, familiar / trigrams, trigrams, log_likelihood
+
+
+def _score_batch(tables: Broadcast, min_coverages: np.ndarray, floor: float, batch: pa.RecordBatch) -> list:
+    winner, coverage, trigrams, log_likelihood = _match(tables, batch)
+    demanded = min_coverages[winner]
+    standard_error = np.sqrt(demanded * (1 - demanded) * _OVERLAP / trigrams)
+    is_known = (coverage > 0) & (coverage >= np.maximum(demanded - standard_error, floor))
     odds = np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True))
-    votes = odds / odds.sum(axis=1, keepdims=True) * ((coverage > 0) & (coverage >= min_coverage))[:, None]
-    per_row = np.arange(batch.num_rows + 1) * len(sums)
-    return [coverage, *(Ragged(matrix.ravel(), per_row).to_lists() for matrix in (log_likelihood, votes))]
+    votes = odds / odds.sum(axis=1, keepdims=True) * is_known[:, None]
+    per_row = np.arange(batch.num_rows + 1) * len(min_coverages)
+    return [coverage, is_known, *(Ragged(matrix.ravel(), per_row).to_lists() for matrix in (log_likelihood, votes))]

@@ -4,17 +4,21 @@ Hashing takes any number of users and programs without a dictionary or a join, a
 and unseen values. The penalty acts as a prior that pulls rarely seen values towards no effect.
 
 Values that share a hash bucket share a coefficient. Unless ``hashed_features`` gives the number of
-buckets, there are at least sixteen per distinct value, up to 2^24, which bounds the model. A fit runs
-until its loss settles, and gives a ``ConvergenceWarning`` if ``max_iterations`` stops it first.
+buckets, there are at least sixteen per distinct value, up to 2^24, which bounds the model. Only the
+buckets that training rows fill get a coefficient, so spare ones cost nothing. A fit runs until its
+loss settles, and gives a ``ConvergenceWarning`` if ``max_iterations`` stops it first.
 """
 
 import warnings
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -96,7 +100,36 @@ def _prepare(
         categoricalCols=list(categories),
         outputCol="features",
     )
-    return hasher.transform(stored), seen
+    return _drop_empty_buckets(hasher.transform(stored)), seen
+
+
+def _drop_empty_buckets(hashed: DataFrame) -> DataFrame:
+    """Shorten the sparse ``features`` to the buckets that training rows fill; any other would get a coefficient of 0.
+
+    Every step of a fit broadcasts the coefficients and collects a gradient, both dense and as long as ``features``.
+    """
+    features = F.unwrap_udt("features")
+    buckets = hashed.where(~F.col("held_out")).select(F.explode(features["indices"])).distinct()
+    filled = hashed.sparkSession.sparkContext.broadcast(np.sort(buckets.toArrow().column(0).to_numpy()))
+
+    @F.arrow_udf(VectorUDT())
+    def shorten(vectors: pa.Array) -> pa.Array:
+        kind, _, indices, values = vectors.flatten()
+        wanted = indices.flatten().to_numpy()
+        places = np.searchsorted(filled.value, wanted)
+        kept = np.searchsorted(filled.value, wanted, side="right") > places
+        bounds = np.r_[0, indices.value_lengths().to_numpy().cumsum()]
+        offsets = pa.array(np.r_[0, kept.cumsum()][bounds], pa.int32())
+        fields = [
+            kind,
+            # A fit needs one feature even if all inputs of the training rows are null.
+            np.full(len(vectors), max(len(filled.value), 1), np.int32),
+            pa.ListArray.from_arrays(offsets, places[kept].astype(np.int32)),
+            pa.ListArray.from_arrays(offsets, values.flatten().filter(kept)),
+        ]
+        return pa.StructArray.from_arrays(fields, vectors.type.names)
+
+    return hashed.withColumn("features", shorten(features))
 
 
 def _fit(estimator: LinearRegression | LogisticRegression, hashed: DataFrame, seen: Row, max_iterations: int) -> Model:

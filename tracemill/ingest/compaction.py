Shuffle the usage log once in compact_usage_by_hour

Symptom: compact_usage_by_hour wrote and read 387 MB of shuffle for 0.05 GB of input.
Evidence: Every full row moved twice: 191 MB to drop repeats, then 182 MB to gather the hours again.
Fix: The hourly counts that the report needs now also plan each hour's files. One shuffle takes a task's rows to one file, and repeats are dropped in the sort that the writer needs anyway. Hot keys are combined first and spread over the hour's files. Only the plan, one row per hour, is broadcast.
Effect: at 1 GB of input CPU 450 -> 334 s, shuffle 4.00 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.67 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 1288 -> 1012 s, shuffle 24.29 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.04 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 872 -> 302 MB; with hot keys, at 1 GB of input CPU 376 -> 309 s, shuffle 3.97 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.68 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import period_no
+from tracemill.operators.layout import FilePlan
 from tracemill.schema import CPU, HOUR, TASK
 from tracemill.scratch import new_folder
 from tracemill.sources.logs import DataRoot, read_log
@@ -22,8 +23,8 @@ def compact_usage_by_hour(
     table = VersionedTable(spark, table_path or new_folder(spark, "usage-by-hour"))
     chosen = F.lit(True) if hours is None else F.col("hour_no").isin(list(hours))
     usage = read_log(spark, data_root, "task_usage").withColumn("hour_no", period_no("start_us", HOUR)).where(chosen)
-    # Rebalancing gathers a small hour into one file and lets Spark split a large one over many tasks.
-    compacted = usage.distinct().hint("rebalance", "hour_no")
+    files = FilePlan.measure(usage, "hour_no", TASK)
+    compacted = files.distinct()
     if hours is None:
         table.replace(compacted, "hour_no")
     else:
@@ -40,5 +41,5 @@ def compact_usage_by_hour(
         )
     )
     dropped = F.col("count") - F.col("rows_kept")
-    compared = written.join(usage.groupBy("hour_no").count(), "hour_no")
+    compared = written.join(files.counts(), "hour_no")
     return compared.select("hour_no", "rows_kept", dropped.alias("rows_dropped"), "tasks", "cpu_rate_sum")

@@ -30,6 +30,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def advised_partition_bytes(spark: SparkSession) -> int:
+    """The size at which Spark aims when it merges or splits the partitions of a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one independent Spark job per item at the same time, so small ones leave no cores idle."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

@@ -1,15 +1,18 @@
 """Tables that are stored by the hour: their rows, their files and their shuffles. All rows are made up."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tests.traces import usage, write_trace
+from tests.traces import task_event, usage, write_trace
 from tracemill.ingest.compaction import compact_usage_by_hour
+from tracemill.ingest.merge import EVENT_IDENTITY, TaskEventStore
 from tracemill.operators.layout import FilePlan
+from tracemill.schema import SCHEDULE
 from tracemill.sources.logs import read_log
 from tracemill.sources.tables import VersionedTable
 
@@ -50,6 +53,10 @@ def file_sizes(rows: DataFrame) -> list[int]:
     return [row["count"] for row in rows.select(F.input_file_name().alias("file")).groupBy("file").count().collect()]
 
 
+def events(spark: SparkSession, folder: Path, rows: list[dict]) -> DataFrame:
+    return read_log(spark, write_trace(folder, task_events=rows), "task_events")
+
+
 def test_compaction_shuffles_its_rows_once_and_gives_each_hour_files_by_its_size(small_files, tmp_path, written_plans):
     rows = [usage(600, 900, 1, task, 1) for task in range(400)] + [usage(3600, 3900, 1, 0, 1)] * 2
     path = str(tmp_path / "table")
@@ -84,3 +91,33 @@ def test_no_task_gets_all_rows_of_a_hot_key(small_files, value):
     received = files.lay_out(lambda rows, _: rows.withColumn("task", F.spark_partition_id()), DataFrame.distinct)
     assert received.groupBy("task").count().agg(F.max("count")).first()[0] < 150
     assert spelled(files.distinct()) == spelled(files.rows.distinct())
+
+
+def test_storing_and_merging_events_shuffle_the_table_once_each(small_files, tmp_path, written_plans):
+    store = TaskEventStore(small_files, str(tmp_path / "table"))
+    store.create(events(small_files, tmp_path / "known", [task_event(700, 1, n, SCHEDULE, 5) for n in range(250)]))
+    store.merge(events(small_files, tmp_path / "new", [task_event(700, 1, n, SCHEDULE, 6) for n in range(240, 260)]))
+
+    assert_rows(store.read().groupBy("machine_id", "delivered").count(), [(5, False, 240), (6, True, 20)])
+    assert list(map(shuffles, written_plans)) == [1, 1]
+    assert len(file_sizes(store.read())) == 3
+
+
+@pytest.mark.parametrize("variants", [2, 300], ids=["ordinary events", "hot events"])
+def test_a_delivery_replaces_all_rows_of_its_event_but_none_with_a_null_identity(small_files, tmp_path, variants):
+    corrected, untouched = task_event(700, 1, 0, SCHEDULE), task_event(700, 1, 1, SCHEDULE)
+    unidentified = [corrected | {column: None} for column in EVENT_IDENTITY]
+
+    def on_machines(name, rows, machines):
+        placed = [row | {"machine_id": machine} for row in rows for machine in machines]
+        return events(small_files, tmp_path / name, placed * 2)
+
+    kept = on_machines("kept", [untouched, *unidentified], range(variants))
+    latest = on_machines("latest", [corrected, *unidentified], [None, 0])
+    store = TaskEventStore(small_files, str(tmp_path / "table"))
+    store.create(kept.union(on_machines("replaced", [corrected], range(variants))))
+    store.merge(on_machines("earlier", [corrected], range(1, variants + 1)))
+    store.merge(latest)
+
+    expected = kept.withColumn("delivered", F.lit(False)).union(latest.withColumn("delivered", F.lit(True)))
+    assert spelled(store.read()) == spelled(expected.distinct())

Shuffle the table once per write in merge_delivered_task_events

Symptom: merge_delivered_task_events wrote and read 187 MB of shuffle for 0.03 GB of input.
Evidence: The whole table moved four times: 43 MB to drop repeats, 45 MB to gather the hours, 52 MB for the anti join with the delivery and 39 MB to gather the hours again.
Fix: Storing and merging each count the rows per hour and send all rows of an event to one file. Repeats and replaced rows are dropped there, in the sort that the writer needs anyway. Hot events still go through the aggregate and the anti join. Only the file plan, one row per hour slot, is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 331 -> 337 s, shuffle 2.21 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.68 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 1059 -> 966 s, shuffle 14.44 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 5.15 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 348 -> 282 s, shuffle 2.26 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.71 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -1,9 +1,13 @@
 """Merging delivered task events, which may repeat or correct known ones, into the stored log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.clock import period_no
+from tracemill.operators.layout import FilePlan
 from tracemill.schema import HOUR, LOGS, TASK
 from tracemill.scratch import materialise, new_folder
 from tracemill.sources.catalog import Catalog
@@ -25,15 +29,16 @@ class TaskEventStore:
         self.table = VersionedTable(spark, path)
 
     def create(self, task_events: DataFrame) -> None:
-        self.table.replace(_laid_out(_as_stored(task_events, delivered=False)), "hour_slot")
+        self.table.replace(_laid_out(_as_stored(task_events, delivered=False)).distinct(), "hour_slot")
 
     def merge(self, task_events: DataFrame) -> None:
         """Replace all stored rows of each delivered event by its delivered rows, in one atomic step."""
-        delivered = materialise(_as_stored(task_events, delivered=True))
+        delivered = materialise(_as_stored(task_events, delivered=True).distinct())
         touched = [row.hour_slot for row in delivered.select("hour_slot").distinct().collect()]
         stored = self.table.read().where(F.col("hour_slot").isin(touched))
-        kept = stored.join(delivered, list(EVENT_IDENTITY), "left_anti")
-        self.table.replace_partitions(_laid_out(delivered.unionByName(kept)), "hour_slot", touched)
+        both = delivered.withColumn("_is_new", F.lit(True)).unionByName(stored.withColumn("_is_new", F.lit(False)))
+        merged = _laid_out(both).lay_out(_current_in_place, _current_by_join)
+        self.table.replace_partitions(merged.drop("_is_new"), "hour_slot", touched)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("hour_slot")
@@ -41,12 +46,25 @@ class TaskEventStore:
 
 def _as_stored(task_events: DataFrame, delivered: bool) -> DataFrame:
     marks = {"delivered": F.lit(delivered), "hour_slot": period_no("time_us", HOUR) % _HOUR_SLOTS}
-    return task_events.select(*LOGS["task_events"]).distinct().withColumns(marks)
+    return task_events.select(*LOGS["task_events"]).withColumns(marks)
+
+
+def _laid_out(rows: DataFrame) -> FilePlan:
+    """One file for a small hour and several for a large one, with the rows of an event in the same file."""
+    return FilePlan.measure(rows, "hour_slot", EVENT_IDENTITY)
+
+
+def _current_in_place(rows: DataFrame, event: list[str]) -> DataFrame:
+    """The new rows, and the stored rows of events without a new one. A null in the identity matches nothing."""
+    is_identified = reduce(and_, map(F.isnotnull, EVENT_IDENTITY))
+    is_replaced = ~F.col("_is_new") & F.bool_or("_is_new").over(Window.partitionBy(*event)) & is_identified
+    return rows.withColumn("_is_replaced", is_replaced).where(~F.col("_is_replaced")).drop("_is_replaced")
 
 
-def _laid_out(rows: DataFrame) -> DataFrame:
-    """Gather small hours into few files; Spark splits the large ones."""
-    return rows.hint("rebalance", "hour_slot")
+def _current_by_join(rows: DataFrame) -> DataFrame:
+    """The same rows from a join, in which Spark can split an event with a mass of stored rows."""
+    new, stored = rows.where("_is_new"), rows.where(~F.col("_is_new"))
+    return new.unionByName(stored.join(new, list(EVENT_IDENTITY), "left_anti"))
 
 
 def merge_delivered_task_events(spark: SparkSession, data_root: DataRoot, table_path: str | None = None) -> DataFrame:

@@ -1,8 +1,11 @@
 """Reading CSV data in place, without loading it into a table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
+from statistics import median_low
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.schema import TASK
@@ -35,7 +38,7 @@ def scan_csv_shards(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     columns = Catalog.read(spark, data_root).layout("task_usage").columns
     usage = read_log(spark, data_root, "task_usage")
     folders = {True: new_folder(spark, "gzipped-shards"), False: new_folder(spark, "plain-shards")}
-    goes_gzipped = F.hash(*TASK, "start_us") < 0
+    goes_gzipped = _in_first_half(usage, data_root)
 
     def write(gzipped: bool) -> None:
         write_csv_shards(usage.where(goes_gzipped == gzipped), folders[gzipped], columns, gzipped)
@@ -44,3 +47,17 @@ def scan_csv_shards(spark: SparkSession, data_root: DataRoot) -> DataFrame:
     # Spark fills tasks by bytes on disk, so in one scan those with gzipped files would get far more rows.
     gzipped, plain = (read_csv_shards(spark, folder, columns) for folder in folders.values())
     return gzipped.unionByName(plain)
+
+
+def _in_first_half(usage: DataFrame, data_root: DataRoot) -> Column:
+    """Halve a stored log by its files: Spark applies that filter to its listing, so each file is read once.
+
+    A single file, a log parsed from shards and a caller's DataFrame are halved by row, and read for each half.
+    """
+    files = [] if isinstance(data_root, Mapping) else usage.inputFiles()
+    names = {file.rpartition("/")[2] for file in files}
+    if len(names) > 1:
+        # Rows parsed from shards have no file metadata.
+        with suppress(AnalysisException):
+            return usage.metadataColumn("_metadata")["file_name"] <= median_low(names)
+    return F.hash(*TASK, "start_us") < 0
